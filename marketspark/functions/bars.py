@@ -9,13 +9,9 @@ from marketspark.schemas import BAR_COLUMNS, PRICE_COLUMNS, PRICE_TYPE
 
 _DECIMAL_NUMBER = r"\A[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?\z"
 
-# Vendor numbers so far inside the limits that no rounding can make the bar invalid. NaN fails the test.
-_PLAINLY_VALID = """
-    ticker IS NOT NULL AND date IS NOT NULL
-    AND open BETWEEN 1E-4 AND 9E7 AND close BETWEEN 1E-4 AND 9E7
-    AND low >= 1E-4 AND high BETWEEN low AND 9E7
-    AND volume BETWEEN 1 AND 9E18
-"""
+# The doubles that round to a positive value of the column's type: from the first, up to but not the second.
+_VALID_PRICES = (0.00005, 99_999_999.99995)
+_VALID_VOLUMES = (0.5, 2.0**63)
 
 
 def to_price(number: Column) -> Column:
@@ -65,7 +61,11 @@ def broken_rules(**replacements: Column) -> Column:
 def is_valid_vendor_bar() -> Column:
     """Whether a vendor bar meets every constraint once it is rounded. Never null.
 
-    Rounding goes through decimal text and costs several times as much as reading the row, so it is
-    done only for the few bars that are near or beyond a limit.
+    Rounding goes through decimal text and costs several times as much as reading the row, so the limits are
+    tested on the doubles. Only a high below the low is rounded, in case both give the same price.
     """
-    return F.when(F.expr(_PLAINLY_VALID), True).otherwise(F.size(broken_rules(**rounded_values())) == 0)
+    limits = {**dict.fromkeys(PRICE_COLUMNS, _VALID_PRICES), "volume": _VALID_VOLUMES}
+    in_limits = " AND ".join(f"{name} >= {low}D AND {name} < {high}D" for name, (low, high) in limits.items())
+    high, low = F.col("high"), F.col("low")
+    in_order = F.when(high >= low, True).otherwise(to_price(high) == to_price(low))
+    return (F.expr(f"ticker IS NOT NULL AND date IS NOT NULL AND {in_limits}") & in_order).eqNullSafe(True)

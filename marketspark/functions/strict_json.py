@@ -6,61 +6,76 @@ and turns ``5`` into ``"5"``. Here a text is one whole object or nothing, and va
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, MapType, StringType, StructType
 
 
-def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add ``text`` as the variant column ``name``; null unless it is exactly one strict JSON object.
+@dataclass(frozen=True, eq=False)
+class JsonValue:
+    """The value at ``path`` inside a variant column. Index it with a member's name, which is case-sensitive."""
 
-    Of repeated members the last counts. Spark offers that only as a session setting, which this turns on.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. In an array, followed by its own hash, the text is a single
-    # value only if that hash comes out as the second element.
-    end_mark = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]")))
-    # Catalyst would copy a plain expression into each later filter; a generator is evaluated once per row.
-    parsed = rows.withColumn(name, F.explode(F.array(wrapped)))
-    is_one_object = text.rlike(r"\A\s*\{") & (F.try_variant_get(name, "$[1]", "bigint") == end_mark)
-    return parsed.withColumn(name, F.explode(F.array(F.when(is_one_object, F.variant_get(name, "$[0]", "variant")))))
+    variant: Column
+    path: str = "$"
 
+    def __getitem__(self, name: str) -> JsonValue:
+        return JsonValue(self.variant, f"{self.path}['{name}']")
 
-def member(value: Column, *names: str) -> Column:
-    """The variant at a path of member names, null if there is none. Names are case-sensitive."""
-    return F.try_variant_get(value, "$" + "".join(f"['{name}']" for name in names), "variant")
+    def is_given(self) -> Column:
+        """Whether the value is there and is not the JSON ``null``."""
+        return self._get("string").isNotNull()
 
+    def string(self) -> Column:
+        """The value if it is a string, else null."""
+        # Every JSON value casts to a string, but only a string casts to binary.
+        return self._get("binary").cast("string")
 
-def is_given(value: Column) -> Column:
-    """Whether a member is there and is not the JSON ``null``."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    def members(self) -> Column:
+        """An object's members as a map from name to variant; null for any other value."""
+        return self._get("map<string,variant>")
 
+    def typed(self, data_type: DataType) -> Column:
+        """The value as ``data_type``, or null if it or one of its elements has another JSON type or overflows."""
+        if isinstance(data_type, StringType):
+            return self.string()
+        if isinstance(data_type, ArrayType):
+            items = F.transform(self._get("array<variant>"), lambda item: JsonValue(item).typed(data_type.elementType))
+            return F.when(F.forall(items, F.isnotnull), items)
+        if isinstance(data_type, MapType):
+            entries = F.transform_values(self.members(), lambda _, item: JsonValue(item).typed(data_type.valueType))
+            return F.when(F.forall(F.map_values(entries), F.isnotnull), entries)
 
-def typed(value: Column, data_type: DataType) -> Column:
-    """A variant as ``data_type``, or null if it or one of its elements has another JSON type or overflows."""
-    if isinstance(data_type, ArrayType):
-        items = F.transform(value.try_cast("array<variant>"), lambda item: typed(item, data_type.elementType))
-        return F.when(F.forall(items, F.isnotnull), items)
-    if isinstance(data_type, MapType):
-        members = value.try_cast("map<string,variant>")
-        entries = F.transform_values(members, lambda _, item: typed(item, data_type.valueType))
-        return F.when(F.forall(F.map_values(entries), F.isnotnull), entries)
+        json_type, converted = F.schema_of_variant(self._get("variant")), self._get(data_type.simpleString())
+        if isinstance(data_type, IntegralType):
+            return F.when(json_type == "BIGINT", converted)
+        if isinstance(data_type, DoubleType):
+            return F.when(~json_type.isin("STRING", "BOOLEAN") & (F.abs(converted) < float("inf")), converted)
+        raise TypeError(f"Cannot decode JSON as {data_type.simpleString()}")
 
-    json_type, converted = F.schema_of_variant(value), value.try_cast(data_type)
-    if isinstance(data_type, StringType):
-        return F.when(json_type == "STRING", converted)
-    if isinstance(data_type, IntegralType):
-        return F.when(json_type == "BIGINT", converted)
-    if isinstance(data_type, DoubleType):
-        is_number = json_type.isin("BIGINT", "DOUBLE") | json_type.startswith("DECIMAL")
-        return F.when(is_number & (F.abs(converted) < float("inf")), converted)
-    raise TypeError(f"Cannot decode JSON as {data_type.simpleString()}")
+    def typed_members(self, schema: str) -> dict[str, Column]:
+        """One column per field of ``schema``, null where the object's member is missing or mistyped."""
+        return {field.name: self[field.name].typed(field.dataType) for field in StructType.fromDDL(schema)}
 
+    def _get(self, data_type: str) -> Column:
+        return F.try_variant_get(self.variant, self.path, data_type)
 
-def typed_members(value: Column, schema: StructType) -> dict[str, Column]:
-    """One column per field of ``schema``, null where the object's member is missing or mistyped."""
-    return {field.name: typed(member(value, field.name), field.dataType) for field in schema}
+
+def with_json_object(rows: DataFrame, text: Column, name: str) -> tuple[DataFrame, JsonValue]:
+    """Parse ``text`` into the column ``name``, which is null unless it is exactly one strict JSON object.
+
+    Returns the rows and the object. Of repeated members the last counts; Spark offers that only as a
+    session setting, which this turns on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value. In an array, followed by its own hash, the text is a single
+    # value only if that hash comes out as the second element.
+    end_mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]")))
+    parsed = rows.withColumn(name, _once_per_row(F.when(text.rlike(r"\A\s*\{"), wrapped)))
+    is_whole = F.try_variant_get(name, "$[1]", "bigint") == end_mark
+    return parsed.withColumn(name, _once_per_row(F.when(is_whole, F.col(name)))), JsonValue(F.col(name), "$[0]")
 
 
 def decode_json(rows: DataFrame, text: Column, schema: str) -> DataFrame:
@@ -69,13 +84,14 @@ def decode_json(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     A text is well formed if it is one JSON object and each declared member is absent, null or of its
     declared type. Other members are ignored.
     """
-    fields, document = StructType.fromDDL(schema), F.col("_document")
-    is_well_formed = document.isNotNull()
-    for name in fields.names:
-        is_well_formed &= F.col(name).isNotNull() | ~is_given(member(document, name))
-    return (
-        with_json_object(rows, text, "_document")
-        .withColumns(typed_members(document, fields))
-        .withColumn("is_well_formed", is_well_formed)
-        .drop("_document")
-    )
+    parsed, document = with_json_object(rows, text, "_document")
+    members = document.typed_members(schema)
+    is_well_formed = F.col("_document").isNotNull()
+    for name in members:
+        is_well_formed &= F.col(name).isNotNull() | ~document[name].is_given()
+    return parsed.withColumns(members).withColumn("is_well_formed", is_well_formed).drop("_document")
+
+
+def _once_per_row(value: Column) -> Column:
+    """Catalyst copies a plain expression into each later filter that uses it, but never a generator."""
+    return F.explode(F.array(value))

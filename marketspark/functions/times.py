@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    since_epoch = time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.call_function("div", since_epoch, F.expr("INTERVAL '0.000001' SECOND"))
+    since_epoch = time - F.expr(_EPOCH)
+    return F.call_function("div", since_epoch, F.expr(_MICROSECOND))
+
+
+def as_utc(instant: Column) -> Column:
+    """A timestamp with a zone as the zoneless UTC time that the tables hold."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(instant)
 
 
 def elapsed_ms(start: Column, end: Column) -> Column:

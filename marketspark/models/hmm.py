@@ -34,8 +34,8 @@ PARAMETERS_SCHEMA = (
     "p_to_0 DOUBLE, p_to_1 DOUBLE, p_to_2 DOUBLE, log_likelihood DOUBLE"
 )
 
-# Few enough series for their working arrays to stay in the processor's cache.
-_SERIES_PER_CHUNK = 32
+# Enough series to spread NumPy's cost per call, and few enough to keep the working arrays small.
+_SERIES_PER_CHUNK = 64
 # Added to expected counts, so that no state or transition ever becomes impossible.
 _PSEUDO_COUNT = 1e-9
 

@@ -12,6 +12,7 @@ from marketspark.functions.regimes import PROBABILITIES, REGIMES, predicted_regi
 from marketspark.operators.calendar import by_date
 from marketspark.operators.features import with_label, with_regime
 from marketspark.operators.joins import lookup_join
+from marketspark.operators.serving import Scorer, as_prediction
 from marketspark.schemas import BAR_KEY
 
 MODEL_NAME = "markov-regimes"
@@ -87,6 +88,15 @@ def forecast(bars: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame
     return matrices.select("ticker", F.inline(F.array(*map(outlook, REGIMES))))
 
 
+def next_bar_scorer(bars: DataFrame) -> Scorer:
+    """A scorer that gives each ticker its own forecast for the next bar. One with under six bars gets none."""
+    matrices = _one_step_matrix(transitions(bars), ["ticker"])
+    chances = matrices.select("ticker", *(_matrix_cell("p1", "last_regime", end).alias(f"p_{end}") for end in REGIMES))
+    # A regime depends on the five-bar return alone.
+    predictions = as_prediction(chances.withColumn("top_features", F.lit(["return_5d"])))
+    return lambda tickers: tickers.join(predictions, "ticker")
+
+
 def _with_previous(labelled: DataFrame) -> DataFrame:
     return labelled.withColumns({f"from_{name}": F.lag(name).over(by_date()) for name in ("regime", "date")})
 

@@ -29,7 +29,7 @@ def clean_ingest_requests(requests: DataFrame) -> DataFrame:
 def tag_with_requests(vendor_bars: DataFrame, requests: DataFrame) -> DataFrame:
     """Give each bar the ``ticker`` and ``requested_at`` of its cleaned request; drop it if there is no ticker."""
     named = requests.where(F.col("ticker") != "").select("ingest_id", "ticker", "requested_at")
-    return vendor_bars.drop("ticker").join(named, "ingest_id")
+    return lookup_join(vendor_bars.drop("ticker"), named, ["ingest_id"], "inner")
 
 
 def requested_bars(vendor_bars: DataFrame, requests: DataFrame, years: int = LOOKBACK_YEARS) -> DataFrame:
@@ -41,6 +41,12 @@ def requested_bars(vendor_bars: DataFrame, requests: DataFrame, years: int = LOO
     return tag_with_requests(vendor_bars, requests).where(F.col("date").isNull() | in_period).drop("requested_at")
 
 
+def requests_without_bars(requests: DataFrame, offered: DataFrame) -> DataFrame:
+    """The cleaned requests that name a ticker but got no bar from the vendor."""
+    named = requests.where(F.col("ticker") != "")
+    return named.join(offered.select("ingest_id").distinct(), "ingest_id", "left_anti")
+
+
 def rejected_downloads(vendor_bars: DataFrame) -> DataFrame:
     """One row per download with an invalid bar; ``reason`` lists the broken rules."""
     return invalid_bars(vendor_bars).groupBy("ingest_id").agg(rule_summary().alias("reason"))

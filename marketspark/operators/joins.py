@@ -33,10 +33,11 @@ def first_from(rows: DataFrame, series: DataFrame, day: Column, keys: Sequence[s
 def _daily_asof(rows: DataFrame, series: DataFrame, day: Column, keys: Sequence[str], order: list[Column]) -> DataFrame:
     """Sort the distinct days asked for into the series, answer each once, and look the answers up.
 
-    A key thus has at most two rows per calendar day in the window, however often it is asked for.
+    A key thus has at most two rows per calendar day in the window, however often it is asked for. The
+    days are partitioned by key first, so a series that comes out of a window on the key is not shuffled again.
     """
     rows = rows.withColumn("_day", day)
-    questions = rows.select(*keys, "_day").distinct().withColumn("_in_series", F.lit(False))
+    questions = rows.select(*keys, "_day").distinct().repartition(*keys).withColumn("_in_series", F.lit(False))
     entries = series.select(
         *keys, F.col("date").alias("_day"), F.lit(True).alias("_in_series"), _payload(series, keys).alias("_match")
     )

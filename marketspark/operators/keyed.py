@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About 30 MB of ids, or of tickers with dates.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The whole row that is lowest in ``order_by``, per key.
@@ -27,14 +30,16 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
-def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is not stored.
+def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+    """The rows of a batch of ``batch_rows`` whose key is not stored.
 
-    A plain anti-join could broadcast only the stored side. Finding the clashes first lets Spark
-    broadcast a batch that is small enough, so that the stored table is scanned but not shuffled.
+    A plain anti-join shuffles every stored key. For a batch that is small enough to broadcast, the clashes
+    are found first, so that the stored table is scanned but not shuffled.
     """
-    clashes = stored.select(*keys).join(batch.select(*keys), list(keys), "left_semi")
-    return batch.join(clashes, list(keys), "left_anti")
+    if batch_rows > MAX_BROADCAST_KEYS:
+        return batch.join(stored, list(keys), "left_anti")
+    clashes = stored.select(*keys).join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+    return batch.join(F.broadcast(clashes), list(keys), "left_anti")
 
 
 def insert_ignore(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -45,7 +50,8 @@ def insert_ignore(stored: DataFrame, batch: DataFrame, keys: Sequence[str], orde
 
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add or overwrite the rows of a batch with unique keys. Nothing is deleted."""
-    return batch.select(*stored.columns).unionByName(stored.join(batch, list(keys), "left_anti"))
+    kept = stored.join(batch, list(keys), "left_anti")
+    return batch.unionByName(kept, allowMissingColumns=True).select(*stored.columns)
 
 
 def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

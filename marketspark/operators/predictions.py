@@ -15,8 +15,14 @@ from marketspark.functions.regimes import (
     probability_of,
     risk_signal,
 )
-from marketspark.operators.calendar import bars_around, by_date, each_day
-from marketspark.operators.features import MODEL_FEATURES, WARM_UP_BARS, with_features, with_regime
+from marketspark.operators.calendar import bars_around, each_day
+from marketspark.operators.features import (
+    MODEL_FEATURES,
+    WARM_UP_BARS,
+    with_features,
+    with_regime,
+    with_trailing_moments,
+)
 from marketspark.operators.joins import first_from, latest_before
 from marketspark.schemas import BAR_KEY
 
@@ -37,7 +43,7 @@ def usable_predictions(served: DataFrame, slot: str | None = None) -> DataFrame:
     return (
         flat.where(" AND ".join(f"{name} BETWEEN 0 AND 1" for name in PROBABILITIES))
         .drop("regime_probabilities")
-        .dropDuplicates(["decision_id", "slot"])
+        .distinct()
         .withColumns(
             {"day": F.col("served_at").cast("date"), "predicted": predicted_regime(), "confidence": confidence()}
         )
@@ -137,7 +143,7 @@ def training_overlap(served: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy("model_version", "slot", F.col("served_at").cast("date").alias("day"))
         .agg(F.count("*").alias("n"))
     )
-    verdict = F.expr("CASE WHEN train_end IS NULL THEN 'unknown' WHEN n_overlapping > 0 THEN 'overlap' ELSE 'separate' END")
+    verdict = F.when(F.isnull("train_end"), "unknown").when(F.col("n_overlapping") > 0, "overlap").otherwise("separate")
     return (
         daily.join(registry.select("model_version", "train_end"), "model_version", "left")
         .groupBy("model_version", "slot")
@@ -158,22 +164,16 @@ def feature_rankings(bars: DataFrame) -> DataFrame:
     A feature's score is the distance of its value from the mean of its last 60, in standard deviations.
     This stands in for its contribution when the model behind a prediction is not at hand.
     """
-    context = by_date().rowsBetween(1 - CONTEXT_BARS, 0)
-    features = with_features(bars).select(*BAR_KEY, *(F.col(name).cast("double") for name in MODEL_FEATURES))
-    measured = features.select(
-        "*",
-        F.row_number().over(by_date()).alias("bar_no"),
-        *(F.avg(name).over(context).alias(f"{name}_mean") for name in MODEL_FEATURES),
-        *(F.stddev_samp(name).over(context).alias(f"{name}_spread") for name in MODEL_FEATURES),
-    )
+    measured = with_trailing_moments(with_features(bars), MODEL_FEATURES, CONTEXT_BARS)
     scores = (
         F.expr(
-            f"struct(-IF({name}_spread < 1E-9, 0, round(abs({name} - {name}_mean) / {name}_spread, 6)) AS score, "
+            f"struct(-IF({name}_stddev < 1E-9, 0, round(abs({name} - {name}_mean) / {name}_stddev, 6)) AS score, "
             f"{place} AS place, '{name}' AS name)"
         )
         for place, name in enumerate(MODEL_FEATURES)
     )
-    ranking = F.when(F.col("bar_no") >= WARM_UP_BARS + CONTEXT_BARS, F.sort_array(F.array(*scores))["name"])
+    is_complete = F.expr(" AND ".join(f"{name}_mean IS NOT NULL" for name in MODEL_FEATURES))
+    ranking = F.when(is_complete, F.sort_array(F.array(*scores))["name"])
     return measured.select(*BAR_KEY, ranking.alias("top_features"))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.session import checkpointed
+from marketspark.session import materialized
 
 
 def with_running_total(rows: DataFrame, groups: Sequence[str], order_by: str, weight: Column) -> DataFrame:
@@ -17,7 +17,7 @@ def with_running_total(rows: DataFrame, groups: Sequence[str], order_by: str, we
     ranges and summed range by range; only one subtotal per range passes through a window on the group.
     """
     # Range bounds come from a sample, so the assignment is fixed before it is read twice.
-    ranged = checkpointed(
+    ranged = materialized(
         rows.withColumn("_weight", weight)
         .repartitionByRange(*groups, order_by)
         .withColumn("_range", F.spark_partition_id())
@@ -65,6 +65,11 @@ def exact_quantiles(rows: DataFrame, groups: Sequence[str], value: str, quantile
     )
 
 
+def value_range(rows: DataFrame, name: str) -> tuple[Column, Column]:
+    """The lowest and the highest value of a column, as scalars that Spark can push into the scan of another table."""
+    return rows.agg(F.min(name)).scalar(), rows.agg(F.max(name)).scalar()
+
+
 def split_in_order(rows: DataFrame, position: Column, parts: int) -> list[DataFrame]:
     """Cut ``rows`` into up to ``parts`` batches of similar size, ascending in the non-null integer ``position``.
 

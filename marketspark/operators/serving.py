@@ -70,24 +70,30 @@ def or_baseline(rows: DataFrame) -> DataFrame:
     return rows.withColumn("degraded", F.col("p_bull").isNull()).fillna(BASELINE_PROBABILITIES)
 
 
-def clean_requests(requests: DataFrame) -> DataFrame:
-    """Each recommendation request once, with a normalised ticker and a request id."""
-    return requests.dropDuplicates(["request_no"]).withColumns(
-        {
-            "ticker": normalize_ticker(F.col("ticker")),
-            "request_id": default_request_id(F.col("request_id"), F.col("received_at")),
-        }
-    )
+def clean_requests(requests: DataFrame, *columns: str) -> DataFrame:
+    """Each recommendation request once: its number, its normalised ticker and the other ``columns`` named.
+
+    A ``request_id`` is made up where the caller sent none.
+    """
+    cleaned = {"ticker": normalize_ticker(F.col("ticker"))}
+    if "request_id" in columns:
+        cleaned["request_id"] = default_request_id(F.col("request_id"), F.col("received_at"))
+    return requests.withColumns(cleaned).select("request_no", "ticker", *columns).distinct()
+
+
+def default_model_version(default: str = BASELINE_VERSION) -> Column:
+    """The version that a caller asked for, unchanged even if empty, or ``default`` if it named none."""
+    return F.coalesce("model_version", F.lit(default))
 
 
 def stored_tickers(bars: DataFrame) -> DataFrame:
     """The tickers that can be asked for: those with a bar of any date."""
-    return bars.select("ticker").where(F.col("ticker") != "").distinct()
+    return bars.select("ticker").distinct()
 
 
 def known_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """The cleaned requests whose ticker has a bar."""
-    return lookup_join(requests, stored_tickers(bars), ["ticker"], "left_semi")
+    return lookup_join(requests, stored_tickers(bars), ["ticker"], "left_semi").select(*requests.columns)
 
 
 def unknown_demand(requests: DataFrame, bars: DataFrame) -> DataFrame:
@@ -128,17 +134,24 @@ def with_status(requests: DataFrame, tickers: DataFrame, is_scored: Column | Non
     if is_scored is not None:
         status = status.when(~is_scored, outcome(502, MODEL_FAILED))
     status = status.otherwise(outcome(200, None))
-    matched = lookup_join(requests, tickers.withColumn("_known", F.lit(True)), ["ticker"])
+    known = tickers.where(F.col("ticker") != "").withColumn("_known", F.lit(True))
+    matched = lookup_join(requests, known, ["ticker"])
     return matched.withColumns({"status_code": status["status_code"], "error": status["error"]}).drop("_known")
 
 
 def answer_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Exactly one response per distinct request, from the ``ticker_answers``."""
-    asked = clean_requests(requests).select("request_no", "request_id", "ticker")
+    asked = clean_requests(requests, "request_id")
     answered = with_status(asked, answers, F.col("regime_probabilities").isNotNull())
     return answered.select("request_no", "request_id", "ticker", "status_code", "error", *PREDICTION_FIELDS)
 
 
+def response_body() -> Column:
+    """A response as the JSON text that its caller gets: the prediction, or only the error."""
+    prediction = F.to_json(F.struct("ticker", *PREDICTION_FIELDS))
+    return F.when(F.col("status_code") == 200, prediction).otherwise(F.to_json(F.struct("error")))
+
+
 def answer_predict_calls(calls: DataFrame, active_version: str = BASELINE_VERSION) -> DataFrame:
     """Answer direct calls to the model with the baseline: 422 for an undecodable body, 400 for a blank ticker.
 
@@ -150,7 +163,7 @@ def answer_predict_calls(calls: DataFrame, active_version: str = BASELINE_VERSIO
         "call_id",
         F.when(F.col("ticker").isNull(), 422).when(ticker == "", 400).otherwise(200).alias("status_code"),
         ticker.alias("ticker"),
-        F.coalesce("model_version", F.lit(active_version)).alias("model_version"),
+        default_model_version(active_version).alias("model_version"),
     )
     return blank_unless_ok(stamp_model_info(baseline_scorer(checked), active_version), keep=("call_id",))
 
@@ -177,14 +190,13 @@ def decode_replies(replies: DataFrame) -> DataFrame:
 def with_latest_score(requests: DataFrame, scores: DataFrame) -> DataFrame:
     """Give each request its ticker's latest usable score so far, or the baseline, flagged as ``degraded``."""
     events = scores.select("ticker", "decision_id", "served_at", "model_version", *PROBABILITIES)
-    asked = requests.select("request_no", "ticker", "received_at")
-    matched = latest_event(asked, events, ["ticker"], "received_at", "served_at", "decision_id")
+    matched = latest_event(requests, events, ["ticker"], "received_at", "served_at", "decision_id")
     return or_baseline(matched).select(
         "request_no",
         "ticker",
         "degraded",
         F.col("served_at").alias("scored_at"),
-        F.coalesce("model_version", F.lit(BASELINE_VERSION)).alias("model_version"),
+        default_model_version().alias("model_version"),
         *PROBABILITIES,
         confidence().alias("confidence"),
     )

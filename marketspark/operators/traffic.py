@@ -36,7 +36,9 @@ def traces(api: DataFrame, model: DataFrame, within_seconds: int = TRACE_SECONDS
     """Each API record with the model record of the same request id and ticker that was collected nearest to it."""
     keys = ["request_id", "ticker"]
     requests = api.selectExpr(*keys, "line_id", "collected_at", "status_code", "latency_ms AS api_latency_ms")
-    calls = model.selectExpr(*keys, "line_id AS model_line_id", "collected_at AS called_at", "latency_ms AS model_latency_ms")
+    calls = model.selectExpr(
+        *keys, "line_id AS model_line_id", "collected_at AS called_at", "latency_ms AS model_latency_ms"
+    )
     matched = nearest_event(requests, calls, keys, "collected_at", "called_at", "model_line_id", within_seconds)
     return matched.select("line_id", "request_id", "status_code", "api_latency_ms", "model_line_id", "model_latency_ms")
 
@@ -86,11 +88,9 @@ def daily_error_rates(api: DataFrame) -> DataFrame:
 
 def hourly_metrics(calls: DataFrame) -> DataFrame:
     """Traffic, error rate and latency per ``path`` and ``hour_start``."""
-    return (
-        calls.groupBy("path", "hour_start")
-        .agg(*_error_counts(), F.avg("latency_ms").alias("mean_latency_ms"), F.max("latency_ms").alias("max_latency_ms"))
-        .withColumn("error_rate", F.expr("(n_4xx + n_5xx) / n_requests"))
-    )
+    latencies = F.avg("latency_ms").alias("mean_latency_ms"), F.max("latency_ms").alias("max_latency_ms")
+    hours = calls.groupBy("path", "hour_start").agg(*_error_counts(), *latencies)
+    return hours.withColumn("error_rate", F.expr("(n_4xx + n_5xx) / n_requests"))
 
 
 def ingestion_outcomes(parsed_lines: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ CONTROL_FEATURE = "next_return_1d"
 def build_features(store: Store, raw: DataFrame | None = None, version: str = FEATURE_VERSION) -> None:
     """Upsert the features of every bar of ``raw``, by default the store's raw table."""
     raw = store.raw_prices.read() if raw is None else raw
-    store.features.upsert(with_features(raw).withColumn("feature_version", F.lit(version)))
+    store.features.upsert_bulk(with_features(raw).withColumn("feature_version", F.lit(version)))
 
 
 def refresh_features(store: Store, new: DataFrame, version: str = FEATURE_VERSION) -> None:

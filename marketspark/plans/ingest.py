@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from marketspark.functions.bars import broken_rules, is_valid_vendor_bar
 from marketspark.operators import downloads
 from marketspark.operators.calendar import LOOKBACK_YEARS
-from marketspark.operators.joins import lookup_join
-from marketspark.operators.keyed import first_per_key, new_rows
+from marketspark.operators.keyed import first_per_key
 from marketspark.operators.quality import coerce_types, invalid_bars, newest_valid_bars, rule_summary
+from marketspark.operators.ranking import value_range
 from marketspark.schemas import BAR_COLUMNS, BAR_KEY, VENDOR_ROW_KEY
-from marketspark.session import cached, checkpointed
+from marketspark.session import cached, materialized
 from marketspark.sources.request_logs import INGEST_FAILURE, INGEST_PATH, INGESTION, append_log_lines, record_line
 from marketspark.sources.store import Store
 from marketspark.sources.vendor_documents import flatten_documents
@@ -29,26 +29,23 @@ def ingest_requested(store: Store, requests: DataFrame, vendor_bars: DataFrame,
     the keys that are not stored. The receipts are written last and so mark the requests as done; a stop
     just before that repeats their log lines and nothing else.
     """
-    pending = downloads.clean_ingest_requests(new_rows(requests, store.ingest_receipts.read(), ["ingest_id"]))
+    pending = downloads.clean_ingest_requests(requests.join(store.ingest_receipts.read(), "ingest_id", "left_anti"))
     offered = downloads.requested_bars(vendor_bars, pending, years)
-    with cached(downloads.rejected_downloads(offered)) as rejected:
-        _store_downloads(store, offered, rejected)
-        inserted = store.raw_prices.read(with_origin=True)
-        with cached(downloads.receipts(pending, offered, rejected, inserted)) as receipts:
-            append_log_lines(_log_lines(receipts), store.logs_path)
-            store.ingest_receipts.append(receipts)
+    rejected = _store_downloads(store, offered)
+    with cached(downloads.receipts(pending, offered, rejected, store.raw_prices.read(with_origin=True))) as receipts:
+        append_log_lines(_log_lines(receipts), store.logs_path)
+        store.ingest_receipts.append(receipts)
 
 
 def load_downloads(store: Store, vendor_bars: DataFrame) -> DataFrame:
     """Add the new keys of every wholly valid download, of any date, and set the others aside with a reason.
 
-    Returns the keys that the raw table owes to these downloads, whether this call or an earlier one
+    Returns the keys that the raw table owes to this range of downloads, whether this call or an earlier one
     stored them.
     """
-    with cached(downloads.rejected_downloads(vendor_bars)) as rejected:
-        _store_downloads(store, vendor_bars, rejected)
-    stored, offered = store.raw_prices.read(with_origin=True), vendor_bars.select("ingest_id").distinct()
-    return lookup_join(stored, offered, ["ingest_id"], "left_semi").select(*BAR_KEY)
+    _store_downloads(store, vendor_bars)
+    from_these = F.col("ingest_id").between(*value_range(vendor_bars, "ingest_id"))
+    return store.raw_prices.read(with_origin=True).where(from_these).select(*BAR_KEY)
 
 
 def ingest_row_by_row(store: Store, vendor_bars: DataFrame) -> None:
@@ -60,14 +57,12 @@ def ingest_row_by_row(store: Store, vendor_bars: DataFrame) -> None:
 
 def apply_corrections(store: Store, vendor_bars: DataFrame) -> DataFrame:
     """Overwrite or add each key with the vendor's newest valid bar. Returns the keys written."""
-    version = store.raw_prices.version()
-    store.raw_prices.upsert(newest_valid_bars(vendor_bars))
-    return store.raw_prices.written_since(version).select(*BAR_KEY)
+    return store.raw_prices.upsert(newest_valid_bars(vendor_bars)).select(*BAR_KEY)
 
 
 def extract_documents(store: Store, documents: DataFrame) -> DataFrame:
     """The bars of history documents, valid or not. Documents that give none are set aside with a reason."""
-    flat = checkpointed(flatten_documents(documents))
+    flat = materialized(flatten_documents(documents))
     store.rejected_documents.upsert(flat.selectExpr("document_id", "problem AS reason").dropna())
     return flat.where(F.col("problem").isNull()).drop("problem")
 
@@ -77,15 +72,16 @@ def ingest_documents(store: Store, documents: DataFrame) -> None:
     faults = F.when(F.col("problem").isNull(), broken_rules()).otherwise(F.array("problem"))
     with cached(flatten_documents(documents).select("document_id", "problem", *BAR_COLUMNS)) as bars:
         faulty = bars.select("document_id", faults.alias("faults")).where(F.size("faults") > 0)
-        with cached(faulty.groupBy("document_id").agg(rule_summary("faults").alias("reason"))) as rejected:
-            store.rejected_documents.upsert(rejected)
-            accepted = bars.drop("problem").join(rejected, "document_id", "left_anti")
-            store.raw_prices.insert_new(first_per_key(accepted, BAR_KEY, ["document_id"]))
+        reasons = faulty.groupBy("document_id").agg(rule_summary("faults").alias("reason"))
+        accepted = bars.drop("problem").join(store.rejected_documents.upsert(reasons), "document_id", "left_anti")
+        store.raw_prices.insert_new(first_per_key(accepted, BAR_KEY, ["document_id"]))
 
 
-def _store_downloads(store: Store, vendor_bars: DataFrame, rejected: DataFrame) -> None:
-    store.rejected_downloads.upsert(rejected)
+def _store_downloads(store: Store, vendor_bars: DataFrame) -> DataFrame:
+    """Set the invalid downloads aside and insert the others' new keys. Returns those set aside."""
+    rejected = store.rejected_downloads.upsert(downloads.rejected_downloads(vendor_bars))
     store.raw_prices.insert_new(downloads.accepted_bars(vendor_bars, rejected))
+    return rejected
 
 
 def _log_lines(receipts: DataFrame) -> DataFrame:

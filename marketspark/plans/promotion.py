@@ -59,7 +59,7 @@ def retrain_and_promote(
     """Take in new bars, build the logistic candidate ``version`` and activate it if it earns that.
 
     Returns the stored verdict with its evidence, in one row. Every step keeps what an earlier attempt
-    finished, and a version is judged and activated only once.
+    finished, and a version is assessed and activated only once.
     """
     if releases.is_registered(store, version) and find_artifact(store, version) is None:
         raise ValueError(f"Version {version} is already registered for another model")

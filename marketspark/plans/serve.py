@@ -34,7 +34,8 @@ def recommend(
 
 def log_requests(requests: DataFrame, raw: DataFrame, logs_path: str, version: str = BASELINE_VERSION) -> None:
     """Append an API record for each distinct request, and a model record for each one that reached the model."""
-    outcomes = serving.with_status(serving.clean_requests(requests), serving.stored_tickers(raw)).withColumns(
+    asked = serving.clean_requests(requests, "request_id", "received_at", "finished_at", "http_method")
+    outcomes = serving.with_status(asked, serving.stored_tickers(raw)).withColumns(
         {"model_version": F.lit(version), "logged_at": F.coalesce("finished_at", "received_at")}
     )
     latency = elapsed_ms(F.col("received_at"), F.col("finished_at"))
@@ -50,7 +51,7 @@ def decide(store: Store, requests: DataFrame, raw: DataFrame, activations: DataF
     Blank and unknown tickers get 400 and 404. Without usable weights or features the baseline answers,
     flagged as degraded.
     """
-    asked = serving.clean_requests(requests).select("request_no", "received_at", "ticker", "model_version")
+    asked = serving.clean_requests(requests, "received_at", "model_version")
     informed = with_known_features(asked, with_features(raw), "received_at")
     resolved = resolve_versions(serving.with_status(informed, serving.stored_tickers(raw)), activations)
     weights = registry.where(linear.has_usable_weights()).select("model_version", *linear.WEIGHT_COLUMNS)

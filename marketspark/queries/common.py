@@ -24,5 +24,5 @@ def new_store(spark: SparkSession, folder: str, *copied_tables: str) -> Store:
     """A new store in the shared scratch folder that starts with copies of the named tables of ``folder``."""
     store = Store(spark, scratch_path(spark, "store"))
     for name in copied_tables:
-        store.tables[name].replace(read_input(spark, folder, name))
+        store.table(name).replace(read_input(spark, folder, name))
     return store

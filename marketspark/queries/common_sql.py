@@ -50,6 +50,13 @@ def _price(name: str) -> str:
 IS_VALID = """coalesce(date IS NOT NULL AND open > 0 AND high > 0 AND low > 0 AND close > 0 AND volume > 0
     AND high >= low, false)"""
 
+RULES = """LATERAL (VALUES
+    ('not_null', date IS NULL OR open + high + low + close IS NULL OR volume IS NULL),
+    ('positive_prices', open <= 0 OR high <= 0 OR low <= 0 OR close <= 0),
+    ('positive_volume', volume <= 0),
+    ('high_low', high < low)
+) rules(rule, is_broken)"""
+
 ROUNDED_ROWS = f"""
 SELECT ingest_id, row_no, ticker, date, {_price("open")}, {_price("high")}, {_price("low")}, {_price("close")},
     TRY_CAST(round(volume) AS BIGINT) AS volume

@@ -11,12 +11,23 @@ FROM (
 )
 """
 
-SORTED_TICKERS = """
+DISTINCT_TICKERS = """
+SELECT 'raw_prices' AS table_name, ticker FROM raw_prices UNION SELECT 'clean_prices', ticker FROM clean_prices
+"""
+
+COUNT_TICKERS = """
+SELECT 'raw_prices' AS table_name, count(DISTINCT ticker) AS n_tickers FROM raw_prices
+UNION ALL SELECT 'clean_prices', count(DISTINCT ticker) FROM clean_prices
+"""
+
+SORTED_TICKERS = f"""
 SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY ticker) AS sort_position,
     count(*) OVER (PARTITION BY table_name) AS n_tickers
-FROM (SELECT 'raw_prices' AS table_name, ticker FROM raw_prices UNION SELECT 'clean_prices', ticker FROM clean_prices)
+FROM ({DISTINCT_TICKERS})
 """
 
-FILTER_BY_TICKER = f"SELECT {BAR} FROM raw_prices WHERE ticker = 'CVTJTP' AND date BETWEEN '2020-06-10' AND '2025-06-10'"
+LOOKBACK_FILTER = f"SELECT {BAR} FROM raw_prices WHERE date BETWEEN '2020-06-10' AND '2025-06-10'"
+
+FILTER_BY_TICKER = f"{LOOKBACK_FILTER} AND ticker = 'CVTJTP'"
 
 SQL_TABLE_SCAN = f"SELECT {BAR} FROM raw_prices"

@@ -62,6 +62,6 @@ def time_split(spark: SparkSession, folder: str, cutoff: datetime.date = TEST_ST
 
 def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each request with the features that were known before its day."""
-    requests = clean_requests(read_input(spark, folder, "api_requests"))
+    requests = clean_requests(read_input(spark, folder, "api_requests"), "received_at")
     informed = with_known_features(requests, with_features(read_input(spark, folder, "raw_prices")), "received_at")
     return informed.select("request_no", "ticker", "feature_date", *MODEL_FEATURES)

@@ -4,28 +4,20 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.queries import (
-    backtests,
-    explore,
-    features,
-    ingest,
-    logs,
-    monitoring,
-    quality,
-    regimes,
-    releases,
-    serving,
-    streams,
-    transform,
-)
+from marketspark import queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (ingest, quality, transform, explore, features, backtests, regimes, releases, serving, monitoring, logs, streams)
+_AREAS = [
+    importlib.import_module(f"{queries.__name__}.{module.name}")
+    for module in pkgutil.iter_modules(queries.__path__)
+    if module.name not in ("common", "index") and not module.name.endswith("_sql")
+]
 
 QUERIES: dict[str, Query] = {
     name: function

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.operators import downloads
+from marketspark.functions.bars import is_valid_vendor_bar
+from marketspark.operators import downloads, keyed, quality
 from marketspark.plans import ingest
 from marketspark.plans.bootstrap import bootstrap
 from marketspark.queries.common import new_store
 from marketspark.schemas import BAR_COLUMNS, BAR_KEY, VENDOR_ROW_KEY
+from marketspark.session import materialized
 from marketspark.sources.inputs import read_input
 
 
@@ -29,14 +31,30 @@ def ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """The reply that each ingest request would get, worked out without writing anything."""
-    requests = downloads.clean_ingest_requests(read_input(spark, folder, "ingest_requests"))
-    offered = downloads.requested_bars(read_input(spark, folder, "vendor_bars"), requests)
-    rejected = downloads.rejected_downloads(offered)
+    requests, offered = _requests_and_bars(spark, folder)
+    rejected = materialized(downloads.rejected_downloads(offered))
     stored = read_input(spark, folder, "raw_prices")
     inserted = downloads.accepted_bars(offered, rejected).join(stored, list(BAR_KEY), "left_anti")
     return downloads.receipts(requests, offered, rejected, inserted).drop("request_id", "reason")
 
 
+def reject_invalid_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The requested downloads that would not load because of an invalid bar, with the rules they break."""
+    _, offered = _requests_and_bars(spark, folder)
+    return downloads.rejected_downloads(offered)
+
+
+def flag_empty_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingest requests for which the vendor returned no bar of the last five years."""
+    return downloads.requests_without_bars(*_requests_and_bars(spark, folder)).select("ingest_id", "ticker")
+
+
+def insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table as it would be with the first valid vendor bar of every key it lacks. Nothing is written."""
+    offered = quality.coerce_types(read_input(spark, folder, "vendor_bars").where(is_valid_vendor_bar()))
+    return keyed.insert_ignore(read_input(spark, folder, "raw_prices"), offered, BAR_KEY, VENDOR_ROW_KEY)
+
+
 def ingest_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The bars that a row-by-row ingest adds while it quarantines the invalid ones, with where each came from."""
     store = new_store(spark, folder, "raw_prices")
@@ -62,3 +80,8 @@ def ingest_vendor_documents(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark, folder, "raw_prices")
     ingest.ingest_documents(store, read_input(spark, folder, "vendor_documents"))
     return store.raw_prices.read()
+
+
+def _requests_and_bars(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    requests = downloads.clean_ingest_requests(read_input(spark, folder, "ingest_requests"))
+    return requests, downloads.requested_bars(read_input(spark, folder, "vendor_bars"), requests)

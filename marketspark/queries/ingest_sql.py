@@ -5,6 +5,7 @@ from marketspark.queries.common_sql import (
     IS_VALID,
     NEWEST_VALID,
     REQUESTED,
+    RULES,
     VENDOR,
     json_member,
     json_object,
@@ -41,11 +42,23 @@ SELECT ingest_id, ticker,
 FROM requests LEFT JOIN batches USING (ingest_id) LEFT JOIN inserted USING (ingest_id)
 """
 
+REJECT_INVALID_BATCHES = f"""
+SELECT ingest_id, string_agg(DISTINCT rule, ',' ORDER BY rule) AS reason
+FROM ({REQUESTED}), {RULES} WHERE is_broken GROUP BY ingest_id
+"""
+
+FLAG_EMPTY_BATCHES = f"""
+FROM (SELECT ingest_id, {normalized("ticker")} AS ticker FROM ingest_requests)
+WHERE ticker <> '' AND ingest_id NOT IN (SELECT ingest_id FROM ({REQUESTED}))
+"""
+
 INGEST_WITH_QUARANTINE = f"""
 SELECT {BAR}, ingest_id, row_no FROM ({VENDOR}) ANTI JOIN raw_prices USING (ticker, date) WHERE is_valid
 QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY ingest_id, row_no) = 1
 """
 
+INSERT_IGNORE = raw_prices_plus(INGEST_WITH_QUARANTINE)
+
 UPSERT_CORRECTIONS = f"""
 SELECT {BAR} FROM ({NEWEST_VALID}) UNION ALL FROM raw_prices ANTI JOIN ({NEWEST_VALID}) USING (ticker, date)
 """

@@ -10,7 +10,7 @@ from marketspark.queries.common_sql import (
     stripped,
 )
 
-_PARSED_LINES = rf"""
+PARSED_LINES = rf"""
 WITH timed AS (
     SELECT DISTINCT *,
         CASE WHEN regexp_matches(line, '^\d{{4}}/\d\d/\d\d ([01]\d|2[0-3]):\d\d:\d\d ') AND line >= '0001'
@@ -32,8 +32,8 @@ SELECT line_id, log_name AS service,
 FROM decoded
 """
 
-API_RECORDS = f"FROM ({_PARSED_LINES}) WHERE service = 'api' AND is_record AND logged_at NOTNULL"
-MODEL_RECORDS = f"FROM ({_PARSED_LINES}) WHERE service = 'model' AND is_record AND logged_at IS NULL"
+API_RECORDS = f"FROM ({PARSED_LINES}) WHERE service = 'api' AND is_record AND logged_at NOTNULL"
+MODEL_RECORDS = f"FROM ({PARSED_LINES}) WHERE service = 'model' AND is_record AND logged_at IS NULL"
 
 _TIMED_RECORDS = f"FROM (({API_RECORDS}) UNION ALL ({MODEL_RECORDS})) WHERE path NOTNULL AND latency_ms NOTNULL"
 
@@ -47,7 +47,7 @@ SELECT 'model', request_id, ticker, 'v0.1.0', NULL, status_code, '/predict', 'PO
 FROM ({REQUESTS}) WHERE status_code = 200
 """
 
-REQUEST_LOG_SOURCE = f"SELECT * EXCLUDE (collected_at, is_record) FROM ({_PARSED_LINES})"
+REQUEST_LOG_SOURCE = f"SELECT * EXCLUDE (collected_at, is_record) FROM ({PARSED_LINES})"
 
 CORRELATE_REQUESTS = f"""
 SELECT a.line_id, a.logged_at, a.request_id, a.path, a.status_code, a.latency_ms AS api_latency_ms,
@@ -82,7 +82,7 @@ FROM ({API_RECORDS}) WHERE path NOTNULL AND status_code NOTNULL GROUP BY 1, 2
 """
 
 INGESTION_LOG_REPORT = f"""
-WITH lines AS (FROM ({_PARSED_LINES}) WHERE service = 'ingestion' AND logged_at IS NULL),
+WITH lines AS (FROM ({PARSED_LINES}) WHERE service = 'ingestion' AND logged_at IS NULL),
 outcomes AS (
     SELECT ticker, rows_ingested FROM lines WHERE ticker NOTNULL AND rows_ingested NOTNULL
     UNION ALL BY NAME

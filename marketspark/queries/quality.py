@@ -3,10 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketspark.functions.bars import broken_rules
 from marketspark.operators import quality
-from marketspark.schemas import BAR_KEY
+from marketspark.operators.keyed import last_per_key
+from marketspark.schemas import BAR_COLUMNS, BAR_KEY, VENDOR_ROW_KEY
+from marketspark.session import materialized
 from marketspark.sources.inputs import read_input
+from marketspark.sources.vendor_documents import flatten_documents
+
+
+def coerce_price_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct vendor bar as the price table would hold it, with nulls for what it cannot hold."""
+    distinct = read_input(spark, folder, "vendor_bars").dropDuplicates(list(VENDOR_ROW_KEY))
+    return quality.coerce_types(distinct).select(*VENDOR_ROW_KEY, *BAR_COLUMNS)
 
 
 def validate_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +54,31 @@ def ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def vendor_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which the two vendors' newest valid bars differ, with the download and document to look at."""
+    first = quality.newest_valid_bars(read_input(spark, folder, "vendor_bars"))
+    documented = materialized(flatten_documents(read_input(spark, folder, "vendor_documents")))
+    second = last_per_key(documented.where(F.size(broken_rules()) == 0), BAR_KEY, ["document_id"])
+    return quality.contradicted_bars(first, second).selectExpr(
+        *BAR_KEY,
+        "kind",
+        "stored.ingest_id",
+        "offered.document_id",
+        "stored.close AS first_close",
+        "offered.close AS second_close",
+    )
+
+
+def swapped_open_close(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored tickers whose open and close columns appear to have been loaded the wrong way around."""
+    return quality.swapped_open_close(read_input(spark, folder, "raw_prices"))
+
+
+def suspected_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored bars that look like unadjusted stock splits, which distort every feature around them."""
+    return quality.suspected_splits(read_input(spark, folder, "raw_prices"))
+
+
 def clean_table_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per ticker, how far the clean table is from the fill of the raw one."""
     return quality.reconcile_clean(read_input(spark, folder, "raw_prices"), read_input(spark, folder, "clean_prices"))

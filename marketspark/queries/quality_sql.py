@@ -1,17 +1,16 @@
 """The results of the data-quality queries in DuckDB SQL."""
 
-from marketspark.queries.common_sql import NEWEST_VALID, ROUNDED_ROWS, VENDOR, filled
+from marketspark.queries.common_sql import BAR, IS_VALID, NEWEST_VALID, ROUNDED_ROWS, RULES, VENDOR, filled
+from marketspark.queries.ingest_sql import SOURCE_VENDOR_JSON
 
-VALIDATE_BARS = f"""
-SELECT ingest_id, row_no, rule, ticker, date
-FROM ({VENDOR}), LATERAL (VALUES
-    ('not_null', date IS NULL OR open + high + low + close IS NULL OR volume IS NULL),
-    ('positive_prices', open <= 0 OR high <= 0 OR low <= 0 OR close <= 0),
-    ('positive_volume', volume <= 0),
-    ('high_low', high < low)
-) rules(rule, is_broken)
-WHERE is_broken
-"""
+_DIFFER = "(s.open, s.high, s.low, s.close, s.volume) <> (v.open, v.high, v.low, v.close, v.volume)"
+_KIND = """CASE WHEN (s.open, s.high, s.low, s.close) = (v.open, v.high, v.low, v.close) THEN 'volume_only'
+    WHEN (s.open, s.high, s.low, s.close) = (v.close, v.high, v.low, v.open) THEN 'open_close_swapped'
+    ELSE 'price' END"""
+
+COERCE_PRICE_TYPES = f"SELECT ingest_id, row_no, {BAR} FROM ({VENDOR})"
+
+VALIDATE_BARS = f"SELECT ingest_id, row_no, rule, ticker, date FROM ({VENDOR}), {RULES} WHERE is_broken"
 
 CHECK_UNIQUE_KEY = f"""
 SELECT ticker, date, count(*) AS n_rows, count(DISTINCT ingest_id) AS n_downloads,
@@ -37,13 +36,38 @@ WHERE price NOT BETWEEN low AND high
 """
 
 IGNORED_CORRECTIONS = f"""
-SELECT ticker, date,
-    CASE WHEN (s.open, s.high, s.low, s.close) = (v.open, v.high, v.low, v.close) THEN 'volume_only'
-        WHEN (s.open, s.high, s.low, s.close) = (v.close, v.high, v.low, v.open) THEN 'open_close_swapped'
-        ELSE 'price' END AS kind,
-    ingest_id, s.close AS stored_close, v.close AS vendor_close, s.volume AS stored_volume, v.volume AS vendor_volume
-FROM raw_prices s JOIN ({NEWEST_VALID}) v USING (ticker, date)
-WHERE (s.open, s.high, s.low, s.close, s.volume) <> (v.open, v.high, v.low, v.close, v.volume)
+SELECT ticker, date, {_KIND} AS kind, ingest_id, s.close AS stored_close, v.close AS vendor_close,
+    s.volume AS stored_volume, v.volume AS vendor_volume
+FROM raw_prices s JOIN ({NEWEST_VALID}) v USING (ticker, date) WHERE {_DIFFER}
+"""
+
+VENDOR_DISAGREEMENTS = f"""
+WITH documented AS (
+    FROM ({SOURCE_VENDOR_JSON}) WHERE {IS_VALID} QUALIFY document_id = max(document_id) OVER (PARTITION BY ticker, date)
+)
+SELECT ticker, date, {_KIND} AS kind, ingest_id, document_id, s.close AS first_close, v.close AS second_close
+FROM ({NEWEST_VALID}) s JOIN documented v USING (ticker, date) WHERE {_DIFFER}
+"""
+
+SWAPPED_OPEN_CLOSE = """
+SELECT b.ticker, count(*) AS n_steps, avg(abs(ln(b.open) - ln(a.close))) AS stored_gap,
+    avg(abs(ln(b.close) - ln(a.open))) AS swapped_gap
+FROM raw_prices b ASOF JOIN raw_prices a ON a.ticker = b.ticker AND b.date > a.date
+GROUP BY b.ticker HAVING n_steps >= 20 AND swapped_gap < stored_gap / 2
+"""
+
+SUSPECTED_SPLITS = """
+WITH around AS (
+    SELECT ticker, date, lag(close, 2) OVER w AS earlier, lag(close) OVER w AS close_before, close,
+        lead(close) OVER w AS later
+    FROM raw_prices WINDOW w AS (PARTITION BY ticker ORDER BY date)
+)
+SELECT ticker, date, kind, factor::BIGINT AS factor, close_before, close
+FROM around, LATERAL (VALUES
+    ('split', round(close_before / close), 1), ('reverse_split', round(close / close_before), -1)
+) guesses(kind, factor, undo)
+WHERE factor > 1 AND close * factor ** undo / close_before BETWEEN 0.92 AND 1.08
+    AND later * factor ** undo / earlier BETWEEN 0.84 AND 1.16
 """
 
 CLEAN_TABLE_AUDIT = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketspark.functions.regimes import PROBABILITIES, predicted_regime
 from marketspark.models import hmm, linear, markov, tree
 from marketspark.operators.features import labelled_examples
+from marketspark.operators.predictions import quality_metrics
 from marketspark.plans import train
 from marketspark.queries.common import NEW_VERSION, TEST_START, new_store
 from marketspark.schemas import BAR_KEY
@@ -33,6 +34,11 @@ def walk_forward(spark: SparkSession, folder: str) -> DataFrame:
     return markov.quarterly_walk_forward(read_input(spark, folder, "raw_prices"))
 
 
+def walk_forward_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The accuracy, Brier score and log loss of the Markov model in each quarter of its walk-forward run."""
+    return walk_forward(spark, folder).groupBy("fold_start").agg(F.count("*").alias("n_test"), *quality_metrics())
+
+
 def train_markov_model(spark: SparkSession, folder: str, cutoff: datetime.date = TEST_START) -> DataFrame:
     """Each ticker's transition probabilities before ``cutoff``, as stored under a version and loaded again."""
     store = new_store(spark, folder)

@@ -45,6 +45,16 @@ scored AS (
 SELECT * EXCLUDE (actual), {PREDICTED} AS predicted, actual FROM scored
 """
 
+WALK_FORWARD_METRICS = f"""
+SELECT fold_start, count(*) AS n_test, avg((predicted = actual)::INT) AS accuracy,
+    avg(p_bull ** 2 + p_bear ** 2 + p_sideways ** 2 - 2 * p_actual + 1) AS brier, avg(-ln(p_actual)) AS log_loss
+FROM (
+    SELECT *, CASE actual WHEN 'bull' THEN p_bull WHEN 'bear' THEN p_bear ELSE p_sideways END AS p_actual
+    FROM ({WALK_FORWARD})
+)
+GROUP BY fold_start
+"""
+
 TRAIN_MARKOV_MODEL = f"""
 SELECT 'v2.0.0' AS model_version, * EXCLUDE (train_end)
 FROM ({transition_table("FROM raw_prices WHERE date < '2024-07-01'")})

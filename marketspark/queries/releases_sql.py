@@ -12,7 +12,9 @@ FROM moves LEFT JOIN pairs USING (regime, actual) LEFT JOIN starts USING (regime
 """
 
 RESOLVE_MODEL_VERSION = f"""
-WITH changes AS (SELECT activated_at, arg_max(model_version, activation_id) AS active FROM model_activations GROUP BY 1),
+WITH changes AS (
+    SELECT activated_at, arg_max(model_version, activation_id) AS active FROM model_activations GROUP BY activated_at
+),
 resolved AS (
     SELECT request_no, coalesce(r.model_version, active, 'v0.1.0') AS model_version,
         CASE WHEN r.model_version NOTNULL THEN 'explicit' WHEN active NOTNULL THEN 'active' ELSE 'default' END

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.functions.regimes import PROBABILITIES
+from marketspark.functions.times import elapsed_ms
+from marketspark.models import markov
 from marketspark.operators import serving
 from marketspark.operators.predictions import ACTIVE, usable_predictions
 from marketspark.plans import serve, workflows
-from marketspark.queries.common import new_store
+from marketspark.queries.common import NEW_VERSION, new_store
 from marketspark.sources.inputs import read_input
 
 
@@ -20,6 +22,33 @@ def recommend(spark: SparkSession, folder: str) -> DataFrame:
     return serving.flatten_prediction(store.responses.read())
 
 
+def markov_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """The response to each request when each ticker's Markov forecast serves in place of the baseline."""
+    raw = read_input(spark, folder, "raw_prices")
+    answers = serving.ticker_answers(raw, markov.next_bar_scorer(raw), NEW_VERSION)
+    return serving.flatten_prediction(serving.answer_requests(read_input(spark, folder, "api_requests"), answers))
+
+
+def encode_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The status and the JSON body that the caller of each request gets."""
+    answers = serving.ticker_answers(read_input(spark, folder, "raw_prices"))
+    responses = serving.answer_requests(read_input(spark, folder, "api_requests"), answers)
+    return responses.select("request_no", "status_code", serving.response_body().alias("body"))
+
+
+def normalize_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request as the services see it: ticker cleaned, id and version filled in, and its duration."""
+    columns = ("request_id", "model_version", "received_at", "finished_at")
+    return serving.clean_requests(read_input(spark, folder, "api_requests"), *columns).select(
+        "request_no",
+        "request_id",
+        "ticker",
+        (F.col("ticker") != "").alias("has_ticker"),
+        serving.default_model_version().alias("model_version"),
+        elapsed_ms(F.col("received_at"), F.col("finished_at")).alias("latency_ms"),
+    )
+
+
 def predict_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The model service's answer to each direct call, stamped with the model's identity."""
     return serving.flatten_prediction(serving.answer_predict_calls(read_input(spark, folder, "predict_calls")))
@@ -30,17 +59,22 @@ def decode_model_replies(spark: SparkSession, folder: str) -> DataFrame:
     return serving.flatten_prediction(serving.decode_replies(read_input(spark, folder, "model_replies")))
 
 
+def known_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests whose ticker has at least one raw bar."""
+    requests = serving.clean_requests(read_input(spark, folder, "api_requests"), "received_at")
+    return serving.known_requests(requests, read_input(spark, folder, "raw_prices"))
+
+
 def unknown_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """The tickers that callers ask for but the raw table lacks, with their demand."""
-    requests = serving.clean_requests(read_input(spark, folder, "api_requests"))
+    requests = serving.clean_requests(read_input(spark, folder, "api_requests"), "received_at")
     return serving.unknown_demand(requests, read_input(spark, folder, "raw_prices"))
 
 
 def fallback_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Each request for a known ticker with the latest score served so far, or with the baseline, flagged."""
-    requests = serving.clean_requests(read_input(spark, folder, "api_requests"))
-    known = serving.known_requests(requests, read_input(spark, folder, "raw_prices"))
-    return serving.with_latest_score(known, usable_predictions(read_input(spark, folder, "served_predictions"), ACTIVE))
+    scores = usable_predictions(read_input(spark, folder, "served_predictions"), ACTIVE)
+    return serving.with_latest_score(known_tickers(spark, folder), scores)
 
 
 def versioned_recommend(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from marketspark.queries.common_sql import (
 )
 from marketspark.queries.features_sql import POINT_IN_TIME_FEATURES
 from marketspark.queries.ingest_sql import INGEST_PRICES
+from marketspark.queries.regimes_sql import MARKOV_FORECAST
 from marketspark.queries.releases_sql import RESOLVE_MODEL_VERSION
 
 _BASELINE = """
@@ -29,6 +30,38 @@ SELECT request_no, request_id, ticker, status_code,
 FROM ({REQUESTS}) LEFT JOIN ({_BASELINE}) USING (status_code)
 """
 
+MARKOV_RECOMMEND = f"""
+WITH scores AS (
+    SELECT ticker, 'v2.0.0' AS model_version, max(p_1) FILTER (regime = 'bull') AS p_bull,
+        max(p_1) FILTER (regime = 'bear') AS p_bear, max(p_1) FILTER (regime = 'sideways') AS p_sideways,
+        max(p_1) AS confidence,
+        CASE WHEN p_bear < 0.15 THEN 'low' WHEN p_bear < 0.40 THEN 'moderate' ELSE 'high' END AS risk_signal,
+        'return_5d' AS top_features
+    FROM ({MARKOV_FORECAST}) GROUP BY ticker
+)
+SELECT request_no, request_id, r.ticker,
+    CASE WHEN status_code = 200 AND s.ticker IS NULL THEN 502 ELSE status_code END AS status_code,
+    CASE WHEN s.ticker IS NULL THEN coalesce(error, 'model request failed') END AS error, s.* EXCLUDE (ticker)
+FROM ({RECOMMEND}) r LEFT JOIN scores s ON r.ticker = s.ticker
+"""
+
+ENCODE_JSON = f"""
+SELECT request_no, status_code,
+    CASE WHEN error NOTNULL THEN json_object('error', error) ELSE json_object(
+        'ticker', ticker, 'model_version', model_version,
+        'regime_probabilities', json_object('bull', p_bull, 'bear', p_bear, 'sideways', p_sideways),
+        'confidence', confidence, 'risk_signal', risk_signal, 'top_features', string_split(top_features, ',')
+    ) END::VARCHAR AS body
+FROM ({RECOMMEND})
+"""
+
+NORMALIZE_REQUESTS = f"""
+SELECT request_no, request_id, ticker, status_code <> 400 AS has_ticker,
+    coalesce(model_version, 'v0.1.0') AS model_version,
+    (epoch_us(finished_at) - epoch_us(received_at)) // 1000 AS latency_ms
+FROM ({REQUESTS})
+"""
+
 PREDICT_BASELINE = f"""
 WITH calls AS (SELECT DISTINCT call_id, model_version AS asked, {json_object("body")} AS document FROM predict_calls),
 decoded AS (SELECT *, {json_string(json_member("document", "ticker"))} AS given FROM calls),
@@ -76,12 +109,15 @@ SELECT reply_id, CASE WHEN error IS NULL THEN 200 ELSE 502 END AS status_code, e
 FROM checked LEFT JOIN decoded USING (reply_id)
 """
 
+KNOWN_TICKERS = f"SELECT request_no, ticker, received_at FROM ({REQUESTS}) WHERE status_code = 200"
+
 UNKNOWN_TICKERS = f"""
 SELECT ticker, count(*) AS n_requests, min(received_at) AS first_requested, max(received_at) AS last_requested
 FROM ({REQUESTS}) WHERE status_code = 404 GROUP BY ticker
 """
 
-_OR_BASELINE = "coalesce(p_bull, 0.61) AS p_bull, coalesce(p_bear, 0.19) AS p_bear, coalesce(p_sideways, 0.2) AS p_sideways"
+_OR_BASELINE = """coalesce(p_bull, 0.61) AS p_bull, coalesce(p_bear, 0.19) AS p_bear,
+    coalesce(p_sideways, 0.20) AS p_sideways"""
 
 FALLBACK_SCORING = f"""
 WITH scores AS (

@@ -61,6 +61,13 @@ def streaming_request_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return store.request_metrics.read()
 
 
+def streaming_log_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service's collected lines per hour, split into records, plain messages and damaged lines."""
+    store = new_store(spark, folder)
+    _replay(traffic.log_health_job(store), folder, epoch_micros(F.col("collected_at")))
+    return store.log_health.read()
+
+
 def streaming_request_traces(spark: SparkSession, folder: str) -> DataFrame:
     """Each recommendation on the log stream with the model call that was collected nearest to it."""
     store = new_store(spark, folder)

@@ -1,7 +1,7 @@
 """The tables that the streaming jobs must end with, in DuckDB SQL."""
 
 from marketspark.queries.common_sql import PREDICTIONS, VENDOR, featured, raw_prices_plus, winning_bars
-from marketspark.queries.logs_sql import API_RECORDS, MODEL_RECORDS
+from marketspark.queries.logs_sql import API_RECORDS, MODEL_RECORDS, PARSED_LINES
 from marketspark.queries.regimes_sql import transition_table
 from marketspark.queries.serving_sql import RECOMMEND
 from marketspark.queries.transform_sql import TRANSFORM_PRICES
@@ -26,6 +26,13 @@ SELECT path, date_trunc('hour', logged_at) AS hour_start, count(*) AS n_requests
 FROM ({API_RECORDS}) WHERE path NOTNULL AND status_code NOTNULL GROUP BY 1, 2
 """
 
+STREAMING_LOG_HEALTH = f"""
+SELECT service, date_trunc('hour', collected_at) AS hour_start, count(*) AS n_lines,
+    count(*) FILTER (is_record) AS n_records, count(*) FILTER (message[1] NOT IN ('', '{{')) AS n_messages,
+    n_lines - n_records - n_messages AS n_damaged
+FROM ({PARSED_LINES}) GROUP BY 1, 2
+"""
+
 STREAMING_REQUEST_TRACES = f"""
 SELECT a.line_id, a.request_id, a.status_code, a.latency_ms AS api_latency_ms, m.line_id AS model_line_id,
     m.latency_ms AS model_latency_ms

@@ -8,9 +8,8 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.operators import calendar
+from marketspark.operators import calendar, keyed
 from marketspark.operators.features import MODEL_FEATURES
-from marketspark.operators.keyed import changed_rows
 from marketspark.operators.ranking import split_in_order
 from marketspark.plans import workflows
 from marketspark.plans.transform import transform
@@ -52,6 +51,16 @@ def daily_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.on_calendar(read_input(spark, folder, "raw_prices"))
 
 
+def first_value_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily calendar with each missing day filled from the first day of its group."""
+    return calendar.fill_groups(daily_calendar(spark, folder))
+
+
+def upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table as it would be with the observed bars laid over it, and no gap filled. Nothing is written."""
+    return keyed.upsert(read_input(spark, folder, "clean_prices"), read_input(spark, folder, "raw_prices"), BAR_KEY)
+
+
 def ticker_date_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's first and last date, its coverage and its lag, for planning updates and backfills."""
     return calendar.coverage(read_input(spark, folder, "raw_prices"))
@@ -82,4 +91,4 @@ def incremental_update(spark: SparkSession, folder: str, deliveries: int = DELIV
     start, version = store.clean_prices.read(), store.clean_prices.version()
     for batch in split_in_order(read_input(spark, folder, "vendor_bars"), F.col("ingest_id"), deliveries):
         workflows.daily_update(store, batch)
-    return changed_rows(start, store.clean_prices.written_since(version), BAR_KEY)
+    return keyed.changed_rows(start, store.clean_prices.written_since(version), BAR_KEY)

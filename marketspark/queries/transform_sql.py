@@ -25,6 +25,10 @@ SELECT {BAR}, count(close) OVER (PARTITION BY ticker ORDER BY date) AS grp
 FROM ({calendar()}) LEFT JOIN raw_prices USING (ticker, date)
 """
 
+FIRST_VALUE_FILL = FORWARD_FILL
+
+UPSERT = "FROM raw_prices UNION ALL FROM clean_prices ANTI JOIN raw_prices USING (ticker, date)"
+
 TICKER_DATE_LIMITS = """
 SELECT ticker, min(date) AS min_date, max(date) AS max_date, count(*) AS n_bars,
     max_date - min_date + 1 AS calendar_days, calendar_days - n_bars AS missing_days,

@@ -17,11 +17,20 @@ QUERY_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Rows here compress to a few bytes each. On one machine, Spark's default task sizes would leave most cores idle.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+}
+
 START_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more than the default of 100 classes, and would recompile them every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -33,9 +42,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return apply_defaults(builder.getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Apply each of ``QUERY_SETTINGS`` that the session's owner has not set."""
-    for name, value in QUERY_SETTINGS.items():
+    """Apply each of the running-session settings above that the session's owner has not set."""
+    for name, value in (QUERY_SETTINGS | (SINGLE_MACHINE_SETTINGS if is_local(spark) else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -49,11 +63,10 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="marketspark-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="marketspark-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -62,10 +75,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` once to the shared folder, where they outlive any executor and the planner sees their size."""
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -50,6 +50,11 @@ def distinct_tickers(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _per_table(tables, lambda rows: rows.select("ticker")).distinct()
 
 
+def ticker_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The exact number of distinct tickers in each table."""
+    return _per_table(tables, lambda rows: rows.agg(F.count_distinct("ticker").alias("n_tickers")))
+
+
 def ranked_tickers(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's distinct tickers with their ``sort_position`` in byte order, and how many there are."""
     ranked = with_running_total(distinct_tickers(tables), ["table_name"], "ticker", F.lit(1))

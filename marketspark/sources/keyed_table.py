@@ -53,7 +53,7 @@ class KeyedTable:
         return self._merge(self._current_writes(), with_origin)
 
     def written_since(self, version: int, with_origin: bool = False) -> DataFrame:
-        """The newest row of each key that was inserted or upserted after ``version``."""
+        """The newest row of each key that was inserted or upserted after ``version``, rewrites aside."""
         later = [name for name in self._finished_writes() if _number(name) > version]
         return self._merge([name for name in later if not name.endswith(SNAPSHOT)], with_origin)
 
@@ -70,9 +70,14 @@ class KeyedTable:
         """Add rows whose keys the caller knows to be unique and new."""
         self._write(rows, INSERT)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add or overwrite rows with unique keys. The new row wins a conflict."""
-        self._write(rows, UPSERT if self.exists() else INSERT)
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Add or overwrite rows with unique keys, writing only those. Returns them as read from their files."""
+        folder = self._write(rows, UPSERT if self.exists() else INSERT)
+        return self._scan([folder], with_origin=False).drop("write")
+
+    def upsert_bulk(self, rows: DataFrame) -> None:
+        """Like ``upsert``, for rows that cover most of the table: it is merged now and not on every read."""
+        self.replace(keyed.upsert(self.read(with_origin=True), rows, self.keys))
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add those of the uniquely keyed ``rows`` whose key is absent. The stored row wins a conflict."""
@@ -82,10 +87,10 @@ class KeyedTable:
         name = self.range_column or self.keys[-1]
         with cached(rows) as batch:
             # As text, the bounds reach the scan exactly, whatever their type and the local time zone.
-            bounds = batch.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-            if bounds[0] is not None:
+            n_rows, *bounds = batch.selectExpr("count(*)", f"string(min({name}))", f"string(max({name}))").first()
+            if n_rows:
                 low, high = (F.lit(bound).cast(batch.schema[name].dataType) for bound in bounds)
-                self.append(keyed.new_rows(batch, self.read().where(F.col(name).between(low, high)), self.keys))
+                self.append(keyed.new_rows(batch, self.read().where(F.col(name).between(low, high)), self.keys, n_rows))
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot in key order, so that scans can skip files by key."""
@@ -96,18 +101,20 @@ class KeyedTable:
         current = self._current_writes()
         return [f"{self.path}/{name}" for name in self._folders("") if current and name < current[0]]
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str) -> str:
         declared, given = self._fields(with_origin=False).names, rows.columns
         fields = [field for field in self._fields(with_origin=True) if field.name in (*declared, *given)]
         number = max(map(_number, self._folders("")), default=0) + 1
+        folder = f"write={number:010d}-{kind}"
         (
             rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
             .write.format(self.file_format)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.path}/write={number:010d}-{kind}")
+            .save(f"{self.path}/{folder}")
         )
         if number > self.max_writes and len(self._current_writes()) > self.max_writes:
             self.compact()
+        return folder
 
     def _merge(self, writes: list[str], with_origin: bool) -> DataFrame:
         upserts = [name for name in writes if name.endswith(UPSERT)]

@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from marketspark.functions.strict_json import typed_members, with_json_object
+from marketspark.functions.strict_json import with_json_object
 
 API, MODEL, INGESTION = "api", "model", "ingestion"
 
@@ -39,7 +38,7 @@ def record_line(service: str, **members: Column) -> Column:
     record = F.to_json(F.struct(*(members.get(name, F.col(name)).alias(name) for name in RECORD_MEMBERS[service])))
     if service != API:
         return record
-    time = F.translate(F.substring(F.col("logged_at").cast("string"), 1, _TIME_LENGTH), "-", "/")
+    time = F.replace(F.substring(F.col("logged_at").cast("string"), 1, _TIME_LENGTH), F.lit("-"), F.lit("/"))
     return F.concat(time, F.lit(" "), record)
 
 
@@ -50,8 +49,10 @@ def append_log_lines(lines: DataFrame, path: str) -> None:
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of the log files under ``path``, with the name of its folder as ``log_name``."""
-    log_name = F.regexp_extract("_metadata.file_path", r"([^/=]+)/[^/]+$", 1)
-    return spark.read.text(path, recursiveFileLookup=True).select(log_name.alias("log_name"), F.col("value").alias("line"))
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    log_name = F.substring_index(folder, "=", -1)
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.select(log_name.alias("log_name"), F.col("value").alias("line"))
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
@@ -60,19 +61,16 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     ``log_name`` becomes ``service`` and other columns stay. A missing or mistyped member is null.
     No line is lost and none stops the job.
     """
-    line, record = F.col("line"), F.col("record")
-    time = F.translate(F.substring(line, 1, _TIME_LENGTH), "/", "-").try_cast("timestamp_ntz")
+    line = F.col("line")
+    time = F.replace(F.substring(line, 1, _TIME_LENGTH), F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
     payload = F.when(F.col("logged_at").isNull(), line).otherwise(F.substr(line, F.lit(_TIME_LENGTH + 2)))
     split = lines.withColumn("logged_at", F.when(line.rlike(_TIME_PREFIX), time)).withColumn("payload", payload)
+
+    parsed, record = with_json_object(split, F.col("payload"), "record")
+    is_record = F.col("record").isNotNull()
     return (
-        with_json_object(split, F.col("payload"), "record")
-        .withColumns(
-            {
-                **typed_members(record, StructType.fromDDL(RECORD_SCHEMA)),
-                "is_record": record.isNotNull(),
-                "message": F.when(record.isNull(), F.col("payload")),
-            }
-        )
+        parsed.withColumns(record.typed_members(RECORD_SCHEMA))
+        .withColumns({"is_record": is_record, "message": F.when(~is_record, F.col("payload"))})
         .withColumnRenamed("log_name", "service")
         .drop("line", "payload", "record")
     )

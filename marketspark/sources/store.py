@@ -27,78 +27,84 @@ class Store:
         self._declare_serving_tables()
         self._declare_monitoring_tables()
 
+    def table(self, name: str) -> KeyedTable:
+        """The table of that name."""
+        if name not in self.tables:
+            raise ValueError(f"Unknown table {name}; a store has {', '.join(self.tables)}")
+        return self.tables[name]
+
     def checkpoint_path(self, job: str) -> str:
         """Where a streaming job records its progress. It lies with the tables because they must stay in step."""
         return f"{self.root}/checkpoints/{job}"
 
-    def _table(self, name: str, keys: tuple[str, ...], schema: str, **options: str) -> KeyedTable:
+    def _declare(self, name: str, keys: tuple[str, ...], schema: str, **options: str) -> KeyedTable:
         self.tables[name] = KeyedTable(self.spark, f"{self.root}/{name}", schema, keys, **options)
         return self.tables[name]
 
     def _declare_price_tables(self) -> None:
-        self.raw_prices = self._table(
+        self.raw_prices = self._declare(
             "raw_prices", BAR_KEY, schemas.BARS, origin_schema="ingest_id BIGINT, row_no BIGINT, document_id BIGINT"
         )
-        self.clean_prices = self._table("clean_prices", BAR_KEY, schemas.BARS)
-        self.features = self._table(
+        self.clean_prices = self._declare("clean_prices", BAR_KEY, schemas.BARS)
+        self.features = self._declare(
             "features", BAR_KEY, f"ticker STRING, date DATE, feature_version STRING, return_1d DOUBLE, {_FEATURES}"
         )
-        self.latest_features = self._table(
+        self.latest_features = self._declare(
             "latest_features",
             ("ticker",),
             f"ticker STRING, n_bars BIGINT, date DATE, close DECIMAL(12,4), {_FEATURES}",
             origin_schema="recent_bars ARRAY<STRUCT<date: DATE, close: DECIMAL(12,4)>>, batch_id BIGINT",
         )
-        self.lookahead_violations = self._table(
+        self.lookahead_violations = self._declare(
             "lookahead_violations",
             ("feature", *BAR_KEY),
             "feature STRING, ticker STRING, date DATE, full_value DOUBLE, truncated_value DOUBLE",
         )
 
     def _declare_ingest_tables(self) -> None:
-        self.ingest_receipts = self._table(
+        self.ingest_receipts = self._declare(
             "ingest_receipts",
             ("ingest_id",),
             "ingest_id BIGINT, ticker STRING, status STRING, status_code INT, rows_ingested BIGINT, "
             "rows_inserted BIGINT",
         )
-        self.rejected_downloads = self._table("rejected_downloads", ("ingest_id",), "ingest_id BIGINT, reason STRING")
-        self.rejected_documents = self._table(
+        self.rejected_downloads = self._declare("rejected_downloads", ("ingest_id",), "ingest_id BIGINT, reason STRING")
+        self.rejected_documents = self._declare(
             "rejected_documents", ("document_id",), "document_id BIGINT, reason STRING"
         )
-        self.quarantine = self._table(
+        self.quarantine = self._declare(
             "quarantine", VENDOR_ROW_KEY, f"{schemas.VENDOR_BARS}, broken_rules ARRAY<STRING>", range_column="ingest_id"
         )
 
     def _declare_model_tables(self) -> None:
-        self.model_artifacts = self._table(
+        self.model_artifacts = self._declare(
             "model_artifacts",
             ("model_version",),
             "model_version STRING, model_name STRING, train_start DATE, train_end DATE, n_train BIGINT, "
             "data_snapshot STRING, details STRING, folder STRING",
         )
-        self.model_registry = self._table("model_registry", ("model_version",), schemas.MODEL_REGISTRY)
-        self.model_activations = self._table("model_activations", ("activation_id",), schemas.MODEL_ACTIVATIONS)
-        self.ticker_models = self._table(
+        self.model_registry = self._declare("model_registry", ("model_version",), schemas.MODEL_REGISTRY)
+        self.model_activations = self._declare("model_activations", ("activation_id",), schemas.MODEL_ACTIVATIONS)
+        self.ticker_models = self._declare(
             "ticker_models",
             ("ticker", "from_regime", "to_regime", "version"),
             "ticker STRING, version BIGINT, from_regime STRING, to_regime STRING, n_transitions BIGINT, "
             "probability DOUBLE, train_end DATE",
         )
-        self.validation_folds = self._table(
+        self.validation_folds = self._declare(
             "validation_folds",
             ("run_id", "fold_year"),
             "run_id STRING, fold_year INT, train_start DATE, train_end DATE, n_train BIGINT, n_test BIGINT, "
             "accuracy DOUBLE, brier DOUBLE, log_loss DOUBLE, prior_brier DOUBLE",
         )
-        self.promotions = self._table(
+        self.promotions = self._declare(
             "promotions",
             ("model_version",),
             "model_version STRING, previous_version STRING, n_validation BIGINT, validation_brier DOUBLE, "
             "prior_brier DOUBLE, n_shadow BIGINT, shadow_brier DOUBLE, incumbent_brier DOUBLE, "
             "agreement_rate DOUBLE, promoted BOOLEAN, reason STRING",
         )
-        self.backtests = self._table(
+        self.backtests = self._declare(
             "backtests",
             ("run_id", "ticker"),
             "run_id STRING, ticker STRING, fast INT, slow INT, n_long BIGINT, hit_rate DOUBLE, final_equity DOUBLE, "
@@ -106,7 +112,7 @@ class Store:
         )
 
     def _declare_serving_tables(self) -> None:
-        self.responses = self._table(
+        self.responses = self._declare(
             "responses",
             ("request_no",),
             "request_no BIGINT, request_id STRING, ticker STRING, status_code INT, error STRING, "
@@ -114,51 +120,57 @@ class Store:
             "top_features ARRAY<STRING>",
             file_format="json",
         )
-        self.decisions = self._table(
+        self.decisions = self._declare(
             "decisions",
             ("request_no",),
             "request_no BIGINT, ticker STRING, status_code INT, error STRING, model_version STRING, "
             f"feature_date DATE, degraded BOOLEAN, {_PROBABILITIES}",
         )
-        self.scores = self._table(
+        self.scores = self._declare(
             "scores", ("model_version", *BAR_KEY), f"ticker STRING, date DATE, model_version STRING, {_PROBABILITIES}"
         )
-        self.shadow_predictions = self._table(
+        self.shadow_predictions = self._declare(
             "shadow_predictions", ("model_version", "decision_id"), schemas.SERVED_PREDICTIONS
         )
 
     def _declare_monitoring_tables(self) -> None:
-        self.api_calls = self._table(
+        self.api_calls = self._declare(
             "api_calls",
             ("line_id",),
             "line_id BIGINT, path STRING, hour_start TIMESTAMP_NTZ, status_code INT, latency_ms BIGINT",
             range_column="hour_start",
         )
-        self.request_metrics = self._table(
+        self.request_metrics = self._declare(
             "request_metrics",
             ("path", "hour_start"),
             "path STRING, hour_start TIMESTAMP_NTZ, n_requests BIGINT, n_4xx BIGINT, n_5xx BIGINT, "
             "error_rate DOUBLE, mean_latency_ms DOUBLE, max_latency_ms BIGINT",
         )
-        self.open_trace_records = self._table(
+        self.log_health = self._declare(
+            "log_health",
+            ("service", "hour_start"),
+            "service STRING, hour_start TIMESTAMP_NTZ, n_lines BIGINT, n_records BIGINT, n_messages BIGINT, "
+            "n_damaged BIGINT",
+        )
+        self.open_trace_records = self._declare(
             "open_trace_records",
             ("line_id",),
             "line_id BIGINT, service STRING, collected_at TIMESTAMP_NTZ, request_id STRING, ticker STRING, "
             "status_code INT, latency_ms BIGINT",
         )
-        self.request_traces = self._table(
+        self.request_traces = self._declare(
             "request_traces",
             ("line_id",),
             "line_id BIGINT, request_id STRING, status_code INT, api_latency_ms BIGINT, model_line_id BIGINT, "
             "model_latency_ms BIGINT",
         )
-        self.predicted_regimes = self._table(
+        self.predicted_regimes = self._declare(
             "predicted_regimes",
             ("decision_id",),
             "decision_id BIGINT, ticker STRING, day DATE, regime STRING, confidence DOUBLE",
             range_column="day",
         )
-        self.regime_mix = self._table(
+        self.regime_mix = self._declare(
             "regime_mix",
             ("ticker", "period_start"),
             "ticker STRING, period_start DATE, n BIGINT, n_bull BIGINT, n_bear BIGINT, n_sideways BIGINT, "

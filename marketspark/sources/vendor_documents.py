@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from marketspark.functions.bars import parse_price, parse_volume
-from marketspark.functions.strict_json import member, typed, with_json_object
+from marketspark.functions.strict_json import JsonValue, with_json_object
 from marketspark.functions.text import normalize_ticker
 from marketspark.functions.times import parse_iso_date
+from marketspark.schemas import PRICE_COLUMNS
 
 # The member names of the vendor's document format.
-SYMBOL_PATH = ("Meta Data", "2. Symbol")
+META_MEMBER = "Meta Data"
+SYMBOL_MEMBER = "2. Symbol"
 SERIES_MEMBER = "Time Series (Daily)"
-PRICE_MEMBERS = {"open": "1. open", "high": "2. high", "low": "3. low", "close": "4. close"}
-VOLUME_MEMBER = "5. volume"
+VALUE_MEMBERS = {"open": "1. open", "high": "2. high", "low": "3. low", "close": "4. close", "volume": "5. volume"}
 
 
 def flatten_documents(documents: DataFrame) -> DataFrame:
@@ -24,31 +24,27 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
     A document that gives no bars keeps one row, in which ``problem`` says why, so that the bars and the
     documents to set aside both come from a single parse.
     """
+    parsed, document = with_json_object(documents.dropDuplicates(["document_id"]), F.col("body"), "document")
+    histories = parsed.select(
+        "document_id",
+        F.col("document").isNotNull().alias("is_object"),
+        normalize_ticker(document[META_MEMBER][SYMBOL_MEMBER].string()).alias("ticker"),
+        document[SERIES_MEMBER].members().alias("series"),
+    )
+    days = histories.select("*", F.explode_outer(F.expr("IF(ticker = '', NULL, series)")).alias("day_text", "day"))
 
-    def text(value: Column, *path: str) -> Column:
-        return typed(member(value, *path), StringType())
-
-    document, day = F.col("document"), F.col("day")
+    day = JsonValue(F.col("day"))
+    texts = {column: day[name].string() for column, name in VALUE_MEMBERS.items()}
     problem = F.expr(
         "CASE WHEN NOT is_object THEN 'not_a_json_object' WHEN ticker = '' THEN 'no_symbol' "
         "WHEN day_text IS NULL THEN 'no_days' END"
     )
-    return (
-        with_json_object(documents.dropDuplicates(["document_id"]), F.col("body"), "document")
-        .select(
-            "document_id",
-            document.isNotNull().alias("is_object"),
-            normalize_ticker(text(document, *SYMBOL_PATH)).alias("ticker"),
-            member(document, SERIES_MEMBER).try_cast("map<string,variant>").alias("series"),
-        )
-        .selectExpr("document_id", "is_object", "ticker", "explode_outer(IF(ticker = '', NULL, series)) (day_text, day)")
-        .select(
-            "document_id",
-            "day_text",
-            "ticker",
-            parse_iso_date(F.col("day_text")).alias("date"),
-            *(parse_price(text(day, name)).alias(column) for column, name in PRICE_MEMBERS.items()),
-            parse_volume(text(day, VOLUME_MEMBER)).alias("volume"),
-            problem.alias("problem"),
-        )
+    return days.withColumns(texts).select(
+        "document_id",
+        "day_text",
+        "ticker",
+        parse_iso_date(F.col("day_text")).alias("date"),
+        *(parse_price(F.col(name)).alias(name) for name in PRICE_COLUMNS),
+        parse_volume(F.col("volume")).alias("volume"),
+        problem.alias("problem"),
     )

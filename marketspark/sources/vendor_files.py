@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.operators.downloads import clean_ingest_requests, tag_with_requests
-from marketspark.operators.joins import lookup_join
 from marketspark.operators.quality import coerce_types
 from marketspark.schemas import BAR_COLUMNS, VENDOR_ROW_KEY
 
@@ -29,13 +28,13 @@ VENDOR_COLUMNS = {
 _SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in VENDOR_COLUMNS.items())
 
 
-def read_vendor_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Read the files of each layout in ``paths`` as vendor bars that have no ticker yet.
+def read_vendor_files(spark: SparkSession, folders: Iterable[tuple[str, str]]) -> DataFrame:
+    """Read ``folders``, given as pairs of a layout and a path, as vendor bars that have no ticker yet.
 
     Columns are matched by name wherever a file has names, because vendors differ in whether open or close
     comes first and no constraint would notice a swap. An unreadable value becomes null.
     """
-    return reduce(DataFrame.unionByName, (_read_layout(spark, layout, path) for layout, path in paths.items()))
+    return reduce(DataFrame.unionByName, (_read_layout(spark, layout, path) for layout, path in folders))
 
 
 def daily_bars(vendor_bars: DataFrame, requests: DataFrame) -> DataFrame:
@@ -55,21 +54,12 @@ def _read_layout(spark: SparkSession, layout: str, path: str) -> DataFrame:
 
 
 def _read_csv_by_name(spark: SparkSession, path: str) -> DataFrame:
-    """Look each value up by the header of its own file, whatever the order and number of its columns.
+    """Apply the declared types in the order of the header.
 
-    Spark's CSV reader applies one schema to all files by position, even when they have headers.
+    Spark matches a CSV schema by position even if there is a header. Without ``enforceSchema`` it checks
+    every file's header, so a file in another order stops the job and cannot swap columns.
     """
-    cells = F.split(F.translate("value", '" ', ""), ",")
-    is_header = F.col("value").rlike(r'(?i)(^|,)[" ]*ingest_id[" ]*(,|$)')
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
-    names = F.transform(cells, lambda name: F.lower(name))
-    positions = (F.nullif(F.array_position(names, name.lower()), F.lit(0)).cast("int") for name in VENDOR_COLUMNS)
-    headers = lines.where(is_header).select("file", F.array(*positions).alias("positions")).dropDuplicates(["file"])
-    rows = lines.where(~is_header & (F.col("value") != "")).select("file", cells.alias("cells"))
-    return lookup_join(rows, headers, ["file"]).selectExpr(
-        *(
-            f"try_cast(try_element_at(cells, coalesce(positions, raise_error('No header in ' || file))[{index}]) "
-            f"AS {data_type}) AS {name}"
-            for index, (name, data_type) in enumerate(VENDOR_COLUMNS.items())
-        )
-    )
+    header = spark.read.csv(path, header=True).columns or list(VENDOR_COLUMNS)
+    types = {name.lower(): data_type for name, data_type in VENDOR_COLUMNS.items()}
+    schema = ", ".join(f"`{name}` {types.get(name.lower(), 'STRING')}" for name in header)
+    return spark.read.csv(path, schema, header=True, enforceSchema=False)

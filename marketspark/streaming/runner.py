@@ -17,7 +17,7 @@ from marketspark.sources.store import Store
 class StreamJob:
     """A job that reads files of the input ``table`` as they land and applies each micro-batch to a store.
 
-    ``prepare`` holds the row-by-row steps, which run as part of the stream. ``apply`` gets each prepared
+    ``prepare`` holds the steps that run as part of the stream itself. ``apply`` gets each prepared
     micro-batch with its id, and must be safe to repeat: after a stop Spark delivers the last one again.
     """
 
@@ -32,7 +32,7 @@ class StreamJob:
         stream = stream_input(self.store.spark, landing, self.table, max_files_per_batch)
         if self.prepare:
             stream = self.prepare(stream)
-        writer = stream.writeStream.foreachBatch(self.apply)
+        writer = stream.writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", self.store.checkpoint_path(self.name)).start()
 

@@ -1,28 +1,29 @@
 """Streaming jobs over requests, logs and served predictions.
 
-The two aggregating jobs store each distinct record once and recompute the periods that a batch touches.
-A late record thus counts in its own period, and a redelivered one counts once, however late it comes.
+The jobs that aggregate by event time store each distinct record once and recompute the periods that a batch
+touches. A late record thus counts in its own period, and a redelivered one counts once, however late it comes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.times import hour_start
+from marketspark.functions.times import as_utc, epoch_micros, hour_start
 from marketspark.operators.joins import lookup_join
 from marketspark.operators.predictions import ACTIVE, MIX_DAYS, moving_regime_mix, periods_holding, usable_predictions
+from marketspark.operators.ranking import value_range
 from marketspark.operators.serving import answer_requests
 from marketspark.operators.traffic import TRACE_SECONDS, hourly_metrics, traces
-from marketspark.session import cached, checkpointed
-from marketspark.sources.request_logs import API, MODEL, RECOMMEND_PATH, delivered_records
+from marketspark.session import cached, materialized
+from marketspark.sources.request_logs import API, MODEL, RECOMMEND_PATH, delivered_records, parse_log_lines
 from marketspark.sources.store import Store
 from marketspark.streaming.runner import StreamJob
 
 
 def inference_job(store: Store, answers: DataFrame) -> StreamJob:
     """Answer each request exactly once, from ``ticker_answers`` that are computed once for the whole stream."""
-    fixed = checkpointed(answers)
+    fixed = materialized(answers)
     return StreamJob(
         "inference", store, "api_requests", lambda batch, _: store.responses.insert_new(answer_requests(batch, fixed))
     )
@@ -39,13 +40,44 @@ def request_metrics_job(store: Store) -> StreamJob:
     def apply(batch: DataFrame, _: int) -> None:
         with cached(batch.dropDuplicates(["line_id"])) as calls:
             store.api_calls.insert_new(calls)
-            nearby = store.api_calls.read().where(F.col("hour_start").between(*_extent(calls, "hour_start")))
+            nearby = store.api_calls.read().where(F.col("hour_start").between(*value_range(calls, "hour_start")))
             touched = hourly_metrics(nearby).join(calls.select(*period).distinct(), period, "left_semi")
             store.request_metrics.upsert(touched)
 
     return StreamJob("request_metrics", store, "service_logs", apply, prepare)
 
 
+def log_health_job(store: Store, max_disorder: str = "1 hour") -> StreamJob:
+    """Count each service's collected lines per hour, and how many were records, messages or damaged.
+
+    A missing hour is an outage of the service or its collector. Unlike the time of an event, the time of
+    collection only moves forward, give or take ``max_disorder``. A watermark therefore loses nothing here,
+    and keeps the state for redeliveries and open hours small.
+    """
+
+    def prepare(lines: DataFrame) -> DataFrame:
+        is_damaged = F.expr("NOT is_record AND coalesce(message = '' OR startswith(message, '{'), true)")
+        collected = F.timestamp_micros(epoch_micros(F.col("collected_at")))
+        return (
+            parse_log_lines(lines)
+            .select("line_id", "service", "is_record", is_damaged.alias("is_damaged"), collected.alias("collected"))
+            .withWatermark("collected", max_disorder)
+            .dropDuplicates(["line_id", "collected"])
+            .groupBy("service", F.window("collected", "1 hour"))
+            .agg(
+                F.count("*").alias("n_lines"),
+                F.count_if("is_record").alias("n_records"),
+                F.count_if("is_damaged").alias("n_damaged"),
+            )
+        )
+
+    def apply(hours: DataFrame, _: int) -> None:
+        derived = {"hour_start": as_utc(F.col("window.start")), "n_messages": F.expr("n_lines - n_records - n_damaged")}
+        store.log_health.upsert(hours.withColumns(derived))
+
+    return StreamJob("log_health", store, "service_logs", apply, prepare)
+
+
 def regime_mix_job(store: Store, period_days: int = MIX_DAYS) -> StreamJob:
     """Keep each ticker's moving mix of the regimes that the active model predicted up to date."""
 
@@ -53,7 +85,7 @@ def regime_mix_job(store: Store, period_days: int = MIX_DAYS) -> StreamJob:
         usable = usable_predictions(batch, ACTIVE)
         with cached(usable.selectExpr("decision_id", "ticker", "day", "predicted AS regime", "confidence")) as arrived:
             store.predicted_regimes.insert_new(arrived)
-            first, last = _extent(arrived, "day")
+            first, last = value_range(arrived, "day")
             in_reach = F.col("day").between(F.date_sub(first, period_days - 1), F.date_add(last, period_days - 1))
             days = arrived.select("ticker", "day").distinct()
             stored = store.predicted_regimes.read().where(in_reach)
@@ -93,8 +125,3 @@ def finish_traces(store: Store, within_seconds: int = TRACE_SECONDS) -> None:
 def _append_traces(store: Store, records: DataFrame, within_seconds: int) -> None:
     api, model = (records.where(F.col("service") == service) for service in (API, MODEL))
     store.request_traces.insert_new(traces(api, model, within_seconds))
-
-
-def _extent(rows: DataFrame, name: str) -> tuple[Column, Column]:
-    """The lowest and highest value of a column, as scalars that Spark pushes into a file scan."""
-    return rows.agg(F.min(name)).scalar(), rows.agg(F.max(name)).scalar()

@@ -85,6 +85,8 @@ def _raw_prices(rng: random.Random) -> list[tuple]:
         *series("FLAT", [5] * 100 + [500] + [5] * 230, "2024-05-15"),
         *series("EDGE", [100] * 5 + [102, 98, "102.0001", "97.9999", 105] + [100] * 20 + [95, 101, 99], "2024-06-10"),
         *series("LATE", range(10, 40), "2025-03-09"),
+        *(bar("CVTJTP", date, 3) for date in ("2020-06-09", "2020-06-10", "2020-07-11", "2020-08-12", "2025-06-10")),
+        bar("CVTJTP", "2025-06-11", 4),
         bar("ONE", "2025-02-03", 7),
     ]
 
@@ -115,7 +117,8 @@ def _downloads(rng: random.Random, raw: list[tuple]) -> tuple[list[tuple], list[
         restated = rng.choice([(close, high, low, opening, volume + rng.randint(0, 1)), (opening, high, low, close, 1)])
         dates = [date + datetime.timedelta(rng.choice([rng.randint(-9, 9), rng.randint(-400, 400)])) for _ in range(8)]
         others = [vendor_bar(0, 0, ticker, other, rng.uniform(1, 200), rng.randint(0, 40)) for other in dates]
-        add(rng.choice([ticker.lower(), rng.choice(TYPED_TICKERS)]), [*others, (0, 0, ticker, date, *map(float, restated))])
+        typed = rng.choice([ticker.lower(), rng.choice(TYPED_TICKERS)])
+        add(typed, [*others, (0, 0, ticker, date, *map(float, restated))])
     downloads.append(vendor_bar(1, 1, " unasked", "2025-01-02", 9))
     return requests, downloads
 
@@ -130,11 +133,12 @@ def _documents() -> list[tuple]:
 
     good = ("2025-01-04", values("10.00005", "2.5"))
     texts = ["NaN", "", "1,204.5", "-", "-3", "0", "1e2", "100000000", "99999999.99995", "9223372036854775808", 5, None]
+    wrong_dates = ["2025-02-30", "2025-1-2", "01/02/2025", "0000-01-01", ""]
     bodies = [
         document(" hot ", good, ("2022-09-01", values("1")), ("1999-12-31", values("2"))),
         document("HOT", ("2025-01-04", values("77")), ("2025-01-05", values("78"))),
         document("twice", ("2025-01-02", values("-1")), ("2025-01-02", values("3"))),
-        document("dates", good, *((name, good[1]) for name in ("2025-02-30", "2025-1-2", "01/02/2025", "0000-01-01", ""))),
+        document("dates", good, *((name, good[1]) for name in wrong_dates)),
         document("texts", *((f"2025-01-{index:02}", values(text, text)) for index, text in enumerate(texts, 1))),
         document("shapes", good, ("2025-01-05", "null"), ("2025-01-06", "[1]"), ("2025-01-07", "{}")),
         *(document(symbol, good) for symbol in (None, 5, " ")),
@@ -154,8 +158,8 @@ def _api_requests(rng: random.Random) -> list[tuple]:
         received = _near(rng, rng.choice([3, 100_000]))
         took = rng.choice([None, 0, 999, 1999, -1999, 2_500_000])
         finished = None if took is None else received + datetime.timedelta(microseconds=took)
-        version = rng.choice([None, rng.choice(VERSIONS)])
-        requests.append((number, received, finished, rng.choice(REQUEST_IDS), rng.choice(TYPED_TICKERS), version, "GET"))
+        ticker, version = rng.choice(TYPED_TICKERS), rng.choice([None, rng.choice(VERSIONS)])
+        requests.append((number, received, finished, rng.choice(REQUEST_IDS), ticker, version, "GET"))
     return requests
 
 
@@ -188,7 +192,8 @@ def _served_predictions(rng: random.Random) -> list[tuple]:
     unusable = [None, (None, 0.5, 0.5), (0.5, nan, 0.5), (61.0, 19.0, 20.0), (0.6, 0.5, -0.1)]
     served = []
     for decision in range(400):
-        at, ticker = _near(rng, rng.choice([3, 100_000])), rng.choice(["HOT", "HOT", "WALK", "FLAT", "LATE", "ONE", "hot"])
+        at = _near(rng, rng.choice([3, 100_000]))
+        ticker = rng.choice(["HOT", "HOT", "WALK", "FLAT", "LATE", "ONE", "hot"])
         for slot in rng.choice([["active"], ["shadow"], ["active", "shadow"]]):
             served.append((decision, slot, at, ticker, rng.choice(VERSIONS), rng.choice(usable * 4 + unusable)))
     return served
@@ -222,13 +227,13 @@ def _service_logs(rng: random.Random) -> list[tuple]:
 
 
 def _registry() -> list[tuple]:
-    usual = [-1.5, 40.0, 30.0, 0.002]
+    usual, bear = [-1.5, 40.0, 30.0, 0.002], [-2.0, -40.0, 25.0, 0.0]
     weights = {"v0.1.0": None, "v1": usual, "v2": [0.0] * 4, "v10": usual, "huge": [1e6, -1e9, 1e9, 1e3]}
     weights |= {"short": usual[:3], "nan": [nan, 1.0, 1.0, inf], "hole": [None, 1.0, 1.0, 1.0]}
     metrics = {"v1": '{"log_loss": 0.94}', "v2": '{"log_loss": "0.5"}', "v10": '{"log_loss": 1}', "huge": "{"}
     ends = {"v1": day("2025-03-02"), "v2": day("2020-01-01")}
     return [
-        (version, "scorer", MOMENTS[0], "f1", None, ends.get(version), None, metrics.get(version), bull, [-2, -40, 25, 0])
+        (version, "scorer", MOMENTS[0], "f1", None, ends.get(version), None, metrics.get(version), bull, bear)
         for version, bull in weights.items()
     ]
 

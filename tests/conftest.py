@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from marketspark.schemas import INPUT_TABLES
 from marketspark.session import build_session
@@ -12,6 +13,12 @@ from marketspark.sources.store import Store
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+# Every example starts Spark jobs, so there are few of them and each holds many rows.
+settings.register_profile(
+    "spark", max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

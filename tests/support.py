@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketspark.schemas import BARS, INPUT_TABLES
+from marketspark.schemas import BARS, INPUT_TABLES, VENDOR_BARS
 
 day = datetime.date.fromisoformat
 moment = datetime.datetime.fromisoformat
@@ -46,15 +47,28 @@ def vendor_bar(ingest_id: int, row_no: int, ticker: str, date: str | None, price
     return (ingest_id, row_no, ticker, date and day(str(date)), *[float(price)] * 4, float(volume))
 
 
-def series(ticker: str, closes: Iterable[object], start: str = "2024-01-01") -> list[tuple]:
+def series(ticker: str, prices: Iterable[object], start: str = "2024-01-01") -> list[tuple]:
     """Bars on consecutive days."""
-    return [bar(ticker, day(start) + datetime.timedelta(offset), close) for offset, close in enumerate(closes)]
+    return [bar(ticker, day(start) + datetime.timedelta(offset), price) for offset, price in enumerate(prices)]
 
 
 def bars(spark: SparkSession, records: Iterable[Sequence]) -> DataFrame:
     return table(spark, BARS, records)
 
 
+def vendor_bars(spark: SparkSession, records: Iterable[Sequence]) -> DataFrame:
+    return table(spark, VENDOR_BARS, records)
+
+
+def api_request(number: int, ticker: str | None, request_id: str | None = "id") -> tuple:
+    return (number, moment("2025-01-06 10:00:00"), moment("2025-01-06 10:00:00.0129"), request_id, ticker, None, "GET")
+
+
+def closes(prices: DataFrame) -> list[tuple[str, str, float]]:
+    """A price table as sorted tickers, dates and closes, in a form that is short to write down."""
+    return [(ticker, str(date), float(close)) for ticker, date, close in rows(prices, "ticker", "date", "close")]
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result as sorted tuples. Floats sort last, so that tiny differences do not change the order."""
     if isinstance(result, DataFrame):
@@ -79,6 +93,19 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert left == right or all(map(_is_close, left, right)), f"{left} != {right}"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the shared session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as database:
