@@ -1,4 +1,4 @@
-"""Makes the package runnable with ``python -m marketspark`` and ``spark-submit``."""
+"""Makes the package runnable with ``python -m marketspark``."""
 
 from marketspark.cli import main
 
