@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.models import markov
+from marketspark.models.artifacts import Artifact
 from marketspark.operators import serving
 from marketspark.operators.backtest import FAST_BARS, SLOW_BARS
 from marketspark.operators.calendar import LOOKBACK_YEARS
@@ -21,9 +22,12 @@ from marketspark.operators.features import labelled_examples
 from marketspark.plans import backtests, bootstrap, features, ingest, promotion, releases, serve, train, workflows
 from marketspark.plans.transform import TransformReceipt, transform
 from marketspark.queries.index import QUERIES
-from marketspark.session import build_session
+from marketspark.session import build_session, materialized
+from marketspark.sources import catalog
 from marketspark.sources.inputs import read_input
+from marketspark.sources.jdbc import PriceDatabase
 from marketspark.sources.store import Store
+from marketspark.sources.vendor_documents import read_document_files
 from marketspark.sources.vendor_files import LAYOUTS, read_vendor_files
 from marketspark.streaming import bars, traffic
 
@@ -45,7 +49,7 @@ _DATE = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 OPTIONS = {
     "store": {"metavar": "FOLDER", "help": "the store's folder"},
     "inputs": {"metavar": "FOLDER", "help": "the folder that holds the input tables, as <table>.parquet"},
-    "seed": {"metavar": "PATH", "help": "Parquet bars to start with, in place of the three starter bars"},
+    "seed": {"metavar": "PATH", "help": "Parquet bars, or the jdbc: URL of a raw_prices table, to start with"},
     "files": {"nargs": "+", "metavar": "LAYOUT=PATH", "help": f"landed vendor files; layouts: {', '.join(LAYOUTS)}"},
     "years": {"type": int, "help": "how many years of each download to load"},
     "first_day": _DATE,
@@ -59,9 +63,10 @@ OPTIONS = {
     "fast": {"type": int, "help": "bars in the fast mean"},
     "slow": {"type": int, "help": "bars in the slow mean"},
     "job": {"choices": list(STREAM_JOBS)},
-    "landing": {"metavar": "FOLDER", "help": "the folder in which the stream's Parquet files arrive"},
+    "landing": {"metavar": "FOLDER", "help": "the folder in which files arrive"},
     "every": {"metavar": "INTERVAL", "help": "keep polling, such as '1 minute'; by default stop when caught up"},
     "table": {"help": "a table of the store, such as raw_prices"},
+    "statement": {"metavar": "SQL"},
     "name": {"choices": list(QUERIES), "metavar": "QUERY", "help": "see list-queries"},
     "parameters": {"nargs": "+", "metavar": "NAME=VALUE", "help": "values for the query's optional parameters"},
     "output": {"metavar": "PATH", "help": "a new folder for the whole result as Parquet; by default show some rows"},
@@ -79,7 +84,13 @@ def command(function: Callable) -> Callable:
 @command
 def run_bootstrap(store: Store, seed: str | None = None) -> None:
     """Create the price tables and load the seed bars."""
-    bootstrap.bootstrap(store, store.spark.read.parquet(seed) if seed else bootstrap.starter_seed(store.spark))
+    if seed is None:
+        seed_bars = bootstrap.starter_seed(store.spark)
+    elif seed.startswith("jdbc:"):
+        seed_bars = materialized(PriceDatabase(store.spark, seed).read_bars("raw_prices"))
+    else:
+        seed_bars = store.spark.read.parquet(seed)
+    bootstrap.bootstrap(store, seed_bars)
 
 
 @command
@@ -106,6 +117,12 @@ def run_ingest_documents(store: Store, inputs: str) -> None:
     ingest.ingest_documents(store, read_input(store.spark, inputs, "vendor_documents"))
 
 
+@command
+def run_ingest_document_files(store: Store, landing: str) -> None:
+    """Load landed <document_id>.json files, each wholly or not at all."""
+    ingest.ingest_documents(store, read_document_files(store.spark, landing))
+
+
 @command
 def run_correct(store: Store, inputs: str) -> None:
     """Overwrite stored bars with the newest valid vendor_bars, and repair what depends on them."""
@@ -161,7 +178,7 @@ def run_workflow(store: Store, inputs: str) -> TransformReceipt:
 
 
 @command
-def run_train(store: Store, model: str, model_version: str, cutoff: datetime.date = datetime.date.max) -> object:
+def run_train(store: Store, model: str, model_version: str, cutoff: datetime.date = datetime.date.max) -> Artifact:
     """Fit a regime model to the raw table and store it under a version."""
     known = _raw(store).where(F.col("date") < cutoff)
     if model == "markov":
@@ -199,6 +216,16 @@ def run_rollback(store: Store, model_version: str) -> dict:
     return {"active_model_version": releases.active_version(store)}
 
 
+@command
+def run_model_info(store: Store) -> dict:
+    """Show which model serves requests that name no version."""
+    version = releases.active_version(store)
+    if version is None:
+        return {"model_name": serving.BASELINE_NAME, "active_model_version": serving.BASELINE_VERSION}
+    entry = store.model_registry.read().where(F.col("model_version") == version).first()
+    return {"model_name": entry.model_name if entry else None, "active_model_version": version}
+
+
 @command
 def run_score(store: Store) -> dict:
     """Score every bar with the active version."""
@@ -240,6 +267,20 @@ def run_import(store: Store, inputs: str, table: str) -> None:
     store.table(table).insert_new(read_input(store.spark, inputs, table))
 
 
+@command
+def run_tables(store: Store) -> DataFrame:
+    """List the store's tables with their row counts."""
+    return catalog.inventory(store.spark, store.contents())
+
+
+@command
+def run_sql(store: Store, statement: str, output: str | None = None) -> DataFrame | None:
+    """Run a Spark SQL query in which the store's tables go by their names."""
+    for name, table in store.contents().items():
+        table.createOrReplaceTempView(name)
+    return _deliver(store.spark.sql(statement), output)
+
+
 @command
 def run_export(store: Store, table: str, output: str | None = None) -> DataFrame | None:
     """Show a table of the store, or write it out as plain Parquet."""
@@ -303,7 +344,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except ValueError as refusal:
         raise SystemExit(f"marketspark: {refusal}") from refusal
     if isinstance(report, DataFrame):
-        report.show(truncate=60)
+        report.show(40, truncate=60)
     elif report is not None:
         print(json.dumps(asdict(report) if is_dataclass(report) else report, default=str))
 

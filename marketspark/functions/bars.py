@@ -7,55 +7,46 @@ from pyspark.sql import functions as F
 
 from marketspark.schemas import BAR_COLUMNS, PRICE_COLUMNS, PRICE_TYPE
 
-_DECIMAL_NUMBER = r"\A[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?\z"
-
-# The doubles that round to a positive value of the column's type: from the first, up to but not the second.
+# When a typed bar breaks each constraint. A null breaks only the first. Open and close may lie outside the day's range.
+RULES = {
+    "not_null": " OR ".join(f"{name} IS NULL" for name in BAR_COLUMNS),
+    "positive_prices": "least(open, high, low, close) <= 0",
+    "positive_volume": "volume <= 0",
+    "high_low": "high < low",
+}
+
+# The doubles that become a positive value of the column's type: from the first, up to but not the second.
 _VALID_PRICES = (0.00005, 99_999_999.99995)
 _VALID_VOLUMES = (0.5, 2.0**63)
 
+_DECIMAL_NUMBER = r"\A[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?\z"
 
-def to_price(number: Column) -> Column:
-    """Round a double's decimal text half up to four places. NaN, infinity and overflow give null."""
-    return number.try_cast(PRICE_TYPE)
-
-
-def to_volume(number: Column) -> Column:
-    """Round a double half up to a 64-bit integer. NaN, infinity and overflow give null."""
-    whole = F.when(number == F.rint(number), number).otherwise(F.round(number))
-    # A cast alone would turn 2**63, the first double that overflows, into the largest integer.
-    return F.when(number < 2.0**63, whole.try_cast("bigint"))
 
+def to_price(name: str) -> Column:
+    """Round the decimal text of a column of doubles half up to four places. NaN, infinity and overflow give null."""
+    return F.expr(f"try_cast({name} AS {PRICE_TYPE})")
 
-def parse_price(text: Column) -> Column:
-    """Round a decimal number in a string half up to four places; anything else gives null."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(PRICE_TYPE))
 
+def to_volume(name: str) -> Column:
+    """Round a column of doubles half up to 64-bit integers. NaN, infinity and overflow give null."""
+    whole = f"IF({name} = rint({name}), {name}, round({name}))"
+    # A cast alone would turn 2**63, the first double that overflows, into the largest integer.
+    return F.expr(f"IF({name} < {_VALID_VOLUMES[1]}D, try_cast({whole} AS BIGINT), NULL)")
 
-def parse_volume(text: Column) -> Column:
-    """Round a decimal number in a string half up to a 64-bit integer; anything else gives null."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("decimal(19,0)").try_cast("bigint"))
 
+def parse_price(name: str) -> Column:
+    """Round a column of decimal numbers in strings half up to four places; any other text gives null."""
+    return F.when(F.col(name).rlike(_DECIMAL_NUMBER), to_price(name))
 
-def rounded_values() -> dict[str, Column]:
-    """A vendor bar's five doubles in the price table's types, by column name."""
-    return {**{name: to_price(F.col(name)) for name in PRICE_COLUMNS}, "volume": to_volume(F.col("volume"))}
 
+def parse_volume(name: str) -> Column:
+    """Round a column of decimal numbers in strings half up to 64-bit integers; any other text gives null."""
+    return F.when(F.col(name).rlike(_DECIMAL_NUMBER), F.col(name).try_cast("decimal(19,0)").try_cast("bigint"))
 
-def broken_rules(**replacements: Column) -> Column:
-    """The names of the constraints that a typed bar breaks, as an array that is empty for a valid bar.
 
-    A null breaks only ``not_null``. Open and close may lie outside the day's range. Keyword arguments
-    stand in for the bar's columns of the same name.
-    """
-    bar = {name: F.col(name) for name in BAR_COLUMNS} | replacements
-    rules = {
-        "not_null": F.greatest(*(value.isNull() for value in bar.values())),
-        "positive_prices": F.least(*(bar[name] for name in PRICE_COLUMNS)) <= 0,
-        "positive_volume": bar["volume"] <= 0,
-        "high_low": bar["high"] < bar["low"],
-    }
-    none = F.array().cast("array<string>")
-    return F.concat(*(F.when(broken, F.array(F.lit(name))).otherwise(none) for name, broken in rules.items()))
+def broken_rules() -> Column:
+    """The names of the ``RULES`` that a typed bar breaks, as an array that is empty for a valid bar."""
+    return F.concat(*(F.expr(f"IF({broken}, array('{rule}'), array())") for rule, broken in RULES.items()))
 
 
 def is_valid_vendor_bar() -> Column:
@@ -66,6 +57,5 @@ def is_valid_vendor_bar() -> Column:
     """
     limits = {**dict.fromkeys(PRICE_COLUMNS, _VALID_PRICES), "volume": _VALID_VOLUMES}
     in_limits = " AND ".join(f"{name} >= {low}D AND {name} < {high}D" for name, (low, high) in limits.items())
-    high, low = F.col("high"), F.col("low")
-    in_order = F.when(high >= low, True).otherwise(to_price(high) == to_price(low))
+    in_order = F.when(F.expr("high >= low"), True).otherwise(to_price("high") == to_price("low"))
     return (F.expr(f"ticker IS NOT NULL AND date IS NOT NULL AND {in_limits}") & in_order).eqNullSafe(True)

@@ -132,7 +132,8 @@ def weekday_gaps(bars: DataFrame) -> DataFrame:
 def bars_around(bars: DataFrame, days: DataFrame, margin: int) -> DataFrame:
     """Per ticker of ``days``: its bars between the first and last of those days, and ``margin`` more on each side.
 
-    Spark applies a limit on a rank before the shuffle too, so the rest of a history is never sent anywhere.
+    Spark applies a limit on a rank before the shuffle too. With few enough tickers to broadcast, the rest of a
+    history is therefore never sent anywhere.
     """
     spans = date_limits(days).drop("n_bars")
     beyond = F.expr("datediff(date, greatest(min_date, least(date, max_date)))")

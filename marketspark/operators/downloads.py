@@ -53,8 +53,11 @@ def rejected_downloads(vendor_bars: DataFrame) -> DataFrame:
 
 
 def accepted_bars(vendor_bars: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One rounded bar per key from the downloads that were not rejected. The earliest delivery wins."""
-    accepted = lookup_join(vendor_bars, rejected.select("ingest_id"), ["ingest_id"], "left_anti")
+    """One rounded bar per key from the downloads that were not rejected. The earliest delivery wins.
+
+    ``rejected`` should be a written table, so that Spark knows its size before it decides to shuffle the bars.
+    """
+    accepted = vendor_bars.join(rejected, "ingest_id", "left_anti")
     return coerce_types(first_per_key(accepted, BAR_KEY, VENDOR_ROW_KEY))
 
 

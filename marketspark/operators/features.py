@@ -7,7 +7,6 @@ volatility. A feature is null until its window is full, and no feature looks at
 from __future__ import annotations
 
 import datetime
-from collections import ChainMap
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -44,30 +43,34 @@ def with_trailing_moments(rows: DataFrame, names: Sequence[str], length: int) ->
     a longer one until it has the full length, which takes half the time for 20 rows and a quarter for 60.
     Spans are measured from the newest one, so nothing cancels and a constant series gives exactly 0.
     """
-
-    def merged(name: str, span: int, parts: int) -> dict[str, Column]:
-        mean, squares = f"{name}_mean", f"{name}_squares"
-        lags = [f"lag({{}}, {part * span}) OVER (PARTITION BY ticker ORDER BY date)" for part in range(1, parts)]
-        gaps = [f"({lag.format(mean)} - {mean})" for lag in lags]
-        within = " + ".join([squares, *(lag.format(squares) for lag in lags if span > 1)])
-        between = f"{' + '.join(f'pow({gap}, 2)' for gap in gaps)} - pow({' + '.join(gaps)}, 2) / {parts}"
-        return {
-            mean: F.expr(f"{mean} + ({' + '.join(gaps)}) / {parts}"),
-            squares: F.expr(f"{within} + ({between}) * {span}"),
-        }
-
     moments = rows.selectExpr(
         "*", *(f"double({name}) AS {name}_mean" for name in names), *(f"0D AS {name}_squares" for name in names)
     )
     span = 1
     while span < length:
         parts = next(count for count in (5, 4, 3, 2, length // span) if length % (span * count) == 0)
-        moments = moments.withColumns(dict(ChainMap(*(merged(name, span, parts) for name in names))))
-        span *= parts
+        merged = {}
+        for name in names:
+            merged |= _merged_spans(f"{name}_mean", f"{name}_squares", span, parts)
+        moments, span = moments.withColumns(merged), span * parts
     stddevs = (f"sqrt({name}_squares / {length - 1}) AS {name}_stddev" for name in names)
     return moments.selectExpr("*", *stddevs).drop(*(f"{name}_squares" for name in names))
 
 
+def _merged_spans(mean: str, squares: str, span: int, parts: int) -> dict[str, Column]:
+    """From each row's mean and sum of squared deviations over ``span`` rows, those over ``parts`` times as many."""
+
+    def earlier(column: str) -> list[str]:
+        return [f"lag({column}, {part * span}) OVER (PARTITION BY ticker ORDER BY date)" for part in range(1, parts)]
+
+    gaps = [f"({earlier_mean} - {mean})" for earlier_mean in earlier(mean)]
+    total_gap = " + ".join(gaps)
+    squared_gaps = " + ".join(f"pow({gap}, 2)" for gap in gaps)
+    within_spans = " + ".join([squares, *earlier(squares)]) if span > 1 else "0"
+    between_spans = f"{span} * ({squared_gaps} - pow({total_gap}, 2) / {parts})"
+    return {mean: F.expr(f"{mean} + ({total_gap}) / {parts}"), squares: F.expr(f"{within_spans} + {between_spans}")}
+
+
 def with_features(bars: DataFrame) -> DataFrame:
     """Add ``return_1d`` and the model features. Those that are not selected later are never computed."""
     changes = bars.withColumns(

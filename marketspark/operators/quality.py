@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.functions.bars import broken_rules, is_valid_vendor_bar, rounded_values
+from marketspark.functions.bars import broken_rules, is_valid_vendor_bar, to_price, to_volume
 from marketspark.operators.calendar import by_date
 from marketspark.operators.keyed import last_per_key
 from marketspark.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS, VENDOR_ROW_KEY
@@ -16,12 +16,13 @@ from marketspark.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS, VENDOR_ROW_K
 
 def coerce_types(vendor_bars: DataFrame) -> DataFrame:
     """Round a vendor's doubles to the price table's types. What cannot be stored becomes null."""
-    return vendor_bars.withColumns(rounded_values())
+    return vendor_bars.withColumns({name: to_price(name) for name in PRICE_COLUMNS} | {"volume": to_volume("volume")})
 
 
 def invalid_bars(vendor_bars: DataFrame) -> DataFrame:
     """The vendor bars that break a constraint, with their original values and their ``broken_rules``."""
-    return vendor_bars.where(~is_valid_vendor_bar()).withColumn("broken_rules", broken_rules(**rounded_values()))
+    invalid = vendor_bars.where(~is_valid_vendor_bar()).withColumn("_original", F.struct("*"))
+    return coerce_types(invalid).select("_original.*", broken_rules().alias("broken_rules"))
 
 
 def rule_violations(vendor_bars: DataFrame) -> DataFrame:

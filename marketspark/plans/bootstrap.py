@@ -38,5 +38,6 @@ def bootstrap(store: Store, seed: DataFrame) -> None:
     offender = bars.select(*BAR_KEY, broken_rules().alias("rules")).where(F.size("rules") > 0).first()
     if offender:
         raise InvalidSeed(f"The seed bar of {offender.ticker} on {offender.date} breaks {', '.join(offender.rules)}")
-    store.raw_prices.insert_new(first_per_key(bars, BAR_KEY, BAR_VALUES))
+    store.raw_prices.create()
     store.clean_prices.create()
+    store.raw_prices.insert_new(first_per_key(bars, BAR_KEY, BAR_VALUES))

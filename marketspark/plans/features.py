@@ -17,7 +17,7 @@ CONTROL_FEATURE = "next_return_1d"
 
 
 def build_features(store: Store, raw: DataFrame | None = None, version: str = FEATURE_VERSION) -> None:
-    """Upsert the features of every bar of ``raw``, by default the store's raw table."""
+    """Upsert the features of every bar of ``raw``, by default the store's raw table, creating the table if absent."""
     raw = store.raw_prices.read() if raw is None else raw
     store.features.upsert_bulk(with_features(raw).withColumn("feature_version", F.lit(version)))
 

@@ -30,7 +30,8 @@ def transform(store: Store, raw: DataFrame | None = None) -> TransformReceipt:
     """Forward-fill every ticker of ``raw``, by default the store's raw table, and upsert it into the clean table.
 
     The fill covers exactly each ticker's span of dates. The clean rows that survive are therefore found
-    from one row of limits per ticker, and the filled rows go to the files without being shuffled.
+    from one row of limits per ticker, and the filled rows go to the files without being shuffled. The merged
+    table is one write, which creates the table if it is absent and leaves the old one in force if it is stopped.
     """
     raw = store.raw_prices.read() if raw is None else raw
     clean = store.clean_prices.read()

@@ -25,9 +25,8 @@ def schema_tables(spark: SparkSession, schema: str) -> dict[str, DataFrame]:
     return {row.tableName.lower(): spark.table(f"{_quoted(schema)}.{_quoted(row.tableName)}") for row in listed}
 
 
-def inventory(spark: SparkSession, schema: str) -> DataFrame:
-    """One row per table of ``schema``: its row count, whether it is empty, and the number of tables."""
-    tables = schema_tables(spark, schema)
+def inventory(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table: its row count, whether it is empty, and the number of tables."""
     if tables:
         counts = _per_table(tables, lambda rows: rows.agg(F.count("*").alias("n_rows")))
     else:

@@ -9,7 +9,9 @@ A table expects one writer at a time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from marketspark.operators import keyed
 from marketspark.session import cached
+from marketspark.sources import files
 
 SNAPSHOT, INSERT, UPSERT = "snapshot", "insert", "upsert"
 
@@ -28,7 +31,8 @@ class KeyedTable:
     ``origin_schema`` declares optional columns that say where a row came from; they are read only on
     request. ``range_column`` is a date, time or id on which rows with equal keys agree, by default the
     last key; an insert searches for clashes only within the batch's range of it. The table is compacted
-    once a read would have to merge more than ``max_writes`` folders.
+    once a read would have to merge more than ``max_writes`` folders. That sorts it by the expression
+    ``cluster_by``, else by the range column, and then by its keys.
     """
 
     spark: SparkSession
@@ -37,16 +41,17 @@ class KeyedTable:
     keys: tuple[str, ...]
     origin_schema: str = ""
     range_column: str = ""
+    cluster_by: str = ""
     file_format: str = "parquet"
     max_writes: int = 64
 
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
-        return bool(self._finished_writes())
+        return self.version() > 0
 
     def version(self) -> int:
         """The number of the last finished write, or 0."""
-        return max(map(_number, self._finished_writes()), default=0)
+        return next(map(_number, self._finished_writes()), 0)
 
     def read(self, with_origin: bool = False) -> DataFrame:
         """The table as it is now; later writes do not change the result. An absent table has no rows."""
@@ -54,7 +59,7 @@ class KeyedTable:
 
     def written_since(self, version: int, with_origin: bool = False) -> DataFrame:
         """The newest row of each key that was inserted or upserted after ``version``, rewrites aside."""
-        later = [name for name in self._finished_writes() if _number(name) > version]
+        later = takewhile(lambda name: _number(name) > version, self._finished_writes())
         return self._merge([name for name in later if not name.endswith(SNAPSHOT)], with_origin)
 
     def create(self) -> None:
@@ -93,18 +98,19 @@ class KeyedTable:
                 self.append(keyed.new_rows(batch, self.read().where(F.col(name).between(low, high)), self.keys, n_rows))
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot in key order, so that scans can skip files by key."""
-        self.replace(self.read(with_origin=True).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys))
+        """Rewrite the table as one sorted snapshot, so that scans can skip most of its files."""
+        order = [F.expr(expression) for expression in (self.cluster_by or self.range_column, *self.keys) if expression]
+        self.replace(self.read(with_origin=True).repartitionByRange(*order).sortWithinPartitions(*order))
 
     def superseded_folders(self) -> list[str]:
         """The folders before the last snapshot. Their owner may delete them once no job still reads them."""
         current = self._current_writes()
-        return [f"{self.path}/{name}" for name in self._folders("") if current and name < current[0]]
+        return [f"{self.path}/{name}" for name in self._folders() if current and name < min(current)]
 
     def _write(self, rows: DataFrame, kind: str) -> str:
-        declared, given = self._fields(with_origin=False).names, rows.columns
-        fields = [field for field in self._fields(with_origin=True) if field.name in (*declared, *given)]
-        number = max(map(_number, self._folders("")), default=0) + 1
+        required = self._fields(with_origin=False).names
+        fields = [field for field in self._fields(with_origin=True) if field.name in (*required, *rows.columns)]
+        number = max(map(_number, self._folders()), default=0) + 1
         folder = f"write={number:010d}-{kind}"
         (
             rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
@@ -137,18 +143,20 @@ class KeyedTable:
         return StructType.fromDDL(", ".join(parts))
 
     def _current_writes(self) -> list[str]:
-        writes = self._finished_writes()
-        last_snapshot = max((name for name in writes if name.endswith(SNAPSHOT)), default="")
-        return [name for name in writes if name >= last_snapshot]
-
-    def _finished_writes(self) -> list[str]:
-        return self._folders("/_SUCCESS")
-
-    def _folders(self, holding: str) -> list[str]:
-        """The names of the write folders, oldest first, on whichever Hadoop file system holds the table."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/write=*{holding}")
-        matches = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        return sorted(match.getPath().toString().removesuffix(holding).rpartition("/")[2] for match in matches)
+        """The finished writes back to the last snapshot. Older folders are not even looked into."""
+        writes = []
+        for name in self._finished_writes():
+            writes.append(name)
+            if name.endswith(SNAPSHOT):
+                break
+        return writes
+
+    def _finished_writes(self) -> Iterator[str]:
+        """The folders that hold a marker, newest first."""
+        return (name for name in reversed(self._folders()) if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"))
+
+    def _folders(self) -> list[str]:
+        return files.list_names(self.spark, self.path, r"write=\d+-[a-z]+")
 
 
 def _number(folder_name: str) -> int:

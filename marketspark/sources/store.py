@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marketspark import schemas
 from marketspark.schemas import BAR_KEY, VENDOR_ROW_KEY
@@ -12,6 +12,9 @@ from marketspark.sources.keyed_table import KeyedTable
 _FEATURES = "return_5d DOUBLE, volatility_20d DOUBLE, momentum_14d DECIMAL(13,4)"
 _PROBABILITIES = "p_bull DOUBLE, p_bear DOUBLE, p_sideways DOUBLE"
 
+# Sorted by year and then by ticker, a table serves both the daily insert and the lookup of one ticker.
+_YEAR = "year(date)"
+
 
 class Store:
     """The tables under ``root``, on any file system that Spark can write to. A table appears with its first write."""
@@ -33,6 +36,10 @@ class Store:
             raise ValueError(f"Unknown table {name}; a store has {', '.join(self.tables)}")
         return self.tables[name]
 
+    def contents(self) -> dict[str, DataFrame]:
+        """The tables that exist, as they are now."""
+        return {name: table.read() for name, table in self.tables.items() if table.exists()}
+
     def checkpoint_path(self, job: str) -> str:
         """Where a streaming job records its progress. It lies with the tables because they must stay in step."""
         return f"{self.root}/checkpoints/{job}"
@@ -42,13 +49,11 @@ class Store:
         return self.tables[name]
 
     def _declare_price_tables(self) -> None:
-        self.raw_prices = self._declare(
-            "raw_prices", BAR_KEY, schemas.BARS, origin_schema="ingest_id BIGINT, row_no BIGINT, document_id BIGINT"
-        )
-        self.clean_prices = self._declare("clean_prices", BAR_KEY, schemas.BARS)
-        self.features = self._declare(
-            "features", BAR_KEY, f"ticker STRING, date DATE, feature_version STRING, return_1d DOUBLE, {_FEATURES}"
-        )
+        origin = "ingest_id BIGINT, row_no BIGINT, document_id BIGINT"
+        features = f"ticker STRING, date DATE, feature_version STRING, return_1d DOUBLE, {_FEATURES}"
+        self.raw_prices = self._declare("raw_prices", BAR_KEY, schemas.BARS, cluster_by=_YEAR, origin_schema=origin)
+        self.clean_prices = self._declare("clean_prices", BAR_KEY, schemas.BARS, cluster_by=_YEAR)
+        self.features = self._declare("features", BAR_KEY, features, cluster_by=_YEAR)
         self.latest_features = self._declare(
             "latest_features",
             ("ticker",),

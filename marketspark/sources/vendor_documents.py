@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.functions.bars import parse_price, parse_volume
@@ -18,6 +18,15 @@ SERIES_MEMBER = "Time Series (Daily)"
 VALUE_MEMBERS = {"open": "1. open", "high": "2. high", "low": "3. low", "close": "4. close", "volume": "5. volume"}
 
 
+def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file ``<document_id>.json`` of a folder as one document, whether it has one line or many."""
+    name = F.col("_metadata.file_name")
+    document_id = F.regexp_extract(name, r"^(\d+)\.json$", 1).try_cast("bigint")
+    misnamed = F.raise_error(F.concat(F.lit("Expected a file named <document_id>.json, found "), name))
+    documents = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    return documents.select(F.coalesce(document_id, misnamed).alias("document_id"), F.col("value").alias("body"))
+
+
 def flatten_documents(documents: DataFrame) -> DataFrame:
     """One typed bar per distinct document and day; unreadable dates and values are null.
 
@@ -44,7 +53,7 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
         "day_text",
         "ticker",
         parse_iso_date(F.col("day_text")).alias("date"),
-        *(parse_price(F.col(name)).alias(name) for name in PRICE_COLUMNS),
-        parse_volume(F.col("volume")).alias("volume"),
+        *(parse_price(name).alias(name) for name in PRICE_COLUMNS),
+        parse_volume("volume").alias("volume"),
         problem.alias("problem"),
     )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -12,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -106,6 +108,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def run_cases_together(request: pytest.FixtureRequest, case: Callable[..., object]) -> Iterator[Callable[..., object]]:
+    """Start ``case`` for the parameters of each selected test of a module, and yield a way to await one.
+
+    Spark jobs on small tables leave most cores idle, so running several at once shortens the suite.
+    """
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    pending = {frozenset(parameters.items()): pool.submit(case, **parameters) for parameters in selected}
+    try:
+        yield lambda **parameters: pending[frozenset(parameters.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as database:

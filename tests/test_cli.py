@@ -1,6 +1,7 @@
 """The command line, driven as an operator would."""
 
 import json
+import shlex
 
 import pytest
 
@@ -15,7 +16,7 @@ def run(spark, store, folders, capsys):
 
     def execute(line):
         places = {"STORE": ["--store", store.root], "INPUTS": ["--inputs", folders["awkward"]]}
-        main([part for word in line.split() for part in places.get(word, [word])], spark)
+        main([part for word in shlex.split(line) for part in places.get(word, [word])], spark)
         return capsys.readouterr().out
 
     return execute
@@ -23,11 +24,14 @@ def run(spark, store, folders, capsys):
 
 def test_from_first_start_to_responses(spark, store, tmp_path, run):
     run("bootstrap STORE")
+    assert "|clean_prices|0|true|2|" in run("tables STORE").replace(" ", "")
+    assert "MSFT" in run("sql STORE --statement 'SELECT max(ticker) FROM raw_prices'")
+    assert json.loads(run("model-info STORE"))["model_name"] == "baseline-regime-classifier"
     assert json.loads(run("transform STORE"))["rows_upserted"] == 3
     assert "ticker_required" in run("ingest STORE INPUTS")
     assert "502" in run("recommend STORE INPUTS --scorer markov --model-version v3")
     assert set(rows(store.responses.read(), "model_version")) == {(None,), ("v3",)}
-    assert len(json.loads(run("compact STORE --table raw_prices"))["superseded_folders"]) == 2
+    assert len(json.loads(run("compact STORE --table raw_prices"))["superseded_folders"]) == 3
     run(f"export STORE --table raw_prices --output {tmp_path}/out")
     assert closes(spark.read.parquet(f"{tmp_path}/out")) == closes(store.raw_prices.read())
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions import bars, regimes, text, times
 from marketspark.functions.strict_json import decode_json
+from marketspark.operators.quality import coerce_types
 from marketspark.schemas import VENDOR_BARS
 from tests.awkward_tables import NOT_ONE_OBJECT
 from tests.support import day, moment, table, vendor_bar
@@ -16,11 +17,11 @@ from tests.support import day, moment, table, vendor_bar
 
 @pytest.fixture
 def apply(spark):
-    """Evaluate a function of one column on some values, in their order."""
+    """Evaluate an expression over the column ``value`` on some values, in their order."""
 
-    def evaluate(function, data_type, values):
+    def evaluate(expression, data_type, values):
         source = table(spark, f"value {data_type}", [(value,) for value in values])
-        return [row[0] for row in source.select(function(F.col("value"))).collect()]
+        return [row[0] for row in source.select(expression).collect()]
 
     return evaluate
 
@@ -28,7 +29,7 @@ def apply(spark):
 def test_tickers_lose_outer_white_space_of_every_kind_and_nothing_else(apply):
     typed = [text.WHITE_SPACE + "brk.b" + text.WHITE_SPACE, "a b", "a\N{ZERO WIDTH SPACE}", "\x1fa", "é", "ß", None]
     expected = ["BRK.B", "A B", "A\N{ZERO WIDTH SPACE}", "\x1fA", "É", "SS", ""]
-    assert apply(text.normalize_ticker, "STRING", typed) == expected
+    assert apply(text.normalize_ticker(F.col("value")), "STRING", typed) == expected
 
 
 @pytest.mark.parametrize(
@@ -37,19 +38,19 @@ def test_tickers_lose_outer_white_space_of_every_kind_and_nothing_else(apply):
 )
 def test_a_missing_request_id_is_made_from_the_time_of_the_request(apply, received, made_up):
     at = F.lit(received).cast("timestamp_ntz")
-    ids = apply(lambda given: text.default_request_id(given, at), "STRING", [" Id-1\n", " ", None])
+    ids = apply(text.default_request_id(F.col("value"), at), "STRING", [" Id-1\n", " ", None])
     assert ids == ["Id-1", made_up, made_up]
 
 
 def test_elapsed_time_is_truncated_toward_zero_even_across_a_clock_change(apply):
     start = F.lit("2025-03-09 01:59:59").cast("timestamp_ntz")
     ends = [moment("2025-03-09 03:00:00.0009"), moment("2025-03-09 01:59:58.9981"), None]
-    assert apply(lambda end: times.elapsed_ms(start, end), "TIMESTAMP_NTZ", ends) == [3_601_000, -1, None]
+    assert apply(times.elapsed_ms(start, F.col("value")), "TIMESTAMP_NTZ", ends) == [3_601_000, -1, None]
 
 
 def test_only_real_iso_dates_parse(apply):
     texts = ["2024-02-29", "2025-02-29", "2025-1-2", "2025", "2025-01-02 ", "2025-01-02\n", "0000-01-01"]
-    assert apply(times.parse_iso_date, "STRING", texts) == [day("2024-02-29"), *[None] * 6]
+    assert apply(times.parse_iso_date(F.col("value")), "STRING", texts) == [day("2024-02-29"), *[None] * 6]
 
 
 def test_prices_are_rounded_half_up_from_their_shortest_decimal_text(apply):
@@ -57,18 +58,18 @@ def test_prices_are_rounded_half_up_from_their_shortest_decimal_text(apply):
     ties = [float(f"{rng.randrange(10 ** rng.randint(0, 7))}.{rng.randrange(10_000):04}5") for _ in range(2000)]
     numbers = [*ties, *(math.nextafter(tie, 0) for tie in ties)]
     expected = [Decimal(repr(number)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for number in numbers]
-    assert apply(bars.to_price, "DOUBLE", numbers) == expected
-    assert apply(bars.to_price, "DOUBLE", [math.nan, math.inf, 99_999_999.99995]) == [None] * 3
+    assert apply(bars.to_price("value"), "DOUBLE", numbers) == expected
+    assert apply(bars.to_price("value"), "DOUBLE", [math.nan, math.inf, 99_999_999.99995]) == [None] * 3
 
 
 def test_volumes_are_rounded_half_up_and_never_wrap(apply):
     numbers = [2.5, -2.5, 0.49999999999999994, 2.0**62, 2.0**63, -(2.0**64), math.nan]
-    assert apply(bars.to_volume, "DOUBLE", numbers) == [3, -3, 0, 2**62, None, None, None]
+    assert apply(bars.to_volume("value"), "DOUBLE", numbers) == [3, -3, 0, 2**62, None, None, None]
 
 
 def test_only_decimal_numbers_parse_as_prices(apply):
     texts = ["1.00005", "-3", "1e2", "NaN", "", "1,204.5", " 1", "\N{ARABIC-INDIC DIGIT ONE}", "100000000"]
-    assert apply(bars.parse_price, "STRING", texts) == [Decimal("1.0001"), -3, 100, *[None] * 6]
+    assert apply(bars.parse_price("value"), "STRING", texts) == [Decimal("1.0001"), -3, 100, *[None] * 6]
 
 
 def test_the_quick_validity_test_agrees_with_the_rules_at_every_limit(spark):
@@ -80,15 +81,15 @@ def test_the_quick_validity_test_agrees_with_the_rules_at_every_limit(spark):
         for column in range(4, 9)
         for number in [*numbers, None, math.nan, math.inf]
     ]
-    verdicts = table(spark, VENDOR_BARS, [*changed, vendor_bar(1, 1, "A", None, 10)]).select(
-        bars.is_valid_vendor_bar(), F.size(bars.broken_rules(**bars.rounded_values())) == 0
-    )
+    offered = table(spark, VENDOR_BARS, [*changed, vendor_bar(1, 1, "A", None, 10)])
+    rounded = coerce_types(offered.withColumn("is_valid", bars.is_valid_vendor_bar()))
+    verdicts = rounded.select("is_valid", F.size(bars.broken_rules()) == 0)
     assert {tuple(row) for row in verdicts.collect()} == {(True, True), (False, False)}
 
 
 def test_a_move_of_exactly_the_threshold_is_sideways(apply):
     prices = [Decimal(price) for price in ("1.1221", "1.122", "1.078", "1.0779")]
-    found = apply(lambda close: regimes.regime_of(close, F.lit(Decimal("1.1"))), "DECIMAL(12,4)", prices)
+    found = apply(regimes.regime_of(F.col("value"), F.lit(Decimal("1.1"))), "DECIMAL(12,4)", prices)
     assert found == ["bull", "sideways", "sideways", "bear"]
 
 

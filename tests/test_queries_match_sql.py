@@ -1,29 +1,20 @@
 """Every query that SQL can state returns what its SQL returns, on realistic, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from marketspark.queries.index import QUERIES, expected_sql
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, run_cases_together, run_sql
 
 STATED_IN_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
 @pytest.fixture(scope="module")
-def results(spark, folders, request):
-    """The pending result of each selected case. Small queries leave most cores idle, so several run at once."""
-
-    def run(name, data):
-        return QUERIES[name](spark, folders[data]).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+def result_of(spark, folders, request):
+    with run_cases_together(request, lambda name, data: QUERIES[name](spark, folders[data]).toArrow()) as result:
+        yield result
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(results, folders, name, data):
-    assert_same(results[name, data].result(), run_sql(folders[data], expected_sql(QUERIES[name])))
+def test_query_matches_its_sql(result_of, folders, name, data):
+    assert_same(result_of(name=name, data=data), run_sql(folders[data], expected_sql(QUERIES[name])))

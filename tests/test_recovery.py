@@ -1,127 +1,130 @@
-"""A job that is stopped after any of its writes and started again ends as if it had never stopped."""
+"""A job that is stopped after each of its writes and started again ends as if it had never stopped."""
 
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from marketspark.functions.times import epoch_micros
 from marketspark.operators.ranking import split_in_order
 from marketspark.operators.serving import ticker_answers
 from marketspark.plans import workflows
 from marketspark.plans.bootstrap import bootstrap
 from marketspark.plans.features import build_features
+from marketspark.plans.releases import release_pooled_markov
 from marketspark.plans.transform import transform
 from marketspark.sources.inputs import read_input
 from marketspark.sources.keyed_table import KeyedTable
 from marketspark.sources.store import Store
 from marketspark.streaming import bars, traffic
-from tests.support import assert_same, day
+from tests.support import assert_same, day, run_cases_together
+
+COLLECTION_TIME = "bigint(collected_at - TIMESTAMP_NTZ '2025-01-01')"
+
+# Each streaming job, and the order in which its rows arrive.
+STREAMS = {
+    "streaming ingest": (bars.ingest_job, "ingest_id"),
+    "streaming transform": (bars.transform_job, "xxhash64(date)"),
+    "latest features": (bars.latest_features_job, "xxhash64(date)"),
+    "retraining": (bars.retraining_job, "xxhash64(date)"),
+    "inference": (traffic.inference_job, "request_no"),
+    "request metrics": (traffic.request_metrics_job, "line_id"),
+    "log health": (traffic.log_health_job, COLLECTION_TIME),
+    "request traces": (traffic.request_traces_job, COLLECTION_TIME),
+    "regime mix": (traffic.regime_mix_job, "decision_id"),
+}
+BATCH_JOBS = ["workflow", "daily update", "backfill", "bootstrap", "release"]
 
 
 class Stop(Exception):
     """Stands for a job being killed."""
 
 
-@pytest.fixture
-def run_with_stops(monkeypatch):
-    """Run a step on a store again and again, stopping it once after its first write to each table."""
-    write, written = KeyedTable._write, {}
+@dataclass(frozen=True)
+class StoppingTable(KeyedTable):
+    """A table that stops the job right after its first write of each kind."""
+
+    seen: set = field(default_factory=set)
 
-    def write_then_stop(table, rows, kind):
-        folder = write(table, rows, kind)
-        root, _, name = table.path.rpartition("/")
-        if root in written and name not in written[root]:
-            written[root].add(name)
+    def _write(self, rows, kind):
+        folder = super()._write(rows, kind)
+        if kind not in self.seen:
+            self.seen.add(kind)
             raise Stop("killed after a write")
         return folder
 
-    def run(store, step):
-        written[store.root] = set()
-        while True:
-            try:
-                step(store)
-                return len(written.pop(store.root))
-            except (Stop, StreamingQueryException) as failure:
-                assert "killed after a write" in str(failure)
-
-    monkeypatch.setattr(KeyedTable, "_write", write_then_stop)
-    return run
-
-
-@pytest.fixture
-def check(spark, tmp_path, run_with_stops):
-    """Run a job on two prepared stores side by side, on one of them with stops, and compare all their tables."""
-
-    def compare(job, prepare=lambda store: None, meanwhile=lambda: None):
-        smooth, stopped = (Store(spark, str(tmp_path / name)) for name in ("smooth", "stopped"))
-        with ThreadPoolExecutor(2) as pool:
-            list(pool.map(prepare, (smooth, stopped)))
-            meanwhile()
-            undisturbed = pool.submit(job, smooth)
-            assert run_with_stops(stopped, job) > 0
-            undisturbed.result()
-        for name, table in smooth.tables.items():
-            assert stopped.table(name).exists() == table.exists()
-            if table.exists():
-                assert_same(stopped.table(name).read(), table.read())
-
-    return compare
-
 
-@pytest.fixture
-def given(spark, folders):
-    return lambda name: read_input(spark, folders["awkward"], name)
+class StoppingStore(Store):
+    def _declare(self, name, *definition, **options):
+        self.tables[name] = StoppingTable(**vars(super()._declare(name, *definition, **options)))
+        return self.tables[name]
 
 
-def test_bootstrap(check, given):
-    check(lambda store: bootstrap(store, given("raw_prices")))
+def count_stops(job, store):
+    """Start the job again and again until it gets through."""
+    for stops in range(20):
+        try:
+            job(store)
+            return stops
+        except (Stop, StreamingQueryException) as failure:
+            assert "killed after a write" in str(failure)
+    raise AssertionError("The job never finished")
 
 
-def test_ingest_transform_recommend(check, given):
-    inputs = [given(name) for name in ("ingest_requests", "vendor_bars", "api_requests")]
-    check(
-        lambda store: workflows.ingest_transform_recommend(store, *inputs),
-        prepare=lambda store: store.clean_prices.replace(given("clean_prices")),
-    )
-
-
-def test_backfill(check, given):
-    check(lambda store: workflows.backfill(store, given("vendor_bars"), day("2024-01-01"), day("2025-06-30")))
-
-
-def test_daily_update(check, given):
-    def prepare(store):
+def prepare_batch_job(name, given, stores):
+    for store in stores if name == "daily update" else ():
         store.raw_prices.replace(given("raw_prices"))
         transform(store)
         build_features(store)
+    workflow_inputs = [given(table) for table in ("ingest_requests", "vendor_bars", "api_requests")]
+    return {
+        "workflow": lambda store: workflows.ingest_transform_recommend(store, *workflow_inputs),
+        "daily update": lambda store: workflows.daily_update(store, given("vendor_bars")),
+        "backfill": lambda store: workflows.backfill(store, given("vendor_bars"), day("2024-01-01"), day("2025-06-30")),
+        "bootstrap": lambda store: bootstrap(store, given("raw_prices")),
+        "release": lambda store: release_pooled_markov(store, given("raw_prices"), "v", day("2024-07-01")),
+    }[name]
+
+
+def prepare_stream(name, given, stores, landing):
+    """Let both stores take in a first delivery, and land a second one."""
+    make_job, arrival = STREAMS[name]
+    arguments = [ticker_answers(given("raw_prices"))] if name == "inference" else []
+    jobs = [make_job(store, *arguments) for store in stores]
+    first, second = split_in_order(given(jobs[0].table), F.expr(arrival), 2)
+    first.write.parquet(landing)
+    for job in jobs:
+        job.catch_up(landing)
+    second.write.mode("append").parquet(landing)
+    return lambda store: make_job(store, *arguments).catch_up(landing)
 
-    check(lambda store: workflows.daily_update(store, given("vendor_bars")), prepare=prepare)
 
+@pytest.fixture(scope="module")
+def outcome_of(spark, folders, tmp_path_factory, request):
+    root = tmp_path_factory.mktemp("recovery")
 
-STREAMS = {
-    "ingest": (bars.ingest_job, "vendor_bars", lambda: F.col("ingest_id")),
-    "transform": (bars.transform_job, "raw_prices", lambda: F.xxhash64("date")),
-    "latest_features": (bars.latest_features_job, "raw_prices", lambda: F.xxhash64("date")),
-    "retraining": (bars.retraining_job, "raw_prices", lambda: F.xxhash64("date")),
-    "inference": (traffic.inference_job, "api_requests", lambda: F.col("request_no")),
-    "request_metrics": (traffic.request_metrics_job, "service_logs", lambda: F.col("line_id")),
-    "log_health": (traffic.log_health_job, "service_logs", lambda: epoch_micros(F.col("collected_at"))),
-    "request_traces": (traffic.request_traces_job, "service_logs", lambda: epoch_micros(F.col("collected_at"))),
-    "regime_mix": (traffic.regime_mix_job, "served_predictions", lambda: F.col("decision_id")),
-}
+    def given(table):
+        return read_input(spark, folders["awkward"], table)
 
+    def final_tables(store):
+        return {name: table.drop("registered_at", "folder").toArrow() for name, table in store.contents().items()}
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_stream(check, given, tmp_path, name):
-    make_job, source, arrival = STREAMS[name]
-    arguments = [ticker_answers(given("raw_prices"))] if name == "inference" else []
-    first, second = split_in_order(given(source), arrival(), 2)
-    landing = str(tmp_path / "landing")
+    def run(name):
+        smooth, stopped = stores = [Store(spark, str(root / name / kind)) for kind in ("smooth", "stopped")]
+        if name in STREAMS:
+            job = prepare_stream(name, given, stores, str(root / name / "landing"))
+        else:
+            job = prepare_batch_job(name, given, stores)
+        job(smooth)
+        return count_stops(job, StoppingStore(spark, stopped.root)), final_tables(stopped), final_tables(smooth)
 
-    def catch_up(store):
-        make_job(store, *arguments).catch_up(landing)
+    with run_cases_together(request, run) as outcome:
+        yield outcome
 
-    first.write.parquet(landing)
-    check(catch_up, prepare=catch_up, meanwhile=lambda: second.write.mode("append").parquet(landing))
+
+@pytest.mark.parametrize("name", [*BATCH_JOBS, *STREAMS])
+def test_stops_change_no_table(outcome_of, name):
+    stops, stopped, smooth = outcome_of(name=name)
+    assert stops >= 1 and list(stopped) == list(smooth)
+    for table, expected in smooth.items():
+        assert_same(stopped[table], expected)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from marketspark.plans.serve import log_requests
 from marketspark.queries.explore import preview_tables
@@ -15,6 +16,7 @@ from marketspark.sources import catalog
 from marketspark.sources.inputs import read_input
 from marketspark.sources.jdbc import embedded_database
 from marketspark.sources.request_logs import parse_log_lines, read_log_lines
+from marketspark.sources.vendor_documents import flatten_documents, read_document_files
 from marketspark.sources.vendor_files import daily_bars, read_vendor_files
 from tests.support import api_request, assert_same, bar, bars, day, moment, rows, series, table
 
@@ -53,6 +55,16 @@ def test_csv_files_in_different_orders_stop_the_job_and_do_not_swap_columns(spar
         read_vendor_files(spark, [("csv", folder)]).collect()
 
 
+def test_document_files_are_read_whole_whether_on_one_line_or_many(spark, tmp_path):
+    values = {"1. open": "10", "2. high": "12", "3. low": "9", "4. close": "11", "5. volume": "500"}
+    document = {"Meta Data": {"2. Symbol": "demo"}, "Time Series (Daily)": {"2025-01-02": values}}
+    folder = land(tmp_path / "documents", **{"7.json": json.dumps(document), "8.json": json.dumps(document, indent=2)})
+    found = rows(flatten_documents(read_document_files(spark, folder)), "document_id", *BAR_COLUMNS)
+    assert found == [(number, "DEMO", day("2025-01-02"), 10, 12, 9, 11, 500) for number in (7, 8)]
+    with pytest.raises(PySparkException, match="found demo.json"):
+        read_document_files(spark, land(tmp_path / "misnamed", **{"demo.json": "{}"})).collect()
+
+
 def test_logs_that_the_services_wrote_themselves_can_be_read(spark, tmp_path):
     # These log lines are made up for the test.
     land(tmp_path / "logs" / "api", log='2025/01/06 09:59:59 started\n2025/01/06 10:00:00 {"request_id":"r1"}\n')
@@ -92,12 +104,15 @@ def test_database_ranges_cover_every_date_once_whatever_their_bounds(spark, tmp_
 
 
 def test_the_inventory_asks_the_catalog_and_ignores_temporary_views(spark, tmp_path):
+    def inventory():
+        return rows(catalog.inventory(spark, catalog.schema_tables(spark, "explored")))
+
     prices = bars(spark, series("A", [1, 2]))
     prices.createOrReplaceTempView("passing_view")
     catalog.publish_tables(spark, "explored", str(tmp_path / "it's here"), {})
-    assert catalog.inventory(spark, "explored").isEmpty()
+    assert inventory() == []
     prices.write.saveAsTable("explored.Added_Later")
-    assert rows(catalog.inventory(spark, "explored")) == [("added_later", 2, False, 1)]
+    assert inventory() == [("added_later", 2, False, 1)]
 
 
 def test_previews_are_five_different_whole_rows(spark, folders):
