@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.models import markov
@@ -38,29 +38,30 @@ def latest_features_job(store: Store) -> StreamJob:
     A ticker's row holds the 21 closes that its features need, so no history is read. It also holds the id
     of the last batch applied to it, so that a repeated batch is not counted twice.
     """
-
-    def newest(bars: Column) -> Column:
-        return F.slice(F.sort_array(bars, asc=False), 1, WARM_UP_BARS + 1)
+    kept = WARM_UP_BARS + 1
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.groupBy("ticker").agg(
-            F.count("*").alias("n_arrived"), newest(F.collect_list(F.struct("date", "close"))).alias("arrived")
-        )
+        counts = batch.groupBy("ticker").agg(F.count("*").alias("n_arrived"))
+        newest = batch.withColumn("place", F.row_number().over(newest_first)).where(F.col("place") <= kept)
+        arrivals = newest.groupBy("ticker").agg(F.collect_list(F.struct("date", "close")).alias("arrived"))
         known = store.latest_features.read(with_origin=True).select("ticker", "n_bars", "recent_bars", "batch_id")
         merged = (
-            arrivals.join(known, "ticker", "left")
+            arrivals.join(counts, "ticker")
+            .join(known, "ticker", "left")
             .where(F.col("batch_id").isNull() | (F.col("batch_id") < batch_id))
+            .withColumn("candidates", F.array_union("arrived", F.coalesce("recent_bars", "arrived")))
             .select(
                 "ticker",
                 F.expr("coalesce(n_bars, 0) + n_arrived AS n_bars"),
-                newest(F.expr("array_union(arrived, coalesce(recent_bars, arrived))")).alias("recent_bars"),
+                F.slice(F.sort_array("candidates", asc=False), 1, kept).alias("recent_bars"),
                 F.lit(batch_id).alias("batch_id"),
             )
         )
         features = with_features(merged.select("*", F.inline("recent_bars")))
         store.latest_features.upsert(features.where("date = recent_bars[0].date"))
 
-    return StreamJob("latest_features", store, "raw_prices", apply)
+    return StreamJob("latest_features", store, "raw_prices", apply, lambda bars: bars.select(*BAR_KEY, "close"))
 
 
 def retraining_job(store: Store) -> StreamJob:

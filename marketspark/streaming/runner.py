@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketspark.session import scratch_path
+from marketspark.session import apply_defaults, scratch_path
 from marketspark.sources.inputs import stream_input
 from marketspark.sources.store import Store
 
@@ -19,6 +19,7 @@ class StreamJob:
 
     ``prepare`` holds the steps that run as part of the stream itself. ``apply`` gets each prepared
     micro-batch with its id, and must be safe to repeat: after a stop Spark delivers the last one again.
+    A job with ``settings`` runs in a session of its own, so that they affect nothing else.
     """
 
     name: str
@@ -26,10 +27,14 @@ class StreamJob:
     table: str
     apply: Callable[[DataFrame, int], None]
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, landing: str, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
         """Resume from the job's checkpoint. It stops when it has caught up, unless told to poll ``every`` so often."""
-        stream = stream_input(self.store.spark, landing, self.table, max_files_per_batch)
+        spark = apply_defaults(self.store.spark.newSession()) if self.settings else self.store.spark
+        for name, value in self.settings.items():
+            spark.conf.set(name, value)
+        stream = stream_input(spark, landing, self.table, max_files_per_batch)
         if self.prepare:
             stream = self.prepare(stream)
         writer = stream.writeStream.outputMode("update").foreachBatch(self.apply)

@@ -47,13 +47,19 @@ def request_metrics_job(store: Store) -> StreamJob:
     return StreamJob("request_metrics", store, "service_logs", apply, prepare)
 
 
-def log_health_job(store: Store, max_disorder: str = "1 hour") -> StreamJob:
+def log_health_job(store: Store, max_disorder: str = "1 hour", state_partitions: int | None = None) -> StreamJob:
     """Count each service's collected lines per hour, and how many were records, messages or damaged.
 
     A missing hour is an outage of the service or its collector. Unlike the time of an event, the time of
     collection only moves forward, give or take ``max_disorder``. A watermark therefore loses nothing here,
-    and keeps the state for redeliveries and open hours small.
+    and keeps the state for redeliveries and open hours small. The first start fixes the number of
+    ``state_partitions``, by default one per core; each of them writes files in every batch.
     """
+    settings = {
+        "spark.sql.shuffle.partitions": str(state_partitions or store.spark.sparkContext.defaultParallelism),
+        # Counts are published as they change, so a batch without lines has nothing to add.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
 
     def prepare(lines: DataFrame) -> DataFrame:
         is_damaged = F.expr("NOT is_record AND coalesce(message = '' OR startswith(message, '{'), true)")
@@ -75,7 +81,7 @@ def log_health_job(store: Store, max_disorder: str = "1 hour") -> StreamJob:
         derived = {"hour_start": as_utc(F.col("window.start")), "n_messages": F.expr("n_lines - n_records - n_damaged")}
         store.log_health.upsert(hours.withColumns(derived))
 
-    return StreamJob("log_health", store, "service_logs", apply, prepare)
+    return StreamJob("log_health", store, "service_logs", apply, prepare, settings)
 
 
 def regime_mix_job(store: Store, period_days: int = MIX_DAYS) -> StreamJob:
