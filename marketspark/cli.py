@@ -66,6 +66,9 @@ OPTIONS = {
     "landing": {"metavar": "FOLDER", "help": "the folder in which files arrive"},
     "every": {"metavar": "INTERVAL", "help": "keep polling, such as '1 minute'; by default stop when caught up"},
     "table": {"help": "a table of the store, such as raw_prices"},
+    "schema": {"help": "the name of the new schema"},
+    "location": {"metavar": "FOLDER", "help": "where the schema keeps its files"},
+    "buckets": {"type": int, "help": "bucket daily series by ticker, so that per-ticker work needs no shuffle"},
     "statement": {"metavar": "SQL"},
     "name": {"choices": list(QUERIES), "metavar": "QUERY", "help": "see list-queries"},
     "parameters": {"nargs": "+", "metavar": "NAME=VALUE", "help": "values for the query's optional parameters"},
@@ -287,6 +290,13 @@ def run_export(store: Store, table: str, output: str | None = None) -> DataFrame
     return _deliver(store.table(table).read(), output)
 
 
+@command
+def run_publish(store: Store, schema: str, location: str, buckets: int | None = None) -> DataFrame:
+    """Copy the store's tables into a new schema of Spark's catalog."""
+    catalog.publish_tables(store.spark, schema, location, store.contents(), buckets)
+    return catalog.inventory(store.spark, catalog.schema_tables(store.spark, schema))
+
+
 @command
 def run_compact(store: Store, table: str) -> dict:
     """Rewrite a table as one sorted snapshot, and list the folders that are no longer needed."""

@@ -103,8 +103,8 @@ def yearly_walk_forward(examples: DataFrame, min_examples: int = MIN_FOLD_EXAMPL
     folds = [fold for fold in _yearly_folds(examples) if fold["n_train"] >= min_examples]
     with ThreadPoolExecutor(parallel) as pool:
         fits = [pool.submit(inheritable_thread_target(spark)(fitted), fold) for fold in folds]
-    models = small_table(spark, [pending.result() for pending in fits], _FOLD_SCHEMA)
-    return with_probabilities(examples.withColumn("fold_year", F.year("date")).join(models, "fold_year"))
+    one_per_year = F.broadcast(small_table(spark, [pending.result() for pending in fits], _FOLD_SCHEMA))
+    return with_probabilities(examples.withColumn("fold_year", F.year("date")).join(one_per_year, "fold_year"))
 
 
 def fold_metrics(scored: DataFrame) -> DataFrame:

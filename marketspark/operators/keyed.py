@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return _one_per_key(rows, keys, order_by, F.max)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order_by)]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*order_by, *others)).alias("_row"))
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))

@@ -9,14 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.operators.ranking import with_running_total
+from marketspark.schemas import BAR_KEY
 
 
-def publish_tables(spark: SparkSession, schema: str, location: str, tables: Mapping[str, DataFrame]) -> None:
-    """Create the new catalog ``schema`` at ``location`` and store ``tables`` in it, for use from SQL."""
+def publish_tables(
+    spark: SparkSession, schema: str, location: str, tables: Mapping[str, DataFrame], buckets: int | None = None
+) -> None:
+    """Create the new catalog ``schema`` at ``location`` and store ``tables`` in it, for use from SQL.
+
+    With ``buckets``, daily series are bucketed by ticker. Fills, features, signals and Markov models then run
+    on the published tables without any shuffle.
+    """
     escaped_location = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE SCHEMA {_quoted(schema)} LOCATION '{escaped_location}'")
     for name, rows in tables.items():
-        rows.write.format("parquet").saveAsTable(f"{_quoted(schema)}.{_quoted(name)}")
+        writer = rows.write
+        if buckets and set(BAR_KEY) <= set(rows.columns):
+            writer = rows.repartition(buckets, "ticker").write.bucketBy(buckets, "ticker").sortBy(*BAR_KEY)
+        writer.format("parquet").saveAsTable(f"{_quoted(schema)}.{_quoted(name)}")
 
 
 def schema_tables(spark: SparkSession, schema: str) -> dict[str, DataFrame]:

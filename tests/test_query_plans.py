@@ -7,12 +7,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from marketspark.models import markov
 from marketspark.operators import calendar, keyed
+from marketspark.operators.backtest import crossover
+from marketspark.operators.features import with_features
 from marketspark.operators.joins import lookup_join
 from marketspark.queries.index import QUERIES
 from marketspark.schemas import BAR_KEY
+from marketspark.sources import catalog
 from marketspark.sources.inputs import read_input
-from tests.support import session_settings
+from tests.support import assert_same, session_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -70,6 +74,15 @@ def test_json_is_parsed_once_per_row(plan, name):
     assert plan(name).count("parseJson") == 1
 
 
+def test_per_ticker_work_on_a_bucketed_table_does_not_shuffle_at_all(spark, folders, tmp_path):
+    raw = read_input(spark, folders["awkward"], "raw_prices")
+    catalog.publish_tables(spark, "bucketed", str(tmp_path), {"raw_prices": raw}, buckets=4)
+    published = spark.table("bucketed.raw_prices")
+    for operator in (calendar.forward_fill, with_features, crossover, markov.forecast):
+        assert "Exchange" not in operators(plan_of(operator(published)))
+    assert_same(with_features(published), with_features(raw))
+
+
 def test_a_small_insert_does_not_shuffle_the_stored_table(spark, folders):
     stored, batch = (read_input(spark, folders["sample"], name) for name in ("raw_prices", "clean_prices"))
     with session_settings(spark, NO_BROADCASTS):
