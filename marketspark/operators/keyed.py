@@ -31,7 +31,7 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
-    """The rows of a batch of ``batch_rows`` whose key is not stored.
+    """The rows of a batch of at most ``batch_rows`` whose key is not stored.
 
     A plain anti-join shuffles every stored key. For a batch that is small enough to broadcast, the clashes
     are found first, so that the stored table is scanned but not shuffled.

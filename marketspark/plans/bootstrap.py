@@ -40,4 +40,4 @@ def bootstrap(store: Store, seed: DataFrame) -> None:
         raise InvalidSeed(f"The seed bar of {offender.ticker} on {offender.date} breaks {', '.join(offender.rules)}")
     store.raw_prices.create()
     store.clean_prices.create()
-    store.raw_prices.insert_new(first_per_key(bars, BAR_KEY, BAR_VALUES))
+    store.raw_prices.insert_new(first_per_key(bars, BAR_KEY, BAR_VALUES), picked_from=bars)

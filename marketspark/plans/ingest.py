@@ -31,7 +31,7 @@ def ingest_requested(store: Store, requests: DataFrame, vendor_bars: DataFrame,
     """
     pending = downloads.clean_ingest_requests(requests.join(store.ingest_receipts.read(), "ingest_id", "left_anti"))
     offered = downloads.requested_bars(vendor_bars, pending, years)
-    rejected = _store_downloads(store, offered)
+    rejected = _store_downloads(store, offered, picked_from=vendor_bars)
     with cached(downloads.receipts(pending, offered, rejected, store.raw_prices.read(with_origin=True))) as receipts:
         append_log_lines(_log_lines(receipts), store.logs_path)
         store.ingest_receipts.append(receipts)
@@ -43,7 +43,7 @@ def load_downloads(store: Store, vendor_bars: DataFrame) -> DataFrame:
     Returns the keys that the raw table owes to this range of downloads, whether this call or an earlier one
     stored them.
     """
-    _store_downloads(store, vendor_bars)
+    _store_downloads(store, vendor_bars, picked_from=vendor_bars)
     from_these = F.col("ingest_id").between(*value_range(vendor_bars, "ingest_id"))
     return store.raw_prices.read(with_origin=True).where(from_these).select(*BAR_KEY)
 
@@ -52,7 +52,7 @@ def ingest_row_by_row(store: Store, vendor_bars: DataFrame) -> None:
     """Quarantine the invalid bars and add the new keys of all others, so that one bad day loses only itself."""
     store.quarantine.insert_new(invalid_bars(vendor_bars).dropDuplicates(list(VENDOR_ROW_KEY)))
     valid = vendor_bars.where(is_valid_vendor_bar())
-    store.raw_prices.insert_new(coerce_types(first_per_key(valid, BAR_KEY, VENDOR_ROW_KEY)))
+    store.raw_prices.insert_new(coerce_types(first_per_key(valid, BAR_KEY, VENDOR_ROW_KEY)), picked_from=vendor_bars)
 
 
 def apply_corrections(store: Store, vendor_bars: DataFrame) -> DataFrame:
@@ -77,10 +77,10 @@ def ingest_documents(store: Store, documents: DataFrame) -> None:
         store.raw_prices.insert_new(first_per_key(accepted, BAR_KEY, ["document_id"]))
 
 
-def _store_downloads(store: Store, vendor_bars: DataFrame) -> DataFrame:
+def _store_downloads(store: Store, offered: DataFrame, picked_from: DataFrame) -> DataFrame:
     """Set the invalid downloads aside and insert the others' new keys. Returns those set aside."""
-    rejected = store.rejected_downloads.upsert(downloads.rejected_downloads(vendor_bars))
-    store.raw_prices.insert_new(downloads.accepted_bars(vendor_bars, rejected))
+    rejected = store.rejected_downloads.upsert(downloads.rejected_downloads(offered))
+    store.raw_prices.insert_new(downloads.accepted_bars(offered, rejected), picked_from)
     return rejected
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marketspark.operators.ranking import with_running_total
 from marketspark.schemas import BAR_KEY
@@ -48,8 +50,11 @@ def previews(tables: Mapping[str, DataFrame], n_rows: int = 5) -> DataFrame:
     """Any ``n_rows`` rows of each table, numbered from 1 in ``preview_no``."""
 
     def preview(rows: DataFrame) -> DataFrame:
-        shown = rows.limit(n_rows).agg(F.collect_list(F.struct("*")).alias("rows"))
-        return shown.select(F.posexplode("rows")).selectExpr("pos + 1 AS preview_no", "col.*")
+        # Fetching the few rows stops at the first file that has them; a limit inside a plan would open every file.
+        shown = rows.limit(n_rows).toArrow()
+        numbers = pa.array(range(1, shown.num_rows + 1), pa.int32())
+        schema = StructType([StructField("preview_no", IntegerType()), *rows.schema])
+        return rows.sparkSession.createDataFrame(shown.add_column(0, "preview_no", numbers), schema)
 
     return _per_table(tables, preview)
 

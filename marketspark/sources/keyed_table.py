@@ -84,18 +84,24 @@ class KeyedTable:
         """Like ``upsert``, for rows that cover most of the table: it is merged now and not on every read."""
         self.replace(keyed.upsert(self.read(with_origin=True), rows, self.keys))
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Add those of the uniquely keyed ``rows`` whose key is absent. The stored row wins a conflict."""
+    def insert_new(self, rows: DataFrame, picked_from: DataFrame | None = None) -> None:
+        """Add those of the uniquely keyed ``rows`` whose key is absent. The stored row wins a conflict.
+
+        The batch is measured first, and cached so that it is computed once. If it was ``picked_from`` a table that
+        is cheap to scan, that table is measured in its place and nothing is cached.
+        """
         if not self.exists():
             self.append(rows)
-            return
-        name = self.range_column or self.keys[-1]
-        with cached(rows) as batch:
+        elif picked_from is None:
+            with cached(rows) as batch:
+                self.insert_new(batch, picked_from=batch)
+        else:
+            name = self.range_column or self.keys[-1]
             # As text, the bounds reach the scan exactly, whatever their type and the local time zone.
-            n_rows, *bounds = batch.selectExpr("count(*)", f"string(min({name}))", f"string(max({name}))").first()
-            if n_rows:
-                low, high = (F.lit(bound).cast(batch.schema[name].dataType) for bound in bounds)
-                self.append(keyed.new_rows(batch, self.read().where(F.col(name).between(low, high)), self.keys, n_rows))
+            at_most, *bounds = picked_from.selectExpr("count(*)", f"string(min({name}))", f"string(max({name}))").head()
+            if at_most:
+                in_range = F.col(name).between(*(F.lit(bound).cast(rows.schema[name].dataType) for bound in bounds))
+                self.append(keyed.new_rows(rows, self.read().where(in_range), self.keys, at_most))
 
     def compact(self) -> None:
         """Rewrite the table as one sorted snapshot, so that scans can skip most of its files."""

@@ -82,6 +82,12 @@ def test_a_history_of_one_regime_and_constant_features_still_trains(spark, tmp_p
     assert set(scored.predicted) == {"sideways"} and probabilities_of(scored)[:, 2].min() > 0.9
 
 
+@pytest.mark.parametrize("query", HELD_OUT_QUERIES)
+def test_a_single_training_example_is_enough(spark, tmp_path, query):
+    folder = write_tables(tmp_path, {"raw_prices": series("A", range(10, 40), "2024-06-09")})
+    assert len(probabilities_of(query(spark, folder).toArrow().to_pandas())) == 7
+
+
 def test_a_seed_reproduces_the_tree_however_the_examples_are_partitioned(spark, store, folders):
     training = labelled_examples(read_input(spark, folders["sample"], "raw_prices"))
     first = train.train_tree(store, training, "one", seed=5)

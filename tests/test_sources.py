@@ -93,9 +93,10 @@ def test_each_service_appends_in_its_own_format(spark, tmp_path):
     assert [json.loads(line) for line in lines("model")] == [model] * 2
 
 
-def test_database_ranges_cover_every_date_once_whatever_their_bounds(spark, tmp_path):
+@pytest.mark.parametrize("scheme", ["file://", "hdfs://elsewhere"])
+def test_database_ranges_cover_every_date_once_whatever_their_bounds(spark, tmp_path, scheme):
     prices = bars(spark, [*series("É'^", range(1, 40)), bar("BIG", "1999-12-31", "99999999.9999", 2**63 - 1)])
-    database = embedded_database(spark, str(tmp_path / "database"))
+    database = embedded_database(spark, f"{scheme}{tmp_path}/new/database")
     database.write_bars(prices, "prices")
     for bounds in (None, (day("2024-01-10"), day("2024-01-20")), (day("2030-01-01"), day("2031-01-01"))):
         found = database.read_bars("prices", bounds)
