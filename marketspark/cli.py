@@ -129,19 +129,20 @@ def run_ingest_document_files(store: Store, landing: str) -> None:
 @command
 def run_correct(store: Store, inputs: str) -> None:
     """Overwrite stored bars with the newest valid vendor_bars, and repair what depends on them."""
-    workflows.propagate(store, ingest.apply_corrections(store, read_input(store.spark, inputs, "vendor_bars")))
+    ingest.apply_corrections(store, read_input(store.spark, inputs, "vendor_bars"))
+    workflows.repair_derived_tables(store)
 
 
 @command
 def run_transform(store: Store) -> TransformReceipt:
     """Forward-fill the raw table into the clean one."""
-    return transform(store, _raw(store))
+    return transform(_started(store))
 
 
 @command
 def run_features(store: Store) -> None:
     """Build the feature table from the raw one."""
-    features.build_features(store, _raw(store))
+    features.build_features(_started(store))
 
 
 @command
@@ -216,7 +217,10 @@ def run_activate(store: Store, model_version: str, note: str = "activated by han
 def run_rollback(store: Store, model_version: str) -> dict:
     """If the given version is active, go back to the one before it."""
     releases.roll_back(store, only_from=model_version, at=releases.utc_now())
-    return {"active_model_version": releases.active_version(store)}
+    active = releases.active_version(store)
+    if active == model_version:
+        raise ValueError(f"No registered version served before {active}; activate {serving.BASELINE_VERSION} instead")
+    return {"active_model_version": active}
 
 
 @command
@@ -359,11 +363,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(json.dumps(asdict(report) if is_dataclass(report) else report, default=str))
 
 
-def _raw(store: Store) -> DataFrame:
-    """The raw table. A mistyped store path must not pass for an empty store."""
+def _started(store: Store) -> Store:
+    """The store, if it has a raw table. A mistyped path must not pass for an empty store."""
     if not store.raw_prices.exists():
         raise ValueError(f"There is no raw table in {store.root}; run bootstrap or ingest first")
-    return store.raw_prices.read()
+    return store
+
+
+def _raw(store: Store) -> DataFrame:
+    return _started(store).raw_prices.read()
 
 
 def _pairs(items: Sequence[str]) -> list[tuple[str, str]]:

@@ -42,6 +42,11 @@ class Artifact:
     data: TrainingData
     details: dict
 
+    def require_trained_before(self, test_start: datetime.date) -> None:
+        """Refuse to be tested on days that the model has learned from, as one stored by an earlier run may have."""
+        if self.data.train_end and self.data.train_end >= test_start:
+            raise ValueError(f"Version {self.version} has learned from its test period, which starts on {test_start}")
+
 
 def find_artifact(store: Store, version: str) -> Artifact | None:
     """The stored artifact of ``version``, if there is one."""

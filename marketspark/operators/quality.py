@@ -25,6 +25,12 @@ def invalid_bars(vendor_bars: DataFrame) -> DataFrame:
     return coerce_types(invalid).select("_original.*", broken_rules().alias("broken_rules"))
 
 
+def require_valid(bars: DataFrame) -> DataFrame:
+    """Pass typed bars through, failing the job that reads them at the first one that breaks a constraint."""
+    message = F.format_string("The bar of %s on %s breaks %s", "ticker", F.expr("string(date)"), broken_rules()[0])
+    return bars.where(F.when(F.size(broken_rules()) == 0, True).otherwise(F.raise_error(message).isNull()))
+
+
 def rule_violations(vendor_bars: DataFrame) -> DataFrame:
     """One row per distinct vendor bar and ``rule`` that it breaks."""
     invalid = invalid_bars(vendor_bars).dropDuplicates(list(VENDOR_ROW_KEY))
@@ -43,15 +49,11 @@ def newest_valid_bars(vendor_bars: DataFrame) -> DataFrame:
 
 def repeated_keys(vendor_bars: DataFrame) -> DataFrame:
     """The keys delivered more than once, with their numbers of rows, downloads and distinct rounded values."""
-    deliveries = (
-        coerce_types(vendor_bars.dropna(subset="date"))
-        .groupBy(*BAR_KEY, "ingest_id", *BAR_VALUES)
-        .agg(F.count("*").alias("copies"))
-    )
     return (
-        deliveries.groupBy(*BAR_KEY)
+        coerce_types(vendor_bars.dropna(subset="date"))
+        .groupBy(*BAR_KEY)
         .agg(
-            F.sum("copies").alias("n_rows"),
+            F.count("*").alias("n_rows"),
             F.count_distinct("ingest_id").alias("n_downloads"),
             F.count_distinct(F.struct(*BAR_VALUES)).alias("n_versions"),
         )

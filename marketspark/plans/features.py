@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketspark.operators.calendar import by_date
 from marketspark.operators.features import FEATURE_VERSION, MODEL_FEATURES, lookahead_violations, with_features
 from marketspark.operators.incremental import affected_features
+from marketspark.plans.derived import catch_up
 from marketspark.sources.store import Store
 
 CONTROL_FEATURE = "next_return_1d"
@@ -18,13 +19,21 @@ CONTROL_FEATURE = "next_return_1d"
 
 def build_features(store: Store, raw: DataFrame | None = None, version: str = FEATURE_VERSION) -> None:
     """Upsert the features of every bar of ``raw``, by default the store's raw table, creating the table if absent."""
-    raw = store.raw_prices.read() if raw is None else raw
-    store.features.upsert_bulk(with_features(raw).withColumn("feature_version", F.lit(version)))
+    if raw is None:
+        raw_version = store.raw_prices.version()
+        build_features(store, store.raw_prices.read(), version)
+        store.features.record_source_version(raw_version)
+    else:
+        store.features.upsert_bulk(with_features(raw).withColumn("feature_version", F.lit(version)))
 
 
-def refresh_features(store: Store, new: DataFrame, version: str = FEATURE_VERSION) -> None:
-    """Upsert only the feature rows that the raw bars with the keys in ``new`` affect."""
-    store.features.upsert(affected_features(store.raw_prices.read(), new).withColumn("feature_version", F.lit(version)))
+def refresh_features(store: Store, version: str = FEATURE_VERSION) -> None:
+    """Upsert only the feature rows that raw bars have affected since the last run, with the outcome of a build."""
+
+    def repair(bars: DataFrame, changed: DataFrame) -> DataFrame:
+        return affected_features(bars, changed).withColumn("feature_version", F.lit(version))
+
+    catch_up(store.features, store.raw_prices, repair, lambda: build_features(store, version=version))
 
 
 def audit_lookahead(

@@ -14,7 +14,6 @@ from marketspark.operators import downloads
 from marketspark.operators.calendar import LOOKBACK_YEARS
 from marketspark.operators.keyed import first_per_key
 from marketspark.operators.quality import coerce_types, invalid_bars, newest_valid_bars, rule_summary
-from marketspark.operators.ranking import value_range
 from marketspark.schemas import BAR_COLUMNS, BAR_KEY, VENDOR_ROW_KEY
 from marketspark.session import cached, materialized
 from marketspark.sources.request_logs import INGEST_FAILURE, INGEST_PATH, INGESTION, append_log_lines, record_line
@@ -37,15 +36,9 @@ def ingest_requested(store: Store, requests: DataFrame, vendor_bars: DataFrame,
         store.ingest_receipts.append(receipts)
 
 
-def load_downloads(store: Store, vendor_bars: DataFrame) -> DataFrame:
-    """Add the new keys of every wholly valid download, of any date, and set the others aside with a reason.
-
-    Returns the keys that the raw table owes to this range of downloads, whether this call or an earlier one
-    stored them.
-    """
+def load_downloads(store: Store, vendor_bars: DataFrame) -> None:
+    """Add the new keys of every wholly valid download, of any date, and set the others aside with a reason."""
     _store_downloads(store, vendor_bars, picked_from=vendor_bars)
-    from_these = F.col("ingest_id").between(*value_range(vendor_bars, "ingest_id"))
-    return store.raw_prices.read(with_origin=True).where(from_these).select(*BAR_KEY)
 
 
 def ingest_row_by_row(store: Store, vendor_bars: DataFrame) -> None:
@@ -55,9 +48,9 @@ def ingest_row_by_row(store: Store, vendor_bars: DataFrame) -> None:
     store.raw_prices.insert_new(coerce_types(first_per_key(valid, BAR_KEY, VENDOR_ROW_KEY)), picked_from=vendor_bars)
 
 
-def apply_corrections(store: Store, vendor_bars: DataFrame) -> DataFrame:
-    """Overwrite or add each key with the vendor's newest valid bar. Returns the keys written."""
-    return store.raw_prices.upsert(newest_valid_bars(vendor_bars)).select(*BAR_KEY)
+def apply_corrections(store: Store, vendor_bars: DataFrame) -> None:
+    """Overwrite or add each key with the vendor's newest valid bar."""
+    store.raw_prices.upsert(newest_valid_bars(vendor_bars))
 
 
 def extract_documents(store: Store, documents: DataFrame) -> DataFrame:

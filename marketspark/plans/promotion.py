@@ -15,7 +15,7 @@ from marketspark.models.examples import known_before
 from marketspark.operators.features import MODEL_FEATURES, with_known_features, with_label
 from marketspark.operators.predictions import ACTIVE, SHADOW, usable_predictions, with_outcome
 from marketspark.plans import releases
-from marketspark.plans.features import build_features
+from marketspark.plans.features import refresh_features
 from marketspark.plans.train import NoTrainingData, load_weights, train_logistic, validate_logistic
 from marketspark.plans.workflows import daily_update
 from marketspark.schemas import BAR_KEY
@@ -64,8 +64,7 @@ def retrain_and_promote(
     if releases.is_registered(store, version) and find_artifact(store, version) is None:
         raise ValueError(f"Version {version} is already registered for another model")
     daily_update(store, vendor_bars)
-    if not store.features.exists():
-        build_features(store)
+    refresh_features(store)
 
     is_candidate = F.col("model_version") == version
     if store.promotions.read().where(is_candidate).isEmpty():
@@ -90,6 +89,7 @@ def _assess_candidate(store: Store, served: DataFrame, version: str, policy: Pro
             artifact = train_logistic(store, examples, version)
         except NoTrainingData:
             return {"n_validation": 0, "n_shadow": 0, "promoted": False, "reason": "no training examples"}
+        artifact.require_trained_before(shadow_start)
         validate_logistic(store, examples, version)
 
     validation = _validation_summary(store, version)

@@ -15,6 +15,7 @@ from marketspark.models.artifacts import Artifact
 from marketspark.models.registry import latest_activation
 from marketspark.operators.features import FEATURE_VERSION
 from marketspark.operators.predictions import quality_metrics
+from marketspark.operators.serving import BASELINE_VERSION
 from marketspark.plans.train import load_parameters, load_weights, train_markov
 from marketspark.sources.inputs import small_table
 from marketspark.sources.store import Store
@@ -57,14 +58,17 @@ def release_pooled_markov(store: Store, bars: DataFrame, version: str, cutoff: d
     if is_registered(store, version):
         return
     artifact = train_markov(store, bars, version, cutoff, pooled=True)
+    artifact.require_trained_before(cutoff)
+    if not artifact.details["pooled"]:
+        raise ValueError(f"Version {version} is already taken by a model per ticker")
     held_out = markov.transitions(bars).where(F.col("from_date") >= cutoff)
     scored = markov.score(held_out, load_parameters(store, artifact), keys=())
     register(store, artifact, scored.agg(*quality_metrics()).first().asDict())
 
 
 def activate(store: Store, version: str, note: str, at: datetime.datetime | None = None) -> None:
-    """Make a registered version the active one: at ``at``, but at least a second after the last activation."""
-    if not is_registered(store, version):
+    """Make a registered version, or the baseline, active: at ``at``, but at least a second after the last change."""
+    if version != BASELINE_VERSION and not is_registered(store, version):
         raise ValueError(f"Version {version} is not registered")
     wanted, now = (F.lit(time and time.isoformat()).cast("timestamp_ntz") for time in (at, utc_now()))
     earliest = F.max("activated_at") + F.expr("INTERVAL 1 SECOND")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketspark.operators.calendar import date_limits, forward_fill, outside_limits
 from marketspark.operators.incremental import affected_fill
+from marketspark.plans.derived import catch_up
 from marketspark.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -33,7 +34,12 @@ def transform(store: Store, raw: DataFrame | None = None) -> TransformReceipt:
     from one row of limits per ticker, and the filled rows go to the files without being shuffled. The merged
     table is one write, which creates the table if it is absent and leaves the old one in force if it is stopped.
     """
-    raw = store.raw_prices.read() if raw is None else raw
+    if raw is None:
+        version = store.raw_prices.version()
+        receipt = transform(store, store.raw_prices.read())
+        store.clean_prices.record_source_version(version)
+        return receipt
+
     clean = store.clean_prices.read()
     merged = forward_fill(raw).unionByName(outside_limits(clean, date_limits(raw)), allowMissingColumns=True)
     counts = Observation()
@@ -47,9 +53,6 @@ def transform(store: Store, raw: DataFrame | None = None) -> TransformReceipt:
     return receipt
 
 
-def repair_clean(store: Store, new: DataFrame) -> None:
-    """Upsert only the clean rows that the raw bars with the keys in ``new`` affect.
-
-    If the clean table was up to date before those bars came, the outcome is that of a full transform.
-    """
-    store.clean_prices.upsert(affected_fill(store.raw_prices.read(), new))
+def repair_clean(store: Store) -> None:
+    """Upsert only the clean rows that raw bars have affected since the last run, with the outcome of a transform."""
+    catch_up(store.clean_prices, store.raw_prices, affected_fill, lambda: transform(store))

@@ -11,7 +11,6 @@ from marketspark.plans.features import build_features, refresh_features
 from marketspark.plans.ingest import ingest_requested, load_downloads
 from marketspark.plans.serve import recommend
 from marketspark.plans.transform import TransformReceipt, repair_clean, transform
-from marketspark.session import cached
 from marketspark.sources.store import Store
 
 
@@ -26,7 +25,10 @@ def ingest_transform_recommend(
 
 
 def backfill(store: Store, vendor_bars: DataFrame, first: datetime.date, last: datetime.date) -> TransformReceipt:
-    """Load the vendor's bars of a date range, both ends included, and rebuild the clean and feature tables."""
+    """Load the vendor's bars of a date range, both ends included, and rebuild the clean and feature tables.
+
+    Only the bars in the range decide whether a download is valid. One without a date is in no range.
+    """
     if first > last:
         raise ValueError(f"The range starts on {first}, after its end on {last}")
     load_downloads(store, vendor_bars.where(F.col("date").between(first, last)))
@@ -40,17 +42,13 @@ def daily_update(store: Store, vendor_bars: DataFrame) -> None:
 
     A retry after a stop between the writes finds the batch's bars stored already, and still repairs.
     """
-    propagate(store, load_downloads(store, vendor_bars))
-
-
-def propagate(store: Store, changed: DataFrame) -> None:
-    """Bring the clean and feature tables, where the store has them, up to date with the ``changed`` raw keys."""
-    derived = ((store.clean_prices, repair_clean), (store.features, refresh_features))
-    repairs = [repair for table, repair in derived if table.exists()]
-    if not repairs:
-        return
-    with cached(changed) as keys:
-        # Counting fills the cache, which tells the planner whether the keys are few enough to broadcast.
-        if keys.count() > 0:
-            for repair in repairs:
-                repair(store, keys)
+    load_downloads(store, vendor_bars)
+    repair_derived_tables(store)
+
+
+def repair_derived_tables(store: Store) -> None:
+    """Bring the clean and feature tables, where the store has them, up to date with the raw one."""
+    if store.clean_prices.exists():
+        repair_clean(store)
+    if store.features.exists():
+        refresh_features(store)

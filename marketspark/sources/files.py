@@ -1,4 +1,4 @@
-"""Looking at folders on whichever Hadoop file system holds them. PySpark has no call of its own for this."""
+"""Folders and marker files on whichever Hadoop file system holds them. PySpark has no call of its own for this."""
 
 from __future__ import annotations
 
@@ -14,6 +14,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names of a folder's entries that match a regular expression; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)

@@ -9,9 +9,7 @@ A table expects one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +20,8 @@ from marketspark.session import cached
 from marketspark.sources import files
 
 SNAPSHOT, INSERT, UPSERT = "snapshot", "insert", "upsert"
+# Marks an insert or upsert that stands for all the writes since the last snapshot.
+MERGED = "merged"
 
 
 @dataclass(frozen=True)
@@ -30,9 +30,10 @@ class KeyedTable:
 
     ``origin_schema`` declares optional columns that say where a row came from; they are read only on
     request. ``range_column`` is a date, time or id on which rows with equal keys agree, by default the
-    last key; an insert searches for clashes only within the batch's range of it. The table is compacted
-    once a read would have to merge more than ``max_writes`` folders. That sorts it by the expression
-    ``cluster_by``, else by the range column, and then by its keys.
+    last key; an insert searches for clashes only within the batch's range of it. ``compact`` sorts by the
+    expression ``cluster_by``, else by the range column, and then by the keys. Once a read would need more
+    than ``max_writes`` folders, the changes since the last snapshot are merged into one, or into a new
+    snapshot if they have outgrown the old.
     """
 
     spark: SparkSession
@@ -51,16 +52,27 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the last finished write, or 0."""
-        return next(map(_number, self._finished_writes()), 0)
+        return next((_number(name) for name in reversed(self._folders()) if self._is_finished(name)), 0)
+
+    def snapshot_version(self) -> int:
+        """The number of the last write that replaced the whole table, or 0."""
+        return max((_number(name) for name in self._current_writes() if name.endswith(SNAPSHOT)), default=0)
+
+    def source_version(self) -> int:
+        """For a table that is derived from another: the version of that table which it reflects, or 0."""
+        return max(map(_number, files.list_names(self.spark, self.path, r"_source=\d+")), default=0)
+
+    def record_source_version(self, version: int) -> None:
+        """Note that the table now reflects that version of its source."""
+        files.touch(self.spark, f"{self.path}/_source={version}")
 
     def read(self, with_origin: bool = False) -> DataFrame:
         """The table as it is now; later writes do not change the result. An absent table has no rows."""
-        return self._merge(self._current_writes(), with_origin)
+        return self._combine(self._current_writes(), with_origin)
 
     def written_since(self, version: int, with_origin: bool = False) -> DataFrame:
-        """The newest row of each key that was inserted or upserted after ``version``, rewrites aside."""
-        later = takewhile(lambda name: _number(name) > version, self._finished_writes())
-        return self._merge([name for name in later if not name.endswith(SNAPSHOT)], with_origin)
+        """The rows written after ``version``: all that changed, and any others that were rewritten with them."""
+        return self._combine([name for name in self._current_writes() if _number(name) > version], with_origin)
 
     def create(self) -> None:
         """Create the table, typed and empty, unless it exists."""
@@ -109,9 +121,10 @@ class KeyedTable:
         self.replace(self.read(with_origin=True).repartitionByRange(*order).sortWithinPartitions(*order))
 
     def superseded_folders(self) -> list[str]:
-        """The folders before the last snapshot. Their owner may delete them once no job still reads them."""
+        """The folders that reads no longer need. Their owner may delete them once no running job does either."""
         current = self._current_writes()
-        return [f"{self.path}/{name}" for name in self._folders() if current and name < min(current)]
+        newest = max(current, default="")
+        return [f"{self.path}/{name}" for name in self._folders() if name < newest and name not in current]
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         required = self._fields(with_origin=False).names
@@ -124,11 +137,23 @@ class KeyedTable:
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .save(f"{self.path}/{folder}")
         )
-        if number > self.max_writes and len(self._current_writes()) > self.max_writes:
-            self.compact()
+        if number >= self.max_writes:
+            self._merge_changes_if_many()
         return folder
 
-    def _merge(self, writes: list[str], with_origin: bool) -> DataFrame:
+    def _merge_changes_if_many(self) -> None:
+        writes = self._current_writes()
+        changes = [name for name in writes if not name.endswith(SNAPSHOT)]
+        if len(changes) < max(self.max_writes, 2):
+            return
+        sizes = {name: files.size(self.spark, f"{self.path}/{name}") for name in writes}
+        if 2 * sum(sizes[name] for name in changes) > sum(sizes.values()):
+            self.compact()
+        else:
+            kind = UPSERT if any(name.endswith(UPSERT) for name in changes) else INSERT
+            self._write(self._combine(changes, with_origin=True), f"{MERGED}-{kind}")
+
+    def _combine(self, writes: list[str], with_origin: bool) -> DataFrame:
         upserts = [name for name in writes if name.endswith(UPSERT)]
         rows = self._scan([name for name in writes if name not in upserts], with_origin).drop("write")
         if not upserts:
@@ -149,21 +174,21 @@ class KeyedTable:
         return StructType.fromDDL(", ".join(parts))
 
     def _current_writes(self) -> list[str]:
-        """The finished writes back to the last snapshot. Older folders are not even looked into."""
-        writes = []
-        for name in self._finished_writes():
-            writes.append(name)
-            if name.endswith(SNAPSHOT):
-                break
+        """The last finished snapshot and the changes that count since. Other folders are not even looked into."""
+        writes: list[str] = []
+        for name in reversed(self._folders()):
+            if name.endswith(SNAPSHOT) and self._is_finished(name):
+                return [*writes, name]
+            if not (writes and MERGED in writes[-1]) and self._is_finished(name):
+                writes.append(name)
         return writes
 
-    def _finished_writes(self) -> Iterator[str]:
-        """The folders that hold a marker, newest first."""
-        return (name for name in reversed(self._folders()) if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"))
+    def _is_finished(self, folder: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/{folder}/_SUCCESS")
 
     def _folders(self) -> list[str]:
-        return files.list_names(self.spark, self.path, r"write=\d+-[a-z]+")
+        return files.list_names(self.spark, self.path, r"write=\d+-[a-z-]+")
 
 
-def _number(folder_name: str) -> int:
-    return int(folder_name.removeprefix("write=").partition("-")[0])
+def _number(name: str) -> int:
+    return int(name.partition("=")[2].partition("-")[0])

@@ -32,7 +32,8 @@ def read_vendor_files(spark: SparkSession, folders: Iterable[tuple[str, str]]) -
     """Read ``folders``, given as pairs of a layout and a path, as vendor bars that have no ticker yet.
 
     Columns are matched by name wherever a file has names, because vendors differ in whether open or close
-    comes first and no constraint would notice a swap. An unreadable value becomes null.
+    comes first and no constraint would notice a swap. An unreadable value becomes null. A line without a
+    readable position stops the job, as nobody can tell which download it has left incomplete.
     """
     return reduce(DataFrame.unionByName, (_read_layout(spark, layout, path) for layout, path in folders))
 
@@ -50,7 +51,9 @@ def _read_layout(spark: SparkSession, layout: str, path: str) -> DataFrame:
         rows = _read_csv_by_name(spark, path)
     else:
         rows = spark.read.schema(_SCHEMA).format(layout.removeprefix("headerless_")).load(path)
-    return rows.select(*(F.col(name).alias(name.lower()) for name in VENDOR_COLUMNS))
+    unplaced = F.raise_error(F.lit(f"A line in {path} has no readable ingest_id and row_no"))
+    renamed = rows.select(*(F.col(name).alias(name.lower()) for name in VENDOR_COLUMNS))
+    return renamed.withColumns({name: F.coalesce(name, unplaced) for name in VENDOR_ROW_KEY})
 
 
 def _read_csv_by_name(spark: SparkSession, path: str) -> DataFrame:

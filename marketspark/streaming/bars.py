@@ -1,4 +1,8 @@
-"""Streaming jobs over vendor downloads and bars. No bar is ever too late."""
+"""Streaming jobs over vendor downloads and bars. No bar is ever too late.
+
+Invalid vendor downloads are set aside. The streams of typed bars expect bars that were checked upstream, and stop
+before writing anything of a batch that holds an invalid one.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from marketspark.models import markov
 from marketspark.operators.features import WARM_UP_BARS, with_features
 from marketspark.operators.keyed import last_per_key
+from marketspark.operators.quality import require_valid
 from marketspark.plans.transform import repair_clean
 from marketspark.plans.workflows import daily_update
 from marketspark.schemas import BAR_KEY
@@ -25,11 +30,10 @@ def transform_job(store: Store) -> StreamJob:
     """Store bars that arrive in any order, and repair the clean days that each of them affects."""
 
     def apply(batch: DataFrame, _: int) -> None:
-        with cached(batch.dropDuplicates(list(BAR_KEY))) as bars:
-            store.raw_prices.insert_new(bars)
-            repair_clean(store, bars)
+        _store_bars(store, batch)
+        repair_clean(store)
 
-    return StreamJob("transform", store, "raw_prices", apply)
+    return StreamJob("transform", store, "raw_prices", apply, require_valid)
 
 
 def latest_features_job(store: Store) -> StreamJob:
@@ -61,7 +65,7 @@ def latest_features_job(store: Store) -> StreamJob:
         features = with_features(merged.select("*", F.inline("recent_bars")))
         store.latest_features.upsert(features.where("date = recent_bars[0].date"))
 
-    return StreamJob("latest_features", store, "raw_prices", apply, lambda bars: bars.select(*BAR_KEY, "close"))
+    return StreamJob("latest_features", store, "raw_prices", apply, require_valid)
 
 
 def retraining_job(store: Store) -> StreamJob:
@@ -73,14 +77,18 @@ def retraining_job(store: Store) -> StreamJob:
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not store.ticker_models.read().where(F.col("version") == batch_id).isEmpty():
             return
-        with cached(batch.dropDuplicates(list(BAR_KEY))) as bars:
-            store.raw_prices.insert_new(bars)
-            history = store.raw_prices.read().join(bars.select("ticker").distinct(), "ticker", "left_semi")
-            store.ticker_models.append(markov.fit(markov.transitions(history)).withColumn("version", F.lit(batch_id)))
+        _store_bars(store, batch)
+        history = store.raw_prices.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")
+        store.ticker_models.append(markov.fit(markov.transitions(history)).withColumn("version", F.lit(batch_id)))
 
-    return StreamJob("retraining", store, "raw_prices", apply)
+    return StreamJob("retraining", store, "raw_prices", apply, require_valid)
 
 
 def newest_ticker_models(store: Store) -> DataFrame:
     """The last version that ``retraining_job`` published for each ticker."""
     return last_per_key(store.ticker_models.read(), ["ticker", "from_regime", "to_regime"], ["version"])
+
+
+def _store_bars(store: Store, batch: DataFrame) -> None:
+    with cached(batch):
+        store.raw_prices.insert_new(batch.dropDuplicates(list(BAR_KEY)), picked_from=batch)

@@ -118,11 +118,29 @@ def test_a_correction_reaches_the_filled_days_and_the_features(spark, store):
     transform(store)
     build_features(store)
     corrections = vendor_bars(spark, [vendor_bar(number, 1, "A", "2025-01-03", 8 - number) for number in (1, 2, 9)])
-    workflows.propagate(store, ingest.apply_corrections(store, corrections))
+    ingest.apply_corrections(store, corrections)
+    workflows.repair_derived_tables(store)
     assert [close for _, _, close in closes(store.clean_prices.read())] == [6, 6, 3]
     assert rows(store.features.read(), "return_1d") == [(None,), (-0.5,)]
 
 
+def test_an_update_also_repairs_what_other_jobs_have_loaded(spark, store):
+    def download(number):
+        return vendor_bars(spark, [vendor_bar(number, 1, "A", f"2025-01-0{2 * number + 1}", number + 1)])
+
+    bootstrap(store, bars(spark, [bar("A", "2025-01-01", 1), bar("SEEDED", "2025-01-01", 9)]))
+    workflows.daily_update(store, download(1))
+    ingest.load_downloads(store, download(2))
+    version = store.clean_prices.version()
+    workflows.daily_update(store, download(3))
+    assert [close for _, _, close in closes(store.clean_prices.written_since(version))] == [2, 3, 3, 4]
+
+    ingest.load_downloads(store, download(4))
+    store.raw_prices.compact()
+    workflows.repair_derived_tables(store)
+    assert [close for _, _, close in closes(store.clean_prices.read())] == [1, 1, 2, 2, 3, 3, 4, 4, 5, 9]
+
+
 def test_rejected_documents_are_set_aside_with_a_reason(spark, store, folders):
     ingest.ingest_documents(store, read_input(spark, folders["awkward"], "vendor_documents"))
     reasons = {reason for (reason,) in rows(store.rejected_documents.read(), "reason")}

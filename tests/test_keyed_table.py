@@ -1,5 +1,6 @@
 """Inserts, upserts and failed writes on a stored table."""
 
+import random
 from dataclasses import replace
 from pathlib import Path
 
@@ -24,6 +25,10 @@ def batch(spark):
     return lambda *records: table(spark, SCHEMA, records)
 
 
+def folders_read(target):
+    return {Path(file).parent.name for file in target.read().inputFiles()}
+
+
 def test_an_absent_table_reads_as_typed_and_empty_and_is_created_once(target, batch):
     assert not target.exists()
     assert target.read().dtypes == [("id", "int"), ("value", "string")]
@@ -70,11 +75,33 @@ def test_files_that_a_stop_left_without_a_marker_never_count(target, batch):
 
 
 def test_rewrites_keep_other_rows_with_their_origin_and_delete_no_file(target, batch):
-    target = replace(target, max_writes=2)
     target.append(batch((1, "a")).withColumn("source", F.lit("first")))
     target.upsert_bulk(batch((2, "b")))
-    target.upsert(batch((2, "c")))
-    target.upsert(batch((3, "d")))
+    target.upsert(batch((2, "c"), (3, "d")))
+    target.compact()
     assert rows(target.read(with_origin=True)) == [(1, "a", "first"), (2, "c", None), (3, "d", None)]
-    assert len({Path(file).parent for file in target.read().inputFiles()}) == 1
-    assert [Path(folder).is_dir() for folder in target.superseded_folders()] == [True] * 4
+    assert len(folders_read(target)) == 1
+    assert [Path(folder).is_dir() for folder in target.superseded_folders()] == [True] * 3
+
+
+def test_many_small_writes_are_merged_without_rewriting_the_snapshot(target, batch):
+    target = replace(target, max_writes=3)
+    expected = {0: "first", 9: random.Random(1).randbytes(100_000).hex()}
+    target.replace(batch(*expected.items()))
+    [snapshot] = folders_read(target)
+    for step, key in enumerate([1, 2, 3, 0, 2, 4, 0, 5]):
+        write = target.upsert if key in expected else target.append
+        write(batch((key, str(step))))
+        expected[key] = str(step)
+        assert rows(target.read()) == sorted(expected.items())
+        assert snapshot in folders_read(target) and len(folders_read(target)) <= 3
+    assert rows(target.written_since(1)) == sorted(expected.items())[:-1]
+    assert not folders_read(target) & {Path(folder).name for folder in target.superseded_folders()}
+
+
+def test_changes_that_have_outgrown_the_snapshot_become_a_new_one(target, batch):
+    target = replace(target, max_writes=3)
+    target.create()
+    for key in range(3):
+        target.upsert(batch((key, "a")))
+    assert target.snapshot_version() == target.version() and target.read().count() == 3

@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from marketspark.plans import releases, serve
+from marketspark.operators.features import labelled_examples
+from marketspark.plans import releases, serve, train
 from marketspark.plans.promotion import PromotionPolicy, retrain_and_promote
 from marketspark.queries import releases as queries
 from marketspark.queries.common import TEST_START, new_store
@@ -49,6 +50,23 @@ def test_registering_again_changes_nothing(spark, store, folders):
     assert rows(store.model_registry.read()) == before and len(before) == 1
 
 
+def test_a_stored_model_is_never_tested_on_its_own_training_data_or_as_another_kind(spark, folders):
+    store = new_store(spark, folders["awkward"], "raw_prices")
+    raw = store.raw_prices.read()
+    train.train_markov(store, raw, "per ticker", TEST_START)
+    with pytest.raises(ValueError, match="already taken"):
+        releases.release_pooled_markov(store, raw, "per ticker", TEST_START)
+    train.train_logistic(store, labelled_examples(raw), "candidate")
+    with pytest.raises(ValueError, match="learned from its test period"):
+        promote(store, folders["awkward"])
+    assert not store.model_registry.exists()
+
+
+def test_the_baseline_can_be_activated_without_a_registry(store):
+    releases.activate(store, "v0.1.0", "back to the placeholder")
+    assert releases.active_version(store) == "v0.1.0"
+
+
 def test_a_rollback_skips_unregistered_versions_and_a_retry_does_not_undo_it(spark, folders):
     store = new_store(spark, folders["awkward"], "model_registry", "model_activations")
     earlier = rows(store.model_activations.read())

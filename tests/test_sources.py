@@ -55,6 +55,14 @@ def test_csv_files_in_different_orders_stop_the_job_and_do_not_swap_columns(spar
         read_vendor_files(spark, [("csv", folder)]).collect()
 
 
+def test_a_line_that_belongs_to_no_download_stops_the_job(spark, tmp_path):
+    # The second line is cut short on purpose.
+    folder = land(tmp_path / "cut", one='{"ingest_id": 1, "row_no": 1}\n{"Date": "2025-01-0')
+    requests = table(spark, INGEST_REQUESTS, [(1, moment("2025-06-20"), None, "A")])
+    with pytest.raises(PySparkException, match="no readable ingest_id"):
+        daily_bars(read_vendor_files(spark, [("json", folder)]), requests).collect()
+
+
 def test_document_files_are_read_whole_whether_on_one_line_or_many(spark, tmp_path):
     values = {"1. open": "10", "2. high": "12", "3. low": "9", "4. close": "11", "5. volume": "500"}
     document = {"Meta Data": {"2. Symbol": "demo"}, "Time Series (Daily)": {"2025-01-02": values}}

@@ -3,6 +3,9 @@
 import datetime
 import json
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from marketspark.operators.serving import ticker_answers
 from marketspark.schemas import INPUT_TABLES
 from marketspark.streaming import bars, traffic
@@ -28,6 +31,13 @@ def test_a_download_is_never_too_old_and_an_invalid_one_is_set_aside(store):
     assert rows(store.rejected_downloads.read()) == [(3, "not_null")]
 
 
+@pytest.mark.parametrize("make_job", [bars.transform_job, bars.retraining_job, bars.latest_features_job])
+def test_an_invalid_bar_stops_a_stream_before_anything_is_written(store, make_job):
+    with pytest.raises(StreamingQueryException, match="bar of A on 2024-01-02 breaks positive_prices"):
+        replay(make_job(store), series("A", [1, 0]))
+    assert not store.contents()
+
+
 def test_only_tickers_with_new_bars_get_a_new_model_version_and_old_versions_stay(store):
     replay(bars.retraining_job(store), series("A", [5] * 7) + series("B", [5] * 7), [bar("A", "2023-01-01", 5)])
     stays = store.ticker_models.read().where("from_regime = 'sideways' AND to_regime = 'sideways'")
