@@ -65,8 +65,9 @@ def with_probabilities(rows: DataFrame) -> DataFrame:
     """Add the three probabilities from each row's features and weight lists; null if any of them is missing."""
 
     def weighted_sum(weights: str) -> Column:
-        terms = (f"{weights}[{index}] * {name}" for index, name in enumerate(MODEL_FEATURES, start=1))
-        return F.expr(" + ".join([f"{weights}[0]", *terms]))
+        # Scaling by a power of two is exact, and keeps two overflowing terms from adding up to NaN.
+        terms = (f"{weights}[{index}] * pow(2, -64) * {name}" for index, name in enumerate(["1", *MODEL_FEATURES]))
+        return F.expr(f"({' + '.join(terms)}) * pow(2, 64)")
 
     # Scores are shifted by the largest, so that none overflows, not even an infinite one.
     odds = {

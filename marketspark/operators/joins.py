@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketspark.functions.times import MICROS_PER_SECOND, epoch_micros
+from marketspark.operators.ranking import in_ranges
+
+# Multiplied by its side's sign, the time of the event that is closest to a row is the lowest on that side.
+_SIDES = {"_before": -1, "_after": 1}
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -51,38 +55,14 @@ def _daily_asof(rows: DataFrame, series: DataFrame, day: Column, keys: Sequence[
 
 
 def latest_event(
-    rows: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    row_time: str,
-    event_time: str,
-    event_id: str,
-    bucket_seconds: int = 600,
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], row_time: str, event_time: str, event_id: str
 ) -> DataFrame:
     """Add the columns of the latest event at or before each row's time, however old, or nulls.
 
-    Ties go to the highest ``event_id``. Both sides may have hot keys, so each key's timeline is cut into
-    buckets that are searched apart. A row with no earlier event in its own bucket takes the one carried
-    over from the buckets before, which is found from one summary row per bucket.
+    Ties go to the highest ``event_id``, and a null key matches nothing.
     """
-    timeline = _timeline(rows, events, keys, row_time, event_time, event_id)
-    timeline = timeline.withColumn("_bucket", F.floor(F.col("_time") / (bucket_seconds * MICROS_PER_SECOND)))
-
-    earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy(*keys, "_bucket")
-        .agg(F.max("_event").alias("_event"))
-        .withColumn("_event", F.max("_event").over(earlier_buckets))
-        .where(F.col("_event").isNotNull())
-        .withColumn("_time", F.col("_event.time"))
-    )
-    so_far = Window.partitionBy(*keys, "_bucket").orderBy("_time").rangeBetween(Window.unboundedPreceding, 0)
-    return (
-        timeline.unionByName(carried, allowMissingColumns=True)
-        .withColumn("_event", F.max("_event").over(so_far))
-        .where(F.col("_row").isNotNull())
-        .select(*keys, "_row.*", "_event.payload.*")
-    )
+    timeline = _timeline(rows, events, keys, row_time, event_time, tie_break=F.bitwise_not(event_id))
+    return _with_closest_events(timeline, keys, ["_before"]).select(*keys, "_row.*", "_before.event.payload.*")
 
 
 def nearest_event(
@@ -96,45 +76,54 @@ def nearest_event(
 ) -> DataFrame:
     """Add the columns of the event nearest in time, at most ``within_seconds`` away, or nulls.
 
-    Ties go to the lowest ``event_id``, and a null key matches nothing. Each key's timeline is cut into
-    buckets, and an event near an edge is copied to the neighbouring bucket. No pairs are formed, so the
-    work stays linear when a key is reused heavily.
+    Ties go to the lowest ``event_id``, and a null key matches nothing.
     """
-    reach = within_seconds * MICROS_PER_SECOND
-    width = 10 * max(reach, MICROS_PER_SECOND)
-    time, event = F.col("_time"), F.col("_event")
-    spread = F.when(event.isNotNull(), reach).otherwise(0)
-    timeline = _timeline(rows, events.dropna(subset=list(keys)), keys, row_time, event_time, event_id).withColumn(
-        "_bucket", F.explode(F.sequence(F.floor((time - spread) / width), F.floor((time + spread) / width)))
-    )
-
-    def nearest_on_side(direction: int) -> Column:
-        """Walk the bucket toward the row, from the future (1) or the past (-1), keeping the closest event."""
-        walked = Window.partitionBy(*keys, "_bucket").orderBy(time.desc() if direction > 0 else time.asc())
-        candidate = F.when(event.isNotNull(), F.struct(event["time"] * direction, event.alias("event")))
-        return F.min(candidate).over(walked.rangeBetween(Window.unboundedPreceding, 0))["event"]
 
-    def in_reach(side: Column) -> Column:
-        distance = F.abs(side["time"] - time)
-        return F.when(distance <= reach, F.struct(distance, side["id"].alias("id"), side["payload"].alias("payload")))
+    def in_reach(side: str) -> Column:
+        distance = F.col(f"{side}.position") - F.col("_time") * _SIDES[side]
+        is_near = distance <= within_seconds * MICROS_PER_SECOND
+        return F.when(is_near, F.struct(distance.alias("distance"), F.col(f"{side}.event")))
 
-    return (
-        timeline.withColumns({"_before": nearest_on_side(-1), "_after": nearest_on_side(1)})
-        .where(F.col("_row").isNotNull())
-        .withColumn("_nearest", F.least(in_reach(F.col("_before")), in_reach(F.col("_after"))))
-        .select(*keys, "_row.*", "_nearest.payload.*")
-    )
+    timeline = _timeline(rows, events, keys, row_time, event_time, tie_break=F.col(event_id))
+    matched = _with_closest_events(timeline, keys, list(_SIDES)).withColumn("_nearest", F.least(*map(in_reach, _SIDES)))
+    return matched.select(*keys, "_row.*", "_nearest.event.payload.*")
 
 
 def _timeline(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], row_time: str, event_time: str, event_id: str
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], row_time: str, event_time: str, tie_break: Column
 ) -> DataFrame:
     """Both sides in one table, with ``_time`` in microseconds and either ``_row`` or ``_event`` set."""
-    happened = epoch_micros(F.col(event_time))
-    event = F.struct(happened.alias("time"), F.col(event_id).alias("id"), _payload(events, keys).alias("payload"))
-    return rows.select(
-        *keys, epoch_micros(F.col(row_time)).alias("_time"), _payload(rows, keys).alias("_row")
-    ).unionByName(events.select(*keys, happened.alias("_time"), event.alias("_event")), allowMissingColumns=True)
+    event = F.struct(tie_break.alias("tie_break"), _payload(events, keys).alias("payload"))
+    asked = rows.select(*keys, epoch_micros(F.col(row_time)).alias("_time"), _payload(rows, keys).alias("_row"))
+    happened = events.select(*keys, epoch_micros(F.col(event_time)).alias("_time"), event.alias("_event"))
+    return asked.unionByName(happened.dropna(subset=list(keys)), allowMissingColumns=True)
+
+
+def _with_closest_events(timeline: DataFrame, keys: Sequence[str], sides: Sequence[str]) -> DataFrame:
+    """The timeline's rows, each with the closest event of its key on the given sides. No pairs are formed.
+
+    The timeline is cut into ranges of equal size, which splits a hot key even if all its rows share one instant.
+    A range is searched on its own, and learns of the events beyond it from one summary row per key and range.
+    """
+    ranged = in_ranges(timeline, *keys, "_time", F.isnull("_event"), F.xxhash64("_row", "_event"))
+    piece = [*keys, "_range"]
+
+    def closest(side: str) -> Column:
+        position = (F.col("_time") * _SIDES[side]).alias("position")
+        return F.min(F.when(F.isnotnull("_event"), F.struct(position, F.col("_event").alias("event"))))
+
+    def coming_from(side: str, partition: Sequence[str], order: str) -> WindowSpec:
+        return Window.partitionBy(*partition).orderBy(F.desc(order) if _SIDES[side] > 0 else F.asc(order))
+
+    def in_other_ranges(side: str) -> Column:
+        return F.min(side).over(coming_from(side, keys, "_range").rowsBetween(Window.unboundedPreceding, -1))
+
+    summaries = ranged.groupBy(*piece).agg(*(closest(side).alias(side) for side in sides))
+    return (
+        ranged.join(summaries.withColumns({side: in_other_ranges(side) for side in sides}), piece, "left")
+        .withColumns({side: F.least(side, closest(side).over(coming_from(side, piece, "_time"))) for side in sides})
+        .where(F.isnotnull("_row"))
+    )
 
 
 def _payload(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from marketspark.session import materialized
 
 
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``_range``, which numbers consecutive stretches of ``order`` that hold similar numbers of rows.
+
+    The bounds come from a sample, so the result is written out before anything can read it twice.
+    """
+    return materialized(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def with_running_total(rows: DataFrame, groups: Sequence[str], order_by: str, weight: Column) -> DataFrame:
     """Add ``running_total``, the group's sum of ``weight`` up to and including the row, and ``group_total``.
 
     ``groups`` must be non-null and ``order_by`` unique within a group. The rows are spread over balanced
     ranges and summed range by range; only one subtotal per range passes through a window on the group.
     """
-    # Range bounds come from a sample, so the assignment is fixed before it is read twice.
-    ranged = materialized(
-        rows.withColumn("_weight", weight)
-        .repartitionByRange(*groups, order_by)
-        .withColumn("_range", F.spark_partition_id())
-    )
+    ranged = in_ranges(rows.withColumn("_weight", weight), *groups, order_by)
     group = Window.partitionBy(*groups)
     offsets = (
         ranged.groupBy(*groups, "_range")

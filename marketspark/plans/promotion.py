@@ -23,6 +23,8 @@ from marketspark.session import cached
 from marketspark.sources.inputs import small_table
 from marketspark.sources.store import Store
 
+_NOTE = "promoted after its shadow run"
+
 
 @dataclass(frozen=True)
 class PromotionPolicy:
@@ -73,8 +75,9 @@ def retrain_and_promote(
         store.promotions.append(small_table(store.spark, [verdict], store.promotions.schema))
 
     stored = store.promotions.read().where(is_candidate)
-    if stored.first().promoted and store.model_activations.read().where(is_candidate).isEmpty():
-        releases.activate(store, version, "promoted after its shadow run", releases.utc_now())
+    own_activation = store.model_activations.read().where(is_candidate & (F.col("note") == _NOTE))
+    if stored.first().promoted and own_activation.isEmpty():
+        releases.activate(store, version, _NOTE, releases.utc_now())
     return stored
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,4 +52,6 @@ def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of one cycle of the recurring model job, with the evidence from validation and shadowing."""
     store = new_store(spark, folder, "raw_prices", "model_registry", "model_activations")
     vendor_bars, served = read_input(spark, folder, "vendor_bars"), read_input(spark, folder, "served_predictions")
-    return promotion.retrain_and_promote(store, vendor_bars, served, NEW_VERSION)
+    names = itertools.chain([NEW_VERSION], (f"{NEW_VERSION}-{attempt}" for attempt in itertools.count(2)))
+    version = next(name for name in names if not releases.is_registered(store, name))
+    return promotion.retrain_and_promote(store, vendor_bars, served, version)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.times import as_utc, epoch_micros, hour_start
+from marketspark.functions.times import MICROS_PER_SECOND, as_utc, epoch_micros, hour_start
 from marketspark.operators.joins import lookup_join
 from marketspark.operators.predictions import ACTIVE, MIX_DAYS, moving_regime_mix, periods_holding, usable_predictions
 from marketspark.operators.ranking import value_range
@@ -108,7 +108,7 @@ def request_traces_job(store: Store, within_seconds: int = TRACE_SECONDS) -> Str
     A trace is final once the stream has moved more than ``within_seconds`` past its API record. Only the
     records that an unfinished trace may still need are carried from one batch to the next.
     """
-    reach, is_api = F.make_dt_interval(secs=F.lit(within_seconds)), F.col("service") == API
+    reach, is_api = within_seconds * MICROS_PER_SECOND, F.col("service") == API
 
     def prepare(lines: DataFrame) -> DataFrame:
         records = delivered_records(lines, API, MODEL).where(~is_api | (F.col("path") == RECOMMEND_PATH))
@@ -116,7 +116,8 @@ def request_traces_job(store: Store, within_seconds: int = TRACE_SECONDS) -> Str
 
     def apply(batch: DataFrame, _: int) -> None:
         with cached(batch.unionByName(store.open_trace_records.read()).dropDuplicates(["line_id"])) as records:
-            age = records.agg(F.max("collected_at")).scalar() - F.col("collected_at")
+            collected = epoch_micros(F.col("collected_at"))
+            age = F.lit(records.agg(F.max(collected)).first()[0]) - collected
             _append_traces(store, records.where(~is_api | (age > reach)), within_seconds)
             store.open_trace_records.replace(records.where(age <= F.when(is_api, reach).otherwise(reach * 2)))
 

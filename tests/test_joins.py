@@ -13,8 +13,9 @@ from marketspark.operators.ranking import exact_quantiles, split_in_order
 from tests.support import moment, rows, session_settings, table
 
 EPOCH = moment("1970-01-01")
+MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
-# Few keys and few distinct times on both sides of the epoch, so that ties and bucket edges are common.
+# Few keys and few distinct times on both sides of the epoch, so that ties are common.
 POINTS = st.lists(st.tuples(st.sampled_from(["a", "a", "b"]), st.integers(-45, 45)), min_size=25, max_size=50)
 
 
@@ -38,31 +39,33 @@ def test_daily_asof_joins(spark, asked, stored):
 
 
 @given(POINTS, POINTS)
-def test_the_latest_event_is_carried_across_buckets(spark, asked, events):
+def test_the_latest_event_is_carried_across_ranges(spark, asked, events):
     def latest(key, at):
         earlier = [(time, number) for number, (other, time) in enumerate(events) if other == key and time <= at]
         return max(earlier)[1] if earlier else None
 
     sides = timed(spark, asked, "row"), timed(spark, events, "event")
-    matched = latest_event(*sides, ["key"], "row_time", "event_time", "event_id", bucket_seconds=3)
+    with session_settings(spark, MANY_RANGES):
+        matched = latest_event(*sides, ["key"], "row_time", "event_time", "event_id")
     assert rows(matched, "row_id", "event_id") == [(number, latest(*point)) for number, point in enumerate(asked)]
 
 
 @given(POINTS, POINTS)
-def test_the_nearest_event_is_found_across_buckets(spark, asked, events):
+def test_the_nearest_event_is_found_across_ranges(spark, asked, events):
     def nearest(key, at):
         distances = [(abs(time - at), number) for number, (other, time) in enumerate(events) if other == key]
         return min(distances)[1] if key and distances and min(distances)[0] <= 2 else None
 
     asked, events = [*asked, (None, 0), ("a", 19), ("b", -20)], [*events, (None, 0), ("a", 21), ("b", -22)]
     sides = timed(spark, asked, "row"), timed(spark, events, "event")
-    matched = nearest_event(*sides, ["key"], "row_time", "event_time", "event_id", within_seconds=2)
+    with session_settings(spark, MANY_RANGES):
+        matched = nearest_event(*sides, ["key"], "row_time", "event_time", "event_id", within_seconds=2)
     assert rows(matched, "row_id", "event_id") == [(number, nearest(*point)) for number, point in enumerate(asked)]
 
 
 @given(POINTS)
 def test_exact_quantiles_when_a_group_spans_many_ranges(spark, points):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, MANY_RANGES):
         values = table(spark, "key STRING, value INT", points)
         found = rows(exact_quantiles(values, ["key"], "value", {"least": 0, "median": 0.5, "high": 0.95}))
     for key, *figures in found:

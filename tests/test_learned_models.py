@@ -107,7 +107,7 @@ def test_walk_forward_stores_each_folds_window_and_metrics(spark, store, folders
 
 def test_infinite_scores_give_certainty_and_not_nan(spark):
     features = spark.range(1).select(*(F.lit(1e10).alias(name) for name in MODEL_FEATURES))
-    scored = linear.score(features, {"bull_weights": [0.0, 1e300, 0.0, 0.0], "bear_weights": [0.0, -1e300, 0.0, 0.0]})
+    scored = linear.score(features, {"bull_weights": [0.0, 1e300, -1e299, 0.0], "bear_weights": [-1e300] * 4})
     assert rows(scored, *PROBABILITIES) == [(1, 0, 0)]
 
 

@@ -12,6 +12,7 @@ from marketspark.operators import calendar, keyed
 from marketspark.operators.backtest import crossover
 from marketspark.operators.features import with_features
 from marketspark.operators.joins import lookup_join
+from marketspark.operators.ranking import in_ranges
 from marketspark.queries.index import QUERIES
 from marketspark.schemas import BAR_KEY
 from marketspark.sources import catalog
@@ -95,6 +96,13 @@ def test_a_repair_drops_distant_history_before_the_shuffle(spark, folders):
     assert "20, Partial" in plan_of(calendar.bars_around(stored, new, margin=20))
 
 
+def test_ranges_are_balanced_when_a_third_of_the_rows_share_a_key_and_a_time(spark):
+    burst = spark.range(30_000).selectExpr("greatest(id, 10000) AS key", "0 AS time", "id")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = [row["count"] for row in in_ranges(burst, "key", "time", "id").groupBy("_range").count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 6_000
+
+
 def test_a_hot_key_is_split_even_when_the_lookup_table_is_an_aggregate(spark):
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
