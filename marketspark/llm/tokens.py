@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import string
 import struct
+import unicodedata
 from functools import cached_property
 from pathlib import Path
 
@@ -87,7 +88,7 @@ class _WordCache(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_PUNCTUATION).lower()
-        if stem != word and stem.decode(errors="replace").isalpha():
+        if stem != word and (stem.isalpha() or _stays_letters(stem)):
             ids = self[stem] + self[word[len(stem) :]]
             # These forms are cheap to derive, so only the frequent ones, which come early, are worth their room.
             if len(self) > _MAX_CACHED_WORDS // 4:
@@ -103,6 +104,12 @@ class _WordCache(dict):
         return ids
 
 
+def _stays_letters(stem: bytes) -> bool:
+    """Normalising or lower-casing splits a mark off a few letters, and a mark sticks to the punctuation after it."""
+    letters = stem.decode(errors="replace")
+    return letters.isalpha() and unicodedata.normalize("NFC", letters).lower().isalpha()
+
+
 def _encoded(tokenizer: Tokenizer, text: bytes) -> bytes:
     return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
