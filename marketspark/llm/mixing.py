@@ -1,8 +1,8 @@
 """Mixing a corpus to target weights when a document may belong to several domains at once.
 
 A document with ``t`` tokens, domain posteriors ``p`` and sampling rate ``r`` is expected to give ``r * t * p`` tokens
-to the domains. Projected gradient descent finds rates of zero or more whose totals have the least squared distance
-from the targets.
+to the domains. Projected gradient descent with momentum (Beck and Teboulle, 2009) finds rates of zero or more whose
+totals have the least squared distance from the targets.
 
 A step lowers each rate by ``p · s``, for one vector ``s`` over the domains, and cuts it off at zero. Only those
 vectors are kept. Each pass replays them on every document and sums the new totals, so no rate is ever collected,
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from json import dumps
 
 import numpy as np
@@ -27,9 +27,21 @@ from marketspark.session import materialized
 TOLERANCE = 1e-4
 MAX_PASSES = 200
 
+# The share of the squared misses that a pass must remove to count as progress.
+_MIN_GAIN = 1e-3
+_STEPS = "ARRAY<STRUCT<momentum: DOUBLE, gradient: ARRAY<DOUBLE>>>"
+
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Step:
+    """A rate moves on by ``momentum`` times its last change, and down by its posteriors times ``gradient``."""
+
+    momentum: float
+    gradient: tuple[float, ...]
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Fitted rates, with the tokens per domain that were aimed at and those that the rates are expected to give."""
@@ -38,7 +50,7 @@ class Mixture:
     targets: tuple[float, ...]
     expected: tuple[float, ...]
     first_rate: float
-    steps: tuple[tuple[float, ...], ...] = ()
+    steps: tuple[Step, ...] = ()
 
     @property
     def gap(self) -> float:
@@ -48,12 +60,17 @@ class Mixture:
     def rate(self, posteriors: Column) -> Column:
         """How many copies of a document with these posteriors the mix is to hold on average."""
 
-        def descend(rate: Column, step: Column) -> Column:
-            terms = F.zip_with(posteriors, step, lambda share, size: share * size)
-            return F.greatest(F.aggregate(terms, rate, lambda left, term: left - term), F.lit(0.0))
+        def state(rate: Column, before: Column) -> Column:
+            return F.struct(rate.alias("rate"), before.alias("before"))
 
-        steps = F.from_json(F.lit(dumps(self.steps)), "ARRAY<ARRAY<DOUBLE>>")
-        return F.aggregate(steps, F.lit(self.first_rate), descend)
+        def descend(last: Column, step: Column) -> Column:
+            ahead = last["rate"] + step["momentum"] * (last["rate"] - last["before"])
+            terms = F.zip_with(posteriors, step["gradient"], lambda share, size: share * size)
+            lowered = F.aggregate(terms, ahead, lambda left, term: left - term)
+            return state(F.greatest(lowered, F.lit(0.0)), last["rate"])
+
+        steps = F.from_json(F.lit(dumps([asdict(step) for step in self.steps])), _STEPS)
+        return F.aggregate(steps, state(F.lit(self.first_rate), F.lit(self.first_rate)), descend)["rate"]
 
 
 def fit_mixture(
@@ -68,7 +85,7 @@ def fit_mixture(
 
     The mix is to hold ``total_tokens``, by default as many as the corpus. A domain that ``weights`` does not name keeps
     its share, and the named ones that hold a token or more divide the rest by their weights. Passes end once every
-    total is within ``tolerance`` or no longer moves. Domains that overlap too much may leave the targets out of reach;
+    total is within ``tolerance`` or gets no closer. Domains that overlap too much may leave the targets out of reach;
     that, or running out of passes, is logged as a warning and shows in the result's ``gap``.
     """
     if any(weight < 0 for weight in weights.values()):
@@ -84,16 +101,7 @@ def fit_mixture(
     first_rate = 1.0 if total_tokens is None or not natural.any() else float(total_tokens / natural.sum())
     targets = first_rate * _targets(overlaps, domains, weights)
     mixture = Mixture(domains, tuple(targets.tolist()), tuple((first_rate * natural).tolist()), first_rate)
-    # Misses are weighted by the inverse overlaps. The gradient's step size is then 1, and a step that cuts off no
-    # rate lands on the targets.
-    weighting = np.linalg.pinv(overlaps, rcond=1e-9, hermitian=True)
-    moved = np.inf
-    while mixture.gap > tolerance and moved > tolerance * targets.sum() / 10 and len(mixture.steps) < max_passes:
-        step = weighting @ (mixture.expected - targets)
-        mixture = replace(mixture, steps=(*mixture.steps, tuple(step.round(10).tolist())))
-        totals = _expected_totals(profiles, mixture)
-        moved = np.abs(np.subtract(totals, mixture.expected)).max()
-        mixture = replace(mixture, expected=totals)
+    mixture = _descend(profiles, mixture, np.linalg.pinv(overlaps, rcond=1e-9, hermitian=True), tolerance, max_passes)
     if mixture.gap > tolerance:
         logger.warning("After %d passes the mix misses a target by %.2g of its size", len(mixture.steps), mixture.gap)
     return mixture
@@ -144,6 +152,26 @@ def mix_documents(
     return classified.withColumn(work, F.explode(F.array_repeat(F.lit(0), copies))).drop(work)
 
 
+def _descend(profiles: DataFrame, mixture: Mixture, weighting: np.ndarray, tolerance: float, passes: int) -> Mixture:
+    """With the misses weighted by the inverse overlaps, a full step is safe, and is the last if it cuts off no rate."""
+    targets = np.array(mixture.targets)
+    misses = earlier_misses = mixture.expected - targets
+    streak = 0
+    while mixture.gap > tolerance and len(mixture.steps) < passes:
+        momentum = streak / (streak + 3)
+        gradient = weighting @ (misses + momentum * (misses - earlier_misses))
+        mixture = replace(mixture, steps=(*mixture.steps, Step(momentum, tuple(gradient.round(10).tolist()))))
+        mixture = replace(mixture, expected=_expected_totals(profiles, mixture))
+        misses, earlier_misses = mixture.expected - targets, misses
+        if misses @ weighting @ misses < (1 - _MIN_GAIN) * (earlier_misses @ weighting @ earlier_misses):
+            streak += 1
+        elif streak:
+            streak = 0
+        else:
+            break
+    return mixture
+
+
 def _targets(overlaps: np.ndarray, domains: tuple[str, ...], weights: Mapping[str, float]) -> np.ndarray:
     natural = overlaps.sum(axis=1)
     # A domain's overlap with itself squares the posteriors, so that traces in other domains' texts add up to nothing.
