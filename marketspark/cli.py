@@ -13,14 +13,27 @@ from dataclasses import asdict, is_dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketspark.functions.times import utc_now
 from marketspark.models import markov
 from marketspark.models.artifacts import Artifact
 from marketspark.operators import serving
 from marketspark.operators.backtest import FAST_BARS, SLOW_BARS
 from marketspark.operators.calendar import LOOKBACK_YEARS
 from marketspark.operators.features import labelled_examples
-from marketspark.plans import backtests, bootstrap, features, ingest, promotion, releases, serve, train, workflows
-from marketspark.plans.transform import TransformReceipt, transform
+from marketspark.plans import (
+    backtests,
+    bootstrap,
+    features,
+    ingest,
+    market,
+    promotion,
+    releases,
+    serve,
+    snapshots,
+    train,
+    workflows,
+)
+from marketspark.plans.transform import TransformReceipt, transform_reply
 from marketspark.queries.index import QUERIES
 from marketspark.session import build_session, materialized
 from marketspark.sources import catalog
@@ -30,13 +43,14 @@ from marketspark.sources.store import Store
 from marketspark.sources.vendor_documents import read_document_files
 from marketspark.sources.vendor_files import LAYOUTS, read_vendor_files
 from marketspark.streaming import bars, traffic
+from marketspark.streaming.serving import inference_job, ingest_and_serve_job
 
 STREAM_JOBS = {
     "ingest": bars.ingest_job,
     "transform": bars.transform_job,
     "latest-features": bars.latest_features_job,
     "retraining": bars.retraining_job,
-    "inference": lambda store: traffic.inference_job(store, serving.ticker_answers(_raw(store))),
+    "inference": lambda store: inference_job(_started(store)),
     "request-metrics": traffic.request_metrics_job,
     "request-traces": traffic.request_traces_job,
     "regime-mix": traffic.regime_mix_job,
@@ -58,6 +72,8 @@ OPTIONS = {
     "model": {"choices": ["markov", "logistic", "tree", "hmm"]},
     "model_version": {"metavar": "VERSION"},
     "scorer": {"choices": ["baseline", "markov"]},
+    "request_id": {"help": "the id under which the call is logged"},
+    "snapshot": {"help": "the name of a copy of the raw table"},
     "note": {"help": "why the version is activated"},
     "run_id": {"help": "the name of the run; a stored one is never changed"},
     "fast": {"type": int, "help": "bars in the fast mean"},
@@ -134,9 +150,26 @@ def run_correct(store: Store, inputs: str) -> None:
 
 
 @command
-def run_transform(store: Store) -> TransformReceipt:
-    """Forward-fill the raw table into the clean one."""
-    return transform(_started(store))
+def run_transform(store: Store, request_id: str | None = None) -> dict:
+    """Forward-fill the raw table into the clean one, and log the call."""
+    reply = transform_reply(_started(store), request_id)
+    if "error" in reply:
+        raise ValueError(f"{reply['error']}; the cause is in the API log under {store.logs_path}")
+    return reply
+
+
+@command
+def run_adjust_splits(store: Store) -> DataFrame:
+    """Build the split-adjusted price table, and show the splits applied."""
+    market.build_adjusted_prices(store, _raw(store))
+    return store.applied_splits.read()
+
+
+@command
+def run_calendar(store: Store) -> DataFrame:
+    """Derive the trading calendar and each ticker's missing trading days."""
+    market.build_trading_calendar(store, _raw(store))
+    return store.trading_calendar.read().groupBy("day_kind").agg(F.count("*").alias("n_days"), F.sum("n_missing"))
 
 
 @command
@@ -152,28 +185,22 @@ def run_update(store: Store, inputs: str) -> None:
 
 
 @command
-def run_backfill(store: Store, inputs: str, first_day: datetime.date, last_day: datetime.date) -> TransformReceipt:
-    """Load a date range of vendor_bars and rebuild the clean and feature tables."""
-    return workflows.backfill(store, read_input(store.spark, inputs, "vendor_bars"), first_day, last_day)
+def run_backfill(store: Store, inputs: str, first_day: datetime.date, last_day: datetime.date) -> None:
+    """Load a date range of vendor_bars, and build or repair the clean and feature tables."""
+    workflows.backfill(store, read_input(store.spark, inputs, "vendor_bars"), first_day, last_day)
 
 
 @command
 def run_recommend(
     store: Store, inputs: str, model_version: str = serving.BASELINE_VERSION, scorer: str = "baseline"
 ) -> DataFrame:
-    """Write a JSON response for each of api_requests."""
+    """Write and log a JSON response for each of api_requests."""
     raw = _raw(store)
     model = markov.next_bar_scorer(raw) if scorer == "markov" else serving.baseline_scorer
-    serve.recommend(store, read_input(store.spark, inputs, "api_requests"), model_version, model, raw)
+    serve.recommend(store, read_input(store.spark, inputs, "api_requests"), model_version, model)
     return store.responses.read().groupBy("status_code").count()
 
 
-@command
-def run_log_requests(store: Store, inputs: str, model_version: str = serving.BASELINE_VERSION) -> None:
-    """Append the API's and the model's log records for api_requests to the store's logs."""
-    serve.log_requests(read_input(store.spark, inputs, "api_requests"), _raw(store), store.logs_path, model_version)
-
-
 @command
 def run_workflow(store: Store, inputs: str) -> TransformReceipt:
     """Run ingest, transform and recommend in turn."""
@@ -193,6 +220,18 @@ def run_train(store: Store, model: str, model_version: str, cutoff: datetime.dat
     return fit(store, labelled_examples(known), model_version)
 
 
+@command
+def run_snapshot(store: Store, snapshot: str) -> dict:
+    """Keep a copy of the raw table under a name; one that is taken is never replaced."""
+    return {"snapshot": snapshot, "is_new": snapshots.take_snapshot(_started(store), snapshot)}
+
+
+@command
+def run_refit(store: Store, snapshot: str, model_version: str) -> Artifact:
+    """Fit the Markov model to a named snapshot and store it under a version."""
+    return snapshots.train_from_snapshot(store, snapshot, model_version)
+
+
 @command
 def run_register(store: Store, model_version: str, cutoff: datetime.date) -> DataFrame:
     """Train a pooled Markov model, test it from the cutoff on, and add it to the registry."""
@@ -210,13 +249,13 @@ def run_promote(store: Store, inputs: str, model_version: str) -> DataFrame:
 @command
 def run_activate(store: Store, model_version: str, note: str = "activated by hand") -> None:
     """Make a registered version the active one."""
-    releases.activate(store, model_version, note, releases.utc_now())
+    releases.activate(store, model_version, note, utc_now())
 
 
 @command
 def run_rollback(store: Store, model_version: str) -> dict:
     """If the given version is active, go back to the one before it."""
-    releases.roll_back(store, only_from=model_version, at=releases.utc_now())
+    releases.roll_back(store, only_from=model_version, at=utc_now())
     active = releases.active_version(store)
     if active == model_version:
         raise ValueError(f"No registered version served before {active}; activate {serving.BASELINE_VERSION} instead")
@@ -254,6 +293,19 @@ def run_backtest(store: Store, run_id: str, fast: int = FAST_BARS, slow: int = S
     return {"run_id": run_id, "is_new": backtests.run_backtest(store, _raw(store), run_id, fast, slow)}
 
 
+@command
+def run_backtest_portfolio(store: Store, run_id: str) -> dict:
+    """Backtest the Markov model as one portfolio of all tickers and store the run."""
+    return {"run_id": run_id, "is_new": backtests.run_portfolio_backtest(store, _raw(store), run_id)}
+
+
+@command
+def run_ingest_and_serve(store: Store, inputs: str, landing: str, every: str | None = None) -> None:
+    """Stream the subfolders ingest_requests and api_requests of a landing folder, loading from vendor_bars."""
+    job = ingest_and_serve_job(store, lambda: read_input(store.spark, inputs, "vendor_bars"))
+    job.start(landing, every).awaitTermination()
+
+
 @command
 def run_stream(store: Store, job: str, landing: str, every: str | None = None) -> None:
     """Run a streaming job from where it last stopped."""

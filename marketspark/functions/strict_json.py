@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, MapType, StringType, StructType
 
+_ALLOW_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
 
 @dataclass(frozen=True, eq=False)
 class JsonValue:
@@ -37,14 +39,17 @@ class JsonValue:
         return self._get("map<string,variant>")
 
     def typed(self, data_type: DataType) -> Column:
-        """The value as ``data_type``, or null if it or one of its elements has another JSON type or overflows."""
+        """The value as ``data_type``, or null if it or one of its elements has another JSON type or overflows.
+
+        A JSON ``null`` inside an array or object becomes the empty string or 0.
+        """
         if isinstance(data_type, StringType):
             return self.string()
         if isinstance(data_type, ArrayType):
-            items = F.transform(self._get("array<variant>"), lambda item: JsonValue(item).typed(data_type.elementType))
+            items = F.transform(self._get("array<variant>"), lambda item: _element(item, data_type.elementType))
             return F.when(F.forall(items, F.isnotnull), items)
         if isinstance(data_type, MapType):
-            entries = F.transform_values(self.members(), lambda _, item: JsonValue(item).typed(data_type.valueType))
+            entries = F.transform_values(self.members(), lambda _, item: _element(item, data_type.valueType))
             return F.when(F.forall(F.map_values(entries), F.isnotnull), entries)
 
         json_type, converted = F.schema_of_variant(self._get("variant")), self._get(data_type.simpleString())
@@ -66,9 +71,10 @@ def with_json_object(rows: DataFrame, text: Column, name: str) -> tuple[DataFram
     """Parse ``text`` into the column ``name``, which is null unless it is exactly one strict JSON object.
 
     Returns the rows and the object. Of repeated members the last counts; Spark offers that only as a
-    session setting, which this turns on.
+    session setting, which this turns on if it is unset. Where the caller has turned it off, such a text is malformed.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(_ALLOW_REPEATED_MEMBERS, None) is None:
+        rows.sparkSession.conf.set(_ALLOW_REPEATED_MEMBERS, "true")
     # The parser stops after the first value. In an array, followed by its own hash, the text is a single
     # value only if that hash comes out as the second element.
     end_mark = F.xxhash64(text)
@@ -92,6 +98,11 @@ def decode_json(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     return parsed.withColumns(members).withColumn("is_well_formed", is_well_formed).drop("_document")
 
 
+def _element(item: Column, data_type: DataType) -> Column:
+    value, blank = JsonValue(item), F.lit("" if isinstance(data_type, StringType) else 0).cast(data_type)
+    return F.when(value.is_given(), value.typed(data_type)).otherwise(blank)
+
+
 def _once_per_row(value: Column) -> Column:
     """Catalyst copies a plain expression into each later filter that uses it, but never a generator."""
     return F.explode(F.array(value))

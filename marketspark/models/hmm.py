@@ -73,18 +73,19 @@ def filter_regimes(bars: DataFrame, model: RegimeModel = DEFAULT_MODEL) -> DataF
     return filtered.withColumns({name: zero_if_negligible(F.col(name)) for name in PROBABILITIES})
 
 
-def fit(
-    bars: DataFrame, min_returns: int = MIN_RETURNS, max_iterations: int = 200, tolerance: float = 1e-5
-) -> DataFrame:
+def fit(bars: DataFrame, min_returns: int = MIN_RETURNS, tolerance: float = 1e-5) -> DataFrame:
     """Fit a model to each ticker with enough returns: one row per state, in ascending order of mean return.
 
-    A fit ends when an iteration gains less than ``tolerance`` in log likelihood per return.
+    A fit ends only when an iteration gains less than ``tolerance`` in log likelihood per return. That always
+    happens, because the floor on the deviations bounds the likelihood.
     """
+    if tolerance <= 0:
+        raise ValueError("The tolerance must be positive")
     names = [column.split()[0] for column in PARAMETERS_SCHEMA.split(", ")]
 
     def fit_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, returns, lengths in _chunks(batches):
-            fitted, log_likelihood = _baum_welch(returns, lengths, max_iterations, tolerance)
+            fitted, log_likelihood = _baum_welch(returns, lengths, tolerance)
             order = fitted[:, 0].argsort(axis=0, kind="stable")
             fitted = np.take_along_axis(fitted, order[:, None], axis=0)
             fitted[:, 3:] = np.take_along_axis(fitted[:, 3:], order[None], axis=1)
@@ -172,9 +173,7 @@ def _pack(means: np.ndarray, stddevs: np.ndarray, starts: np.ndarray, moves: np.
     return parameters
 
 
-def _baum_welch(
-    returns: np.ndarray, lengths: np.ndarray, max_iterations: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _baum_welch(returns: np.ndarray, lengths: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """The best parameters found for each series, never worse than a single normal, and their log likelihood."""
     firsts = lengths.cumsum() - lengths
     mean = np.add.reduceat(returns, firsts) / lengths
@@ -186,13 +185,11 @@ def _baum_welch(
     # Start from a calm, a normal and a wild state, scaled by the mean distance, which jumps barely affect.
     trial = _pack(mean, np.outer([0.5, 1.2, 3.0], np.add.reduceat(distance, firsts) / lengths), even, sticky)
     active, previous = np.arange(len(lengths)), np.full(len(lengths), -np.inf)
-    for _ in range(max_iterations):
+    while len(active):
         improved, likelihood = _reestimate(returns, lengths, trial)
         better = likelihood > best_likelihood[active]
         best[..., active[better]], best_likelihood[active[better]] = trial[..., better], likelihood[better]
         moving = likelihood - previous > tolerance * lengths
-        if not moving.any():
-            break
         returns, lengths = returns[np.repeat(moving, lengths)], lengths[moving]
         active, previous, trial = active[moving], likelihood[moving], improved[..., moving]
     return best, best_likelihood

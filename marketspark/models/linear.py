@@ -35,16 +35,19 @@ _FOLD_SCHEMA = (
 )
 
 # An unadjusted split looks like an enormous move. Such examples count for less, or they would steer the fit.
-_EXAMPLE_WEIGHT = "pow(greatest(1, abs(return_5d) / 0.1D, volatility_20d / 0.05D), -2)"
+DAMPED_MOVES = "pow(greatest(1, abs(return_5d) / 0.1D, volatility_20d / 0.05D), -2)"
 
 
-def fit(examples: DataFrame, regularization: float = 1e-4) -> dict[str, list[float]]:
-    """Fit the weights to labelled examples. Features are scaled by these examples alone."""
-    # One neutral example per regime keeps the weights finite even if a regime never occurs.
+def fit(examples: DataFrame, regularization: float = 1e-4, weight: str = DAMPED_MOVES) -> dict[str, list[float]]:
+    """Fit the weights to labelled examples. Features are scaled by these examples alone.
+
+    ``weight`` is a SQL expression for how much an example counts; ``"1"`` makes all count alike. As a prior, one
+    example with all features 0 is added per regime, which keeps the weights finite even if a regime never occurs.
+    """
     neutral = examples.sparkSession.range(1, numPartitions=1).select(
         *(F.lit(0).alias(name) for name in MODEL_FEATURES), F.explode(F.lit(list(REGIMES))).alias("actual")
     )
-    training = examples.select(*neutral.columns).unionByName(neutral).withColumn("weight", F.expr(_EXAMPLE_WEIGHT))
+    training = examples.select(*neutral.columns).unionByName(neutral).withColumn("weight", F.expr(weight))
     learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=regularization, tol=1e-4)
     model = learner.fit(with_class_label(with_feature_vector(training)))
     bull, bear, sideways = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from marketspark.functions.regimes import PROBABILITIES, REGIMES, predicted_regime, smoothed_share
 from marketspark.operators.calendar import by_date
 from marketspark.operators.features import with_label, with_regime
-from marketspark.operators.joins import lookup_join
-from marketspark.operators.serving import Scorer, as_prediction
+from marketspark.operators.joins import latest_before, lookup_join
+from marketspark.operators.serving import RequestScorer, Scorer, as_prediction
 from marketspark.schemas import BAR_KEY
 
 MODEL_NAME = "markov-regimes"
+# The model that is refitted with every bar and therefore has no stored artifact.
+RUNNING_VERSION = "markov-running"
 
 _MOVES = tuple(product(REGIMES, REGIMES))
 
@@ -89,7 +91,7 @@ def forecast(bars: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame
 
 
 def next_bar_scorer(bars: DataFrame) -> Scorer:
-    """A scorer that gives each ticker its own forecast for the next bar. One with under six bars gets none."""
+    """A scorer for current requests: each ticker's forecast for the bar after its last. Under six bars give none."""
     matrices = _one_step_matrix(transitions(bars), ["ticker"])
     chances = matrices.select("ticker", *(_matrix_cell("p1", "last_regime", end).alias(f"p_{end}") for end in REGIMES))
     # A regime depends on the five-bar return alone.
@@ -97,6 +99,20 @@ def next_bar_scorer(bars: DataFrame) -> Scorer:
     return lambda tickers: tickers.join(predictions, "ticker")
 
 
+def running_scorer(bars: DataFrame) -> RequestScorer:
+    """A scorer for requests of any time: the forecast made at the ticker's last bar before the request's day."""
+    chances = running_probabilities(bars).select(*BAR_KEY, *PROBABILITIES)
+    identity = {"model_version": F.lit(RUNNING_VERSION), "top_features": F.lit(["return_5d"])}
+    return lambda requests: latest_before(requests, chances, F.col("received_at").cast("date")).withColumns(identity)
+
+
+def with_position(bars: DataFrame) -> DataFrame:
+    """Add ``position``: long if more of the ticker's moves so far out of the bar's regime ended bull than bear."""
+    so_far = by_date().rowsBetween(Window.unboundedPreceding, 0)
+    counted = _with_chances(_with_previous(with_regime(bars)), so_far)
+    return counted.select(*bars.columns, F.expr("IF(n_bull > n_bear, 'long', 'flat') AS position"))
+
+
 def _with_previous(labelled: DataFrame) -> DataFrame:
     return labelled.withColumns({f"from_{name}": F.lag(name).over(by_date()) for name in ("regime", "date")})
 

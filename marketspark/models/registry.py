@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketspark.models.linear import has_usable_weights
 from marketspark.operators.calendar import each_day
 from marketspark.operators.serving import BASELINE_VERSION
 
@@ -19,6 +20,12 @@ def latest_activation(activations: DataFrame) -> DataFrame:
     return activations.orderBy(*map(F.desc, _ACTIVATION_ORDER)).limit(1)
 
 
+def active_weights(activations: DataFrame, registry: DataFrame) -> dict | None:
+    """The registry's entry for the active version, if there is one and it has usable logistic weights."""
+    entry = latest_activation(activations).join(registry.where(has_usable_weights()), "model_version").first()
+    return entry.asDict() if entry else None
+
+
 def activation_periods(activations: DataFrame) -> DataFrame:
     """The activations numbered in order, each valid from its own time until the next one's."""
     in_order = Window.orderBy(*_ACTIVATION_ORDER)

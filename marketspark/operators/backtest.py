@@ -1,4 +1,4 @@
-"""The moving-average crossover signal and how it would have done.
+"""The moving-average crossover signal, and how a signal would have done per ticker or as one portfolio.
 
 A position taken on a bar earns the next bar's return, so no result uses a close before it was known.
 """
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.operators.calendar import by_date
+from marketspark.operators.features import simple_return
 from marketspark.schemas import BAR_KEY
 
 FAST_BARS, SLOW_BARS = 5, 20
@@ -72,6 +73,30 @@ def performance(signals: DataFrame) -> DataFrame:
     )
 
 
+def portfolio(signals: DataFrame) -> DataFrame:
+    """Per date: the return, equity and drawdown of holding the long tickers, next to those of holding all.
+
+    Each ticker with a return that day gets an equal stake, which stays in cash unless its previous bar was long.
+    Only the daily totals pass through the window without a key, so the calendar bounds it.
+    """
+    is_held = F.lag("position").over(by_date()) == "long"
+    returns = signals.select("date", simple_return(1).alias("value"), is_held.alias("is_held")).dropna(subset="value")
+    days = returns.groupBy("date").agg(
+        F.count("*").alias("n_returns"),
+        F.count_if("is_held").alias("n_held"),
+        F.expr("avg(IF(is_held, value, 0)) AS portfolio_return"),
+        F.avg("value").alias("benchmark_return"),
+    )
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    log_equity = F.col("log_equity")
+    return days.withColumn("log_equity", F.sum(F.log1p("portfolio_return")).over(so_far)).select(
+        *days.columns,
+        F.exp(log_equity).alias("equity"),
+        F.exp(F.sum(F.log1p("benchmark_return")).over(so_far)).alias("benchmark_equity"),
+        F.expm1(log_equity - F.greatest(F.max(log_equity).over(so_far), F.lit(0))).alias("drawdown"),
+    )
+
+
 def _with_next_close(signals: DataFrame) -> DataFrame:
     followed = signals.withColumn("next_close", F.lead("close").over(by_date()))
     return followed.withColumn("is_held", F.expr("position <=> 'long' AND next_close IS NOT NULL"))

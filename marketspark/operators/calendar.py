@@ -129,6 +129,36 @@ def weekday_gaps(bars: DataFrame) -> DataFrame:
     ).where("missing_weekdays > 0")
 
 
+def market_days(bars: DataFrame) -> DataFrame:
+    """Every day from the first bar to the last, with its ``day_kind`` and its listed, present and missing tickers.
+
+    A ticker is listed from its first bar to its last. A weekday is ``trading`` if at least half the listed tickers
+    have a bar, ``unknown`` if none is listed, and else a ``holiday``. Listings are counted from their starts and ends,
+    so no ticker is expanded into days, and the window without a key holds one row per date.
+    """
+    changes = "stack(2, min_date, 1, 0, max_date, 0, 1) AS (date, starts, ends)"
+    events = bars.selectExpr("date", "1 AS bars").unionByName(date_limits(bars).selectExpr(changes), True)
+    daily = events.groupBy("date").agg(*(F.sum(name).alias(name) for name in ("bars", "starts", "ends"))).fillna(0)
+    still_listed = F.sum(F.col("starts") - F.col("ends")).over(by_date(()))
+    days = forward_fill(daily.withColumn("still_listed", still_listed), keys=()).select(
+        "date",
+        (F.col("still_listed") + F.when(is_filled(), 0).otherwise(F.col("ends"))).alias("n_listed"),
+        F.when(is_filled(), 0).otherwise(F.col("bars")).alias("n_bars"),
+    )
+    kind = F.expr(
+        "CASE WHEN weekday(date) >= 5 THEN 'weekend' WHEN n_listed = 0 THEN 'unknown' "
+        "WHEN 2 * n_bars >= n_listed THEN 'trading' ELSE 'holiday' END"
+    )
+    n_missing = "IF(day_kind = 'trading', n_listed - n_bars, 0) AS n_missing"
+    return days.withColumn("day_kind", kind).selectExpr("date", "day_kind", "n_listed", "n_bars", n_missing)
+
+
+def missing_trading_days(bars: DataFrame, days: DataFrame) -> DataFrame:
+    """The trading days among ``market_days`` on which a listed ticker has no bar: halts and missed loads."""
+    gaps = forward_fill(bars.select(*BAR_KEY)).where(is_filled() & (F.weekday("date") < 5))
+    return gaps.join(days.where(F.col("day_kind") == "trading"), "date", "left_semi").select(*BAR_KEY)
+
+
 def bars_around(bars: DataFrame, days: DataFrame, margin: int) -> DataFrame:
     """Per ticker of ``days``: its bars between the first and last of those days, and ``margin`` more on each side.
 

@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.functions.bars import RULES, is_valid_vendor_bar
 from marketspark.functions.text import default_request_id, normalize_ticker
 from marketspark.operators.calendar import LOOKBACK_YEARS, within_lookback
 from marketspark.operators.joins import lookup_join
 from marketspark.operators.keyed import first_per_key
-from marketspark.operators.quality import coerce_types, invalid_bars, rule_summary
-from marketspark.schemas import BAR_KEY, VENDOR_ROW_KEY
+from marketspark.operators.quality import coerce_types
+from marketspark.schemas import BAR_KEY, BAR_VALUES, VENDOR_ROW_KEY
 
 
 def clean_ingest_requests(requests: DataFrame) -> DataFrame:
@@ -47,9 +48,20 @@ def requests_without_bars(requests: DataFrame, offered: DataFrame) -> DataFrame:
     return named.join(offered.select("ingest_id").distinct(), "ingest_id", "left_anti")
 
 
+def download_verdicts(vendor_bars: DataFrame) -> DataFrame:
+    """Per download, in one pass: its ``n_offered`` distinct bars, and as ``reason`` the rules that any breaks."""
+    # Rounding is slow, so only the invalid bars keep their numbers.
+    suspects = vendor_bars.withColumn("is_invalid", ~is_valid_vendor_bar()).withColumns(
+        {name: F.when(F.col("is_invalid"), F.col(name)) for name in BAR_VALUES}
+    )
+    broken = (F.when(F.expr(f"bool_or(is_invalid AND ({RULES[rule]}))"), rule) for rule in sorted(RULES))
+    reason = F.nullif(F.concat_ws(",", *broken), F.lit("")).alias("reason")
+    return coerce_types(suspects).groupBy("ingest_id").agg(F.count_distinct("row_no").alias("n_offered"), reason)
+
+
 def rejected_downloads(vendor_bars: DataFrame) -> DataFrame:
     """One row per download with an invalid bar; ``reason`` lists the broken rules."""
-    return invalid_bars(vendor_bars).groupBy("ingest_id").agg(rule_summary().alias("reason"))
+    return download_verdicts(vendor_bars.where(~is_valid_vendor_bar())).drop("n_offered")
 
 
 def accepted_bars(vendor_bars: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -61,25 +73,24 @@ def accepted_bars(vendor_bars: DataFrame, rejected: DataFrame) -> DataFrame:
     return coerce_types(first_per_key(accepted, BAR_KEY, VENDOR_ROW_KEY))
 
 
-def receipts(requests: DataFrame, offered: DataFrame, rejected: DataFrame, inserted: DataFrame) -> DataFrame:
-    """The reply to each cleaned request.
+def receipts(requests: DataFrame, verdicts: DataFrame, inserted: DataFrame) -> DataFrame:
+    """The reply to each cleaned request, from the ``download_verdicts`` and the bars that were inserted.
 
     ``rows_ingested`` counts the bars that a successful download offered, stored already or not, and
     ``rows_inserted`` those that were new.
     """
-    n_offered = offered.groupBy("ingest_id").agg(F.count_distinct("row_no").alias("n_offered"))
     n_inserted = inserted.groupBy("ingest_id").agg(F.count("*").alias("n_inserted"))
     status = F.expr(
         "CASE WHEN ticker = '' THEN 'ticker_required' WHEN n_offered IS NULL THEN 'no_data' "
         "WHEN reason IS NOT NULL THEN 'invalid' ELSE 'success' END"
     )
     return (
-        requests.join(n_offered, "ingest_id", "left")
-        .join(rejected, "ingest_id", "left")
+        requests.join(verdicts, "ingest_id", "left")
         .join(n_inserted, "ingest_id", "left")
         .withColumn("status", status)
         .selectExpr(
             "ingest_id",
+            "requested_at",
             "request_id",
             "ticker",
             "status",

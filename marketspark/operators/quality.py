@@ -157,31 +157,6 @@ def swapped_open_close(bars: DataFrame, min_steps: int = 20, max_ratio: float =
     )
 
 
-def suspected_splits(bars: DataFrame, tolerance: float = 0.08) -> DataFrame:
-    """The bars on which the close jumps by about a whole ``factor`` and stays there, as after an unadjusted split.
-
-    ``kind`` is ``split`` for a fall and ``reverse_split`` for a rise. A spike is not listed: the closes one
-    bar further out on both sides must show the same jump, within twice the ``tolerance``.
-    """
-
-    def close_at(offset: int) -> Column:
-        return F.lead("close", offset).over(by_date()).cast("double")
-
-    jumps = bars.select(
-        *BAR_KEY,
-        F.lag("close").over(by_date()).alias("close_before"),
-        "close",
-        (close_at(0) / close_at(-1)).alias("jump"),
-        (close_at(1) / close_at(-2)).alias("lasting"),
-    )
-    return (
-        jumps.withColumn("factor", F.expr("bigint(greatest(jump, 1 / jump) + 0.5D)"))
-        .withColumn("exact", F.expr("IF(jump > 1, factor, 1 / factor)"))
-        .where(f"factor > 1 AND abs(jump / exact - 1) <= {tolerance}D AND abs(lasting / exact - 1) <= {2 * tolerance}D")
-        .selectExpr(*BAR_KEY, "IF(jump > 1, 'reverse_split', 'split') AS kind", "factor", "close_before", "close")
-    )
-
-
 def reconcile_clean(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """Per ticker, how many days of the clean table are current, stale, missing or orphaned.
 

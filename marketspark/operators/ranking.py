@@ -68,11 +68,6 @@ def exact_quantiles(rows: DataFrame, groups: Sequence[str], value: str, quantile
     )
 
 
-def value_range(rows: DataFrame, name: str) -> tuple[Column, Column]:
-    """The lowest and the highest value of a column, as scalars that Spark can push into the scan of another table."""
-    return rows.agg(F.min(name)).scalar(), rows.agg(F.max(name)).scalar()
-
-
 def split_in_order(rows: DataFrame, position: Column, parts: int) -> list[DataFrame]:
     """Cut ``rows`` into up to ``parts`` batches of similar size, ascending in the non-null integer ``position``.
 

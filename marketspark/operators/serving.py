@@ -35,6 +35,13 @@ PREDICTION_FIELDS = ("model_version", "regime_probabilities", "confidence", "ris
 # A scorer gets one row of ``ticker`` and ``model_version`` per known ticker. It returns at most one row per
 # ticker with the prediction fields, and leaves out the tickers that it cannot score.
 Scorer = Callable[[DataFrame], DataFrame]
+# A request scorer adds ``model_version`` and the three probabilities to each cleaned request, from what was known when
+# it was received. The probabilities are null where it has no score.
+RequestScorer = Callable[[DataFrame], DataFrame]
+
+# What a response keeps of its request for the log.
+CALL_FIELDS = ("received_at", "finished_at", "http_method")
+_OUTCOME = ("request_no", "request_id", "ticker", "status_code", "error")
 
 
 def as_prediction(rows: DataFrame) -> DataFrame:
@@ -120,7 +127,9 @@ def ticker_answers(bars: DataFrame, scorer: Scorer = baseline_scorer, version: s
     return tickers.join(scores.select("ticker", *PREDICTION_FIELDS), "ticker", "left")
 
 
-def with_status(requests: DataFrame, tickers: DataFrame, is_scored: Column | None = None) -> DataFrame:
+def with_status(
+    requests: DataFrame, tickers: DataFrame, is_scored: Column | None = None, is_known_anyway: Column | None = None
+) -> DataFrame:
     """Add the columns of the known ``tickers`` to cleaned requests, with ``status_code`` and ``error``.
 
     A blank ticker gives 400, an unknown one 404, and a known one that fails ``is_scored`` 502.
@@ -130,7 +139,8 @@ def with_status(requests: DataFrame, tickers: DataFrame, is_scored: Column | Non
         return F.struct(F.lit(status_code).alias("status_code"), F.lit(error).cast("string").alias("error"))
 
     status = F.when(F.col("ticker") == "", outcome(400, TICKER_REQUIRED))
-    status = status.when(F.col("_known").isNull(), outcome(404, TICKER_NOT_FOUND))
+    is_unknown = F.col("_known").isNull() if is_known_anyway is None else F.col("_known").isNull() & ~is_known_anyway
+    status = status.when(is_unknown, outcome(404, TICKER_NOT_FOUND))
     if is_scored is not None:
         status = status.when(~is_scored, outcome(502, MODEL_FAILED))
     status = status.otherwise(outcome(200, None))
@@ -141,9 +151,33 @@ def with_status(requests: DataFrame, tickers: DataFrame, is_scored: Column | Non
 
 def answer_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Exactly one response per distinct request, from the ``ticker_answers``."""
-    asked = clean_requests(requests, "request_id")
+    asked = clean_requests(requests, "request_id", *CALL_FIELDS)
     answered = with_status(asked, answers, F.col("regime_probabilities").isNotNull())
-    return answered.select("request_no", "request_id", "ticker", "status_code", "error", *PREDICTION_FIELDS)
+    return answered.select(*_OUTCOME, *PREDICTION_FIELDS, *CALL_FIELDS)
+
+
+def answer_as_of(requests: DataFrame, bars: DataFrame, scorer: RequestScorer) -> DataFrame:
+    """Exactly one response per distinct request, scored as of its own time. Without a score it gets 502."""
+    scored = scorer(clean_requests(requests, "request_id", *CALL_FIELDS))
+    return _responses(as_prediction(with_status(scored, stored_tickers(bars), F.col("p_bull").isNotNull())))
+
+
+def answer_after_ingests(requests: DataFrame, tickers: DataFrame, ingests: DataFrame) -> DataFrame:
+    """The baseline's response to each distinct request, with the time ``last_ingest_at`` of its ticker's latest ingest.
+
+    ``ingests`` are the successful ones. Those after a request do not count for it, so its ticker is known only if it is
+    among ``tickers`` or has been ingested by then.
+    """
+    asked = clean_requests(requests, "request_id", *CALL_FIELDS)
+    events = ingests.selectExpr("ticker", "ingest_id", "requested_at AS last_ingest_at")
+    timed = latest_event(asked, events, ["ticker"], "received_at", "last_ingest_at", "ingest_id")
+    checked = with_status(timed, tickers.select("ticker"), is_known_anyway=F.col("last_ingest_at").isNotNull())
+    return _responses(baseline_scorer(checked.withColumn("model_version", F.lit(BASELINE_VERSION))), "last_ingest_at")
+
+
+def _responses(predictions: DataFrame, *more: str) -> DataFrame:
+    responses = predictions.select(*_OUTCOME, *PREDICTION_FIELDS, *CALL_FIELDS, *more)
+    return blank_unless_ok(responses, keep=(*_OUTCOME, *CALL_FIELDS, *more))
 
 
 def response_body() -> Column:
@@ -171,7 +205,7 @@ def answer_predict_calls(calls: DataFrame, active_version: str = BASELINE_VERSIO
 def decode_replies(replies: DataFrame) -> DataFrame:
     """The model service's replies as typed predictions. A failed or malformed reply gives 502 and an ``error``.
 
-    Absent strings, lists and confidences take their empty or zero value.
+    Absent or null strings, lists and numbers take their empty or zero value, inside the map and the list too.
     """
     error = (
         F.when(F.col("http_status").isNull(), MODEL_FAILED)
@@ -187,11 +221,15 @@ def decode_replies(replies: DataFrame) -> DataFrame:
     return blank_unless_ok(decoded, keep=("reply_id", "error"))
 
 
+def latest_served_scorer(scores: DataFrame) -> RequestScorer:
+    """Gives each request its ticker's latest of the usable ``scores`` so far, with the time it was ``served_at``."""
+    events = scores.select("ticker", "decision_id", "served_at", "model_version", *PROBABILITIES)
+    return lambda requests: latest_event(requests, events, ["ticker"], "received_at", "served_at", "decision_id")
+
+
 def with_latest_score(requests: DataFrame, scores: DataFrame) -> DataFrame:
     """Give each request its ticker's latest usable score so far, or the baseline, flagged as ``degraded``."""
-    events = scores.select("ticker", "decision_id", "served_at", "model_version", *PROBABILITIES)
-    matched = latest_event(requests, events, ["ticker"], "received_at", "served_at", "decision_id")
-    return or_baseline(matched).select(
+    return or_baseline(latest_served_scorer(scores)(requests)).select(
         "request_no",
         "ticker",
         "degraded",

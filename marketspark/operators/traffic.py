@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketspark.functions.text import normalize_ticker, strip
 from marketspark.operators.joins import lookup_join, nearest_event
 from marketspark.operators.ranking import exact_quantiles
-from marketspark.sources.request_logs import INGEST_FAILURE, RECOMMEND_PATH
+from marketspark.sources.request_logs import API, INGEST_FAILURE, MODEL, RECOMMEND_PATH
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95}
 TRACE_SECONDS = 60
@@ -59,6 +59,18 @@ def lineage(api: DataFrame, model: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_logs(responses: DataFrame, records: DataFrame) -> DataFrame:
+    """Per ticker and status: the numbers of responses, API records and model records, and the mean confidence."""
+    keys = ["ticker", "status_code"]
+    both = responses.select(*keys, "confidence").unionByName(records.select(*keys, "service"), allowMissingColumns=True)
+    return both.groupBy(*keys).agg(
+        F.count_if(F.col("service").isNull()).alias("n_responses"),
+        F.count_if(F.col("service") == API).alias("n_api_records"),
+        F.count_if(F.col("service") == MODEL).alias("n_model_records"),
+        F.avg("confidence").alias("mean_confidence"),
+    )
+
+
 def exact_latencies(records: DataFrame) -> DataFrame:
     """The exact median, 95th percentile and maximum latency per service and path."""
     timed = records.dropna(subset=["path", "latency_ms"])

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.operators.backtest import crossover, performance
+from marketspark.models import markov
+from marketspark.operators.backtest import crossover, performance, portfolio
 from marketspark.sources.store import Store
 
 
@@ -19,3 +20,11 @@ def run_backtest(store: Store, bars: DataFrame, run_id: str, fast: int, slow: in
     setting = {"run_id": F.lit(run_id), "fast": F.lit(fast), "slow": F.lit(slow)}
     store.backtests.append(performance(crossover(bars, fast, slow)).withColumns(setting))
     return True
+
+
+def run_portfolio_backtest(store: Store, bars: DataFrame, run_id: str) -> bool:
+    """Backtest the Markov model as one portfolio, unless ``run_id`` is stored. Returns whether it ran."""
+    if not store.portfolio_backtests.read().where(F.col("run_id") == run_id).isEmpty():
+        return False
+    store.portfolio_backtests.append(portfolio(markov.with_position(bars)).withColumn("run_id", F.lit(run_id)))
+    return True

@@ -2,27 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from marketspark.operators.calendar import date_limits
+from marketspark.session import cached
 from marketspark.sources.keyed_table import KeyedTable
+from marketspark.sources.pruning import among, from_first
+from marketspark.sources.store import Store
 
 
 def catch_up(
-    derived: KeyedTable, raw: KeyedTable, repair: Callable[[DataFrame, DataFrame], DataFrame], rebuild: Callable
+    derived: KeyedTable,
+    raw: KeyedTable,
+    repair: Callable[[DataFrame, DataFrame], DataFrame],
+    rebuild: Callable,
+    margin: int,
 ) -> None:
     """Bring ``derived`` up to date with whatever has been written to ``raw`` since it last was, by any job.
 
-    ``repair`` gives the rows to upsert from all bars and the changed ones. ``rebuild`` is called in its place if
-    the table has never been built, or ``raw`` has been rewritten since. The version is noted last, so a stop
-    only repeats the work.
+    ``repair`` gives the rows to upsert from the ``surroundings`` of the changed bars and those bars. ``rebuild`` is
+    called in its place if the table has never been built, or ``raw`` has been replaced since. The version is noted
+    last, so a stop only repeats the work.
     """
     reflected, current = derived.source_version(), raw.version()
     if reflected == current:
         return
-    if reflected == 0 or reflected < raw.snapshot_version():
+    if reflected == 0 or reflected < raw.replaced_version():
         rebuild()
     else:
-        derived.upsert(repair(raw.read(), raw.written_since(reflected)))
+        changed = raw.written_since(reflected)
+        with surroundings(raw.read(), changed, margin) as bars:
+            derived.upsert(repair(bars, changed))
     derived.record_source_version(current)
+
+
+@contextmanager
+def surroundings(bars: DataFrame, changed: DataFrame, margin: int) -> Iterator[DataFrame]:
+    """At least each changed ticker's bars from ``margin`` before its first change on, by filters that reach the scan.
+
+    A few weeks before the change hold those bars for most tickers. Only the ones that turn out to have too few there,
+    such as new, halted or thinly traded ones, have their older history read, however far back it lies.
+    """
+    is_near = from_first(changed.withColumn("date", F.date_sub("date", 2 * margin + 14)), "date", "ticker")
+    with cached(bars.where(is_near)) as near:
+        counted = date_limits(changed).join(near, "ticker", "left").groupBy("ticker")
+        short = counted.agg(F.count_if(F.col("date") < F.col("min_date")).alias("n")).where(F.col("n") < margin)
+        yield near.unionByName(bars.where(among(short, "ticker") & ~is_near))
+
+
+def known_tickers(store: Store) -> DataFrame:
+    """The tickers that have a raw bar now, with the ``ingest_id`` that brought them, if one download did.
+
+    They are kept in a table of their own, so that a check reads only the bars written since the last one.
+    """
+    reflected, current = store.tickers.source_version(), store.raw_prices.version()
+    if reflected != current:
+        first_download = F.expr("IF(count(ingest_id) = count(*), min(ingest_id), NULL) AS ingest_id")
+        arrived = store.raw_prices.written_since(reflected, with_origin=True).groupBy("ticker").agg(first_download)
+        write = store.tickers.replace if reflected < store.raw_prices.replaced_version() else store.tickers.insert_new
+        write(arrived)
+        store.tickers.record_source_version(current)
+    return store.tickers.read(with_origin=True)

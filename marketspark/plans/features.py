@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.operators.calendar import by_date
-from marketspark.operators.features import FEATURE_VERSION, MODEL_FEATURES, lookahead_violations, with_features
+from marketspark.operators.features import (
+    FEATURE_VERSION,
+    MODEL_FEATURES,
+    WARM_UP_BARS,
+    lookahead_violations,
+    with_features,
+)
 from marketspark.operators.incremental import affected_features
 from marketspark.plans.derived import catch_up
 from marketspark.sources.store import Store
@@ -33,7 +39,7 @@ def refresh_features(store: Store, version: str = FEATURE_VERSION) -> None:
     def repair(bars: DataFrame, changed: DataFrame) -> DataFrame:
         return affected_features(bars, changed).withColumn("feature_version", F.lit(version))
 
-    catch_up(store.features, store.raw_prices, repair, lambda: build_features(store, version=version))
+    catch_up(store.features, store.raw_prices, repair, lambda: build_features(store, version=version), WARM_UP_BARS)
 
 
 def audit_lookahead(

@@ -16,7 +16,8 @@ from marketspark.operators.keyed import first_per_key
 from marketspark.operators.quality import coerce_types, invalid_bars, newest_valid_bars, rule_summary
 from marketspark.schemas import BAR_COLUMNS, BAR_KEY, VENDOR_ROW_KEY
 from marketspark.session import cached, materialized
-from marketspark.sources.request_logs import INGEST_FAILURE, INGEST_PATH, INGESTION, append_log_lines, record_line
+from marketspark.sources.feed import extend_feed
+from marketspark.sources.request_logs import INGEST_FAILURE, INGEST_PATH, INGESTION, log_folder, record_line
 from marketspark.sources.store import Store
 from marketspark.sources.vendor_documents import flatten_documents
 
@@ -25,27 +26,30 @@ def ingest_requested(store: Store, requests: DataFrame, vendor_bars: DataFrame,
     """Serve the ingest requests that have no receipt yet.
 
     A request's download is cut to the last ``years`` and loads only if all its bars are valid. It adds
-    the keys that are not stored. The receipts are written last and so mark the requests as done; a stop
-    just before that repeats their log lines and nothing else.
+    the keys that are not stored. The vendor's bars are read twice: once to judge and count each download, and
+    once for the bars that win. The receipts mark the requests as done, and each gives one line of the log.
     """
-    pending = downloads.clean_ingest_requests(requests.join(store.ingest_receipts.read(), "ingest_id", "left_anti"))
-    offered = downloads.requested_bars(vendor_bars, pending, years)
-    rejected = _store_downloads(store, offered, picked_from=vendor_bars)
-    with cached(downloads.receipts(pending, offered, rejected, store.raw_prices.read(with_origin=True))) as receipts:
-        append_log_lines(_log_lines(receipts), store.logs_path)
-        store.ingest_receipts.append(receipts)
+    unanswered = requests.join(store.ingest_receipts.read(), "ingest_id", "left_anti")
+    with cached(downloads.clean_ingest_requests(unanswered)) as pending:
+        is_pending = F.col("ingest_id").between(*pending.agg(F.min("ingest_id"), F.max("ingest_id")).first())
+        offered = downloads.requested_bars(vendor_bars.where(is_pending), pending, years)
+        verdicts = materialized(downloads.download_verdicts(offered))
+        _store_downloads(store, offered, verdicts.dropna(subset="reason"))
+        inserted = store.raw_prices.read(with_origin=True).where(is_pending)
+        store.ingest_receipts.append(downloads.receipts(pending, verdicts, inserted))
+    extend_feed(store.ingest_receipts, log_folder(store.logs_path, INGESTION), _log_lines)
 
 
 def load_downloads(store: Store, vendor_bars: DataFrame) -> None:
     """Add the new keys of every wholly valid download, of any date, and set the others aside with a reason."""
-    _store_downloads(store, vendor_bars, picked_from=vendor_bars)
+    _store_downloads(store, vendor_bars, downloads.rejected_downloads(vendor_bars))
 
 
 def ingest_row_by_row(store: Store, vendor_bars: DataFrame) -> None:
     """Quarantine the invalid bars and add the new keys of all others, so that one bad day loses only itself."""
     store.quarantine.insert_new(invalid_bars(vendor_bars).dropDuplicates(list(VENDOR_ROW_KEY)))
     valid = vendor_bars.where(is_valid_vendor_bar())
-    store.raw_prices.insert_new(coerce_types(first_per_key(valid, BAR_KEY, VENDOR_ROW_KEY)), picked_from=vendor_bars)
+    store.raw_prices.insert_new(coerce_types(first_per_key(valid, BAR_KEY, VENDOR_ROW_KEY)))
 
 
 def apply_corrections(store: Store, vendor_bars: DataFrame) -> None:
@@ -70,11 +74,9 @@ def ingest_documents(store: Store, documents: DataFrame) -> None:
         store.raw_prices.insert_new(first_per_key(accepted, BAR_KEY, ["document_id"]))
 
 
-def _store_downloads(store: Store, offered: DataFrame, picked_from: DataFrame) -> DataFrame:
-    """Set the invalid downloads aside and insert the others' new keys. Returns those set aside."""
-    rejected = store.rejected_downloads.upsert(downloads.rejected_downloads(offered))
-    store.raw_prices.insert_new(downloads.accepted_bars(offered, rejected), picked_from)
-    return rejected
+def _store_downloads(store: Store, offered: DataFrame, rejected: DataFrame) -> None:
+    """Set the rejected downloads aside and insert the others' new keys."""
+    store.raw_prices.insert_new(downloads.accepted_bars(offered, store.rejected_downloads.upsert(rejected)))
 
 
 def _log_lines(receipts: DataFrame) -> DataFrame:
@@ -84,4 +86,4 @@ def _log_lines(receipts: DataFrame) -> DataFrame:
     message = F.concat(F.lit(INGEST_FAILURE), "ticker", F.lit(": "), reason)
     # A ticker is whatever the caller typed, and a line break in it must not start a new log line.
     line = F.when(F.col("status") == "success", record).otherwise(F.translate(message, "\r\n", "  "))
-    return receipts.where(F.col("ticker") != "").select(F.lit(INGESTION).alias("log_name"), line.alias("line"))
+    return receipts.where(F.col("ticker") != "").select(line)

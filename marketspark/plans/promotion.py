@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.regimes import PROBABILITIES, REGIMES, brier_score, predicted_regime
+from marketspark.functions.times import utc_now
 from marketspark.models import linear
 from marketspark.models.artifacts import find_artifact
 from marketspark.models.examples import known_before
+from marketspark.models.registry import active_weights
 from marketspark.operators.features import MODEL_FEATURES, with_known_features, with_label
 from marketspark.operators.predictions import ACTIVE, SHADOW, usable_predictions, with_outcome
+from marketspark.operators.serving import BASELINE_PROBABILITIES
 from marketspark.plans import releases
 from marketspark.plans.features import refresh_features
 from marketspark.plans.train import NoTrainingData, load_weights, train_logistic, validate_logistic
@@ -32,7 +35,8 @@ class PromotionPolicy:
 
     It shadows the last ``shadow_days`` of served decisions and learns only from the time before them. It must
     beat the label shares in walk-forward validation, and on at least ``min_shadow_decisions`` its Brier
-    score must lie ``min_brier_gain`` or more below that of the predictions that were really served.
+    score must lie ``min_brier_gain`` or more below that of the active version on the same decisions. An active
+    version without usable weights serves the baseline, and is measured as that.
     """
 
     shadow_days: int = 90
@@ -48,7 +52,7 @@ class PromotionPolicy:
         if evidence["n_shadow"] < max(self.min_shadow_decisions, 1):
             return "too few shadow decisions"
         if evidence["incumbent_brier"] - evidence["shadow_brier"] < self.min_brier_gain:
-            return "no better than the served predictions in shadow"
+            return "no better than the active version in shadow"
         return None
 
 
@@ -77,7 +81,7 @@ def retrain_and_promote(
     stored = store.promotions.read().where(is_candidate)
     own_activation = store.model_activations.read().where(is_candidate & (F.col("note") == _NOTE))
     if stored.first().promoted and own_activation.isEmpty():
-        releases.activate(store, version, _NOTE, releases.utc_now())
+        releases.activate(store, version, _NOTE, utc_now())
     return stored
 
 
@@ -101,7 +105,7 @@ def _assess_candidate(store: Store, served: DataFrame, version: str, policy: Pro
     recent = served.where(F.col("served_at").cast("date") >= shadow_start)
     evidence = validation | _run_in_shadow(store, recent, version, load_weights(store, artifact))
     objection = policy.objection(evidence)
-    return evidence | {"promoted": objection is None, "reason": objection or "better than the served predictions"}
+    return evidence | {"promoted": objection is None, "reason": objection or "better than the active version"}
 
 
 def _validation_summary(store: Store, version: str) -> dict:
@@ -113,9 +117,14 @@ def _validation_summary(store: Store, version: str) -> dict:
 
 
 def _run_in_shadow(store: Store, served: DataFrame, version: str, weights: dict[str, list[float]]) -> dict:
-    """Score the served decisions on what was known at their time, store that, and compare both with what followed."""
-    decisions = usable_predictions(served, ACTIVE).withColumn("incumbent", F.struct(*PROBABILITIES))
+    """Score the served decisions with the candidate and the active version, and hold both against what followed."""
+    decisions = usable_predictions(served, ACTIVE)
     informed = with_known_features(decisions, store.features.read(), "served_at").dropna(subset=MODEL_FEATURES)
+    if active := active_weights(store.model_activations.read(), store.model_registry.read()):
+        informed = linear.score(informed, active)
+    else:
+        informed = informed.withColumns({name: F.lit(value) for name, value in BASELINE_PROBABILITIES.items()})
+    informed = informed.withColumns({"incumbent": F.struct(*PROBABILITIES), "predicted": predicted_regime()})
     probabilities = F.struct(*(F.col(f"p_{regime}").alias(regime) for regime in REGIMES))
     as_served = {"slot": F.lit(SHADOW), "model_version": F.lit(version), "regime_probabilities": probabilities}
     with cached(linear.score(informed, weights)) as shadow:

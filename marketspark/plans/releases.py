@@ -10,6 +10,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.functions.times import utc_now
 from marketspark.models import linear, markov
 from marketspark.models.artifacts import Artifact
 from marketspark.models.registry import latest_activation
@@ -21,11 +22,6 @@ from marketspark.sources.inputs import small_table
 from marketspark.sources.store import Store
 
 
-def utc_now() -> datetime.datetime:
-    """The current time as the tables hold times: UTC, without a zone."""
-    return datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
-
-
 def is_registered(store: Store, version: str) -> bool:
     """Whether the registry holds exactly ``version``."""
     return not store.model_registry.read().where(F.col("model_version") == version).isEmpty()

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.regimes import PROBABILITIES
 from marketspark.functions.times import elapsed_ms
 from marketspark.models import linear
-from marketspark.models.registry import latest_activation, resolve_versions
+from marketspark.models.registry import active_weights, resolve_versions
 from marketspark.operators import serving
 from marketspark.operators.features import complete_features, with_features, with_known_features
-from marketspark.operators.serving import BASELINE_VERSION, Scorer, baseline_scorer
-from marketspark.sources.request_logs import API, MODEL, PREDICT_PATH, RECOMMEND_PATH, append_log_lines, record_line
+from marketspark.operators.serving import BASELINE_VERSION, RequestScorer, Scorer, baseline_scorer
+from marketspark.plans.derived import known_tickers
+from marketspark.sources.feed import extend_feed
+from marketspark.sources.request_logs import API, MODEL, PREDICT_PATH, RECOMMEND_PATH, log_folder, record_line
 from marketspark.sources.store import Store
 
 
@@ -23,26 +28,54 @@ def recommend(
     scorer: Scorer = baseline_scorer,
     raw: DataFrame | None = None,
 ) -> None:
-    """Write one JSON response for each request that has none yet.
+    """Answer and log each request that has no response yet.
 
     The configured ``version`` serves, whatever a request asks for. Tickers are looked up in ``raw``, by
-    default the store's raw table.
+    default among those that the store holds now.
     """
-    raw = store.raw_prices.read() if raw is None else raw
-    store.responses.insert_new(serving.answer_requests(requests, serving.ticker_answers(raw, scorer, version)))
+    answers = serving.ticker_answers(known_tickers(store) if raw is None else raw, scorer, version)
+    respond(store, serving.answer_requests(requests, answers), version)
+
+
+def recommend_as_of(store: Store, requests: DataFrame, scorer: RequestScorer, raw: DataFrame | None = None) -> None:
+    """Like ``recommend``, with a model whose score depends on when a request was received."""
+    respond(store, serving.answer_as_of(requests, known_tickers(store) if raw is None else raw, scorer))
+
+
+def respond(store: Store, responses: DataFrame, version: str = BASELINE_VERSION) -> None:
+    """Store the responses that are new, then write each out once as JSON and log it with the status it has.
+
+    Every response gives an API record, which names the configured ``version`` if no model answered. Only a
+    successful one gives a model record.
+    """
+    store.responses.insert_new(responses)
+
+    def as_json(new: DataFrame) -> DataFrame:
+        return new.select(F.to_json(F.struct(*new.drop(*serving.CALL_FIELDS).columns)))
+
+    def api_records(new: DataFrame) -> DataFrame:
+        record = record_line(
+            API,
+            model_version=serving.default_model_version(version),
+            latency_ms=elapsed_ms(F.col("received_at"), F.col("finished_at")),
+            path=F.lit(RECOMMEND_PATH),
+            method=F.col("http_method"),
+        )
+        return new.withColumn("logged_at", F.coalesce("finished_at", "received_at")).select(record)
 
+    def model_records(new: DataFrame) -> DataFrame:
+        record = record_line(MODEL, path=F.lit(PREDICT_PATH), method=F.lit("POST"), latency_ms=F.lit(None))
+        return new.where(F.col("status_code") == 200).select(record)
 
-def log_requests(requests: DataFrame, raw: DataFrame, logs_path: str, version: str = BASELINE_VERSION) -> None:
-    """Append an API record for each distinct request, and a model record for each one that reached the model."""
-    asked = serving.clean_requests(requests, "request_id", "received_at", "finished_at", "http_method")
-    outcomes = serving.with_status(asked, serving.stored_tickers(raw)).withColumns(
-        {"model_version": F.lit(version), "logged_at": F.coalesce("finished_at", "received_at")}
-    )
-    latency = elapsed_ms(F.col("received_at"), F.col("finished_at"))
-    api_line = record_line(API, path=F.lit(RECOMMEND_PATH), method=F.col("http_method"), latency_ms=latency)
-    model_line = record_line(MODEL, path=F.lit(PREDICT_PATH), method=F.lit("POST"), latency_ms=F.lit(None))
-    lines = F.create_map(F.lit(API), api_line, F.lit(MODEL), F.when(F.col("status_code") == 200, model_line))
-    append_log_lines(outcomes.select(F.explode(lines).alias("log_name", "line")).dropna(), logs_path)
+    feeds = {
+        store.json_responses_path: as_json,
+        log_folder(store.logs_path, API): api_records,
+        log_folder(store.logs_path, MODEL): model_records,
+    }
+    in_thread = inheritable_thread_target(store.spark)
+    with ThreadPoolExecutor(len(feeds)) as pool:
+        for written in [pool.submit(in_thread(extend_feed), store.responses, *feed) for feed in feeds.items()]:
+            written.result()
 
 
 def decide(store: Store, requests: DataFrame, raw: DataFrame, activations: DataFrame, registry: DataFrame) -> None:
@@ -66,9 +99,9 @@ def score_history(store: Store, raw: DataFrame, activations: DataFrame, registry
 
     Returns that version, or None, with nothing written, if there is none or it has no usable weights.
     """
-    active = latest_activation(activations).join(registry.where(linear.has_usable_weights()), "model_version").first()
+    active = active_weights(activations, registry)
     if active is None:
         return None
-    scores = linear.score(complete_features(raw), active.asDict())
-    store.scores.upsert(scores.withColumn("model_version", F.lit(active.model_version)))
-    return active.model_version
+    scores = linear.score(complete_features(raw), active)
+    store.scores.upsert(scores.withColumn("model_version", F.lit(active["model_version"])))
+    return active["model_version"]

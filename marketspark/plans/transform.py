@@ -3,16 +3,31 @@
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from marketspark.functions.text import default_request_id
+from marketspark.functions.times import utc_now
 from marketspark.operators.calendar import date_limits, forward_fill, outside_limits
 from marketspark.operators.incremental import affected_fill
+from marketspark.operators.serving import BASELINE_VERSION
 from marketspark.plans.derived import catch_up
+from marketspark.sources import request_logs
+from marketspark.sources.inputs import small_table
+from marketspark.sources.request_logs import API, TRANSFORM_FAILURE, TRANSFORM_PATH
 from marketspark.sources.store import Store
 
+# The error text that a caller sees.
+TRANSFORM_FAILED = "failed to transform data"
+
+_STORAGE_FAILURES = (PySparkException, Py4JJavaError)
+_CALL = "request_id STRING, logged_at TIMESTAMP_NTZ, latency_ms BIGINT, cause STRING"
+
 logger = logging.getLogger(__name__)
 
 
@@ -27,19 +42,53 @@ class TransformReceipt:
     rows_stored: int
 
 
-def transform(store: Store, raw: DataFrame | None = None) -> TransformReceipt:
+def transform(store: Store, raw: DataFrame | None = None, request_id: str | None = None) -> TransformReceipt:
     """Forward-fill every ticker of ``raw``, by default the store's raw table, and upsert it into the clean table.
 
-    The fill covers exactly each ticker's span of dates. The clean rows that survive are therefore found
-    from one row of limits per ticker, and the filled rows go to the files without being shuffled. The merged
-    table is one write, which creates the table if it is absent and leaves the old one in force if it is stopped.
+    Every call leaves a record in the API's log. One that fails logs the cause before it, changes no row and raises.
     """
-    if raw is None:
+    started = time.monotonic()
+    try:
         version = store.raw_prices.version()
-        receipt = transform(store, store.raw_prices.read())
+        receipt = _fill_clean_table(store, store.raw_prices.read() if raw is None else raw)
+    except _STORAGE_FAILURES as failure:
+        _log_call(store, request_id, started, _cause(failure))
+        raise
+    if raw is None:
         store.clean_prices.record_source_version(version)
-        return receipt
+    _log_call(store, request_id, started, None)
+    return receipt
+
+
+def transform_reply(store: Store, request_id: str | None = None) -> dict:
+    """Transform the store's raw table, and reply with the rows upserted or, if the storage fails, with an error."""
+    try:
+        receipt = transform(store, request_id=request_id)
+    except _STORAGE_FAILURES:
+        return {"error": TRANSFORM_FAILED}
+    return {"status": receipt.status, "rows_upserted": receipt.rows_upserted}
+
+
+def logged_transforms(store: Store) -> DataFrame:
+    """The log's record of each transform, with the ``message`` that a failed one logged with it."""
+    lines = request_logs.read_log_lines(store.spark, request_logs.log_folder(store.logs_path, API), with_file=True)
+    own = request_logs.parse_log_lines(lines).where(
+        (F.col("path") == TRANSFORM_PATH) | F.col("message").startswith(TRANSFORM_FAILURE)
+    )
+    return own.withColumn("message", F.max("message").over(Window.partitionBy("file"))).where("is_record").drop("file")
+
 
+def repair_clean(store: Store) -> None:
+    """Upsert only the clean rows that raw bars have affected since the last run, with the outcome of a transform."""
+    catch_up(store.clean_prices, store.raw_prices, affected_fill, lambda: transform(store), margin=1)
+
+
+def _fill_clean_table(store: Store, raw: DataFrame) -> TransformReceipt:
+    """Write the merged table in one piece, which leaves the old one in force if it is stopped.
+
+    The fill covers exactly each ticker's span of dates. The clean rows that survive are therefore found
+    from one row of limits per ticker, and the filled rows go to the files without being shuffled.
+    """
     clean = store.clean_prices.read()
     merged = forward_fill(raw).unionByName(outside_limits(clean, date_limits(raw)), allowMissingColumns=True)
     counts = Observation()
@@ -53,6 +102,23 @@ def transform(store: Store, raw: DataFrame | None = None) -> TransformReceipt:
     return receipt
 
 
-def repair_clean(store: Store) -> None:
-    """Upsert only the clean rows that raw bars have affected since the last run, with the outcome of a transform."""
-    catch_up(store.clean_prices, store.raw_prices, affected_fill, lambda: transform(store))
+def _cause(failure: Exception) -> str:
+    text = failure.java_exception.toString() if isinstance(failure, Py4JJavaError) else str(failure)
+    return next(iter(text.strip().splitlines()), type(failure).__name__)
+
+
+def _log_call(store: Store, request_id: str | None, started: float, cause: str | None) -> None:
+    latency_ms = int((time.monotonic() - started) * 1000)
+    call = {"request_id": request_id, "logged_at": utc_now().isoformat(), "latency_ms": latency_ms, "cause": cause}
+    record = request_logs.record_line(
+        API,
+        request_id=default_request_id(F.col("request_id"), F.col("logged_at")),
+        ticker=F.lit(""),
+        model_version=F.lit(BASELINE_VERSION),
+        status_code=F.lit(200 if cause is None else 500),
+        path=F.lit(TRANSFORM_PATH),
+        method=F.lit("GET"),
+    )
+    message = request_logs.timed_line(F.concat(F.lit(TRANSFORM_FAILURE), "cause"))
+    lines = {"log_name": F.lit(API), "line": F.concat_ws("\n", message, record)}
+    request_logs.append_log_lines(small_table(store.spark, [call], _CALL).withColumns(lines), store.logs_path)

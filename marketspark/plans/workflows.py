@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.plans.features import build_features, refresh_features
+from marketspark.plans.features import refresh_features
 from marketspark.plans.ingest import ingest_requested, load_downloads
 from marketspark.plans.serve import recommend
 from marketspark.plans.transform import TransformReceipt, repair_clean, transform
@@ -24,17 +24,17 @@ def ingest_transform_recommend(
     return receipt
 
 
-def backfill(store: Store, vendor_bars: DataFrame, first: datetime.date, last: datetime.date) -> TransformReceipt:
-    """Load the vendor's bars of a date range, both ends included, and rebuild the clean and feature tables.
+def backfill(store: Store, vendor_bars: DataFrame, first: datetime.date, last: datetime.date) -> None:
+    """Load the vendor's bars of a date range, both ends included, and bring the clean and feature tables up to date.
 
+    They are built if the store lacks them, and otherwise only their affected rows are written.
     Only the bars in the range decide whether a download is valid. One without a date is in no range.
     """
     if first > last:
         raise ValueError(f"The range starts on {first}, after its end on {last}")
     load_downloads(store, vendor_bars.where(F.col("date").between(first, last)))
-    receipt = transform(store)
-    build_features(store)
-    return receipt
+    repair_clean(store)
+    refresh_features(store)
 
 
 def daily_update(store: Store, vendor_bars: DataFrame) -> None:

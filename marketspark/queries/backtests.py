@@ -1,4 +1,4 @@
-"""The crossover signal and its backtests."""
+"""The crossover signal, and backtests of it and of the Markov model."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marketspark.operators.backtest import crossover, performance, yearly_hit_rates
-from marketspark.plans.backtests import run_backtest
+from marketspark.plans.backtests import run_backtest, run_portfolio_backtest
 from marketspark.queries.common import new_store
 from marketspark.sources.inputs import read_input
 
@@ -37,3 +37,10 @@ def backtest_results(spark: SparkSession, folder: str, runs: Sequence[tuple[str,
     for run_id, fast, slow in runs:
         run_backtest(store, raw, run_id, fast, slow)
     return store.backtests.read()
+
+
+def regime_portfolio_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily return, equity and drawdown of trading all tickers on the Markov model, and of holding all."""
+    store = new_store(spark, folder)
+    run_portfolio_backtest(store, read_input(spark, folder, "raw_prices"), "markov")
+    return store.portfolio_backtests.read().drop("run_id")

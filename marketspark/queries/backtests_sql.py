@@ -1,5 +1,7 @@
 """The results of the backtest queries in DuckDB SQL."""
 
+from marketspark.queries.regimes_sql import MARKOV_REGIMES
+
 
 def _signals(fast: int, slow: int) -> str:
     return f"""
@@ -58,3 +60,21 @@ FROM (
     UNION ALL SELECT 'c', * FROM ({_performance(50, 200)})
 )
 """
+
+REGIME_PORTFOLIO_BACKTEST = f"""
+WITH returns AS (
+    SELECT date, close::DOUBLE / (lag(close) OVER w)::DOUBLE - 1 AS gain, lag(p_bull > p_bear) OVER w AS is_held
+    FROM raw_prices LEFT JOIN ({MARKOV_REGIMES}) USING (ticker, date) WINDOW w AS (PARTITION BY ticker ORDER BY date)
+),
+days AS (
+    SELECT date, count(*) AS n_returns, count(*) FILTER (is_held) AS n_held,
+        coalesce(sum(gain) FILTER (is_held), 0) / n_returns AS portfolio_return, avg(gain) AS benchmark_return
+    FROM returns WHERE gain NOTNULL GROUP BY date
+),
+compounded AS (
+    SELECT *, product(1 + portfolio_return) OVER (ORDER BY date) AS equity,
+        product(1 + benchmark_return) OVER (ORDER BY date) AS benchmark_equity
+    FROM days
+)
+SELECT *, equity / greatest(max(equity) OVER (ORDER BY date), 1) - 1 AS drawdown FROM compounded
+"""

@@ -1,4 +1,4 @@
-"""Finding the ready-made queries, and their SQL, by name."""
+"""Finding the ready-made queries by name."""
 
 from __future__ import annotations
 
@@ -25,8 +25,3 @@ QUERIES: dict[str, Query] = {
     for name, function in vars(area).items()
     if inspect.isfunction(function) and function.__module__ == area.__name__ and not name.startswith("_")
 }
-
-
-def expected_sql(query: Query) -> str | None:
-    """The DuckDB SQL that states a query's result, or None where SQL cannot."""
-    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)

@@ -32,10 +32,10 @@ def ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """The reply that each ingest request would get, worked out without writing anything."""
     requests, offered = _requests_and_bars(spark, folder)
-    rejected = materialized(downloads.rejected_downloads(offered))
-    stored = read_input(spark, folder, "raw_prices")
-    inserted = downloads.accepted_bars(offered, rejected).join(stored, list(BAR_KEY), "left_anti")
-    return downloads.receipts(requests, offered, rejected, inserted).drop("request_id", "reason")
+    verdicts = materialized(downloads.download_verdicts(offered))
+    accepted = downloads.accepted_bars(offered, verdicts.dropna(subset="reason"))
+    inserted = accepted.join(read_input(spark, folder, "raw_prices"), list(BAR_KEY), "left_anti")
+    return downloads.receipts(requests, verdicts, inserted).drop("requested_at", "request_id", "reason")
 
 
 def reject_invalid_batches(spark: SparkSession, folder: str) -> DataFrame:

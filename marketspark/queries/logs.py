@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.operators import traffic
-from marketspark.plans.serve import log_requests
-from marketspark.session import scratch_path
+from marketspark.operators import log_health, traffic
+from marketspark.plans import serve
+from marketspark.queries.common import new_store
 from marketspark.sources.inputs import read_input
 from marketspark.sources.request_logs import API, INGESTION, MODEL, parse_log_lines, read_log_lines, service_records
 
@@ -16,9 +16,9 @@ _OUTCOME = ("service", "request_id", "ticker", "model_version", "latency_ms", "s
 
 def request_log_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The records that the API and the model service log for the requests, as read back from their log files."""
-    logs_path = scratch_path(spark, "logs")
-    log_requests(read_input(spark, folder, "api_requests"), read_input(spark, folder, "raw_prices"), logs_path)
-    return parse_log_lines(read_log_lines(spark, logs_path)).select(*_OUTCOME, "path", "method", "logged_at")
+    store = new_store(spark, folder)
+    serve.recommend(store, read_input(spark, folder, "api_requests"), raw=read_input(spark, folder, "raw_prices"))
+    return parse_log_lines(read_log_lines(spark, store.logs_path)).select(*_OUTCOME, "path", "method", "logged_at")
 
 
 def request_log_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +53,11 @@ def error_rate(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.daily_error_rates(_records(spark, folder, API))
 
 
+def log_outages(spark: SparkSession, folder: str, table: str = "branch_logs") -> DataFrame:
+    """The runs of hours in which a service's log was silent although its usual traffic would have filled them."""
+    return log_health.silent_stretches(log_health.hourly_traffic(read_input(spark, folder, table)))
+
+
 def ingestion_log_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's successes and failures according to the ingestion log."""
     lines = read_input(spark, folder, "service_logs").where(F.col("log_name") == INGESTION)

@@ -113,3 +113,27 @@ SELECT field, value, count(*) AS approx_count, (SELECT count(*) FROM api_request
 FROM ({_REQUEST_KEYS}) UNPIVOT (value FOR field IN (ticker, request_id))
 GROUP BY field, value HAVING count(*) * 100 > (SELECT count(*) FROM api_requests)
 """
+
+LOG_OUTAGES = """
+WITH hours AS (
+    SELECT log_name AS service, date_trunc('hour', collected_at) AS start, count(DISTINCT line_id) AS n
+    FROM branch_logs GROUP BY ALL
+),
+ending AS (SELECT max(start) + INTERVAL 1 HOUR AS the_end FROM hours),
+grid AS (
+    SELECT service, unnest(range(min(start), any_value(the_end), INTERVAL 1 HOUR)) AS start
+    FROM hours, ending GROUP BY service
+),
+usual AS (
+    SELECT service, start, avg(coalesce(n, 0)) OVER (PARTITION BY service, isodow(start) > 5, hour(start)) AS due
+    FROM grid LEFT JOIN hours USING (service, start)
+),
+gaps AS (
+    SELECT service, start + INTERVAL 1 HOUR AS silent_from,
+        coalesce(lead(start) OVER (PARTITION BY service ORDER BY start), the_end) AS silent_until, the_end
+    FROM hours, ending
+)
+SELECT service, silent_from, silent_until, round(sum(due), 6) AS expected_lines, silent_until = the_end AS is_open
+FROM gaps JOIN usual USING (service) WHERE start >= silent_from AND start < silent_until
+GROUP BY service, silent_from, silent_until, the_end HAVING expected_lines >= 15
+"""

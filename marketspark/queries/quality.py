@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketspark.functions.bars import broken_rules
 from marketspark.operators import quality
 from marketspark.operators.keyed import last_per_key
+from marketspark.operators.splits import find_splits
 from marketspark.schemas import BAR_COLUMNS, BAR_KEY, VENDOR_ROW_KEY
 from marketspark.session import materialized
 from marketspark.sources.inputs import read_input
@@ -76,7 +77,7 @@ def swapped_open_close(spark: SparkSession, folder: str) -> DataFrame:
 
 def suspected_splits(spark: SparkSession, folder: str) -> DataFrame:
     """The stored bars that look like unadjusted stock splits, which distort every feature around them."""
-    return quality.suspected_splits(read_input(spark, folder, "raw_prices"))
+    return find_splits(read_input(spark, folder, "raw_prices"))
 
 
 def clean_table_audit(spark: SparkSession, folder: str) -> DataFrame:

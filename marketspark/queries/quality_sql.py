@@ -58,16 +58,22 @@ GROUP BY b.ticker HAVING n_steps >= 20 AND swapped_gap < stored_gap / 2
 
 SUSPECTED_SPLITS = """
 WITH around AS (
-    SELECT ticker, date, lag(close, 2) OVER w AS earlier, lag(close) OVER w AS close_before, close,
-        lead(close) OVER w AS later
+    SELECT ticker, date, close, lag(close) OVER w AS close_before,
+        (open::DECIMAL(30, 4) * 10000)::HUGEINT AS new, (close_before::DECIMAL(30, 4) * 10000)::HUGEINT AS old,
+        list((close::DECIMAL(30, 4) * 10000)::HUGEINT) OVER (w ROWS BETWEEN 5 PRECEDING AND 4 FOLLOWING) AS closes
     FROM raw_prices WINDOW w AS (PARTITION BY ticker ORDER BY date)
+),
+sides AS (
+    SELECT *, list_sort(closes[:5])[3] AS earlier, list_sort(closes[6:])[3] AS later FROM around WHERE len(closes) = 10
+),
+guesses AS (
+    SELECT *, (2 * larger + smaller) // (2 * smaller) AS factor
+    FROM sides, LATERAL (VALUES ('split', old, new, earlier, later), ('reverse_split', new, old, later, earlier))
+        ways(kind, larger, smaller, high_side, low_side)
 )
-SELECT ticker, date, kind, factor::BIGINT AS factor, close_before, close
-FROM around, LATERAL (VALUES
-    ('split', round(close_before / close), 1), ('reverse_split', round(close / close_before), -1)
-) guesses(kind, factor, undo)
-WHERE factor > 1 AND close * factor ** undo / close_before BETWEEN 0.92 AND 1.08
-    AND later * factor ** undo / earlier BETWEEN 0.84 AND 1.16
+SELECT ticker, date, kind, factor::BIGINT AS factor, close_before, close FROM guesses
+WHERE larger - smaller >= 10 AND factor >= 2 AND 10 * larger BETWEEN 9 * factor * smaller AND 11 * factor * smaller
+    AND 4 * high_side BETWEEN 3 * factor * low_side AND 5 * factor * low_side
 """
 
 CLEAN_TABLE_AUDIT = f"""

@@ -11,7 +11,7 @@ from marketspark.functions.regimes import PROBABILITIES, predicted_regime
 from marketspark.models import hmm, linear, markov, tree
 from marketspark.operators.features import labelled_examples
 from marketspark.operators.predictions import quality_metrics
-from marketspark.plans import train
+from marketspark.plans import ingest, snapshots, train
 from marketspark.queries.common import NEW_VERSION, TEST_START, new_store
 from marketspark.schemas import BAR_KEY
 from marketspark.sources.inputs import read_input, small_table
@@ -47,6 +47,21 @@ def train_markov_model(spark: SparkSession, folder: str, cutoff: datetime.date =
     return model.select(F.lit(artifact.version).alias("model_version"), "*")
 
 
+def retrain_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The Markov models of snapshots taken before and after the vendor's corrections, both fitted afterwards."""
+    store = new_store(spark, folder, "raw_prices")
+    snapshots.take_snapshot(store, "s1")
+    ingest.apply_corrections(store, read_input(spark, folder, "vendor_bars"))
+    snapshots.take_snapshot(store, "s2")
+
+    def fitted(name: str) -> DataFrame:
+        artifact = snapshots.train_from_snapshot(store, name, f"{NEW_VERSION}-{name}")
+        model = train.load_parameters(store, artifact).drop("train_end")
+        return model.select(F.lit(artifact.data.data_snapshot).alias("data_snapshot"), "*")
+
+    return fitted("s1").unionByName(fitted("s2"))
+
+
 def logistic_regimes(spark: SparkSession, folder: str, cutoff: datetime.date = TEST_START) -> DataFrame:
     """The predictions from ``cutoff`` on of a logistic model that was trained before it, stored and loaded again."""
     store, raw = new_store(spark, folder), read_input(spark, folder, "raw_prices")

@@ -1,6 +1,7 @@
 """The results of the Markov queries, and the examples of the learned models, in DuckDB SQL."""
 
 from marketspark.queries.common_sql import PREDICTED, REGIME_NAMES, featured
+from marketspark.queries.ingest_sql import UPSERT_CORRECTIONS
 
 
 def labelled(bars: str = "FROM raw_prices") -> str:
@@ -82,3 +83,8 @@ FROM walk w JOIN latest USING (ticker)
 JOIN squares s ON s.ticker = w.ticker AND s.step = 18 AND from_regime = last_regime AND to_regime = regime
 GROUP BY w.ticker, regime, last_regime
 """
+
+RETRAIN_FROM_SNAPSHOT = f"""
+SELECT 's1' AS data_snapshot, * EXCLUDE (train_end) FROM ({transition_table()})
+UNION ALL SELECT 's2', * EXCLUDE (train_end) FROM ({transition_table(UPSERT_CORRECTIONS)})
+"""

@@ -10,9 +10,11 @@ from marketspark.functions.times import elapsed_ms
 from marketspark.models import markov
 from marketspark.operators import serving
 from marketspark.operators.predictions import ACTIVE, usable_predictions
+from marketspark.operators.traffic import reconcile_logs
 from marketspark.plans import serve, workflows
-from marketspark.queries.common import NEW_VERSION, new_store
+from marketspark.queries.common import new_store
 from marketspark.sources.inputs import read_input
+from marketspark.sources.request_logs import API, MODEL, delivered_records, read_log_lines
 
 
 def recommend(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,10 +25,19 @@ def recommend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def markov_recommend(spark: SparkSession, folder: str) -> DataFrame:
-    """The response to each request when each ticker's Markov forecast serves in place of the baseline."""
+    """The response to each request from its ticker's Markov forecast, made of the bars before the request's day."""
     raw = read_input(spark, folder, "raw_prices")
-    answers = serving.ticker_answers(raw, markov.next_bar_scorer(raw), NEW_VERSION)
-    return serving.flatten_prediction(serving.answer_requests(read_input(spark, folder, "api_requests"), answers))
+    responses = serving.answer_as_of(read_input(spark, folder, "api_requests"), raw, markov.running_scorer(raw))
+    return serving.flatten_prediction(responses.drop(*serving.CALL_FIELDS))
+
+
+def serve_and_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and status, the responses and log records when each request gets the latest score served, or 502."""
+    store = new_store(spark, folder)
+    scorer = serving.latest_served_scorer(usable_predictions(read_input(spark, folder, "served_predictions"), ACTIVE))
+    requests, raw = read_input(spark, folder, "api_requests"), read_input(spark, folder, "raw_prices")
+    serve.recommend_as_of(store, requests, scorer, raw)
+    return reconcile_logs(store.responses.read(), delivered_records(read_log_lines(spark, store.logs_path), API, MODEL))
 
 
 def encode_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from marketspark.queries.common_sql import (
 )
 from marketspark.queries.features_sql import POINT_IN_TIME_FEATURES
 from marketspark.queries.ingest_sql import INGEST_PRICES
-from marketspark.queries.regimes_sql import MARKOV_FORECAST
+from marketspark.queries.regimes_sql import MARKOV_REGIMES
 from marketspark.queries.releases_sql import RESOLVE_MODEL_VERSION
 
 _BASELINE = """
@@ -23,6 +23,12 @@ SELECT 200 AS status_code, 'v0.1.0' AS version, 'baseline-regime-classifier' AS
 _PREDICTION = "p_bull, p_bear, p_sideways, confidence, risk_signal, top_features"
 _NUMBER_TYPES = "'BIGINT', 'UBIGINT', 'DOUBLE'"
 
+
+def _probability(regime: str) -> str:
+    value = f"coalesce(TRY_CAST({json_member('odds', regime)} AS DOUBLE), 0)"
+    return f"CASE WHEN list_contains(json_keys(odds), '{regime}') THEN {value} END"
+
+
 RECOMMEND = f"""
 SELECT request_no, request_id, ticker, status_code,
     CASE status_code WHEN 400 THEN 'ticker is required' WHEN 404 THEN 'ticker not found in seeded dataset' END AS error,
@@ -32,17 +38,33 @@ FROM ({REQUESTS}) LEFT JOIN ({_BASELINE}) USING (status_code)
 
 MARKOV_RECOMMEND = f"""
 WITH scores AS (
-    SELECT ticker, 'v2.0.0' AS model_version, max(p_1) FILTER (regime = 'bull') AS p_bull,
-        max(p_1) FILTER (regime = 'bear') AS p_bear, max(p_1) FILTER (regime = 'sideways') AS p_sideways,
-        max(p_1) AS confidence,
+    SELECT ticker, date, 'markov-running' AS model_version, p_bull, p_bear, p_sideways,
+        greatest(p_bull, p_bear, p_sideways) AS confidence,
         CASE WHEN p_bear < 0.15 THEN 'low' WHEN p_bear < 0.40 THEN 'moderate' ELSE 'high' END AS risk_signal,
         'return_5d' AS top_features
-    FROM ({MARKOV_FORECAST}) GROUP BY ticker
-)
+    FROM ({MARKOV_REGIMES})
+),
+asked AS (SELECT r.*, received_at::DATE AS day FROM ({RECOMMEND}) r JOIN ({REQUESTS}) USING (request_no))
 SELECT request_no, request_id, r.ticker,
     CASE WHEN status_code = 200 AND s.ticker IS NULL THEN 502 ELSE status_code END AS status_code,
-    CASE WHEN s.ticker IS NULL THEN coalesce(error, 'model request failed') END AS error, s.* EXCLUDE (ticker)
-FROM ({RECOMMEND}) r LEFT JOIN scores s ON r.ticker = s.ticker
+    CASE WHEN s.ticker IS NULL THEN coalesce(error, 'model request failed') END AS error, s.* EXCLUDE (ticker, date)
+FROM asked r ASOF LEFT JOIN scores s ON r.ticker = s.ticker AND day > date
+"""
+
+_ACTIVE_SCORES = f"""
+FROM ({PREDICTIONS}) WHERE slot = 'active'
+QUALIFY row_number() OVER (PARTITION BY ticker, served_at ORDER BY decision_id DESC) = 1
+"""
+
+SERVE_AND_LOG = f"""
+WITH responses AS (
+    SELECT r.ticker, CASE WHEN status_code = 200 AND served_at IS NULL THEN 502 ELSE status_code END AS status,
+        confidence
+    FROM ({REQUESTS}) r ASOF LEFT JOIN ({_ACTIVE_SCORES}) s ON r.ticker = s.ticker AND received_at >= served_at
+)
+SELECT ticker, status AS status_code, count(*) AS n_responses, count(*) AS n_api_records,
+    count(*) FILTER (status = 200) AS n_model_records, avg(confidence) FILTER (status = 200) AS mean_confidence
+FROM responses GROUP BY ALL
 """
 
 ENCODE_JSON = f"""
@@ -91,18 +113,18 @@ checked AS (
             OR json_type(symbol) NOT IN ('NULL', 'VARCHAR') OR json_type(version) NOT IN ('NULL', 'VARCHAR')
             OR json_type(risk) NOT IN ('NULL', 'VARCHAR') OR json_type(sureness) NOT IN ('NULL', {_NUMBER_TYPES})
             OR json_type(odds) NOT IN ('NULL', 'OBJECT') OR json_type(names) NOT IN ('NULL', 'ARRAY')
-            OR NOT list_has_all([{_NUMBER_TYPES}], json_type(odds, '$.*'))
-            OR NOT list_has_all(['VARCHAR'], json_type(names, '$[*]'))
+            OR NOT list_has_all(['NULL', {_NUMBER_TYPES}], json_type(odds, '$.*'))
+            OR NOT list_has_all(['NULL', 'VARCHAR'], json_type(names, '$[*]'))
         THEN 'invalid model response' END AS error
     FROM members
 ),
 decoded AS (
     SELECT reply_id, coalesce(symbol ->> '$', '') AS ticker, coalesce(version ->> '$', '') AS model_version,
-        TRY_CAST({json_member("odds", "bull")} AS DOUBLE) AS p_bull,
-        TRY_CAST({json_member("odds", "bear")} AS DOUBLE) AS p_bear,
-        TRY_CAST({json_member("odds", "sideways")} AS DOUBLE) AS p_sideways,
+        {_probability("bull")} AS p_bull,
+        {_probability("bear")} AS p_bear,
+        {_probability("sideways")} AS p_sideways,
         coalesce(TRY_CAST(sureness AS DOUBLE), 0) AS confidence, coalesce(risk ->> '$', '') AS risk_signal,
-        coalesce(array_to_string(names ->> '$[*]', ','), '') AS top_features
+        coalesce(array_to_string([coalesce(name, '') FOR name IN names ->> '$[*]'], ','), '') AS top_features
     FROM checked WHERE error IS NULL
 )
 SELECT reply_id, CASE WHEN error IS NULL THEN 200 ELSE 502 END AS status_code, error, decoded.* EXCLUDE (reply_id)
@@ -120,10 +142,7 @@ _OR_BASELINE = """coalesce(p_bull, 0.61) AS p_bull, coalesce(p_bear, 0.19) AS p_
     coalesce(p_sideways, 0.20) AS p_sideways"""
 
 FALLBACK_SCORING = f"""
-WITH scores AS (
-    FROM ({PREDICTIONS}) WHERE slot = 'active'
-    QUALIFY row_number() OVER (PARTITION BY ticker, served_at ORDER BY decision_id DESC) = 1
-)
+WITH scores AS ({_ACTIVE_SCORES})
 SELECT request_no, r.ticker, served_at IS NULL AS degraded, served_at AS scored_at,
     coalesce(s.model_version, 'v0.1.0') AS model_version, {_OR_BASELINE}, coalesce(confidence, 0.61) AS confidence
 FROM ({REQUESTS}) r ASOF LEFT JOIN scores s ON r.ticker = s.ticker AND received_at >= served_at

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.times import epoch_micros
 from marketspark.operators.ranking import split_in_order
-from marketspark.operators.serving import flatten_prediction, ticker_answers
+from marketspark.operators.serving import flatten_prediction
 from marketspark.queries.common import DELIVERIES, new_store
 from marketspark.schemas import BAR_KEY
 from marketspark.sources.inputs import read_input
-from marketspark.streaming import bars, traffic
-from marketspark.streaming.runner import StreamJob
+from marketspark.streaming import bars, serving, traffic
+from marketspark.streaming.runner import StreamJob, side_by_side
 
 
 def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,12 +48,21 @@ def online_retraining(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The stored responses to a stream of requests, one each."""
-    store = new_store(spark, folder)
-    answers = ticker_answers(read_input(spark, folder, "raw_prices"))
-    _replay(traffic.inference_job(store, answers), folder, F.xxhash64("request_no"))
+    store = new_store(spark, folder, "raw_prices")
+    _replay(serving.inference_job(store), folder, F.xxhash64("request_no"))
     return flatten_prediction(store.responses.read().drop("request_id"))
 
 
+def streaming_ingest_and_serve(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's status, and its ticker's latest ingest, when ingests and requests share one live store."""
+    store = new_store(spark, folder, "raw_prices")
+    job = serving.ingest_and_serve_job(store, lambda: read_input(spark, folder, "vendor_bars"))
+    calls = side_by_side({name: read_input(spark, folder, name) for name in job.table})
+    time = F.coalesce("ingest_requests.requested_at", "api_requests.received_at")
+    job.replay(split_in_order(calls, epoch_micros(time), DELIVERIES))
+    return store.responses.read(with_origin=True).select("request_no", "ticker", "status_code", "last_ingest_at")
+
+
 def streaming_request_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly traffic, error rate and latency per API path that the log stream adds up to."""
     store = new_store(spark, folder)
@@ -64,7 +73,7 @@ def streaming_request_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_log_health(spark: SparkSession, folder: str) -> DataFrame:
     """Each service's collected lines per hour, split into records, plain messages and damaged lines."""
     store = new_store(spark, folder)
-    _replay(traffic.log_health_job(store), folder, epoch_micros(F.col("collected_at")))
+    _replay(traffic.log_health_job(store), folder, F.xxhash64("line_id"))
     return store.log_health.read()
 
 

@@ -1,6 +1,7 @@
 """The tables that the streaming jobs must end with, in DuckDB SQL."""
 
-from marketspark.queries.common_sql import PREDICTIONS, VENDOR, featured, raw_prices_plus, winning_bars
+from marketspark.queries.common_sql import PREDICTIONS, REQUESTS, VENDOR, featured, raw_prices_plus, winning_bars
+from marketspark.queries.ingest_sql import INGEST_RECEIPTS
 from marketspark.queries.logs_sql import API_RECORDS, MODEL_RECORDS, PARSED_LINES
 from marketspark.queries.regimes_sql import transition_table
 from marketspark.queries.serving_sql import RECOMMEND
@@ -19,6 +20,16 @@ ONLINE_RETRAINING = transition_table()
 
 STREAMING_INFERENCE = f"SELECT * EXCLUDE (request_id) FROM ({RECOMMEND})"
 
+STREAMING_INGEST_AND_SERVE = f"""
+WITH ingests AS (
+    SELECT DISTINCT i.ticker, requested_at FROM ({INGEST_RECEIPTS}) i JOIN ingest_requests USING (ingest_id)
+    WHERE status = 'success'
+)
+SELECT request_no, r.ticker, CASE WHEN requested_at NOTNULL THEN 200 ELSE status_code END AS status_code,
+    requested_at AS last_ingest_at
+FROM ({REQUESTS}) r ASOF LEFT JOIN ingests i ON r.ticker = i.ticker AND received_at >= requested_at
+"""
+
 STREAMING_REQUEST_METRICS = f"""
 SELECT path, date_trunc('hour', logged_at) AS hour_start, count(*) AS n_requests,
     count(*) FILTER (status_code // 100 = 4) AS n_4xx, count(*) FILTER (status_code // 100 = 5) AS n_5xx,

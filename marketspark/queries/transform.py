@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketspark.operators import calendar, keyed
 from marketspark.operators.features import MODEL_FEATURES
 from marketspark.operators.ranking import split_in_order
-from marketspark.plans import workflows
+from marketspark.plans import market, workflows
 from marketspark.plans.transform import transform
 from marketspark.queries.common import DELIVERIES, new_store
 from marketspark.schemas import BAR_COLUMNS, BAR_KEY
@@ -71,6 +71,20 @@ def gap_report(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.weekday_gaps(read_input(spark, folder, "raw_prices"))
 
 
+def trading_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The market's stored calendar, derived from all tickers together, which tells holidays from missed loads."""
+    store = new_store(spark, folder)
+    market.build_trading_calendar(store, read_input(spark, folder, "raw_prices"))
+    return store.trading_calendar.read()
+
+
+def split_adjusted_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table of every bar restated in its ticker's latest shares."""
+    store = new_store(spark, folder)
+    market.build_adjusted_prices(store, read_input(spark, folder, "raw_prices"))
+    return store.adjusted_prices.read()
+
+
 def backfill(
     spark: SparkSession,
     folder: str,

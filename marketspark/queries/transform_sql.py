@@ -1,6 +1,7 @@
 """The results of the calendar and transform queries in DuckDB SQL."""
 
 from marketspark.queries.common_sql import BAR, VENDOR, calendar, featured, filled, raw_prices_plus, winning_bars
+from marketspark.queries.quality_sql import SUSPECTED_SPLITS
 
 FORWARD_FILL = f"SELECT {BAR} FROM ({filled()})"
 
@@ -46,6 +47,29 @@ SELECT g.*, b.close AS close_after
 FROM gaps g JOIN raw_prices b ON b.ticker = g.ticker AND b.date = gap_end + 1 WHERE missing_weekdays > 0
 """
 
+TRADING_CALENDAR = f"""
+WITH listings AS (
+    SELECT date, count(*) AS listed, count(close) AS present FROM ({DAILY_CALENDAR}) GROUP BY date
+),
+days AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM raw_prices)
+SELECT date,
+    CASE WHEN isodow(date) > 5 THEN 'weekend' WHEN listed IS NULL THEN 'unknown'
+        WHEN present >= listed / 2 THEN 'trading' ELSE 'holiday' END AS day_kind,
+    coalesce(listed, 0) AS n_listed, coalesce(present, 0) AS n_bars,
+    CASE day_kind WHEN 'trading' THEN listed - present ELSE 0 END AS n_missing
+FROM days LEFT JOIN listings USING (date)
+"""
+
+SPLIT_ADJUSTED_PRICES = f"""
+WITH factors AS (
+    SELECT b.ticker, b.date, coalesce(product(CASE kind WHEN 'split' THEN 1 / factor ELSE factor END), 1) AS adjustment
+    FROM raw_prices b LEFT JOIN ({SUSPECTED_SPLITS}) s ON b.ticker = s.ticker AND s.date > b.date GROUP BY ALL
+)
+SELECT ticker, date, adjustment, open * adjustment AS open, high * adjustment AS high, low * adjustment AS low,
+    close * adjustment AS close, volume / adjustment AS volume
+FROM raw_prices JOIN factors USING (ticker, date)
+"""
+
 BACKFILL = f"""
 WITH in_range AS (SELECT * FROM ({VENDOR}) WHERE date BETWEEN '2020-07-01' AND '2025-06-30'),
 bars AS ({winning_bars("FROM in_range")})

@@ -49,6 +49,7 @@ INPUT_TABLES = {
     "model_replies": MODEL_REPLIES,
     "served_predictions": SERVED_PREDICTIONS,
     "service_logs": SERVICE_LOGS,
+    "branch_logs": SERVICE_LOGS,
     "model_registry": MODEL_REGISTRY,
     "model_activations": MODEL_ACTIVATIONS,
 }

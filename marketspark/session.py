@@ -9,12 +9,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The most values that a filter lists in order to skip stored data.
+MAX_LISTED_VALUES = 100
+
 # Settings that suit these jobs and can be changed in a running session.
 QUERY_SETTINGS = {
     # Split the partition of a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a small cached batch shrink to a few partitions, so that it is written as a few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Hold each listed value against a page's statistics, and not only the lowest and the highest.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LISTED_VALUES),
 }
 
 # Rows here compress to a few bytes each. On one machine, Spark's default task sizes would leave most cores idle.
@@ -49,7 +54,10 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Apply each of the running-session settings above that the session's owner has not set."""
+    """Apply each of the running-session settings above that the session's owner has not set.
+
+    They affect speed only. No job applies them by itself; call this on a session that you have built yourself.
+    """
     for name, value in (QUERY_SETTINGS | (SINGLE_MACHINE_SETTINGS if is_local(spark) else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

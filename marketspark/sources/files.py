@@ -26,6 +26,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names of a folder's entries that match a regular expression; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)

@@ -9,20 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.schemas import INPUT_TABLES
-from marketspark.session import apply_defaults
 
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``<folder>/<table>.parquet``, a file or a folder of files. Columns are matched by name."""
-    return apply_defaults(spark).read.schema(INPUT_TABLES[table]).parquet(f"{folder}/{table}.parquet")
+    return spark.read.schema(INPUT_TABLES[table]).parquet(f"{folder}/{table}.parquet")
 
 
-def stream_input(spark: SparkSession, landing: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
+def stream_input(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """Read the Parquet files that arrive in ``landing`` as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(INPUT_TABLES[table])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(landing)
+    return spark.readStream.schema(INPUT_TABLES[table]).parquet(landing)
 
 
 def small_table(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:

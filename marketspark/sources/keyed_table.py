@@ -11,18 +11,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketspark.operators import keyed
 from marketspark.session import cached
 from marketspark.sources import files
+from marketspark.sources.pruning import as_literal, from_first
 
 SNAPSHOT, INSERT, UPSERT = "snapshot", "insert", "upsert"
-# Marks an insert or upsert that stands for all the writes since the last snapshot.
+# Marks a write that changes no row. It stands for all writes before it, or for all since the last snapshot.
 MERGED = "merged"
 
+# The column that holds the number of the write which last changed a row. Merging keeps it.
+_WRITTEN = "_written"
+# Small pages and row groups, whose statistics let a search skip all but a few thousand rows of a sorted file.
+_SEARCHABLE_FILES = {"parquet.page.row.count.limit": "1000", "parquet.block.size": str(16 << 20)}
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -30,10 +36,11 @@ class KeyedTable:
 
     ``origin_schema`` declares optional columns that say where a row came from; they are read only on
     request. ``range_column`` is a date, time or id on which rows with equal keys agree, by default the
-    last key; an insert searches for clashes only within the batch's range of it. ``compact`` sorts by the
-    expression ``cluster_by``, else by the range column, and then by the keys. Once a read would need more
-    than ``max_writes`` folders, the changes since the last snapshot are merged into one, or into a new
-    snapshot if they have outgrown the old.
+    last key. An insert searches for clashes only where the batch lies in it, separately for each value of
+    ``series_column`` if there is one. ``compact`` sorts by the expression ``cluster_by``, else by the range
+    column, and then by the keys; a ``searchable`` table sorts the files of every write that way. Once a read
+    would need more than ``max_writes`` folders, the changes since the last snapshot are merged into one, or
+    into a new snapshot if they have outgrown the old. Neither counts as a change of any row.
     """
 
     spark: SparkSession
@@ -42,8 +49,9 @@ class KeyedTable:
     keys: tuple[str, ...]
     origin_schema: str = ""
     range_column: str = ""
+    series_column: str = ""
     cluster_by: str = ""
-    file_format: str = "parquet"
+    searchable: bool = False
     max_writes: int = 64
 
     def exists(self) -> bool:
@@ -54,9 +62,10 @@ class KeyedTable:
         """The number of the last finished write, or 0."""
         return next((_number(name) for name in reversed(self._folders()) if self._is_finished(name)), 0)
 
-    def snapshot_version(self) -> int:
-        """The number of the last write that replaced the whole table, or 0."""
-        return max((_number(name) for name in self._current_writes() if name.endswith(SNAPSHOT)), default=0)
+    def replaced_version(self) -> int:
+        """The number of the last write that replaced the table's whole content, or 0."""
+        replacing = (name for name in reversed(self._folders()) if name.endswith(SNAPSHOT) and MERGED not in name)
+        return next((_number(name) for name in replacing if self._is_finished(name)), 0)
 
     def source_version(self) -> int:
         """For a table that is derived from another: the version of that table which it reflects, or 0."""
@@ -68,11 +77,12 @@ class KeyedTable:
 
     def read(self, with_origin: bool = False) -> DataFrame:
         """The table as it is now; later writes do not change the result. An absent table has no rows."""
-        return self._combine(self._current_writes(), with_origin)
+        return self._combine(self._current_writes(), with_origin).drop(_WRITTEN)
 
     def written_since(self, version: int, with_origin: bool = False) -> DataFrame:
-        """The rows written after ``version``: all that changed, and any others that were rewritten with them."""
-        return self._combine([name for name in self._current_writes() if _number(name) > version], with_origin)
+        """The rows that were written after ``version``, however often the table has been merged since."""
+        later = [name for name in self._current_writes() if _number(name) > version]
+        return self._combine(later, with_origin).where(F.col(_WRITTEN) > version).drop(_WRITTEN)
 
     def create(self) -> None:
         """Create the table, typed and empty, unless it exists."""
@@ -90,35 +100,32 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or overwrite rows with unique keys, writing only those. Returns them as read from their files."""
         folder = self._write(rows, UPSERT if self.exists() else INSERT)
-        return self._scan([folder], with_origin=False).drop("write")
+        return self._scan([folder], with_origin=False).drop(_WRITTEN)
 
     def upsert_bulk(self, rows: DataFrame) -> None:
         """Like ``upsert``, for rows that cover most of the table: it is merged now and not on every read."""
         self.replace(keyed.upsert(self.read(with_origin=True), rows, self.keys))
 
-    def insert_new(self, rows: DataFrame, picked_from: DataFrame | None = None) -> None:
+    def insert_new(self, rows: DataFrame) -> None:
         """Add those of the uniquely keyed ``rows`` whose key is absent. The stored row wins a conflict.
 
-        The batch is measured first, and cached so that it is computed once. If it was ``picked_from`` a table that
-        is cheap to scan, that table is measured in its place and nothing is cached.
+        The batch is computed once, and measured so that only the stored rows which it may clash with are read.
         """
         if not self.exists():
             self.append(rows)
-        elif picked_from is None:
-            with cached(rows) as batch:
-                self.insert_new(batch, picked_from=batch)
-        else:
-            name = self.range_column or self.keys[-1]
-            # As text, the bounds reach the scan exactly, whatever their type and the local time zone.
-            at_most, *bounds = picked_from.selectExpr("count(*)", f"string(min({name}))", f"string(max({name}))").head()
-            if at_most:
-                in_range = F.col(name).between(*(F.lit(bound).cast(rows.schema[name].dataType) for bound in bounds))
-                self.append(keyed.new_rows(rows, self.read().where(in_range), self.keys, at_most))
+            return
+        name = self.range_column or self.keys[-1]
+        with cached(rows) as batch:
+            n_rows, last = batch.selectExpr("count(*)", f"string(max({name}))").head()
+            if n_rows:
+                nearby = self.read().where(from_first(batch, name, self.series_column or name))
+                nearby = nearby.where(F.col(name) <= as_literal(batch, name, last))
+                self.append(keyed.new_rows(batch, nearby, self.keys, n_rows))
 
     def compact(self) -> None:
         """Rewrite the table as one sorted snapshot, so that scans can skip most of its files."""
-        order = [F.expr(expression) for expression in (self.cluster_by or self.range_column, *self.keys) if expression]
-        self.replace(self.read(with_origin=True).repartitionByRange(*order).sortWithinPartitions(*order))
+        rows = self._combine(self._current_writes(), with_origin=True)
+        self._write(rows.repartitionByRange(*self._order()), f"{MERGED}-{SNAPSHOT}")
 
     def superseded_folders(self) -> list[str]:
         """The folders that reads no longer need. Their owner may delete them once no running job does either."""
@@ -127,15 +134,24 @@ class KeyedTable:
         return [f"{self.path}/{name}" for name in self._folders() if name < newest and name not in current]
 
     def _write(self, rows: DataFrame, kind: str) -> str:
-        required = self._fields(with_origin=False).names
-        fields = [field for field in self._fields(with_origin=True) if field.name in (*required, *rows.columns)]
         number = max(map(_number, self._folders()), default=0) + 1
         folder = f"write={number:010d}-{kind}"
+        if MERGED not in kind:
+            rows = rows.withColumn(_WRITTEN, F.lit(number))
+        # An unknown origin is stored as null, because a filter cannot skip a file that lacks its column.
+        given = {*self._fields(with_origin=False).names, *rows.columns}
+        rows = rows.selectExpr(
+            *(
+                f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
+                for field in self._fields(with_origin=True)
+            )
+        )
+        if self.searchable or MERGED in kind:
+            rows = rows.sortWithinPartitions(*self._order())
         (
-            rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
-            .write.format(self.file_format)
+            rows.write.options(**(_SEARCHABLE_FILES if self.searchable else {}))
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.path}/{folder}")
+            .parquet(f"{self.path}/{folder}")
         )
         if number >= self.max_writes:
             self._merge_changes_if_many()
@@ -153,25 +169,26 @@ class KeyedTable:
             kind = UPSERT if any(name.endswith(UPSERT) for name in changes) else INSERT
             self._write(self._combine(changes, with_origin=True), f"{MERGED}-{kind}")
 
+    def _order(self) -> list[Column]:
+        return [F.expr(expression) for expression in (self.cluster_by or self.range_column, *self.keys) if expression]
+
     def _combine(self, writes: list[str], with_origin: bool) -> DataFrame:
         upserts = [name for name in writes if name.endswith(UPSERT)]
-        rows = self._scan([name for name in writes if name not in upserts], with_origin).drop("write")
+        rows = self._scan([name for name in writes if name not in upserts], with_origin)
         if not upserts:
             return rows
         changes = self._scan(upserts, with_origin)
         if len(upserts) > 1:
-            changes = keyed.last_per_key(changes, self.keys, ["write"])
+            changes = keyed.last_per_key(changes, self.keys, [_WRITTEN])
         return keyed.upsert(rows, changes, self.keys)
 
     def _scan(self, writes: list[str], with_origin: bool) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(self._fields(with_origin))
-        if not writes:
-            return reader.load([]).limit(0)
-        return reader.option("basePath", self.path).load([f"{self.path}/{name}" for name in writes])
+        rows = self.spark.read.schema(self._fields(with_origin)).parquet(*(f"{self.path}/{name}" for name in writes))
+        return rows if writes else rows.limit(0)
 
     def _fields(self, with_origin: bool) -> StructType:
         parts = [self.schema, self.origin_schema] if with_origin and self.origin_schema else [self.schema]
-        return StructType.fromDDL(", ".join(parts))
+        return StructType.fromDDL(", ".join([*parts, f"{_WRITTEN} BIGINT"]))
 
     def _current_writes(self) -> list[str]:
         """The last finished snapshot and the changes that count since. Other folders are not even looked into."""

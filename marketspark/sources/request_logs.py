@@ -24,9 +24,10 @@ RECORD_SCHEMA = (
     "rows_ingested BIGINT, path STRING, method STRING"
 )
 
-# The request paths that appear in records, and the start of the plain message for a failed download.
-RECOMMEND_PATH, PREDICT_PATH, INGEST_PATH = "/recommendation", "/predict", "/ingest"
+# The request paths that appear in records, and the starts of the plain messages for failures.
+RECOMMEND_PATH, PREDICT_PATH, INGEST_PATH, TRANSFORM_PATH = "/recommendation", "/predict", "/ingest", "/transform"
 INGEST_FAILURE = "Ingestion failed for "
+TRANSFORM_FAILURE = "Transform query failed: "
 
 _TIME_PREFIX = r"\A(?!0000)\d{4}/\d\d/\d\d \d\d:\d\d:\d\d "
 _TIME_LENGTH = len("yyyy/MM/dd HH:mm:ss")
@@ -36,10 +37,18 @@ def record_line(service: str, **members: Column) -> Column:
     """A record in the line format of ``service``. Members that are not given come from columns of their name."""
     members["service"] = F.lit(service)
     record = F.to_json(F.struct(*(members.get(name, F.col(name)).alias(name) for name in RECORD_MEMBERS[service])))
-    if service != API:
-        return record
+    return timed_line(record) if service == API else record
+
+
+def timed_line(text: Column) -> Column:
+    """A line of the API's log: the time ``logged_at``, a space and the text."""
     time = F.replace(F.substring(F.col("logged_at").cast("string"), 1, _TIME_LENGTH), F.lit("-"), F.lit("/"))
-    return F.concat(time, F.lit(" "), record)
+    return F.concat(time, F.lit(" "), text)
+
+
+def log_folder(path: str, service: str) -> str:
+    """The folder of one service's log under ``path``."""
+    return f"{path}/log_name={service}"
 
 
 def append_log_lines(lines: DataFrame, path: str) -> None:
@@ -47,12 +56,11 @@ def append_log_lines(lines: DataFrame, path: str) -> None:
     lines.select("log_name", "line").write.mode("append").partitionBy("log_name").text(path)
 
 
-def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` of the log files under ``path``, with the name of its folder as ``log_name``."""
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    log_name = F.substring_index(folder, "=", -1)
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return lines.select(log_name.alias("log_name"), F.col("value").alias("line"))
+def read_log_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
+    """Every ``line`` of the logs under ``path``, with its service's folder as ``log_name`` and maybe its ``file``."""
+    log_name = F.regexp_extract("_metadata.file_path", r"([^/=]+)(/upto-\d+)?/[^/]+\z", 1).alias("log_name")
+    file = [F.col("_metadata.file_path").alias("file")] if with_file else []
+    return spark.read.text(path, recursiveFileLookup=True).select(log_name, F.col("value").alias("line"), *file)
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:

@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketspark import schemas
 from marketspark.schemas import BAR_KEY, VENDOR_ROW_KEY
-from marketspark.session import apply_defaults
 from marketspark.sources.keyed_table import KeyedTable
 
 _FEATURES = "return_5d DOUBLE, volatility_20d DOUBLE, momentum_14d DECIMAL(13,4)"
 _PROBABILITIES = "p_bull DOUBLE, p_bear DOUBLE, p_sideways DOUBLE"
 
 # Sorted by year and then by ticker, a table serves both the daily insert and the lookup of one ticker.
-_YEAR = "year(date)"
+_BY_YEAR = {"cluster_by": "year(date)", "series_column": "ticker"}
 
 
 class Store:
     """The tables under ``root``, on any file system that Spark can write to. A table appears with its first write."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.root = root.rstrip("/")
         self.logs_path = f"{self.root}/logs"
+        self.json_responses_path = f"{self.root}/responses_json"
         self.tables: dict[str, KeyedTable] = {}
         self._declare_price_tables()
+        self._declare_market_tables()
         self._declare_ingest_tables()
         self._declare_model_tables()
         self._declare_serving_tables()
@@ -40,20 +43,36 @@ class Store:
         """The tables that exist, as they are now."""
         return {name: table.read() for name, table in self.tables.items() if table.exists()}
 
+    def snapshot(self, name: str) -> KeyedTable:
+        """The copy of the raw prices that goes by ``name``, whether or not it has been taken."""
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
+            raise ValueError(f"A snapshot's name may hold only letters, digits, '_', '.' and '-', got {name!r}")
+        return KeyedTable(self.spark, f"{self.root}/snapshots/{name}", schemas.BARS, BAR_KEY)
+
     def checkpoint_path(self, job: str) -> str:
         """Where a streaming job records its progress. It lies with the tables because they must stay in step."""
         return f"{self.root}/checkpoints/{job}"
 
-    def _declare(self, name: str, keys: tuple[str, ...], schema: str, **options: str) -> KeyedTable:
+    def _declare(self, name: str, keys: tuple[str, ...], schema: str, **options: object) -> KeyedTable:
         self.tables[name] = KeyedTable(self.spark, f"{self.root}/{name}", schema, keys, **options)
         return self.tables[name]
 
     def _declare_price_tables(self) -> None:
         origin = "ingest_id BIGINT, row_no BIGINT, document_id BIGINT"
         features = f"ticker STRING, date DATE, feature_version STRING, return_1d DOUBLE, {_FEATURES}"
-        self.raw_prices = self._declare("raw_prices", BAR_KEY, schemas.BARS, cluster_by=_YEAR, origin_schema=origin)
-        self.clean_prices = self._declare("clean_prices", BAR_KEY, schemas.BARS, cluster_by=_YEAR)
-        self.features = self._declare("features", BAR_KEY, features, cluster_by=_YEAR)
+        self.raw_prices = self._declare(
+            "raw_prices", BAR_KEY, schemas.BARS, origin_schema=origin, searchable=True, **_BY_YEAR
+        )
+        self.tickers = self._declare("tickers", ("ticker",), "ticker STRING", origin_schema="ingest_id BIGINT")
+        self.clean_prices = self._declare("clean_prices", BAR_KEY, schemas.BARS, **_BY_YEAR)
+        self.features = self._declare("features", BAR_KEY, features, **_BY_YEAR)
+        self.counted_bars = self._declare(
+            "counted_bars",
+            BAR_KEY,
+            "ticker STRING, date DATE, close DECIMAL(12,4), batch_id BIGINT",
+            searchable=True,
+            **_BY_YEAR,
+        )
         self.latest_features = self._declare(
             "latest_features",
             ("ticker",),
@@ -66,12 +85,33 @@ class Store:
             "feature STRING, ticker STRING, date DATE, full_value DOUBLE, truncated_value DOUBLE",
         )
 
+    def _declare_market_tables(self) -> None:
+        self.applied_splits = self._declare(
+            "applied_splits",
+            BAR_KEY,
+            "ticker STRING, date DATE, kind STRING, factor BIGINT, close_before DECIMAL(12,4), close DECIMAL(12,4)",
+        )
+        self.adjusted_prices = self._declare(
+            "adjusted_prices",
+            BAR_KEY,
+            "ticker STRING, date DATE, adjustment DOUBLE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
+            "volume DOUBLE",
+            **_BY_YEAR,
+        )
+        self.trading_calendar = self._declare(
+            "trading_calendar",
+            ("date",),
+            "date DATE, day_kind STRING, n_listed BIGINT, n_bars BIGINT, n_missing BIGINT",
+        )
+        self.missing_bars = self._declare("missing_bars", BAR_KEY, "ticker STRING, date DATE")
+
     def _declare_ingest_tables(self) -> None:
         self.ingest_receipts = self._declare(
             "ingest_receipts",
             ("ingest_id",),
             "ingest_id BIGINT, ticker STRING, status STRING, status_code INT, rows_ingested BIGINT, "
             "rows_inserted BIGINT",
+            origin_schema="requested_at TIMESTAMP_NTZ, request_id STRING, reason STRING",
         )
         self.rejected_downloads = self._declare("rejected_downloads", ("ingest_id",), "ingest_id BIGINT, reason STRING")
         self.rejected_documents = self._declare(
@@ -115,6 +155,12 @@ class Store:
             "run_id STRING, ticker STRING, fast INT, slow INT, n_long BIGINT, hit_rate DOUBLE, final_equity DOUBLE, "
             "max_drawdown DOUBLE",
         )
+        self.portfolio_backtests = self._declare(
+            "portfolio_backtests",
+            ("run_id", "date"),
+            "run_id STRING, date DATE, n_returns BIGINT, n_held BIGINT, portfolio_return DOUBLE, "
+            "benchmark_return DOUBLE, equity DOUBLE, benchmark_equity DOUBLE, drawdown DOUBLE",
+        )
 
     def _declare_serving_tables(self) -> None:
         self.responses = self._declare(
@@ -123,7 +169,8 @@ class Store:
             "request_no BIGINT, request_id STRING, ticker STRING, status_code INT, error STRING, "
             "model_version STRING, regime_probabilities MAP<STRING, DOUBLE>, confidence DOUBLE, risk_signal STRING, "
             "top_features ARRAY<STRING>",
-            file_format="json",
+            origin_schema="received_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ, http_method STRING, "
+            "last_ingest_at TIMESTAMP_NTZ",
         )
         self.decisions = self._declare(
             "decisions",
@@ -144,6 +191,7 @@ class Store:
             ("line_id",),
             "line_id BIGINT, path STRING, hour_start TIMESTAMP_NTZ, status_code INT, latency_ms BIGINT",
             range_column="hour_start",
+            searchable=True,
         )
         self.request_metrics = self._declare(
             "request_metrics",
@@ -151,6 +199,13 @@ class Store:
             "path STRING, hour_start TIMESTAMP_NTZ, n_requests BIGINT, n_4xx BIGINT, n_5xx BIGINT, "
             "error_rate DOUBLE, mean_latency_ms DOUBLE, max_latency_ms BIGINT",
         )
+        self.collected_lines = self._declare(
+            "collected_lines",
+            ("line_id",),
+            "line_id BIGINT, service STRING, hour_start TIMESTAMP_NTZ, kind STRING",
+            range_column="hour_start",
+            searchable=True,
+        )
         self.log_health = self._declare(
             "log_health",
             ("service", "hour_start"),
@@ -174,6 +229,7 @@ class Store:
             ("decision_id",),
             "decision_id BIGINT, ticker STRING, day DATE, regime STRING, confidence DOUBLE",
             range_column="day",
+            searchable=True,
         )
         self.regime_mix = self._declare(
             "regime_mix",

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep a store up to date.
 
-Bars arrive years late as a matter of course, and a watermark would drop them. Most of these jobs
+Bars arrive years late as a matter of course, and a watermark would drop them. These jobs
 therefore keep their state in the store's tables and make each micro-batch safe to repeat.
 """

@@ -6,7 +6,7 @@ before writing anything of a batch that holds an invalid one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.models import markov
@@ -16,7 +16,7 @@ from marketspark.operators.quality import require_valid
 from marketspark.plans.transform import repair_clean
 from marketspark.plans.workflows import daily_update
 from marketspark.schemas import BAR_KEY
-from marketspark.session import cached
+from marketspark.sources.pruning import among
 from marketspark.sources.store import Store
 from marketspark.streaming.runner import StreamJob
 
@@ -37,24 +37,25 @@ def transform_job(store: Store) -> StreamJob:
 
 
 def latest_features_job(store: Store) -> StreamJob:
-    """Keep each ticker's newest features in the serving table, from a stream that carries each bar once.
+    """Keep each ticker's newest features in the serving table.
 
-    A ticker's row holds the 21 closes that its features need, so no history is read. It also holds the id
-    of the last batch applied to it, so that a repeated batch is not counted twice.
+    A ticker's row holds the 21 closes that its features need, so no history is read. A bar counts in the batch that
+    first brought its key, and the row holds the id of the last batch applied to it, so nothing is counted twice.
     """
     kept = WARM_UP_BARS + 1
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("ticker").agg(F.count("*").alias("n_arrived"))
-        newest = batch.withColumn("place", F.row_number().over(newest_first)).where(F.col("place") <= kept)
-        arrivals = newest.groupBy("ticker").agg(F.collect_list(F.struct("date", "close")).alias("arrived"))
+        closes = batch.select(*BAR_KEY, "close", F.lit(batch_id).alias("batch_id"))
+        store.counted_bars.insert_new(closes.dropDuplicates(list(BAR_KEY)))
+        new = store.counted_bars.read().where(F.col("batch_id") == batch_id)
+        arrivals = new.groupBy("ticker").agg(
+            F.count("*").alias("n_arrived"), F.collect_list(F.struct("date", "close")).alias("arrived")
+        )
         known = store.latest_features.read(with_origin=True).select("ticker", "n_bars", "recent_bars", "batch_id")
         merged = (
-            arrivals.join(counts, "ticker")
-            .join(known, "ticker", "left")
+            arrivals.join(known, "ticker", "left")
             .where(F.col("batch_id").isNull() | (F.col("batch_id") < batch_id))
-            .withColumn("candidates", F.array_union("arrived", F.coalesce("recent_bars", "arrived")))
+            .withColumn("candidates", F.concat("arrived", F.coalesce("recent_bars", F.array())))
             .select(
                 "ticker",
                 F.expr("coalesce(n_bars, 0) + n_arrived AS n_bars"),
@@ -78,7 +79,8 @@ def retraining_job(store: Store) -> StreamJob:
         if not store.ticker_models.read().where(F.col("version") == batch_id).isEmpty():
             return
         _store_bars(store, batch)
-        history = store.raw_prices.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")
+        tickers = batch.select("ticker").distinct()
+        history = store.raw_prices.read().where(among(tickers, "ticker")).join(tickers, "ticker", "left_semi")
         store.ticker_models.append(markov.fit(markov.transitions(history)).withColumn("version", F.lit(batch_id)))
 
     return StreamJob("retraining", store, "raw_prices", apply, require_valid)
@@ -90,5 +92,4 @@ def newest_ticker_models(store: Store) -> DataFrame:
 
 
 def _store_bars(store: Store, batch: DataFrame) -> None:
-    with cached(batch):
-        store.raw_prices.insert_new(batch.dropDuplicates(list(BAR_KEY)), picked_from=batch)
+    store.raw_prices.insert_new(batch.dropDuplicates(list(BAR_KEY)))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketspark.session import apply_defaults, scratch_path
+from marketspark.session import scratch_path
 from marketspark.sources.inputs import stream_input
 from marketspark.sources.store import Store
 
@@ -17,27 +19,27 @@ from marketspark.sources.store import Store
 class StreamJob:
     """A job that reads files of the input ``table`` as they land and applies each micro-batch to a store.
 
-    ``prepare`` holds the steps that run as part of the stream itself. ``apply`` gets each prepared
-    micro-batch with its id, and must be safe to repeat: after a stop Spark delivers the last one again.
-    A job with ``settings`` runs in a session of its own, so that they affect nothing else.
+    A batch holds all files that have landed since the last. ``prepare`` holds the steps that run as part of the stream
+    itself. ``apply`` gets each prepared micro-batch with its id, and must be safe to repeat: after a stop Spark
+    delivers the last one again. Several tables land in subfolders of their names and arrive ``side_by_side``.
     """
 
     name: str
     store: Store
-    table: str
+    table: str | tuple[str, ...]
     apply: Callable[[DataFrame, int], None]
     prepare: Callable[[DataFrame], DataFrame] | None = None
-    settings: Mapping[str, str] = field(default_factory=dict)
 
-    def start(self, landing: str, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
+    def start(self, landing: str, every: str | None = None) -> StreamingQuery:
         """Resume from the job's checkpoint. It stops when it has caught up, unless told to poll ``every`` so often."""
-        spark = apply_defaults(self.store.spark.newSession()) if self.settings else self.store.spark
-        for name, value in self.settings.items():
-            spark.conf.set(name, value)
-        stream = stream_input(spark, landing, self.table, max_files_per_batch)
+        spark = self.store.spark
+        if isinstance(self.table, str):
+            stream = stream_input(spark, landing, self.table)
+        else:
+            stream = side_by_side({name: stream_input(spark, f"{landing}/{name}", name) for name in self.table})
         if self.prepare:
             stream = self.prepare(stream)
-        writer = stream.writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = stream.writeStream.foreachBatch(self.apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", self.store.checkpoint_path(self.name)).start()
 
@@ -45,9 +47,28 @@ class StreamJob:
         """Process everything that has landed since the last run, and wait for that."""
         self.start(landing).awaitTermination()
 
+    def land(self, delivery: DataFrame, landing: str) -> None:
+        """Put rows where the job finds them."""
+        if isinstance(self.table, str):
+            delivery.write.mode("append").parquet(landing)
+        else:
+            for name in self.table:
+                one_side(delivery, name).write.mode("append").parquet(f"{landing}/{name}")
+
     def replay(self, deliveries: Iterable[DataFrame]) -> None:
         """Build a new store from history: land the deliveries one by one, restarting the job for each."""
         landing = scratch_path(self.store.spark, "landing")
         for delivery in deliveries:
-            delivery.write.mode("append").parquet(landing)
+            self.land(delivery, landing)
             self.catch_up(landing)
+
+
+def side_by_side(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Several tables as one, in which each row is a struct in the column of its table's name."""
+    wrapped = (rows.select(F.struct("*").alias(name)) for name, rows in tables.items())
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), wrapped)
+
+
+def one_side(rows: DataFrame, name: str) -> DataFrame:
+    """One of the tables that were put ``side_by_side``."""
+    return rows.where(F.col(name).isNotNull()).select(f"{name}.*")

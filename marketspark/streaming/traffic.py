@@ -1,4 +1,4 @@
-"""Streaming jobs over requests, logs and served predictions.
+"""Streaming jobs over logs and served predictions.
 
 The jobs that aggregate by event time store each distinct record once and recompute the periods that a batch
 touches. A late record thus counts in its own period, and a redelivered one counts once, however late it comes.
@@ -6,82 +6,49 @@ touches. A late record thus counts in its own period, and a redelivered one coun
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.times import MICROS_PER_SECOND, as_utc, epoch_micros, hour_start
+from marketspark.functions.times import MICROS_PER_SECOND, epoch_micros, hour_start
+from marketspark.operators.calendar import each_day
 from marketspark.operators.joins import lookup_join
+from marketspark.operators.log_health import classified_lines, hourly_line_counts
 from marketspark.operators.predictions import ACTIVE, MIX_DAYS, moving_regime_mix, periods_holding, usable_predictions
-from marketspark.operators.ranking import value_range
-from marketspark.operators.serving import answer_requests
 from marketspark.operators.traffic import TRACE_SECONDS, hourly_metrics, traces
-from marketspark.session import cached, materialized
-from marketspark.sources.request_logs import API, MODEL, RECOMMEND_PATH, delivered_records, parse_log_lines
+from marketspark.session import cached
+from marketspark.sources.keyed_table import KeyedTable
+from marketspark.sources.pruning import from_first
+from marketspark.sources.request_logs import API, MODEL, RECOMMEND_PATH, delivered_records
 from marketspark.sources.store import Store
 from marketspark.streaming.runner import StreamJob
 
 
-def inference_job(store: Store, answers: DataFrame) -> StreamJob:
-    """Answer each request exactly once, from ``ticker_answers`` that are computed once for the whole stream."""
-    fixed = materialized(answers)
-    return StreamJob(
-        "inference", store, "api_requests", lambda batch, _: store.responses.insert_new(answer_requests(batch, fixed))
-    )
-
-
 def request_metrics_job(store: Store) -> StreamJob:
     """Keep the hourly traffic, error rate and latency of each API path up to date."""
-    period = ["path", "hour_start"]
 
     def prepare(lines: DataFrame) -> DataFrame:
         records = delivered_records(lines, API).withColumn("hour_start", hour_start(F.col("logged_at")))
-        return records.select("line_id", *period, "status_code", "latency_ms").dropna(subset=["path", "status_code"])
+        calls = records.select("line_id", "path", "hour_start", "status_code", "latency_ms")
+        return calls.dropna(subset=["path", "status_code"])
 
     def apply(batch: DataFrame, _: int) -> None:
-        with cached(batch.dropDuplicates(["line_id"])) as calls:
-            store.api_calls.insert_new(calls)
-            nearby = store.api_calls.read().where(F.col("hour_start").between(*value_range(calls, "hour_start")))
-            touched = hourly_metrics(nearby).join(calls.select(*period).distinct(), period, "left_semi")
-            store.request_metrics.upsert(touched)
+        _update_hours(batch, store.api_calls, hourly_metrics, store.request_metrics)
 
     return StreamJob("request_metrics", store, "service_logs", apply, prepare)
 
 
-def log_health_job(store: Store, max_disorder: str = "1 hour", state_partitions: int | None = None) -> StreamJob:
+def log_health_job(store: Store) -> StreamJob:
     """Count each service's collected lines per hour, and how many were records, messages or damaged.
 
-    A missing hour is an outage of the service or its collector. Unlike the time of an event, the time of
-    collection only moves forward, give or take ``max_disorder``. A watermark therefore loses nothing here,
-    and keeps the state for redeliveries and open hours small. The first start fixes the number of
-    ``state_partitions``, by default one per core; each of them writes files in every batch.
+    The lines may land in any order, such as one service's log after another's.
     """
-    settings = {
-        "spark.sql.shuffle.partitions": str(state_partitions or store.spark.sparkContext.defaultParallelism),
-        # Counts are published as they change, so a batch without lines has nothing to add.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
 
-    def prepare(lines: DataFrame) -> DataFrame:
-        is_damaged = F.expr("NOT is_record AND coalesce(message = '' OR startswith(message, '{'), true)")
-        collected = F.timestamp_micros(epoch_micros(F.col("collected_at")))
-        return (
-            parse_log_lines(lines)
-            .select("line_id", "service", "is_record", is_damaged.alias("is_damaged"), collected.alias("collected"))
-            .withWatermark("collected", max_disorder)
-            .dropDuplicates(["line_id", "collected"])
-            .groupBy("service", F.window("collected", "1 hour"))
-            .agg(
-                F.count("*").alias("n_lines"),
-                F.count_if("is_record").alias("n_records"),
-                F.count_if("is_damaged").alias("n_damaged"),
-            )
-        )
-
-    def apply(hours: DataFrame, _: int) -> None:
-        derived = {"hour_start": as_utc(F.col("window.start")), "n_messages": F.expr("n_lines - n_records - n_damaged")}
-        store.log_health.upsert(hours.withColumns(derived))
-
-    return StreamJob("log_health", store, "service_logs", apply, prepare, settings)
+    def apply(batch: DataFrame, _: int) -> None:
+        _update_hours(batch, store.collected_lines, hourly_line_counts, store.log_health)
+
+    return StreamJob("log_health", store, "service_logs", apply, classified_lines)
 
 
 def regime_mix_job(store: Store, period_days: int = MIX_DAYS) -> StreamJob:
@@ -91,10 +58,10 @@ def regime_mix_job(store: Store, period_days: int = MIX_DAYS) -> StreamJob:
         usable = usable_predictions(batch, ACTIVE)
         with cached(usable.selectExpr("decision_id", "ticker", "day", "predicted AS regime", "confidence")) as arrived:
             store.predicted_regimes.insert_new(arrived)
-            first, last = value_range(arrived, "day")
-            in_reach = F.col("day").between(F.date_sub(first, period_days - 1), F.date_add(last, period_days - 1))
             days = arrived.select("ticker", "day").distinct()
-            stored = store.predicted_regimes.read().where(in_reach)
+            around = each_day(F.date_sub("day", period_days - 1), F.date_add("day", period_days - 1))
+            in_reach = arrived.select("day").distinct().select(around.alias("day"))
+            stored = store.predicted_regimes.read().where(from_first(in_reach, "day", "day"))
             nearby = lookup_join(stored, days.select("ticker").distinct(), ["ticker"], "left_semi")
             touched = days.select("ticker", periods_holding("day", period_days).alias("period_start"))
             store.regime_mix.upsert(moving_regime_mix(nearby, period_days).join(touched, touched.columns, "left_semi"))
@@ -129,6 +96,16 @@ def finish_traces(store: Store, within_seconds: int = TRACE_SECONDS) -> None:
     _append_traces(store, store.open_trace_records.read(), within_seconds)
 
 
+def _update_hours(
+    batch: DataFrame, lines: KeyedTable, summarize: Callable[[DataFrame], DataFrame], hours: KeyedTable
+) -> None:
+    """Store the batch's new lines, and summarize again only the hours that it has lines in."""
+    with cached(batch.dropDuplicates(["line_id"])) as arrived:
+        lines.insert_new(arrived)
+        nearby = lines.read().where(from_first(arrived, "hour_start", "hour_start"))
+        hours.upsert(summarize(nearby).join(arrived.select(*hours.keys).distinct(), list(hours.keys), "left_semi"))
+
+
 def _append_traces(store: Store, records: DataFrame, within_seconds: int) -> None:
     api, model = (records.where(F.col("service") == service) for service in (API, MODEL))
     store.request_traces.insert_new(traces(api, model, within_seconds))

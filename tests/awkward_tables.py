@@ -57,7 +57,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     tables["clean_prices"] += series("FLAT", [5, 6] * 30, "2024-05-01")
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return tables | {"branch_logs": tables["service_logs"]}
 
 
 def _near(rng: random.Random, spread: int) -> datetime.datetime:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import importlib
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -123,6 +124,11 @@ def run_cases_together(request: pytest.FixtureRequest, case: Callable[..., objec
         pool.shutdown(cancel_futures=True)
 
 
+def expected_sql(query: Callable) -> str | None:
+    """The DuckDB SQL that states a ready-made query's result, or None where SQL cannot."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as database:

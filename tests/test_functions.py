@@ -108,7 +108,7 @@ def test_a_text_must_be_exactly_one_json_object(spark):
         ("STRING", '"\\u00e9\\n"', "é\n", ["5", "true", '["a"]', "{}"]),
         ("INT", "-7", -7, ['"7"', "7.0", "7e0", "true", "2147483648"]),
         ("DOUBLE", "7", 7.0, ['"7"', "true", "[7]", "1e999"]),
-        ("ARRAY<STRING>", '["a"]', ["a"], ['"a"', "[1]", '["a", null]']),
+        ("ARRAY<STRING>", '["a", null]', ["a", ""], ['"a"', "[1]", '["a", []]']),
         ("MAP<STRING, DOUBLE>", '{"a": 1, "a": 0.5}', {"a": 0.5}, ["[1]", '{"a": "1"}']),
     ],
 )

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketspark.operators import keyed
+from marketspark.session import MAX_LISTED_VALUES
 from marketspark.sources.keyed_table import KeyedTable
 from tests.support import rows, table
 
@@ -104,4 +105,25 @@ def test_changes_that_have_outgrown_the_snapshot_become_a_new_one(target, batch)
     target.create()
     for key in range(3):
         target.upsert(batch((key, "a")))
-    assert target.snapshot_version() == target.version() and target.read().count() == 3
+    assert [folder.partition("-")[2] for folder in folders_read(target)] == ["merged-snapshot"]
+    assert target.read().count() == 3 and target.replaced_version() == 1
+
+
+def test_neither_a_merge_nor_a_compaction_counts_as_a_change(target, batch):
+    target = replace(target, max_writes=3)
+    target.replace(batch((0, random.Random(1).randbytes(100_000).hex())))
+    for key in range(1, 6):
+        version = target.version()
+        target.upsert(batch((key, "new")))
+        assert rows(target.written_since(version)) == [(key, "new")]
+    target.compact()
+    assert rows(target.written_since(version)) == [(5, "new")]
+
+
+def test_clashes_are_found_among_more_late_keys_than_a_filter_lists(spark, target):
+    def keys(step):
+        return spark.range(0, 6 * MAX_LISTED_VALUES, step).selectExpr("int(id)", f"'{step}' AS value")
+
+    target.insert_new(keys(3))
+    target.insert_new(keys(2))
+    assert rows(target.read().groupBy("value").count()) == [("2", 2 * MAX_LISTED_VALUES), ("3", 2 * MAX_LISTED_VALUES)]

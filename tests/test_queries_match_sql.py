@@ -2,8 +2,8 @@
 
 import pytest
 
-from marketspark.queries.index import QUERIES, expected_sql
-from tests.support import assert_same, run_cases_together, run_sql
+from marketspark.queries.index import QUERIES
+from tests.support import assert_same, expected_sql, run_cases_together, run_sql
 
 STATED_IN_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
 

@@ -7,19 +7,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marketspark.operators.ranking import split_in_order
-from marketspark.operators.serving import ticker_answers
 from marketspark.plans import workflows
 from marketspark.plans.bootstrap import bootstrap
 from marketspark.plans.features import build_features
+from marketspark.plans.promotion import retrain_and_promote
 from marketspark.plans.releases import release_pooled_markov
 from marketspark.plans.transform import transform
+from marketspark.sources import files
 from marketspark.sources.inputs import read_input
 from marketspark.sources.keyed_table import KeyedTable
+from marketspark.sources.request_logs import TRANSFORM_PATH, read_log_lines
 from marketspark.sources.store import Store
-from marketspark.streaming import bars, traffic
+from marketspark.streaming import bars, serving, traffic
+from marketspark.streaming.runner import side_by_side
 from tests.support import assert_same, day, run_cases_together
 
 COLLECTION_TIME = "bigint(collected_at - TIMESTAMP_NTZ '2025-01-01')"
+CALL_TIME = "bigint(coalesce(ingest_requests.requested_at, api_requests.received_at) - TIMESTAMP_NTZ '2025-01-01')"
 
 # Each streaming job, and the order in which its rows arrive.
 STREAMS = {
@@ -27,13 +31,14 @@ STREAMS = {
     "streaming transform": (bars.transform_job, "xxhash64(date)"),
     "latest features": (bars.latest_features_job, "xxhash64(date)"),
     "retraining": (bars.retraining_job, "xxhash64(date)"),
-    "inference": (traffic.inference_job, "request_no"),
+    "inference": (serving.inference_job, "request_no"),
+    "ingest and serve": (serving.ingest_and_serve_job, CALL_TIME),
     "request metrics": (traffic.request_metrics_job, "line_id"),
-    "log health": (traffic.log_health_job, COLLECTION_TIME),
+    "log health": (traffic.log_health_job, "xxhash64(line_id)"),
     "request traces": (traffic.request_traces_job, COLLECTION_TIME),
     "regime mix": (traffic.regime_mix_job, "decision_id"),
 }
-BATCH_JOBS = ["workflow", "daily update", "backfill", "bootstrap", "release"]
+BATCH_JOBS = ["promotion", "workflow", "daily update", "backfill", "bootstrap", "release"]
 
 
 class Stop(Exception):
@@ -76,11 +81,15 @@ def prepare_batch_job(name, given, stores):
         store.raw_prices.replace(given("raw_prices"))
         transform(store)
         build_features(store)
+    for store in stores if name == "promotion" else ():
+        for table in ("raw_prices", "model_registry", "model_activations"):
+            store.table(table).replace(given(table))
     workflow_inputs = [given(table) for table in ("ingest_requests", "vendor_bars", "api_requests")]
     return {
         "workflow": lambda store: workflows.ingest_transform_recommend(store, *workflow_inputs),
         "daily update": lambda store: workflows.daily_update(store, given("vendor_bars")),
         "backfill": lambda store: workflows.backfill(store, given("vendor_bars"), day("2024-01-01"), day("2025-06-30")),
+        "promotion": lambda store: retrain_and_promote(store, given("vendor_bars"), given("served_predictions"), "v"),
         "bootstrap": lambda store: bootstrap(store, given("raw_prices")),
         "release": lambda store: release_pooled_markov(store, given("raw_prices"), "v", day("2024-07-01")),
     }[name]
@@ -89,13 +98,17 @@ def prepare_batch_job(name, given, stores):
 def prepare_stream(name, given, stores, landing):
     """Let both stores take in a first delivery, and land a second one."""
     make_job, arrival = STREAMS[name]
-    arguments = [ticker_answers(given("raw_prices"))] if name == "inference" else []
+    arguments = [lambda: given("vendor_bars")] if name == "ingest and serve" else []
     jobs = [make_job(store, *arguments) for store in stores]
-    first, second = split_in_order(given(jobs[0].table), F.expr(arrival), 2)
-    first.write.parquet(landing)
+    for store in stores if name in ("inference", "ingest and serve") else ():
+        store.raw_prices.replace(given("raw_prices"))
+    tables = jobs[0].table
+    history = given(tables) if isinstance(tables, str) else side_by_side({table: given(table) for table in tables})
+    first, second = split_in_order(history, F.expr(arrival), 2)
+    jobs[0].land(first, landing)
     for job in jobs:
         job.catch_up(landing)
-    second.write.mode("append").parquet(landing)
+    jobs[0].land(second, landing)
     return lambda store: make_job(store, *arguments).catch_up(landing)
 
 
@@ -107,7 +120,18 @@ def outcome_of(spark, folders, tmp_path_factory, request):
         return read_input(spark, folders["awkward"], table)
 
     def final_tables(store):
-        return {name: table.drop("registered_at", "folder").toArrow() for name, table in store.contents().items()}
+        tables = store.contents()
+        if files.exists(spark, store.logs_path):
+            # Each attempt at a transform is a call of its own, and is rightly logged again.
+            tables["logs"] = read_log_lines(spark, store.logs_path).where(~F.col("line").contains(TRANSFORM_PATH))
+        if files.exists(spark, store.json_responses_path):
+            tables["JSON responses"] = spark.read.text(store.json_responses_path, recursiveFileLookup=True)
+        if "model_registry" in tables:
+            log_loss = F.get_json_object("metrics", "$.log_loss").try_cast("double")
+            tables["model_registry"] = tables["model_registry"].where("model_version = 'v'").withColumns(
+                {"metrics": log_loss} | {name: F.get(name, 1) for name in ("bull_weights", "bear_weights")}
+            )
+        return {name: table.drop("registered_at", "folder").toArrow().flatten() for name, table in tables.items()}
 
     def run(name):
         smooth, stopped = stores = [Store(spark, str(root / name / kind)) for kind in ("smooth", "stopped")]

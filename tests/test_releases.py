@@ -23,9 +23,9 @@ PASSING = {
 }
 
 
-def promote(store, folder):
+def promote(store, folder, version="candidate"):
     inputs = (read_input(store.spark, folder, name) for name in ("vendor_bars", "served_predictions"))
-    return retrain_and_promote(store, *inputs, "candidate").first()
+    return retrain_and_promote(store, *inputs, version).first()
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
@@ -84,14 +84,14 @@ def test_a_rollback_skips_unregistered_versions_and_a_retry_does_not_undo_it(spa
         ({"n_validation": 0}, "too little history to validate"),
         ({"validation_brier": 0.6}, "no better than the label shares in validation"),
         ({"n_shadow": 99}, "too few shadow decisions"),
-        ({"shadow_brier": 0.499}, "no better than the served predictions in shadow"),
+        ({"shadow_brier": 0.499}, "no better than the active version in shadow"),
     ],
 )
 def test_the_promotion_gates(change, objection):
     assert PromotionPolicy().objection(PASSING | change) == objection
 
 
-def test_a_better_candidate_is_activated_once_and_can_serve(spark, folders):
+def test_a_better_candidate_is_activated_once_and_neither_its_twin_nor_a_worse_one_replaces_it(spark, folders):
     store = new_store(spark, folders["sample"], "raw_prices", "model_registry", "model_activations")
     incumbent, verdict = releases.active_version(store), promote(store, folders["sample"])
     assert verdict.promoted and verdict.previous_version == incumbent and verdict.shadow_brier < verdict.incumbent_brier
@@ -104,6 +104,16 @@ def test_a_better_candidate_is_activated_once_and_can_serve(spark, folders):
     assert set(json.loads(entry.metrics)) == {"accuracy", "log_loss"}
     assert serve.score_history(store, store.raw_prices.read(), activations, registry) == "candidate"
 
+    twin = promote(store, folders["sample"], "twin")
+    assert twin.shadow_brier == pytest.approx(twin.incumbent_brier) == pytest.approx(verdict.shadow_brier)
+    # Stored in advance, this version has learnt bull for bear, while its walk-forward validation still passes.
+    early = labelled_examples(store.raw_prices.read().where("date < '2024-01-01'"))
+    train.train_logistic(store, early.replace({"bull": "bear", "bear": "bull"}, subset="actual"), "worse")
+    worse = promote(store, folders["sample"], "worse")
+    assert worse.shadow_brier > worse.incumbent_brier
+    assert twin.reason == worse.reason == "no better than the active version in shadow"
+    assert releases.active_version(store) == "candidate"
+
 
 def test_a_candidate_that_bad_ticks_have_spoilt_is_registered_but_the_old_version_stays(spark, folders):
     store = new_store(spark, folders["awkward"], "raw_prices", "model_registry", "model_activations")

@@ -5,11 +5,14 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from marketspark.operators.serving import as_prediction
+from marketspark.models import markov
+from marketspark.operators.serving import answer_as_of, as_prediction
+from marketspark.operators.traffic import daily_error_rates
 from marketspark.plans import serve
 from marketspark.plans.bootstrap import bootstrap, starter_seed
 from marketspark.schemas import API_REQUESTS, MODEL_ACTIVATIONS
 from marketspark.sources.inputs import read_input
+from marketspark.sources.request_logs import delivered_records, read_log_lines
 from tests.support import api_request, bars, day, moment, rows, series, table
 
 
@@ -26,7 +29,7 @@ def test_every_request_gets_one_json_response(spark, store):
     for _ in range(2):
         serve.recommend(store, requests_for(spark, "\t aapl\n", "APPL", "  ", None), version="v7")
 
-    files = Path(store.responses.path).glob("*/part-*")
+    files = Path(store.json_responses_path).glob("*/part-*")
     written = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     answered, *refused = sorted(written, key=lambda response: response["request_no"])
     assert answered == {
@@ -57,6 +60,20 @@ def test_another_scorer_can_serve_and_a_missing_score_gives_502(spark, store):
         ("AAPL", 502, "model request failed", None, None),
         ("MSFT", 200, None, "v0.1.0", "high"),
     ]
+    records = delivered_records(read_log_lines(spark, store.logs_path), "api", "model")
+    logged = [("api", "AAPL", 502), ("api", "MSFT", 200), ("model", "MSFT", 200)]
+    assert rows(records, "service", "ticker", "status_code") == logged
+    assert rows(daily_error_rates(records.where("service = 'api'")), "n_requests", "rate_5xx") == [(2, 0.5)]
+
+
+def test_bars_from_a_request_s_day_on_cannot_change_its_markov_answer(spark):
+    known = series("A", [10] * 8, "2024-12-29")
+
+    def answer(prices):
+        history = bars(spark, prices)
+        return rows(answer_as_of(requests_for(spark, "a"), history, markov.running_scorer(history)), "confidence")
+
+    assert answer(known) == answer(known + series("A", [50, 5, 70], "2025-01-06")) == [(0.6,)]
 
 
 def test_decisions_record_their_status_version_and_feature_date(spark, store, folders):

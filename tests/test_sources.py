@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from marketspark.plans.serve import log_requests
+from marketspark.plans.serve import recommend
 from marketspark.queries.explore import preview_tables
 from marketspark.schemas import API_REQUESTS, BAR_COLUMNS, INGEST_REQUESTS
 from marketspark.session import cached, materialized, shared_folder
@@ -86,13 +86,13 @@ def test_logs_that_the_services_wrote_themselves_can_be_read(spark, tmp_path):
     ]
 
 
-def test_each_service_appends_in_its_own_format(spark, tmp_path):
-    requests = table(spark, API_REQUESTS, [api_request(1, "a", 'say "hi"\\')])
-    for _ in range(2):
-        log_requests(requests, bars(spark, series("A", [1])), str(tmp_path))
+def test_each_service_appends_in_its_own_format(spark, store, tmp_path):
+    for number in (1, 2, 2):
+        requests = table(spark, API_REQUESTS, [api_request(number, "a", 'say "hi"\\')])
+        recommend(store, requests, raw=bars(spark, series("A", [1])))
 
     def lines(service):
-        return [line for file in tmp_path.glob(f"*={service}/part-*") for line in file.read_text().splitlines()]
+        return [line for file in tmp_path.rglob(f"*={service}/*/part-*") for line in file.read_text().splitlines()]
 
     shared = {"request_id": 'say "hi"\\', "ticker": "A", "model_version": "v0.1.0", "status_code": 200}
     api = shared | {"latency_ms": 12, "path": "/recommendation", "method": "GET", "service": "api"}

@@ -5,11 +5,15 @@ import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from marketspark.operators.serving import ticker_answers
+from marketspark.operators.ranking import split_in_order
+from marketspark.plans.ingest import load_downloads
 from marketspark.schemas import INPUT_TABLES
-from marketspark.streaming import bars, traffic
-from tests.support import api_request, bar, closes, day, moment, rows, series, table, vendor_bar
+from marketspark.sources.inputs import read_input
+from marketspark.streaming import bars, serving, traffic
+from marketspark.streaming.runner import side_by_side
+from tests.support import api_request, bar, closes, day, moment, rows, series, table, vendor_bar, vendor_bars
 
 
 def replay(job, *deliveries):
@@ -26,7 +30,8 @@ def test_a_download_is_never_too_old_and_an_invalid_one_is_set_aside(store):
     first = [vendor_bar(1, 1, "A", "2025-01-02", 1)]
     late = [vendor_bar(2, 1, "A", "2025-01-02", 2), vendor_bar(2, 2, "A", "1990-01-02", 2)]
     invalid = [vendor_bar(3, 1, "B", "2025-01-02", 3), vendor_bar(3, 2, "B", None, 3)]
-    replay(bars.ingest_job(store), first, first + late + invalid)
+    one_row_per_file = vendor_bars(store.spark, first + late + invalid).repartitionByRange(5, "ingest_id", "row_no")
+    bars.ingest_job(store).replay([vendor_bars(store.spark, first), one_row_per_file])
     assert closes(store.raw_prices.read()) == [("A", "1990-01-02", 2), ("A", "2025-01-02", 1)]
     assert rows(store.rejected_downloads.read()) == [(3, "not_null")]
 
@@ -44,10 +49,51 @@ def test_only_tickers_with_new_bars_get_a_new_model_version_and_old_versions_sta
     assert rows(stays, "ticker", "version", "n_transitions") == [("A", 0, 1), ("A", 1, 2), ("B", 0, 1)]
 
 
-def test_a_request_that_comes_again_in_a_later_batch_is_answered_once(spark, store):
-    answers = ticker_answers(table(spark, "ticker STRING", [("A",)]))
-    replay(traffic.inference_job(store, answers), [api_request(1, "a")], [api_request(1, "a"), api_request(2, "b")])
-    assert rows(store.responses.read(), "request_no", "status_code") == [(1, 200), (2, 404)]
+def test_a_request_is_answered_once_and_a_ticker_ingested_meanwhile_is_known(spark, store, tmp_path):
+    job, landing = serving.inference_job(store), str(tmp_path / "landing")
+
+    def deliver(*requests):
+        job.land(table(spark, INPUT_TABLES[job.table], requests).coalesce(1), landing)
+
+    load_downloads(store, vendor_bars(spark, [vendor_bar(1, 1, "A", "2025-01-02", 1)]))
+    deliver(api_request(1, "a"), api_request(2, "b"))
+    stream = job.start(landing, every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        load_downloads(store, vendor_bars(spark, [vendor_bar(2, 1, "B", "2025-01-02", 1)]))
+        deliver(api_request(2, "b"), api_request(3, "b"))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows(store.responses.read(), "request_no", "status_code") == [(1, 200), (2, 404), (3, 200)]
+    assert spark.read.text(store.json_responses_path, recursiveFileLookup=True).count() == 3
+    assert all(file.endswith(".parquet") for file in store.responses.read().inputFiles())
+
+
+def test_only_a_successful_ingest_at_or_before_a_request_makes_its_ticker_known(spark, store):
+    asked_at = moment("2025-01-06 10:00")
+    ingests = [(1, asked_at, None, "tied"), (2, moment("2025-01-06 10:01"), None, "later"), (3, asked_at, None, "bad")]
+    downloads = [vendor_bar(number, 1, "x", "2025-01-02", price) for number, price in ((1, 5), (2, 5), (3, -5))]
+    requests = [api_request(number, ticker) for number, ticker in enumerate(["tied", "later", "bad"])]
+    calls = {"ingest_requests": ingests, "api_requests": requests}
+    job = serving.ingest_and_serve_job(store, lambda: vendor_bars(spark, downloads))
+    job.replay([side_by_side({name: table(spark, INPUT_TABLES[name], records) for name, records in calls.items()})])
+    answers = rows(store.responses.read(with_origin=True), "ticker", "status_code", "last_ingest_at")
+    assert answers == [("BAD", 404, None), ("LATER", 404, None), ("TIED", 200, asked_at)]
+    assert rows(store.raw_prices.read(), "ticker") == [("LATER",), ("TIED",)]
+
+
+def test_a_redelivered_bar_counts_once_in_the_latest_features(store):
+    history = series("A", range(1, 31))
+    replay(bars.latest_features_job(store), history[:25] * 2, history)
+    assert rows(store.latest_features.read(), "n_bars", "momentum_14d") == [(30, 14)]
+
+
+@pytest.mark.parametrize("arrival", ["length(log_name)", "bigint(TIMESTAMP_NTZ '2026-01-01' - collected_at)"])
+def test_log_health_counts_every_line_when_logs_land_per_service_or_newest_first(spark, store, folders, arrival):
+    lines = read_input(spark, folders["sample"], "service_logs")
+    traffic.log_health_job(store).replay(split_in_order(lines, F.expr(arrival), 3))
+    assert rows(store.log_health.read().agg(F.sum("n_lines"))) == rows(lines.agg(F.count_distinct("line_id")))
 
 
 def test_a_very_late_line_counts_once_in_its_own_hour(store):

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketspark.operators import backtest, calendar, features, incremental, keyed, quality
+from marketspark.operators import backtest, calendar, features, incremental, keyed, quality, splits
 from marketspark.plans.backtests import run_backtest
 from marketspark.plans.features import audit_lookahead
 from marketspark.schemas import BAR_COLUMNS, BAR_KEY
@@ -131,9 +131,15 @@ def test_a_stored_backtest_never_changes(spark, store):
     assert rows(store.backtests.read(), "run_id", "ticker", "fast", "slow") == [("run", "A", 1, 2)]
 
 
-def test_a_lasting_jump_by_a_whole_factor_is_a_suspected_split_and_a_spike_is_not(spark):
-    prices = [*series("SPLIT", [90, 91, 30, 31]), *series("MERGE", [1, 1, 10, 10]), *series("SPIKE", [5, 5, 10, 5, 5])]
-    found = rows(quality.suspected_splits(bars(spark, prices)), "ticker", "kind", "factor")
+def test_a_lasting_jump_by_a_whole_factor_is_a_split_and_a_blip_or_a_single_tick_is_not(spark):
+    prices = [
+        *series("SPLIT", [90] * 4 + [91, 30] + [31] * 4),
+        *series("MERGE", [1] * 5 + [10] * 5),
+        *series("SPIKE", [5] * 6 + [10] + [5] * 6),
+        *series("BLIP", [5] * 6 + [10, 10] + [5] * 6),
+        *series("TICK", ["0.0001"] * 5 + ["0.0002"] * 5),
+    ]
+    found = rows(splits.find_splits(bars(spark, prices)), "ticker", "kind", "factor")
     assert found == [("MERGE", "reverse_split", 10), ("SPLIT", "split", 3)]
 
 
