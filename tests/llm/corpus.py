@@ -37,8 +37,8 @@ def prose(rng: random.Random, n_words: int, language: str = "ka") -> str:
 def odd_records() -> list[tuple]:
     """Nulls in each column, empty, blank and very long texts, a very long word, ties and repeated rows."""
     rng = random.Random(3)
-    twin = prose(rng, 30)
-    texts = [None, "", " \t\n", "123 !?", "x", twin, twin, prose(rng, 200_000, "ul"), "k" * 70_000, "\x00😀 <|endoftext|>"]
+    twin, very_long = prose(rng, 30), prose(rng, 200_000, "ul")
+    texts = [None, "", " \t\n", "123 !?", "x", twin, twin, very_long, "k" * 70_000, "\x00😀 <|endoftext|>"]
     records = [(number, text, "ka" if number % 3 else None) for number, text in enumerate(texts)]
     return [*records, records[5], (None, prose(rng, 9), "ka"), (-(2**63), prose(rng, 9), "ka")]
 

@@ -31,9 +31,12 @@ def encoder(path):
 
 
 def plain_digests(records):
+    def order(record):
+        conv_id, turn, role, text = record
+        return conv_id is not None, conv_id, turn is None, turn, role or "", text or ""
+
     conversations = {}
-    ordered = sorted(records, key=lambda row: (row[0] is not None, row[0], row[1] is None, row[1], row[2] or "", row[3]))
-    for conv_id, _, role, text in ordered:
+    for conv_id, _, role, text in sorted(records, key=order):
         conversations.setdefault(conv_id, []).append((role or "", text or ""))
     for conv_id, turns in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)

@@ -15,7 +15,8 @@ from tests.support import rows
 def filters(spark):
     rng = random.Random(1)
     records = [(number, prose(rng, 80, language), language) for number, language in enumerate([*SYLLABLES] * 10)]
-    return fit_language_filters(with_clashes(documents(spark, [*records, (None, None, "ka"), (99, "unlabelled", None)])))
+    records += [(None, None, "ka"), (99, "unlabelled", None)]
+    return fit_language_filters(with_clashes(documents(spark, records)))
 
 
 def test_held_out_sample_documents_get_their_language(spark, folders):

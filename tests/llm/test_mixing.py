@@ -19,7 +19,8 @@ PROFILES = "doc_id BIGINT, n_tokens BIGINT, posteriors ARRAY<DOUBLE>"
 def classifier(spark):
     rng = random.Random(1)
     records = [(number, prose(rng, 200, domain), domain) for number, domain in enumerate([*SYLLABLES, "ka"] * 10)]
-    return fit_domain_classifier(with_clashes(documents(spark, [*records, (None, "x", "ka"), (99, None, None)])), "lang")
+    records += [(None, "x", "ka"), (99, None, None)]
+    return fit_domain_classifier(with_clashes(documents(spark, records)), "lang")
 
 
 def test_the_sample_s_expected_and_true_token_shares_match_the_weights(spark, folders):

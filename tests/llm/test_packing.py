@@ -17,7 +17,7 @@ from marketspark.llm.tokens import TextEncoder, tokenizer_file
 from tests.llm.corpus import documents, odd_records, sample_rows, with_clashes
 from tests.support import rows, table
 
-FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "Word", "İ", "ΟΣ", "J", "é", *"̸̌ \n\xa0\x1c.,'=!7😀"]
+FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "Word", "ΟΣ", "İ.", *"Jé\u030c\u0338 \n\xa0\x1c.,'=!7😀"]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,8 @@ def as_bytes(ids):
 
 
 def plain_pieces(path, records, capacity):
-    encodings = Tokenizer.from_file(path).encode_batch([text or "" for _, text, *_ in records], add_special_tokens=False)
+    texts = [text or "" for _, text, *_ in records]
+    encodings = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     for (doc_id, *_), encoding in zip(records, encodings, strict=True):
         ids = [*encoding.ids, 1]
         for piece, start in enumerate(range(0, len(ids), capacity)):
