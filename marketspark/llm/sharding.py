@@ -58,15 +58,16 @@ def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
     return _winner(key, children, LEVELS[-1:])["name"]
 
 
-def assign_shards(rows: DataFrame, tree: Sequence[Shard], key: str = "doc_id") -> DataFrame:
+def assign_shards(rows: DataFrame, tree: Sequence[Shard], key: str = "doc_id", row_id: str | None = None) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0 in a shuffled but repeatable order.
 
     Only the key decides: texts may be null, empty or long. Rows with equal or null keys share a shard and get slots
     of their own. Other columns are kept, unless they bear one of the two new names. An empty table stays empty.
+    Where many rows share a key, such as a host, name a unique ``row_id``, so that they are numbered in many tasks.
     """
     # Known never to be null, the shard is not worked out a second time for a null check before the join.
     shard = F.coalesce(shard_of(F.col(key), tree), F.lit(0))
-    return numbered_within(rows.withColumn("shard", shard), "shard", [key], "slot")
+    return numbered_within(rows.withColumn("shard", shard), "shard", [row_id or key], "slot")
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:

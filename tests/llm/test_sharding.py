@@ -72,6 +72,13 @@ def test_odd_rows_get_slots_of_their_own_and_are_written_by_shard(spark, tmp_pat
     assert_gapless(written)
 
 
+def test_rows_with_a_hot_key_stay_together_and_are_numbered_by_their_own_ids(spark):
+    pages = spark.range(3000).selectExpr("id", "greatest(id, 1000) AS host")
+    assigned = assign_shards(pages, regular_tree(4), key="host", row_id="id")
+    assert len(set(rows(assigned.where("host = 1000"), "shard"))) == 1
+    assert_gapless(assigned)
+
+
 def test_an_empty_table_stays_empty_and_a_tree_needs_a_shard(spark):
     assert rows(assign_shards(documents(spark, []), regular_tree(2))) == []
     with pytest.raises(ValueError, match="not vacant"):
