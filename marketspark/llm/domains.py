@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.sampling import draw_examples
-from marketspark.llm.words import Letters, spans, top_bits
+from marketspark.llm.words import Words, spans, top_bits
 from marketspark.llm.workers import map_texts
 
 WORD_BITS = 16
@@ -24,7 +24,7 @@ _SMOOTHING = 0.05
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """The domains in sorted order, with their log shares and the log probability of each hashed word in each."""
+    """The domains in sorted order, with their log shares and, per hashed word, its log probability in each."""
 
     domains: tuple[str, ...]
     log_priors: np.ndarray
@@ -38,7 +38,7 @@ class DomainClassifier:
         evidence, n_words = np.zeros(len(self.domains)), 0
         for span in spans(text):
             words = _hashed_words(span)
-            evidence += self.log_likelihoods.take(words, axis=1).sum(axis=1, dtype=np.float64)
+            evidence += np.einsum("ij->j", self.log_likelihoods.take(words, axis=0))
             n_words += len(words)
         logits = self.log_priors + evidence / math.sqrt(max(n_words, 1))
         odds = np.exp(logits - logits.max())
@@ -62,7 +62,7 @@ def fit_domain_classifier(
     own = table / np.maximum(table.sum(axis=1, keepdims=True), 1)
     shares = (1 - _SMOOTHING) * own + _SMOOTHING * overall / overall.sum()
     sizes = np.array(list(population.values()), np.float64)
-    return DomainClassifier(tuple(population), np.log(sizes / sizes.sum()), np.log(shares).astype(np.float32))
+    return DomainClassifier(tuple(population), np.log(sizes / sizes.sum()), np.log(shares).T.copy())
 
 
 def domain_posteriors(documents: DataFrame, classifier: DomainClassifier) -> Column:
@@ -72,4 +72,4 @@ def domain_posteriors(documents: DataFrame, classifier: DomainClassifier) -> Col
 
 
 def _hashed_words(span: bytes) -> np.ndarray:
-    return top_bits(Letters(span).word_hashes(), WORD_BITS)
+    return top_bits(Words(span).stem_hashes(), WORD_BITS)

@@ -6,6 +6,7 @@ import os
 import string
 import struct
 import unicodedata
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -19,6 +20,9 @@ from marketspark.llm.workers import map_texts
 ID_BYTES = 4
 
 _PUNCTUATION = string.punctuation.encode()
+# A byte-level vocabulary spells each byte as its Latin-1 character, and the invisible ones as those from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
 # About 120 MB in each Python worker.
 _MAX_CACHED_WORDS = 800_000
 _MAX_CACHED_WORD_BYTES = 40
@@ -42,18 +46,28 @@ class TextEncoder:
 
     def encode(self, text: bytes) -> bytes:
         """The ids of the whole text."""
-        if self._words is None:
-            return _encoded(self._tokenizer, text)
-        return b"".join([self._words.encode(span) for span in spans(text)])
+        if self._word_ids is None:
+            return _packed(_whole(self._tokenizer, text))
+        return b"".join([b"".join(self._word_ids.of_each(span)) for span in spans(text)])
+
+    def count(self, text: bytes) -> int:
+        """The number of ids of the whole text."""
+        if self._word_ids is None:
+            return len(_whole(self._tokenizer, text))
+        return sum(sum(self._word_counts.of_each(span)) for span in spans(text))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return whole_text_tokenizer(self._definition)
 
     @cached_property
-    def _words(self) -> _WordCache | None:
-        words, probe = _WordCache(self._tokenizer), _PROBE.encode()
-        return words if words.encode(probe) == _encoded(self._tokenizer, probe) else None
+    def _word_ids(self) -> _WordCache | None:
+        words, probe = _WordCache(self._tokenizer, _packed), _PROBE.encode()
+        return words if b"".join(words.of_each(probe)) == _packed(_whole(self._tokenizer, probe)) else None
+
+    @cached_property
+    def _word_counts(self) -> _WordCache:
+        return _WordCache(self._tokenizer, len)
 
 
 def whole_text_tokenizer(definition: str) -> Tokenizer:
@@ -72,46 +86,52 @@ def shared_encoder(spark: SparkSession, path: str) -> Broadcast[TextEncoder]:
 def token_count(documents: DataFrame, tokenizer_path: str) -> Column:
     """The number of tokens in each row's ``text``; 0 for null."""
     encoder = shared_encoder(documents.sparkSession, tokenizer_path)
-    return map_texts(documents, lambda text: len(encoder.value.encode(text)) // ID_BYTES, "BIGINT")
+    return map_texts(documents, lambda text: encoder.value.count(text), "BIGINT")
 
 
 class _WordCache(dict):
-    """The packed ids of the words seen so far."""
+    """What ``summarize`` makes of the ids of each word seen lately. The summaries of a word's parts must add up."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, summarize: Callable[[list[int]], bytes | int]) -> None:
         super().__init__()
-        self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
-
-    def encode(self, span: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, span.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_PUNCTUATION).lower()
-        if stem != word and (stem.isalpha() or _stays_letters(stem)):
-            ids = self[stem] + self[word[len(stem) :]]
+        self._tokenizer, self._summarize, self._merge = tokenizer, summarize, tokenizer.model.tokenize
+
+    def of_each(self, span: bytes) -> Iterator:
+        return map(self.__getitem__, span.split())
+
+    def __missing__(self, word: bytes) -> bytes | int:
+        stem = word.rstrip(_PUNCTUATION)
+        letters = stem.lower() if stem.isalpha() else _plain_letters(stem)
+        if not letters:
+            summary = self._summarize(_whole(self._tokenizer, word))
+        elif letters == word:
+            symbols = word.decode() if word.isascii() else word.decode("latin-1").translate(_BYTE_SYMBOLS)
+            summary = self._summarize([token.id for token in self._merge(symbols)])
+        else:
+            summary = self[letters] + self[word[len(stem) :]]
             # These forms are cheap to derive, so only the frequent ones, which come early, are worth their room.
             if len(self) > _MAX_CACHED_WORDS // 4:
-                return ids
-        elif word.isalpha():
-            ids = _packed([token.id for token in self._merge(word.decode())])
-        else:
-            ids = _encoded(self._tokenizer, word)
+                return summary
         if len(self) >= _MAX_CACHED_WORDS:
-            self.clear()
+            for _ in range(_MAX_CACHED_WORDS // 4):
+                self.popitem()
         if len(word) <= _MAX_CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+            self[word] = summary
+        return summary
 
 
-def _stays_letters(stem: bytes) -> bool:
-    """Normalising or lower-casing splits a mark off a few letters, and a mark sticks to the punctuation after it."""
-    letters = stem.decode(errors="replace")
-    return letters.isalpha() and unicodedata.normalize("NFC", letters).lower().isalpha()
+def _plain_letters(stem: bytes) -> bytes | None:
+    """``stem`` in lower case, if it is all letters and stays so when it is normalised.
+
+    A capital sigma is left to the tokenizer, which does not give it its final form at the end of a word.
+    """
+    text = stem.decode(errors="replace")
+    is_plain = text.isalpha() and text.lower().isalpha() and "Σ" not in text and unicodedata.is_normalized("NFC", text)
+    return text.lower().encode() if is_plain else None
 
 
-def _encoded(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+def _whole(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    return tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
 
 
 def _packed(ids: list[int]) -> bytes:

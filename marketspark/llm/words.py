@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -12,7 +12,7 @@ SPAN_BYTES = 1 << 20
 _SPACE = ord(" ")
 _WHITE_SPACE = re.compile(rb"\s")
 # ASCII digits, punctuation and controls part words. Bytes of other scripts are all kept.
-_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
+_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)).lower()
 # 2**64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
@@ -28,32 +28,38 @@ def spans(text: bytes, size: int = SPAN_BYTES) -> Iterator[bytes]:
         start = end
 
 
-class Letters:
-    """A span's words in lower case, with one space before and after each."""
+def ngram_hashes(span: bytes, sizes: Sequence[int]) -> np.ndarray:
+    """A 64-bit hash of every run of each size, up to 8 bytes, in the lower-case words with one space around each."""
+    spaced = np.frombuffer(_letters(span), np.uint8)
+    keep = spaced != _SPACE
+    keep[:-1] |= keep[1:]
+    keep[-1] = True
+    windows = _windows(spaced[keep].tobytes()).copy()
+    return _mixed(np.concatenate([windows[: max(len(windows) - size + 1, 0)] & _LOW_BYTES[size] for size in sizes]))
+
+
+class Words:
+    """The lower-case words of a span."""
 
     def __init__(self, span: bytes) -> None:
-        lowered = span.lower() if span.isascii() else span.decode(errors="replace").lower().encode()
-        spaced = np.frombuffer(b" " + lowered.translate(_LETTERS_ONLY) + b" ", np.uint8)
-        keep = spaced != _SPACE
-        keep[:-1] |= keep[1:]
-        keep[-1] = True
-        self._bytes = spaced[keep]
-        # The eight bytes from each position on, as one number.
-        self._windows = np.ndarray(len(self._bytes), "<u8", self._bytes.tobytes() + bytes(7), strides=(1,))
-
-    def ngram_hashes(self, size: int) -> np.ndarray:
-        """A 64-bit hash of every run of ``size`` bytes, for a size of at most 8."""
-        return _mixed(self._windows[: max(len(self._bytes) - size + 1, 0)] & _LOW_BYTES[size])
-
-    def word_hashes(self, prefix_sizes: tuple[int, ...] = ()) -> np.ndarray:
+        letters = _letters(span)
+        inside = np.frombuffer(letters, np.uint8) != _SPACE
+        edges = (inside[1:] != inside[:-1]).nonzero()[0]
+        self._windows = _windows(letters)[1:]
+        self._ends, self._lengths = edges[1::2], edges[1::2] - edges[::2]
+        self._masks = _LOW_BYTES.take(self._lengths, mode="clip")
+        self._heads = self._windows[edges[::2]] & self._masks
+
+    def stem_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word's first 8 bytes."""
+        return _mixed(self._heads)
+
+    def hashes(self, prefix_sizes: Sequence[int]) -> np.ndarray:
         """A 64-bit hash of every word, taken from its length and both ends, and of its prefixes of up to 8 bytes."""
-        gaps = np.flatnonzero(self._bytes == _SPACE)
-        starts, lengths = gaps[:-1] + 1, np.diff(gaps) - 1
-        seen = np.minimum(lengths, 8)
-        heads = self._windows[starts] & _LOW_BYTES[seen]
-        tails = self._windows[starts + lengths - seen] & _LOW_BYTES[seen]
-        words = _mixed(heads + lengths.astype(np.uint64)) ^ tails
-        return _mixed(np.concatenate([words, *(heads[lengths >= size] & _LOW_BYTES[size] for size in prefix_sizes)]))
+        tails = self._windows[self._ends - np.minimum(self._lengths, 8)] & self._masks
+        whole = _mixed(self._heads + self._lengths.view(np.uint64)) ^ tails
+        prefixes = (self._heads[self._lengths >= size] & _LOW_BYTES[size] for size in prefix_sizes)
+        return _mixed(np.concatenate([whole, *prefixes]))
 
 
 def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -61,6 +67,16 @@ def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).view(np.int64)
 
 
+def _letters(span: bytes) -> bytes:
+    lowered = span if span.isascii() else span.decode(errors="replace").lower().encode()
+    return b" " + lowered.translate(_LETTERS_ONLY) + b" "
+
+
+def _windows(text: bytes) -> np.ndarray:
+    """The eight bytes from each position on, as one number."""
+    return np.ndarray(len(text), "<u8", text + bytes(7), strides=(1,))
+
+
 def _mixed(keys: np.ndarray) -> np.ndarray:
     keys = keys * _GOLDEN
     keys ^= keys >> np.uint64(32)
