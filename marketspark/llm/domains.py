@@ -20,6 +20,9 @@ MAX_EXAMPLE_BYTES = 1 << 25
 UNLABELLED = "unlabelled"
 
 _SMOOTHING = 0.05
+# Odds below this count as none, so that most texts have one or two domains.
+_NEGLIGIBLE_ODDS = 1e-9
+_POSTERIORS = "ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,7 @@ class DomainClassifier:
             n_words += len(words)
         logits = self.log_priors + evidence / math.sqrt(max(n_words, 1))
         odds = np.exp(logits - logits.max())
+        odds[odds < _NEGLIGIBLE_ODDS] = 0
         return odds / odds.sum()
 
 
@@ -65,10 +69,18 @@ def fit_domain_classifier(
     return DomainClassifier(tuple(population), np.log(sizes / sizes.sum()), np.log(shares).T.copy())
 
 
-def domain_posteriors(documents: DataFrame, classifier: DomainClassifier) -> Column:
-    """The posteriors of each row's ``text``, in the order of the classifier's domains."""
-    shared = documents.sparkSession.sparkContext.broadcast(classifier)
-    return map_texts(documents, lambda text: shared.value.posteriors(text), "ARRAY<DOUBLE>")
+def domain_posteriors(documents: DataFrame, classifier: DomainClassifier, stated_in: str | None = None) -> Column:
+    """The posteriors of each row's whole ``text``, in the order of the classifier's domains. Null is like empty.
+
+    A row whose column ``stated_in`` names one of the domains belongs wholly to it, and only the others are classified.
+    """
+    shared, domains = documents.sparkSession.sparkContext.broadcast(classifier), list(classifier.domains)
+    stated = (F.col(stated_in) if stated_in else F.lit(None)).cast("string")
+    is_stated = stated.isin(domains).eqNullSafe(True)
+    unknown = F.when(~is_stated, F.col("text"))
+    predicted = map_texts(documents, lambda text: shared.value.posteriors(text) if text else None, _POSTERIORS, unknown)
+    wholly = F.transform(F.lit(domains), lambda domain: (domain == stated).cast("double"))
+    return F.coalesce(predicted, F.when(is_stated, wholly), F.lit(classifier.posteriors(b"").tolist()))
 
 
 def _hashed_words(span: bytes) -> np.ndarray:

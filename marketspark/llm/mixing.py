@@ -1,8 +1,9 @@
-"""Mixing a corpus to target weights when a document may belong to several domains at once.
+"""Mixing a corpus to target weights when a document belongs to several domains at once.
 
 A document with ``t`` tokens, domain posteriors ``p`` and sampling rate ``r`` is expected to give ``r * t * p`` tokens
 to the domains. Projected gradient descent with momentum (Beck and Teboulle, 2009) finds rates of zero or more whose
-totals have the least squared distance from the targets.
+totals have the least squared distance from the targets. The corpus may be divided in several ways, such as by source
+and by language, and one rate per document then serves all their targets.
 
 A step lowers each rate by ``p · s``, for one vector ``s`` over the domains, and cuts it off at zero. Only those
 vectors are kept. Each pass replays them on every document and sums the new totals, so no rate is ever collected,
@@ -12,8 +13,8 @@ stored or joined, and a lost executor loses no state.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from json import dumps
 
 import numpy as np
@@ -21,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.columns import uniform_draw, unused_name
-from marketspark.llm.domains import DomainClassifier, domain_posteriors
 from marketspark.session import materialized
 
 TOLERANCE = 1e-4
@@ -34,6 +34,35 @@ _STEPS = "ARRAY<STRUCT<momentum: DOUBLE, gradient: ARRAY<DOUBLE>>>"
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True, eq=False)
+class Division:
+    """One way to divide a corpus into ``domains``, with each row's ``posteriors`` over them and their targets.
+
+    The domains that ``weights`` names divide the tokens they hold together by those weights. The others divide theirs
+    by their own sizes raised to ``exponent``: 1 keeps their shares, and 0 makes them equal. A domain without documents
+    gets nothing.
+    """
+
+    name: str
+    domains: tuple[str, ...]
+    posteriors: Column
+    weights: Mapping[str, float] = field(default_factory=dict)
+    exponent: float = 1.0
+
+    def __post_init__(self) -> None:
+        if any(weight < 0 for weight in self.weights.values()):
+            raise ValueError("Weights must not be negative")
+
+    def targets(self, natural: np.ndarray, is_present: np.ndarray) -> np.ndarray:
+        """The tokens that each domain is to have, given those that it has."""
+        targets = natural.copy()
+        is_named = np.array([domain in self.weights for domain in self.domains])
+        wanted = np.where(is_named, [self.weights.get(domain, 0) for domain in self.domains], natural**self.exponent)
+        for group in (is_present & is_named, is_present & ~is_named):
+            targets[group] = natural[group].sum() * wanted[group] / (wanted[group].sum() or 1)
+        return targets
+
+
 @dataclass(frozen=True)
 class Step:
     """A rate moves on by ``momentum`` times its last change, and down by its posteriors times ``gradient``."""
@@ -44,64 +73,67 @@ class Step:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, with the tokens per domain that were aimed at and those that the rates are expected to give."""
+    """Fitted rates, with the tokens per ``division=domain`` that were aimed at and that the rates should give."""
 
     domains: tuple[str, ...]
     targets: tuple[float, ...]
     expected: tuple[float, ...]
+    total_tokens: float
     first_rate: float
     steps: tuple[Step, ...] = ()
 
     @property
     def gap(self) -> float:
-        """The largest miss of a target, as a share of all targets together."""
-        return float(np.abs(np.subtract(self.expected, self.targets)).max() / (sum(self.targets) or 1))
+        """The largest miss of a target, as a share of the mix."""
+        return float(np.abs(np.subtract(self.expected, self.targets)).max() / (self.total_tokens or 1))
 
-    def rate(self, posteriors: Column) -> Column:
-        """How many copies of a document with these posteriors the mix is to hold on average."""
+    def rate(self, shares: Column) -> Column:
+        """How many copies of a document with these ``memberships`` the mix is to hold on average."""
 
         def state(rate: Column, before: Column) -> Column:
             return F.struct(rate.alias("rate"), before.alias("before"))
 
         def descend(last: Column, step: Column) -> Column:
             ahead = last["rate"] + step["momentum"] * (last["rate"] - last["before"])
-            terms = F.zip_with(posteriors, step["gradient"], lambda share, size: share * size)
-            lowered = F.aggregate(terms, ahead, lambda left, term: left - term)
+            lowered = F.aggregate(shares, ahead, lambda rate, one: rate - one["share"] * step.gradient[one["domain"]])
             return state(F.greatest(lowered, F.lit(0.0)), last["rate"])
 
         steps = F.from_json(F.lit(dumps([asdict(step) for step in self.steps])), _STEPS)
         return F.aggregate(steps, state(F.lit(self.first_rate), F.lit(self.first_rate)), descend)["rate"]
 
 
+def memberships(divisions: Sequence[Division]) -> Column:
+    """A row's positive posteriors as pairs of ``domain`` and ``share``, with the domains of all divisions numbered."""
+    posteriors = F.concat(*(division.posteriors for division in divisions))
+    pairs = F.transform(posteriors, lambda share, domain: F.struct(domain.alias("domain"), share.alias("share")))
+    return F.filter(pairs, lambda pair: pair["share"] > 0)
+
+
 def fit_mixture(
     profiles: DataFrame,
-    domains: tuple[str, ...],
-    weights: Mapping[str, float],
+    divisions: Sequence[Division],
     total_tokens: float | None = None,
     tolerance: float = TOLERANCE,
     max_passes: int = MAX_PASSES,
 ) -> Mixture:
-    """Fit rates on a stored table of every document's ``n_tokens`` and ``posteriors``.
+    """Fit rates on a stored table of every document's ``n_tokens`` and ``memberships``.
 
-    The mix is to hold ``total_tokens``, by default as many as the corpus. A domain that ``weights`` does not name keeps
-    its share, and the named ones that hold a token or more divide the rest by their weights. Passes end once every
-    total is within ``tolerance`` or gets no closer. Domains that overlap too much may leave the targets out of reach;
-    that, or running out of passes, is logged as a warning and shows in the result's ``gap``.
+    The mix is to hold ``total_tokens``, by default as many as the corpus. Passes end once every total is within
+    ``tolerance`` or gets no closer. Domains that overlap too much may leave the targets out of reach; that, or running
+    out of passes, is logged as a warning and shows in the result's ``gap``.
     """
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("Weights must not be negative")
-    shares = profiles.select("n_tokens", "posteriors", F.posexplode("posteriors").alias("domain", "share"))
-    given = F.col("n_tokens") * F.col("share")
-    overlaps = np.zeros((len(domains), len(domains)))
-    with_each = [F.sum(given * F.col("posteriors")[other]) for other in range(len(domains))]
-    for domain, *sums in shares.groupBy("domain").agg(*with_each).collect():
-        overlaps[domain] = sums
-
-    natural = overlaps.sum(axis=1)
-    first_rate = 1.0 if total_tokens is None or not natural.any() else float(total_tokens / natural.sum())
-    targets = first_rate * _targets(overlaps, domains, weights)
-    mixture = Mixture(domains, tuple(targets.tolist()), tuple((first_rate * natural).tolist()), first_rate)
-    mixture = _descend(profiles, mixture, np.linalg.pinv(overlaps, rcond=1e-9, hermitian=True), tolerance, max_passes)
+    domains = tuple(f"{division.name}={domain}" for division in divisions for domain in division.domains)
+    overlaps = _overlaps(profiles, len(domains))
+    natural = overlaps.sum(axis=1) / len(divisions)
+    # A domain's overlap with itself squares the posteriors, so that traces in other domains' texts add up to nothing.
+    is_present = overlaps.diagonal() >= 1
+    cuts = np.cumsum([len(division.domains) for division in divisions])
+    targets = np.concatenate([*map(Division.targets, divisions, np.split(natural, cuts), np.split(is_present, cuts))])
+
+    size = float(natural.sum() / len(divisions))
+    rate = total_tokens / size if size and total_tokens is not None else 1.0
+    mixture = Mixture(domains, tuple((rate * targets).tolist()), tuple((rate * natural).tolist()), rate * size, rate)
+    mixture = _descend(profiles, mixture, _inverse(overlaps * np.outer(is_present, is_present)), tolerance, max_passes)
     if mixture.gap > tolerance:
         logger.warning("After %d passes the mix misses a target by %.2g of its size", len(mixture.steps), mixture.gap)
     return mixture
@@ -109,49 +141,64 @@ def fit_mixture(
 
 def plan_mix(
     documents: DataFrame,
-    classifier: DomainClassifier,
+    divisions: Sequence[Division],
     n_tokens: Column,
-    weights: Mapping[str, float],
     total_tokens: float | None = None,
     seed: int = 0,
 ) -> tuple[DataFrame, Mixture]:
-    """Each row's ``doc_id``, ``n_tokens``, ``posteriors``, likeliest ``domain``, ``rate`` and ``copies``, and the fit.
+    """Each row's ``doc_id``, ``n_tokens``, ``posteriors`` by domain name, ``rate`` and ``copies``, and the fit.
 
-    ``n_tokens`` measures a document, and null counts as 0. ``copies`` is the rate, rounded up or down by the hash of
-    the id and the ``seed``; rows with equal or null ids share that draw. A null or empty text belongs to the domains by
-    their prior shares. Ties go to the first domain. Other columns are ignored, and an empty table gives no rows.
+    ``n_tokens`` measures a document of any length, and null counts as 0. ``copies`` is the rate, rounded up or down by
+    the hash of the id and the ``seed``; rows with equal or null ids share that draw. Other columns are ignored, and an
+    empty table gives no rows.
     """
-    measured = documents.select(
-        "doc_id", n_tokens.alias("n_tokens"), domain_posteriors(documents, classifier).alias("posteriors")
-    )
+    measured = documents.select("doc_id", n_tokens.alias("n_tokens"), memberships(divisions).alias("memberships"))
     profiles = materialized(measured.fillna({"n_tokens": 0}))
-    mixture = fit_mixture(profiles, classifier.domains, weights, total_tokens)
-    likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-    rated = profiles.withColumns(
-        {"domain": F.element_at(F.lit(list(mixture.domains)), likeliest), "rate": mixture.rate(F.col("posteriors"))}
+    mixture = fit_mixture(profiles, divisions, total_tokens)
+    names = F.transform("memberships.domain", lambda domain: F.lit(list(mixture.domains))[domain])
+    rated = profiles.select(
+        "doc_id",
+        "n_tokens",
+        F.map_from_arrays(names, "memberships.share").alias("posteriors"),
+        mixture.rate(F.col("memberships")).alias("rate"),
     )
     return rated.withColumn("copies", _copies(F.col("rate"), seed)), mixture
 
 
 def mix_documents(
     documents: DataFrame,
-    classifier: DomainClassifier,
+    divisions: Sequence[Division],
     n_tokens: Column,
-    weights: Mapping[str, float],
     total_tokens: float | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Each row, unchanged, as many times as ``plan_mix`` says.
 
-    A rate follows from the text alone, so the texts are classified again where they lie and never shuffled.
+    A rate follows from the row's posteriors alone, so the texts are classified again where they lie and never shuffled.
     """
-    _, mixture = plan_mix(documents, classifier, n_tokens, weights, total_tokens, seed)
+    _, mixture = plan_mix(documents, divisions, n_tokens, total_tokens, seed)
     work = unused_name(documents, "work")
     copies = _copies(mixture.rate(F.col(work)), seed).cast("int")
-    classified = documents.withColumn(work, domain_posteriors(documents, classifier))
+    classified = documents.withColumn(work, memberships(divisions))
     return classified.withColumn(work, F.explode(F.array_repeat(F.lit(0), copies))).drop(work)
 
 
+def _overlaps(profiles: DataFrame, n_domains: int) -> np.ndarray:
+    """For each two domains, the corpus's tokens weighted by their posteriors for both."""
+    shares = profiles.select("n_tokens", "memberships", F.inline("memberships"))
+    pairs = shares.withColumn("other", F.explode("memberships")).groupBy("domain", F.expr("other.domain AS partner"))
+    overlaps = np.zeros((n_domains, n_domains))
+    for domain, partner, tokens in pairs.agg(F.expr("sum(n_tokens * share * other.share)")).collect():
+        overlaps[domain, partner] = tokens
+    return overlaps
+
+
+def _inverse(overlaps: np.ndarray) -> np.ndarray:
+    """The pseudo-inverse, taken with all domains scaled to one size so that a small one is not mistaken for noise."""
+    sizes = np.sqrt(np.maximum(overlaps.diagonal(), 1))
+    return np.linalg.pinv(overlaps / np.outer(sizes, sizes), rcond=1e-9, hermitian=True) / np.outer(sizes, sizes)
+
+
 def _descend(profiles: DataFrame, mixture: Mixture, weighting: np.ndarray, tolerance: float, passes: int) -> Mixture:
     """With the misses weighted by the inverse overlaps, a full step is safe, and is the last if it cuts off no rate."""
     targets = np.array(mixture.targets)
@@ -172,18 +219,11 @@ def _descend(profiles: DataFrame, mixture: Mixture, weighting: np.ndarray, toler
     return mixture
 
 
-def _targets(overlaps: np.ndarray, domains: tuple[str, ...], weights: Mapping[str, float]) -> np.ndarray:
-    natural = overlaps.sum(axis=1)
-    # A domain's overlap with itself squares the posteriors, so that traces in other domains' texts add up to nothing.
-    named = np.array([domain in weights for domain in domains]) & (overlaps.diagonal() >= 1)
-    wanted = np.array([weights.get(domain, 0.0) for domain in domains]) * named
-    return np.where(named, wanted / (wanted.sum() or 1) * natural[named].sum(), natural)
-
-
 def _expected_totals(profiles: DataFrame, mixture: Mixture) -> tuple[float, ...]:
-    drawn = profiles.select("posteriors", (mixture.rate(F.col("posteriors")) * F.col("n_tokens")).alias("tokens"))
-    totals = (F.sum(F.col("tokens") * F.col("posteriors")[domain]) for domain in range(len(mixture.domains)))
-    return tuple(drawn.agg(*totals).first())
+    drawn = profiles.withColumn("tokens", mixture.rate(F.col("memberships")) * F.col("n_tokens"))
+    shares = drawn.select("tokens", F.inline("memberships"))
+    totals = dict(shares.groupBy("domain").agg(F.expr("sum(tokens * share)")).collect())
+    return tuple(totals.get(domain, 0.0) for domain in range(len(mixture.domains)))
 
 
 def _copies(rate: Column, seed: int) -> Column:

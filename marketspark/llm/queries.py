@@ -1,23 +1,21 @@
 """Ready-made queries that apply each operator to a folder of ``<table>.parquet`` inputs.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id,
-embedding) and ``conversations`` (conv_id, turn, role, text). A classifier learns nothing from the documents that it
-marks as ``held_out``, so that its accuracy can be measured on them.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``embeddings``
+(vec_id, embedding) and ``conversations`` (conv_id, turn, role, text). A classifier learns nothing from the documents
+that it marks as ``held_out``, so that its accuracy can be measured on them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.llm.chat import format_conversations
 from marketspark.llm.chat_audit import conversation_digests
-from marketspark.llm.domains import fit_domain_classifier
+from marketspark.llm.domains import domain_posteriors, fit_domain_classifier
 from marketspark.llm.embedding_dedup import embedding_components
 from marketspark.llm.language import fit_language_filters, identify_languages
-from marketspark.llm.mixing import plan_mix
+from marketspark.llm.mixing import Division, plan_mix
 from marketspark.llm.neighbours import nearest_neighbours
 from marketspark.llm.packing import cut_into_pieces, pack
 from marketspark.llm.quality import fit_quality_network, score_quality
@@ -28,8 +26,9 @@ from marketspark.llm.toxicity import fit_severity_model, score_toxicity
 
 CORPUS_TOKENIZER = "word_bpe_49k.json"
 CHAT_TOKENIZER = "byte_bpe_50k.json"
-DOMAIN_LABEL = "lang"
-DOMAIN_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+# A source's target weight is the square root of its size, so that a very large one does not dominate.
+SOURCE_EXPONENT = 0.5
 # What a stored row takes besides its text.
 ROW_OVERHEAD_BYTES = 16
 
@@ -91,18 +90,23 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.drop("text").withColumn("held_out", held_out)
 
 
-def mixing_rates(
-    spark: SparkSession,
-    sf_dir: str,
-    label: str = DOMAIN_LABEL,
-    weights: Mapping[str, float] = DOMAIN_WEIGHTS,
-    tokenizer_dir: str | None = None,
-) -> DataFrame:
-    """Each document's domain posteriors, rate and copies in a mix of the corpus's size with the given token weights."""
+def target_divisions(documents: DataFrame, labelled: DataFrame) -> list[Division]:
+    """The target weights of sources and languages, with classifiers for both that are fitted on ``labelled``.
+
+    Languages are always predicted. A source is a matter of record, and is predicted only where it is missing.
+    """
+    sources, languages = (fit_domain_classifier(labelled, label) for label in ("source", "lang"))
+    return [
+        Division("source", sources.domains, domain_posteriors(documents, sources, "source"), exponent=SOURCE_EXPONENT),
+        Division("lang", languages.domains, domain_posteriors(documents, languages), LANGUAGE_WEIGHTS),
+    ]
+
+
+def mixing_rates(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's posteriors, rate and copies in a mix of the corpus's size that meets the ``target_divisions``."""
     documents = read_table(spark, sf_dir, "documents")
     n_tokens = token_count(documents, tokenizer_file(CORPUS_TOKENIZER, tokenizer_dir))
-    planned, mixture = plan_mix(documents, fit_domain_classifier(documents, label), n_tokens, weights)
-    return planned.withColumn("posteriors", F.map_from_arrays(F.lit(list(mixture.domains)), "posteriors"))
+    return plan_mix(documents, target_divisions(documents, documents), n_tokens)[0]
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,9 @@ def expose_package(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
-def map_texts(documents: DataFrame, function: Callable[[bytes], object], result_type: str) -> Column:
+def map_texts(
+    documents: DataFrame, function: Callable[[bytes], object], result_type: str, text: Column | None = None
+) -> Column:
     """``function`` of the UTF-8 bytes of each row's ``text``, with null read as empty.
 
     Only the text travels to Python, in Arrow batches. The other columns stay in the JVM, whatever they are called.
@@ -34,7 +36,8 @@ def map_texts(documents: DataFrame, function: Callable[[bytes], object], result_
     arrow_type = to_arrow_type(data_type)
 
     def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text.as_py() or b"") for text in texts], arrow_type)
+        return pa.array([function(one.as_py() or b"") for one in texts], arrow_type)
 
     # The flag keeps the optimizer from repeating the call in each filter that reads its result.
-    return F.arrow_udf(of_texts, data_type).asNondeterministic()(F.col("text").cast("binary"))
+    mapped = F.arrow_udf(of_texts, data_type).asNondeterministic()
+    return mapped((F.col("text") if text is None else text).cast("binary"))

@@ -22,9 +22,9 @@ SYLLABLES = {
 
 # The names that the operators give to their results and working columns, and one that needs quoting.
 CLASHING_NAMES = """
-    block bundle cell component_id copies count dimension draw fields fingerprint first_id grade ids kept kept_id label
+    block bundle cell component_id copies count dimension draw fields fingerprint first_id grade ids kept label
     lang_pred length n_links n_tokens node offset part piece pieces posteriors predicted rank rate row rows_before run
-    score section sequence_id shard size slice slot start toxic work a.b
+    score section sequence_id shard size slice slot start toxic work dropped_id memberships a.b
 """.split()
 
 UNUSABLE_VECTORS = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
@@ -44,7 +44,9 @@ def odd_records() -> list[tuple]:
 
 
 def documents(spark: SparkSession, records: Iterable[Sequence]) -> DataFrame:
-    return table(spark, DOCUMENTS, records)
+    """Documents of which half come from one source, and some from none."""
+    source = F.expr("CASE WHEN doc_id % 2 = 1 THEN 'hot' WHEN doc_id % 50 != 4 THEN 'small' || doc_id % 18 END")
+    return table(spark, DOCUMENTS, records).withColumn("source", source)
 
 
 def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

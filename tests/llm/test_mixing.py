@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketspark.llm import queries
-from marketspark.llm.domains import fit_domain_classifier
-from marketspark.llm.mixing import fit_mixture, mix_documents, plan_mix
+from marketspark.llm.domains import domain_posteriors, fit_domain_classifier
+from marketspark.llm.mixing import Division, mix_documents, plan_mix
 from tests.llm.corpus import SYLLABLES, documents, odd_records, prose, sample_rows, with_clashes
 from tests.support import rows, table
 
@@ -23,13 +23,22 @@ def classifier(spark):
     return fit_domain_classifier(with_clashes(documents(spark, records)), "lang")
 
 
+def by_language(corpus, classifier):
+    return [Division("lang", classifier.domains, domain_posteriors(corpus, classifier), {"ka": 1, "ul": 9})]
+
+
+def planned_for(spark, records, domains, weights, total_tokens=None):
+    division = Division("kind", tuple(domains), F.col("posteriors"), weights)
+    return plan_mix(table(spark, PROFILES, records), [division], F.col("n_tokens"), total_tokens)
+
+
 def test_the_sample_s_expected_and_true_token_shares_match_the_weights(spark, folders):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows(folders, "documents")}
     planned = queries.mixing_rates(spark, folders["sample"]).collect()
     total = sum(row.n_tokens for row in planned)
     assert len(planned) == len(truth) and all(row.rate >= 0 and abs(row.copies - row.rate) < 1 for row in planned)
-    for domain, weight in queries.DOMAIN_WEIGHTS.items():
-        expected = sum(row.rate * row.n_tokens * row.posteriors[domain] for row in planned)
+    for domain, weight in queries.LANGUAGE_WEIGHTS.items():
+        expected = sum(row.rate * row.n_tokens * row.posteriors.get(f"lang={domain}", 0) for row in planned)
         drawn = sum(row.copies * row.n_tokens for row in planned if truth[row.doc_id] == domain)
         assert expected / total == pytest.approx(weight, abs=1e-4) and drawn / total == pytest.approx(weight, abs=0.04)
 
@@ -37,26 +46,38 @@ def test_the_sample_s_expected_and_true_token_shares_match_the_weights(spark, fo
 def test_overlapping_domains_need_projected_steps_and_get_the_rates_of_a_plain_descent(spark):
     rng = np.random.default_rng(2)
     sizes, posteriors = rng.integers(1, 500, 400), rng.dirichlet([0.6, 0.3, 0.2], 400)
-    profiles = table(spark, PROFILES, zip(range(400), sizes, posteriors, strict=True))
-    mixture = fit_mixture(profiles, ("a", "b", "c"), {"a": 1, "b": 3, "c": 4}, total_tokens=8000)
+    records = zip(range(400), sizes, posteriors, strict=True)
+    planned, mixture = planned_for(spark, records, "abc", {"a": 1, "b": 3, "c": 4}, total_tokens=8000)
     given, rates = sizes[:, None] * posteriors, np.full(400, 8000 / sizes.sum())
     before = rates
     for step in mixture.steps:
         ahead = rates + step.momentum * (rates - before)
         misses = ahead @ given - [1000, 3000, 4000]
         before, rates = rates, np.maximum(ahead - posteriors @ np.linalg.solve(given.T @ posteriors, misses), 0)
-    found = rows(profiles.select("doc_id", mixture.rate(F.col("posteriors"))))
+    found = rows(planned, "doc_id", "rate")
     assert [rate for _, rate in found] == pytest.approx(rates, abs=1e-8) and len(mixture.steps) > 1 and rates.min() == 0
     assert rates @ given == pytest.approx([1000, 3000, 4000], abs=1)
 
 
 def test_an_unnamed_domain_keeps_its_share_and_an_absent_one_gets_none(spark):
-    profiles = table(spark, PROFILES, [(number, 100, np.eye(4)[number]) for number in range(3)])
-    assert fit_mixture(profiles, tuple("abcd"), {"a": 0, "b": 1, "d": 5}).expected == pytest.approx((0, 200, 100, 0))
+    records = [(number, 100, np.eye(4)[number]) for number in range(3)]
+    assert planned_for(spark, records, "abcd", {"a": 0, "b": 1, "d": 5})[1].expected == pytest.approx((0, 200, 100, 0))
+
+
+def test_one_rate_per_document_tames_a_hot_source_and_meets_the_language_weights_too(spark):
+    rng = random.Random(3)
+    kinds = [("ul", "de") if number % 7 == 0 else ("ka", "en") for number in range(600)]
+    corpus = documents(spark, [(number, prose(rng, 40, style), name) for number, (style, name) in enumerate(kinds)])
+    planned, mixture = plan_mix(corpus, queries.target_divisions(corpus, corpus), F.lit(10))
+    joined = planned.join(corpus, "doc_id")
+    by_source, by_language = (dict(rows(joined.groupBy(name).sum("rate"))) for name in ("source", "lang"))
+    assert mixture.gap < 1e-4 and by_language == pytest.approx({"de": 200, "en": 400}, abs=1)
+    assert by_source["hot"] == pytest.approx(600 * 3 / (3 + 9), abs=5)
+    assert all(len(row.posteriors) > 3 for row in joined.where("source IS NULL").collect())
 
 
 def test_targets_out_of_reach_are_reported(spark, caplog):
-    mixture = fit_mixture(table(spark, PROFILES, [(1, 100, [0.5, 0.5])]), ("a", "b"), {"a": 9, "b": 1})
+    _, mixture = planned_for(spark, [(1, 100, [0.5, 0.5])], "ab", {"a": 9, "b": 1})
     assert mixture.gap == pytest.approx(0.4) and "misses a target" in caplog.text
 
 
@@ -68,7 +89,7 @@ def test_a_mixed_text_belongs_to_both_domains_and_an_empty_one_to_all_by_their_s
 
 def test_odd_rows_are_repeated_as_planned_and_unchanged(spark, classifier):
     odd = with_clashes(documents(spark, odd_records()))
-    arguments = classifier, F.length("text"), {"ka": 1, "ul": 9}
+    arguments = by_language(odd, classifier), F.length("text")
     planned = rows(plan_mix(odd, *arguments)[0], "doc_id", "copies")
     mixed = mix_documents(odd, *arguments)
     assert mixed.columns == odd.columns and len(planned) == len(odd_records()) and max(dict(planned).values()) > 1
@@ -77,5 +98,5 @@ def test_odd_rows_are_repeated_as_planned_and_unchanged(spark, classifier):
 
 def test_empty_tables(spark, classifier):
     untaught, some = fit_domain_classifier(documents(spark, []), "lang"), documents(spark, [(1, "kato", None)])
-    assert rows(mix_documents(some, untaught, F.length("text"), {"ka": 1})) == rows(some)
-    assert rows(mix_documents(documents(spark, []), classifier, F.length("text"), {"ka": 1})) == []
+    assert rows(mix_documents(some, by_language(some, untaught), F.length("text"))) == rows(some)
+    assert rows(mix_documents(documents(spark, []), by_language(some, classifier), F.length("text"))) == []
