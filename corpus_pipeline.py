@@ -2,47 +2,55 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. The
 classifiers learn from that folder's ``documents`` and ``labels``, so a stage judges any input by the same standard.
+
+Every stage reads whole texts of any length, treats repeated rows alike and gives no rows for none. All but the last
+return their input's rows unchanged, with any extra columns.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.llm.domains import fit_domain_classifier
 from marketspark.llm.language import fit_language_filters, keep_languages
 from marketspark.llm.mixing import mix_documents
 from marketspark.llm.packing import cut_into_pieces, pack
 from marketspark.llm.quality import fit_quality_network, keep_good
-from marketspark.llm.queries import CORPUS_TOKENIZER, DOMAIN_LABEL, DOMAIN_WEIGHTS, read_table
+from marketspark.llm.queries import CORPUS_TOKENIZER, read_table, target_divisions
 from marketspark.llm.simhash import drop_near_duplicates
 from marketspark.llm.tokens import token_count, tokenizer_file
 from marketspark.session import materialized
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or resemble none of the corpus's languages."""
+    """Drop the documents whose text is null, has no letter or resembles none of the corpus's languages."""
     return keep_languages(docs, fit_language_filters(read_table(spark, sf_dir, "documents")))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. A null text is judged like an empty one."""
     network = fit_quality_network(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return keep_good(docs, network)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of SimHash near duplicates, keep the document with the smallest id."""
+    """Of each group of SimHash near duplicates, keep the smallest id. Texts without words form one group."""
     return drop_near_duplicates(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat documents until the domains hold their target shares of as many tokens as before."""
-    classifier = fit_domain_classifier(read_table(spark, sf_dir, "documents"), DOMAIN_LABEL)
-    return mix_documents(docs, classifier, token_count(docs, tokenizer_file(CORPUS_TOKENIZER)), DOMAIN_WEIGHTS)
+    """Thin out and repeat documents until sources and languages hold their target shares of as many tokens as before.
+
+    A null source is predicted from the text, and a null or empty text belongs to the languages by their prior shares.
+    """
+    divisions = target_divisions(docs, read_table(spark, sf_dir, "documents"))
+    return mix_documents(docs, divisions, token_count(docs, tokenizer_file(CORPUS_TOKENIZER)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ids and its place in a sequence of at most 4,096 tokens."""
+    """A row per piece of a document, with its token ids and its place in a sequence of at most 4,096 tokens.
+
+    Each copy that mixing made gets pieces of its own, and a null or empty text is one piece with only the end token.
+    """
     packed = pack(cut_into_pieces(docs, tokenizer_file(CORPUS_TOKENIZER)))
     return packed.select("doc_id", "piece", "start", "length", "sequence_id", "offset", "ids")
 
