@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.sampling import draw_examples
-from marketspark.llm.words import Words, spans, top_bits
+from marketspark.llm.words import Words, short_spans, top_bits
 from marketspark.llm.workers import map_texts
 
 WORD_BITS = 16
@@ -39,7 +39,7 @@ class DomainClassifier:
         Words are not independent, as naive Bayes has it, so the evidence of n of them counts like that of √n.
         """
         evidence, n_words = np.zeros(len(self.domains)), 0
-        for span in spans(text):
+        for span in short_spans(text):
             words = _hashed_words(span)
             evidence += np.einsum("ij->j", self.log_likelihoods.take(words, axis=0))
             n_words += len(words)
@@ -58,7 +58,7 @@ def fit_domain_classifier(
     population = examples.population or {UNLABELLED: 1}
     counts = {domain: np.zeros(1 << WORD_BITS) for domain in population}
     for text, domain in zip(examples.texts, examples.labels):
-        for span in spans(text):
+        for span in short_spans(text):
             np.add.at(counts[domain], _hashed_words(span), 1.0)
     table = np.stack(list(counts.values()))
     # Each domain is smoothed towards the words of all, so that a word which none has used favours none.

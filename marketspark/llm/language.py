@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketspark.llm.columns import with_fields
 from marketspark.llm.sampling import evenly_by_label, label_counts
-from marketspark.llm.words import ngram_hashes, spans
+from marketspark.llm.words import ngram_hashes, short_spans
 from marketspark.llm.workers import expose_package, map_texts
 from marketspark.session import materialized
 
@@ -168,7 +168,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _ngram_hashes(text: bytes) -> Iterator[np.ndarray]:
-    return (ngram_hashes(span, NGRAM_SIZES) for span in spans(text))
+    return (ngram_hashes(span, NGRAM_SIZES) for span in short_spans(text))
 
 
 def _slot_shifts(slot_bits: int) -> list[int]:

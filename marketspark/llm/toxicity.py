@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketspark.llm.columns import with_fields
 from marketspark.llm.learning import Adam, sigmoid
 from marketspark.llm.sampling import Examples, draw_examples
-from marketspark.llm.words import Words, spans, top_bits
+from marketspark.llm.words import Words, short_spans, top_bits
 from marketspark.llm.workers import map_texts
 
 FEATURE_BITS = 48
@@ -60,7 +60,7 @@ class SeverityModel:
 def text_features(text: bytes) -> np.ndarray:
     """The distinct features of a whole text, ascending."""
     found = np.empty(0, np.int64)
-    for span in spans(text):
+    for span in short_spans(text):
         found = np.sort(np.concatenate([found, top_bits(Words(span).hashes(PREFIX_SIZES), FEATURE_BITS)]))
         found = found[np.diff(found, prepend=-1) > 0]
     return found

@@ -11,6 +11,7 @@ SPAN_BYTES = 1 << 20
 
 _SPACE = ord(" ")
 _WHITE_SPACE = re.compile(rb"\s")
+_CHARACTER_START = re.compile(rb"(?=[^\x80-\xbf])")
 # ASCII digits, punctuation and controls part words. Bytes of other scripts are all kept.
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)).lower()
 # 2**64 divided by the golden ratio, the multiplier of Fibonacci hashing.
@@ -18,16 +19,22 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 
-def spans(text: bytes, size: int = SPAN_BYTES) -> Iterator[bytes]:
-    """All of ``text`` in pieces of about ``size`` bytes that end at white space, to bound the memory used per text."""
+def spans(text: bytes, boundary: re.Pattern = _WHITE_SPACE) -> Iterator[bytes]:
+    """All of ``text`` in pieces of about ``SPAN_BYTES`` that end at white space, to bound the memory used per text."""
     start = 0
     while start < len(text):
-        gap = _WHITE_SPACE.search(text, start + size)
+        gap = boundary.search(text, start + SPAN_BYTES)
         end = gap.end() if gap else len(text)
         yield text[start:end]
         start = end
 
 
+def short_spans(text: bytes) -> Iterator[bytes]:
+    """Like ``spans``, but a text without white space, as some scripts are written, is cut between characters."""
+    for span in spans(text):
+        yield from spans(span, boundary=_CHARACTER_START) if len(span) > 2 * SPAN_BYTES else [span]
+
+
 def ngram_hashes(span: bytes, sizes: Sequence[int]) -> np.ndarray:
     """A 64-bit hash of every run of each size, up to 8 bytes, in the lower-case words with one space around each."""
     spaced = np.frombuffer(_letters(span), np.uint8)

@@ -7,6 +7,7 @@ import pytest
 
 from marketspark.llm import queries
 from marketspark.llm.language import fit_language_filters, identify_languages, keep_languages
+from marketspark.llm.words import SPAN_BYTES, short_spans
 from tests.llm.corpus import SYLLABLES, documents, odd_records, prose, sample_rows, with_clashes
 from tests.support import rows
 
@@ -45,6 +46,13 @@ def test_odd_rows_are_all_kept_and_those_without_a_letter_are_undetermined(spark
     assert [dict(found)[doc_id] for doc_id in (0, 1, 2, 3, 5, 7, None)] == [*["und"] * 4, "ka", "ul", "ka"]
 
 
+def test_a_very_long_text_without_spaces_is_judged_by_all_of_it(filters):
+    text = "kato" * 300_000 + "дожена" * 300_000
+    assert b"".join(short_spans(text.encode())) == text.encode()
+    assert max(len(span.decode()) for span in short_spans(text.encode())) <= SPAN_BYTES
+    assert filters.identify(text.encode())[0] == "ya"
+
+
 def test_the_filter_keeps_rows_unchanged(spark, filters):
     odd = with_clashes(documents(spark, odd_records()))
     kept = keep_languages(odd, filters, wanted=["ka"])
