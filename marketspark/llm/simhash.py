@@ -33,6 +33,8 @@ RADIUS = 4
 SEED = 42
 TILE_ROWS = 256
 GROUP_ROWS = 2048
+# About 100 MB as a hash table.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -58,9 +60,10 @@ def simhash_components(
 ) -> DataFrame:
     """For each row: ``doc_id``, its signed ``fingerprint``, and ``component_id``, the smallest id it can reach.
 
-    Fingerprints link at ``radius`` differing bits or fewer. Null, empty and blank texts have the fingerprint 0 and
-    link like any other. Repeated rows each get a row. A null id never names a component, so the name is null only
-    where all members' ids are. Other columns are ignored, and an empty table gives no rows.
+    Fingerprints cover whole texts of any length, and link at ``radius`` differing bits or fewer. Null, empty and blank
+    texts have the fingerprint 0 and link like any other. Repeated rows each get a row. A null id never names a
+    component, so the name is null only where all members' ids are. Other columns are ignored, and an empty table gives
+    no rows.
     """
     value = map_texts(documents, partial(fingerprint, shingle_words=shingle_words), "BIGINT")
     prints = materialized(documents.select("doc_id", value.alias("fingerprint")))
@@ -78,17 +81,28 @@ def fingerprint_components(prints: DataFrame, radius: int = RADIUS, group_rows:
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    radius: int = RADIUS,
+    max_broadcast_ids: int = MAX_BROADCAST_IDS,
+) -> DataFrame:
     """One row of each component, with all its columns: that with the smallest ``doc_id``.
 
-    An id names one document, so of rows that repeat an id one stays. Rows without an id name none and go.
+    Rows are dropped by their id, so those without one stay, and of rows with the same id and text one stays. Up to
+    ``max_broadcast_ids`` dropped ids are sent to the texts; with more, the texts are shuffled once, unsorted.
     """
-    kept_id = unused_name(documents, "kept_id")
     components = simhash_components(documents, shingle_words, radius)
-    firsts = components.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(kept_id))
-    kept = materialized(firsts.groupBy(kept_id).count())
-    survivors = documents.join(kept, F.col("doc_id") == F.col(kept_id), "left_semi")
-    return survivors if kept.where(F.col("count") > 1).isEmpty() else survivors.dropDuplicates(["doc_id"])
+    is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
+    ids = components.groupBy("doc_id").agg(is_first, F.count("*").alias("n_rows"))
+    notable = materialized(ids.where("NOT is_first OR n_rows > 1"))
+    n_dropped, n_repeated = notable.selectExpr("count_if(NOT is_first)", "count_if(is_first IS NOT FALSE)").first()
+
+    dropped_id = unused_name(documents, "dropped_id")
+    dropped = notable.where("NOT is_first").select(F.col("doc_id").alias(dropped_id))
+    dropped = dropped.hint("broadcast" if n_dropped <= max_broadcast_ids else "shuffle_hash")
+    survivors = documents.join(dropped, F.col("doc_id") == F.col(dropped_id), "left_anti")
+    return survivors.dropDuplicates(["doc_id", "text"]) if n_repeated else survivors
 
 
 def fingerprint_links(distinct: DataFrame, radius: int = RADIUS, group_rows: int = GROUP_ROWS) -> DataFrame:

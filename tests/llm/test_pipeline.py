@@ -9,7 +9,7 @@ import corpus_pipeline
 from marketspark.llm import queries
 from marketspark.llm.tokens import TextEncoder, tokenizer_file
 from marketspark.session import materialized
-from tests.llm.corpus import documents, prose, with_clashes
+from tests.llm.corpus import documents, odd_records, prose, with_clashes
 from tests.support import rows, table
 
 LABELS = "doc_id BIGINT, quality INT, toxic INT"
@@ -53,6 +53,16 @@ def test_each_stage_removes_what_was_planted_for_it_and_keeps_clean_documents(sp
     assert sizes["de"] / sizes.total() == pytest.approx(1 / 3, abs=0.04)
 
 
+def test_every_stage_takes_odd_rows_that_the_stages_before_it_would_have_removed(spark, tmp_path):
+    folder = write_inputs(spark, tmp_path, planted_records()[:20], [(number, 1, None) for number in range(9)])
+    odd = with_clashes(documents(spark, odd_records()))
+    kept = {name: rows(stage(spark, odd, folder), "doc_id") for name, stage in corpus_pipeline.STAGES}
+    assert kept["language_id"] == [(doc_id,) for doc_id in (None, -(2**63), 5, 5, 6, 7)]
+    assert kept["quality_classifier"] == rows(odd, "doc_id")
+    assert kept["simhash_near_dedup"] == [(doc_id,) for doc_id in (None, -(2**63), 0, 3, 4, 5, 7, 8, 9)]
+    assert {(5,), (6,)} <= set(kept["source_mixing"]) <= set(kept["best_fit_packing"]) == set(rows(odd, "doc_id"))
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], []))) == []
 

@@ -77,11 +77,12 @@ def test_components_of_sorted_and_shuffled_paths_and_of_a_star(spark):
     assert rows(found) == [(node, node // 100 * 100) for node in range(300) if node % 100]
 
 
-def test_one_row_of_each_group_stays_and_texts_without_words_form_one(spark):
+@pytest.mark.parametrize("max_broadcast_ids", [0, 100])
+def test_one_row_of_each_group_stays_and_texts_without_words_form_one(spark, max_broadcast_ids):
     odd = with_clashes(documents(spark, odd_records()))
-    kept = simhash.drop_near_duplicates(odd)
+    kept = simhash.drop_near_duplicates(odd, max_broadcast_ids=max_broadcast_ids)
     assert kept.columns == odd.columns
-    assert rows(kept, "doc_id", "count") == [(doc_id, "mine") for doc_id in (-(2**63), 0, 3, 4, 5, 7, 8, 9)]
+    assert rows(kept, "doc_id", "count") == [(doc_id, "mine") for doc_id in (None, -(2**63), 0, 3, 4, 5, 7, 8, 9)]
 
 
 def test_an_empty_table_gives_no_rows(spark):
