@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.llm.columns import unused_name
@@ -12,7 +12,9 @@ from marketspark.llm.columns import unused_name
 SLICES = 1024
 
 
-def numbered_within(rows: DataFrame, group: str, keys: Sequence[str], name: str, slices: int = SLICES) -> DataFrame:
+def numbered_within(
+    rows: DataFrame, group: str, keys: Sequence[str], name: str, slices: Column | int = SLICES
+) -> DataFrame:
     """Add the column ``name``, which counts the rows of each non-null ``group`` from 0 in an order that ``keys`` fix.
 
     A window over the group would put all of it in one task. Here the keys' hash cuts it into ``slices``, each is

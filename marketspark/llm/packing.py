@@ -7,9 +7,11 @@ half-empty sequences of its own. The pieces then find their places by a join.
 
 from __future__ import annotations
 
+import math
 import struct
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from json import dumps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,8 +26,7 @@ from marketspark.session import materialized
 CAPACITY = 4096
 END_ID = 1
 
-_MIN_SLICES = 32
-_PIECES_PER_SLICE = 20_000
+_MAX_PIECES_PER_SLICE = 1024
 _RUN_FIELDS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -68,8 +69,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"Every piece must hold 1 to {capacity} tokens")
 
     rank, run = unused_name(pieces, "rank"), unused_name(pieces, "run")
-    slices = max(max(histogram.values(), default=0) // _PIECES_PER_SLICE, _MIN_SLICES)
-    ranked = numbered_within(pieces, "length", ["doc_id", "piece"], rank, slices)
+    ranked = numbered_within(pieces, "length", ["doc_id", "piece"], rank, _slices(histogram, capacity))
     plan = pa.Table.from_pylist(list(_runs(histogram, capacity)), pa.schema(dict.fromkeys(_RUN_FIELDS, pa.int64())))
     runs = pieces.sparkSession.createDataFrame(plan).select(F.struct("*").alias(run))
 
@@ -150,6 +150,13 @@ def fullest_combination(available: Mapping[int, int], room: int) -> Counter:
     return combination
 
 
+def _slices(histogram: Mapping[int, int], capacity: int) -> Column:
+    """Into how many slices the pieces of a row's length are cut for numbering: the more of them, the more slices."""
+    counts = (histogram.get(length, 1) for length in range(capacity + 1))
+    slices = [max(math.isqrt(count), count // _MAX_PIECES_PER_SLICE) for count in counts]
+    return F.coalesce(F.get(F.from_json(F.lit(dumps(slices)), "ARRAY<BIGINT>"), F.col("length").cast("int")), F.lit(1))
+
+
 def _runs(histogram: Mapping[int, int], capacity: int) -> Iterator[dict[str, int]]:
     """For each length of each combination, which ranks among the pieces of that length go to which sequences."""
     used, first_sequence = Counter(), 0
