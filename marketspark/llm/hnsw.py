@@ -37,7 +37,7 @@ class Graph:
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> Graph:
         """The graph of distinct vectors that come in a random order. Each layer keeps one node in ``degree``."""
         quantiles = (np.arange(len(vectors)) + 0.5) / len(vectors)
-        graph = cls(vectors, (-np.log(quantiles) / np.log(degree)).astype(np.int32), degree)
+        graph = cls(_narrowed(vectors), (-np.log(quantiles) / np.log(degree)).astype(np.int32), degree)
         n_inserted = 1
         while n_inserted < len(vectors):
             batch = np.arange(n_inserted, min(n_inserted + min(n_inserted, _BATCH_ROWS), len(vectors)))
@@ -79,22 +79,24 @@ class Graph:
     def _search_layer(self, queries: np.ndarray, entries: np.ndarray, level: int, width: int) -> np.ndarray:
         """Best-first search from the entry nodes, until each query has expanded its ``width`` nearest."""
         layer = self.layers[level]
-        # The extra column is where NO_LINK points.
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, NO_LINK] = True
+        # Each query's flags start with one that is always set, which is where NO_LINK points.
+        seen = np.zeros(len(queries) * (len(layer) + 1), bool)
+        seen[:: len(layer) + 1] = True
         active = np.arange(len(queries))
         beams = np.full((len(queries), width), _EMPTY)
         reached = entries[:, None, :]
         while len(active):
             fresh = np.empty(reached.shape, bool)
             for step in range(reached.shape[1]):
-                fresh[:, step] = ~seen[active[:, None], reached[:, step]]
-                seen[active[:, None], reached[:, step]] = True
+                flags = active[:, None] * (len(layer) + 1) + 1 + reached[:, step]
+                fresh[:, step] = ~seen.take(flags)
+                seen[flags] = True
             nodes = reached[fresh]
             gaps = self.vectors.take(nodes, axis=0)
             gaps -= np.repeat(queries[active], fresh.sum(axis=(1, 2)), axis=0)
             found = np.full(reached.shape, _EMPTY)
-            found[fresh] = np.einsum("ij,ij->i", gaps, gaps).view(np.int64) & ~_ENTRY_TAIL | nodes << 1
+            distances = np.einsum("ij,ij->i", gaps, gaps).astype(np.float64)
+            found[fresh] = distances.view(np.int64) & ~_ENTRY_TAIL | nodes << 1
             merged = np.sort(np.hstack([beams[active], found.reshape(len(active), -1)]), axis=1)[:, :width]
 
             places = np.argsort((merged & 1).astype(bool), axis=1, kind="stable")[:, :_EXPANDED_AT_ONCE]
@@ -128,7 +130,7 @@ class Graph:
 
         The first kind point in different directions, which keeps a dense cluster linked to the rest of the graph.
         """
-        gaps = self.vectors[candidates]
+        gaps = self.vectors.take(candidates, axis=0)
         gaps -= self.vectors[nodes, None]
         distances = np.where(candidates == NO_LINK, np.inf, np.einsum("ijk,ijk->ij", gaps, gaps))
         shadows = _pairwise(gaps) < distances[:, None, :]
@@ -162,6 +164,13 @@ class Graph:
             sources, targets = sources[~now], targets[~now]
 
 
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, which is faster, if that changes none and their squares stay in its range."""
+    sizes = np.abs(vectors).max(axis=1)
+    fits = 1e-9 < sizes.min() and sizes.max() < 1e15 and np.array_equal(vectors.astype(np.float32), vectors)
+    return vectors.astype(np.float32) if fits else vectors
+
+
 def _pairwise(points: np.ndarray) -> np.ndarray:
     """The squared distances within each of several sets of points."""
     products = points @ points.transpose(0, 2, 1)
