@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketspark.operators.calendar import date_limits
 from marketspark.session import cached
 from marketspark.sources.keyed_table import KeyedTable
-from marketspark.sources.pruning import among, from_first
+from marketspark.sources.pruning import from_first, rows_among
 from marketspark.sources.store import Store
 
 
@@ -51,7 +51,7 @@ def surroundings(bars: DataFrame, changed: DataFrame, margin: int) -> Iterator[D
     with cached(bars.where(is_near)) as near:
         counted = date_limits(changed).join(near, "ticker", "left").groupBy("ticker")
         short = counted.agg(F.count_if(F.col("date") < F.col("min_date")).alias("n")).where(F.col("n") < margin)
-        yield near.unionByName(bars.where(among(short, "ticker") & ~is_near))
+        yield near.unionByName(rows_among(bars, short, "ticker").where(~is_near))
 
 
 def known_tickers(store: Store) -> DataFrame:

@@ -1,6 +1,6 @@
 """Filters that let a scan skip the parts of a stored table which a batch cannot touch.
 
-Each passes all the rows that matter and maybe others, so it changes what is read and never a result.
+They change what is read and never a result.
 """
 
 from __future__ import annotations
@@ -10,22 +10,28 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.operators.keyed import MAX_BROADCAST_KEYS
 from marketspark.session import MAX_LISTED_VALUES
 
 # The listed groups share a lower bound in tiers that start at these ranks, which keeps the filter short.
 _TIERS = (0, 1, 4, 16, MAX_LISTED_VALUES)
 
 
-def among(batch: DataFrame, name: str) -> Column:
-    """Passes the rows whose column ``name`` has a value that it has in the batch; all rows if there are many."""
-    values = batch.select(F.col(name).cast("string")).distinct().orderBy(name).limit(MAX_LISTED_VALUES + 1).collect()
-    if len(values) > MAX_LISTED_VALUES:
-        return F.lit(True)
-    return F.col(name).isin([as_literal(batch, name, value) for (value,) in values])
+def rows_among(stored: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """The stored rows whose column ``name`` has one of the distinct values that it has in ``wanted``.
+
+    A few values become a filter that reaches the scan. More are broadcast if a count shows that they can be, so that
+    the stored table is read but not shuffled.
+    """
+    values = wanted.select(F.col(name).cast("string")).orderBy(name).limit(MAX_LISTED_VALUES + 1).collect()
+    if len(values) <= MAX_LISTED_VALUES:
+        return stored.where(F.col(name).isin([as_literal(stored, name, value) for (value,) in values]))
+    keys = wanted.select(name)
+    return stored.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, name, "left_semi")
 
 
 def from_first(batch: DataFrame, order: str, group: str) -> Column:
-    """Passes the rows of each ``group`` of the batch from its lowest value of ``order`` on.
+    """Passes at least the rows of each ``group`` of the batch from its lowest value of ``order`` on.
 
     The groups that reach furthest back are listed, and all others share one lower bound. A few late rows or whole
     histories among current ones thus do not make the scan read everything in between.

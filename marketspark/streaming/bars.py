@@ -16,7 +16,7 @@ from marketspark.operators.quality import require_valid
 from marketspark.plans.transform import repair_clean
 from marketspark.plans.workflows import daily_update
 from marketspark.schemas import BAR_KEY
-from marketspark.sources.pruning import among
+from marketspark.sources.pruning import rows_among
 from marketspark.sources.store import Store
 from marketspark.streaming.runner import StreamJob
 
@@ -79,8 +79,7 @@ def retraining_job(store: Store) -> StreamJob:
         if not store.ticker_models.read().where(F.col("version") == batch_id).isEmpty():
             return
         _store_bars(store, batch)
-        tickers = batch.select("ticker").distinct()
-        history = store.raw_prices.read().where(among(tickers, "ticker")).join(tickers, "ticker", "left_semi")
+        history = rows_among(store.raw_prices.read(), batch.select("ticker").distinct(), "ticker")
         store.ticker_models.append(markov.fit(markov.transitions(history)).withColumn("version", F.lit(batch_id)))
 
     return StreamJob("retraining", store, "raw_prices", apply, require_valid)
