@@ -30,6 +30,8 @@ CELL_ROWS = 10_000
 MAX_SAMPLE_VALUES = 1 << 22
 
 _SAMPLE_ROWS_PER_LIST = 8
+# A cell is copied to each block of its queries, so blocks are this many times as large as cells.
+_CELLS_PER_BLOCK = 3
 _TILE_ROWS = 512
 
 
@@ -60,19 +62,17 @@ def embedding_components(
 
     components = connected_components(links.where(F.col("smaller") < F.col("node")))
     partners = links.groupBy("node").agg(F.sum("n_partners").alias("n_partners"))
-    classes = (
-        distinct.withColumnRenamed("vec_id", "node")
-        .join(partners.join(components, "node", "left"), "node", "left")
-        .select(
-            "embedding",
-            (F.col("copies") - 1 + F.coalesce("n_partners", F.lit(0))).alias("n_links"),
-            F.coalesce("component_id", "node").alias("component_id"),
-        )
-    )
+    linked = materialized(partners.join(components, "node", "left"))
+
+    # Only the vectors that occur more than once must be looked up to find the rows that they stand for.
+    classes = distinct.withColumn("node", F.col("vec_id"))
+    repeats = usable.join(materialized(classes.where("copies > 1").select("embedding", "node", "copies")), "embedding")
+    members = classes.where("copies = 1").unionByName(repeats).join(linked, "node", "left")
+    n_links = F.col("copies") - 1 + F.coalesce("n_partners", F.lit(0))
+    rows = members.select("vec_id", n_links.alias("n_links"), F.coalesce("component_id", "node").alias("component_id"))
     vec_id = F.col("vec_id").cast("long")
     apart = vectors.where(~is_usable()).select(vec_id, F.lit(0).alias("n_links"), vec_id.alias("component_id"))
-    rows = usable.join(classes, "embedding").select("vec_id", "n_links", "component_id").unionByName(apart)
-    return rows.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    return rows.unionByName(apart).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def _links(distinct: DataFrame, min_cosine: float, reach: float, cell_rows: int, max_sample_values: int) -> DataFrame:
@@ -101,7 +101,7 @@ def _links(distinct: DataFrame, min_cosine: float, reach: float, cell_rows: int,
         members.withColumn("cell", F.pmod(F.xxhash64("vec_id"), F.col("n_cells"))).drop("n_cells"),
         queries.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1))).drop("n_cells"),
         ["dimension", "bundle", "cell"],
-        cell_rows,
+        _CELLS_PER_BLOCK * cell_rows,
         search,
         schema,
     )

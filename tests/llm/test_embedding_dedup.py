@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
+from marketspark.llm import queries
 from marketspark.llm.embedding_dedup import embedding_components
 from marketspark.llm.quantizer import Quantizer
-from tests.llm.corpus import UNUSABLE_VECTORS, VECTORS, vectors, with_clashes
+from tests.llm.corpus import UNUSABLE_VECTORS, VECTORS, sample_rows, vectors, with_clashes
 from tests.llm.graphs import smallest_reachable
 from tests.support import rows, table
 
@@ -32,13 +33,22 @@ def planted(rng):
     return rng.permutation(points).astype(np.float32).astype(np.float64)
 
 
+def from_all_pairs(points):
+    linked = units(points) @ units(points).T >= 0.95
+    components = smallest_reachable(range(len(points)), zip(*np.nonzero(linked), strict=True))
+    return [(n, linked[n].sum() - 1, components[n], components[n] == n) for n in range(len(points))]
+
+
+def test_the_sample_query_equals_the_comparison_of_all_pairs(spark, folders):
+    stored = sorted(sample_rows(folders, "embeddings"), key=lambda row: row["vec_id"])
+    expected = from_all_pairs(np.array([row["embedding"] for row in stored]))
+    assert rows(queries.embedding_duplicates(spark, folders["sample"])) == expected
+
+
 @pytest.mark.parametrize("options", [{}, {"cell_rows": 200, "max_sample_values": 24 * 300}])
 def test_links_and_components_equal_those_of_all_pairs(spark, options):
     points = planted(np.random.default_rng(4))
-    linked = units(points) @ units(points).T >= 0.95
-    components = smallest_reachable(range(len(points)), zip(*np.nonzero(linked), strict=True))
-    expected = [(n, linked[n].sum() - 1, components[n], components[n] == n) for n in range(len(points))]
-    assert rows(embedding_components(vectors(spark, points), **options)) == expected
+    assert rows(embedding_components(vectors(spark, points), **options)) == from_all_pairs(points)
 
 
 def test_probes_and_codes_rule_out_most_pairs():
