@@ -23,8 +23,8 @@ _PUNCTUATION = string.punctuation.encode()
 # A byte-level vocabulary spells each byte as its Latin-1 character, and the invisible ones as those from U+0100 on.
 _INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 _BYTE_SYMBOLS = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
-# About 120 MB in each Python worker.
-_MAX_CACHED_WORDS = 800_000
+# About 80 MB in each Python worker.
+_MAX_CACHED_WORDS = 450_000
 _MAX_CACHED_WORD_BYTES = 40
 _PROBE = "It's a Probe,  naïve\tand SHORT!!\n(x=12.5) tokenizers' café... end."
 
