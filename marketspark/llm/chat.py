@@ -11,7 +11,6 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import chain, groupby
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketspark.llm.tokens import whole_text_tokenizer
+from marketspark.llm.offsets import offset_tokenizer
 from marketspark.llm.workers import expose_package
 from marketspark.session import materialized
 
@@ -103,19 +102,17 @@ class ChatEncoder:
     """A template with a tokenizer that knows its markers. The tokenizer's own special tokens are escaped too."""
 
     def __init__(self, tokenizer_path: str, template: ChatTemplate) -> None:
-        self.tokenizer = whole_text_tokenizer(Path(tokenizer_path).read_text(encoding="utf-8"))
-        special = [added.content for added in self.tokenizer.get_added_tokens_decoder().values() if added.special]
+        self.tokenizer = offset_tokenizer(tokenizer_path, template.markers)
+        special = [token for token in self.tokenizer.special.values() if token not in template.markers]
         self.template = replace(template, reserved=(*template.reserved, *special))
-        self.tokenizer.add_special_tokens(list(template.markers))
 
     def encode(self, turns: Iterable[tuple[str, str]]) -> dict[str, object]:
         """The rendered text, with the id, the loss flag and the character span of each of its tokens."""
         text, trained = self.template.render(turns)
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        starts, ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int32).reshape(-1, 2).T.copy()
+        ids, starts, ends = self.tokenizer.encode(text)
         return {
             "text": text,
-            "input_ids": np.array(encoding.ids, np.int32),
+            "input_ids": ids,
             "loss_mask": overlapping(starts, ends, trained),
             "token_starts": starts,
             "token_ends": ends,

@@ -25,7 +25,7 @@ from marketspark.llm.tokens import token_count, tokenizer_file
 from marketspark.llm.toxicity import fit_severity_model, score_toxicity
 
 CORPUS_TOKENIZER = "word_bpe_49k.json"
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 # A source's target weight is the square root of its size, so that a very large one does not dominate.
 SOURCE_EXPONENT = 0.5

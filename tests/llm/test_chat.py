@@ -3,8 +3,9 @@
 from hashlib import sha256
 from itertools import compress
 
+import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from marketspark.llm import queries
@@ -18,11 +19,17 @@ TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 DIGESTED = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 FRAGMENTS = ["<|turn|>", "<|text|>", "<|end|>", "<|endoftext|>", "</s>", "[INST]", "<", "|end|>", *"\\ \n\ré😀a"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
+ONE_VOCABULARY = ("byte_bpe_50k.json", "byte_bpe_50k.tiktoken")
+
+
+@pytest.fixture(scope="module", params=ONE_VOCABULARY)
+def path(request):
+    return tokenizer_file(request.param)
 
 
 @pytest.fixture(scope="module")
-def path():
-    return tokenizer_file(queries.CHAT_TOKENIZER)
+def both_encoders():
+    return [ChatEncoder(tokenizer_file(name), ChatTemplate()) for name in ONE_VOCABULARY]
 
 
 @pytest.fixture(scope="module")
@@ -56,16 +63,24 @@ def test_no_text_can_pose_as_a_marker_and_the_masked_ids_decode_to_the_assistant
     encoded, template = encoder.encode(turns), encoder.template
     assert template.parse(encoded["text"]) == turns
     assert not any(control in encoded["text"] for control in template.reserved)
-    special = encoder.tokenizer.get_added_tokens_decoder()
-    assert [special[one].content for one in encoded["input_ids"] if one in special] == [*template.markers] * len(turns)
-    trained = encoder.tokenizer.decode(list(compress(encoded["input_ids"], encoded["loss_mask"])), False)
+    special = encoder.tokenizer.special
+    assert [special[one] for one in encoded["input_ids"] if one in special] == [*template.markers] * len(turns)
+    trained = encoder.tokenizer.decode(list(compress(encoded["input_ids"], encoded["loss_mask"])))
     assert template.unescape(trained) == "".join(text for role, text in turns if role == "assistant")
 
 
 def test_the_end_of_a_turn_can_be_trained_too(path):
     encoder = ChatEncoder(path, ChatTemplate(train_turn_end=True))
     encoded = encoder.encode([("user", "hi"), ("assistant", " ok")])
-    assert encoder.tokenizer.decode(encoded["input_ids"][encoded["loss_mask"]].tolist(), False) == " ok<|end|>"
+    assert encoder.tokenizer.decode(encoded["input_ids"][encoded["loss_mask"]].tolist()) == " ok<|end|>"
+
+
+@settings(max_examples=300)
+@given(st.lists(st.sampled_from([*FRAGMENTS, "'s", "'ll", "12", "語", "\u2003", " " * 31]), max_size=12).map("".join))
+@example(" " * 1_100_000 + "k" * 1_100_000)
+def test_both_files_of_a_vocabulary_give_the_same_ids_offsets_and_mask(both_encoders, text):
+    from_json, from_ranks = (encoder.encode([("user", "hi"), ("assistant", text)]) for encoder in both_encoders)
+    assert all(np.array_equal(from_json[name], from_ranks[name]) for name in from_json)
 
 
 def test_odd_rows_and_a_conversation_that_is_cut_keep_every_turn_and_token(spark, path, encoder):
