@@ -54,6 +54,12 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embedding_components(read_table(spark, sf_dir, "embeddings"))
 
 
+def formatted_chats(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each conversation as a training example: its rendered text, token ids, offsets and loss mask."""
+    turns = read_table(spark, sf_dir, "conversations")
+    return format_conversations(turns, tokenizer_file(CHAT_TOKENIZER, tokenizer_dir))
+
+
 def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations for training, and digest the turns and the trained text that the output really holds."""
     return conversation_digests(format_conversations(turns, tokenizer_file(CHAT_TOKENIZER, tokenizer_dir)))
