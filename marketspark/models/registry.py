@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from marketspark.models.linear import has_usable_weights
 from marketspark.operators.calendar import each_day
+from marketspark.operators.keyed import MAX_BROADCAST_KEYS
 from marketspark.operators.serving import BASELINE_VERSION
 
 _ACTIVATION_ORDER = ("activated_at", "activation_id")
+_COPIES_OF_A_DAY = 64
 
 
 def latest_activation(activations: DataFrame) -> DataFrame:
@@ -37,11 +39,12 @@ def activation_periods(activations: DataFrame) -> DataFrame:
     )
 
 
-def with_activation(requests: DataFrame, activations: DataFrame) -> DataFrame:
+def with_activation(requests: DataFrame, activations: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Add the ``activation_no`` and ``active_version`` in force at ``received_at``; null before the first.
 
-    Each period is listed under every day it touches, which turns the range join into an equi-join.
-    Requests after the last activation look under that activation's day.
+    Each period is listed under every day it touches, which turns the range join into an equi-join. Requests after
+    the last activation look under that activation's day, so one key may hold most of them. The list is therefore
+    broadcast if a count shows that it can be; beyond that, each request picks one of several copies of its day.
     """
     first_day, last_day = F.col("valid_from").cast("date"), F.coalesce("valid_to", "valid_from").cast("date")
     days = (
@@ -51,6 +54,11 @@ def with_activation(requests: DataFrame, activations: DataFrame) -> DataFrame:
     )
     newest_day = activations.agg(F.max("activated_at").cast("date")).scalar()
     in_force = "request_day = period_day AND received_at >= valid_from AND (valid_to IS NULL OR received_at < valid_to)"
+    if days.count() <= max_broadcast:
+        days = F.broadcast(days)
+    else:
+        days = days.withColumn("day_copy", F.explode(F.sequence(F.lit(0), F.lit(_COPIES_OF_A_DAY - 1))))
+        in_force += f" AND pmod(hash(received_at), {_COPIES_OF_A_DAY}) = day_copy"
     return (
         requests.withColumn("request_day", F.least(F.col("received_at").cast("date"), newest_day))
         .join(days, F.expr(in_force), "left")

@@ -61,11 +61,12 @@ def repeated_keys(vendor_bars: DataFrame) -> DataFrame:
     )
 
 
-def date_order(vendor_bars: DataFrame, block_rows: int = 65_536) -> DataFrame:
+def date_order(vendor_bars: DataFrame, block_bits: int = 16) -> DataFrame:
     """Per download, how often a date fails to rise over that of the dated row before it.
 
-    A download is checked in blocks of ``block_rows`` positions, and the seams between blocks are checked
-    on one summary row per block, so an enormous download does not end up in one task.
+    A download is checked in blocks of ``2**block_bits`` positions, each of which leaves one summary row. As many
+    neighbouring blocks at a time are then merged, with a check of their seams, until one is left. No window thus holds
+    more rows than a block, however large a download is and however far apart its positions lie.
     """
 
     def faults(date: str, previous: str, row_no: str) -> tuple[Column, Column, Column]:
@@ -81,7 +82,7 @@ def date_order(vendor_bars: DataFrame, block_rows: int = 65_536) -> DataFrame:
     blocks = (
         vendor_bars.select(*VENDOR_ROW_KEY, "date")
         .distinct()
-        .withColumn("block", F.expr(f"row_no DIV {block_rows}"))
+        .withColumn("block", F.shiftright("row_no", block_bits))
         .withColumn("previous", last_before("date", ["ingest_id", "block"], "row_no"))
         .groupBy("ingest_id", "block")
         .agg(
@@ -96,18 +97,25 @@ def date_order(vendor_bars: DataFrame, block_rows: int = 65_536) -> DataFrame:
         )
     )
     backward, same_day, first_bad = faults("first_date", "previous", "first_row_no")
-    return (
-        blocks.withColumn("previous", last_before("last_date", ["ingest_id"], "block"))
-        .groupBy("ingest_id")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_undated").alias("n_undated"),
-            (F.sum("n_backward") + backward).alias("n_backward"),
-            (F.sum("n_same_day") + same_day).alias("n_same_day"),
-            F.least(F.min("first_bad_row_no"), first_bad).alias("first_bad_row_no"),
+    for merged_bits in range(block_bits, 64, block_bits):
+        keys = ["ingest_id", "block"] if merged_bits + block_bits < 64 else ["ingest_id"]
+        blocks = (
+            blocks.withColumn("block", F.shiftright("block", block_bits))
+            .withColumn("previous", last_before("last_date", keys, "first_row_no"))
+            .groupBy(*keys)
+            .agg(
+                F.sum("n_rows").alias("n_rows"),
+                F.sum("n_undated").alias("n_undated"),
+                (F.sum("n_backward") + backward).alias("n_backward"),
+                (F.sum("n_same_day") + same_day).alias("n_same_day"),
+                F.least(F.min("first_bad_row_no"), first_bad).alias("first_bad_row_no"),
+                F.min("first_row_no").alias("first_row_no"),
+                F.min_by("first_date", "first_row_no").alias("first_date"),
+                F.max_by("last_date", "first_row_no").alias("last_date"),
+            )
         )
-        .withColumn("is_monotonic", F.col("first_bad_row_no").isNull())
-    )
+    downloads = blocks.drop("first_row_no", "first_date", "last_date")
+    return downloads.withColumn("is_monotonic", F.col("first_bad_row_no").isNull())
 
 
 def prices_out_of_range(bars: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketspark.models import markov
+from marketspark.models.registry import with_activation
 from marketspark.operators import calendar, keyed
 from marketspark.operators.backtest import crossover
 from marketspark.operators.features import with_features
@@ -91,6 +92,15 @@ def test_a_small_insert_does_not_shuffle_the_stored_table(spark, folders):
         assert "BroadcastExchange" not in operators(plan_of(keyed.new_rows(batch, stored, BAR_KEY, batch_rows=10**9)))
 
 
+def test_requests_find_their_activation_without_a_shuffle_or_else_on_a_salted_key(spark, folders):
+    tables = [read_input(spark, folders["sample"], name) for name in ("api_requests", "model_activations")]
+    with session_settings(spark, NO_BROADCASTS):
+        direct, salted = with_activation(*tables), with_activation(*tables, max_broadcast=0)
+        assert "hashpartitioning" not in plan_of(direct)
+        assert re.search(r"hashpartitioning\(request_day#\d+, pmod", plan_of(salted))
+        assert_same(salted, direct)
+
+
 def test_a_repair_drops_distant_history_before_the_shuffle(spark, folders):
     stored, new = (read_input(spark, folders["sample"], name) for name in ("raw_prices", "clean_prices"))
     assert "20, Partial" in plan_of(calendar.bars_around(stored, new, margin=20))

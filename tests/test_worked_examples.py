@@ -195,6 +195,12 @@ def test_check_monotonic_time_looks_past_an_undated_row(check):
     check("check_monotonic_time", expected, vendor_bars=[*download * 2, vendor_bar(2, 0, "A", None, 1)])
 
 
+def test_check_monotonic_time_follows_positions_that_lie_far_apart(check):
+    days = {-(2**63): 5, -1: 4, 0: 6, 2**16: 6, 2**32: None, 2**33: 5, 2**48: 7, 2**63 - 1: 7}
+    download = [vendor_bar(1, number, "A", date and f"2025-01-0{date}", 1) for number, date in days.items()]
+    check("check_monotonic_time", [(1, 8, 1, 2, 2, -1, False)], vendor_bars=download)
+
+
 def test_check_ohlc_range_accepts_a_price_on_a_bound(check):
     open_high_low_close = {"FINE": ("9", "11", "9", "11"), "BOTH": ("8.9999", "11", "9", "12")}
     prices = [(name, day("2025-01-02"), *map(Decimal, values), 1) for name, values in open_high_low_close.items()]
