@@ -1,7 +1,7 @@
 """The clean rows and feature rows that new or late bars affect.
 
-Both operators take all ``bars``, the new ones included, and the unique keys of the ``new`` ones. Naming a
-bar as new that was there before is harmless, which is what makes a retry safe.
+The ``affected`` operators take all ``bars``, the new ones included, and the unique keys of the ``new`` ones.
+Naming a bar as new that was there before is harmless, which is what makes a retry safe.
 """
 
 from __future__ import annotations
@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.operators.calendar import bars_around, by_date, forward_fill, is_filled
+from marketspark.operators.calendar import bars_around, by_date, date_limits, forward_fill, is_filled
 from marketspark.operators.features import WARM_UP_BARS, with_features
-from marketspark.schemas import BAR_COLUMNS, BAR_KEY
+from marketspark.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
 
 def affected_fill(bars: DataFrame, new: DataFrame) -> DataFrame:
@@ -34,6 +34,26 @@ def affected_features(bars: DataFrame, new: DataFrame) -> DataFrame:
     return with_features(nearby).withColumn("_affected", sees_new_bar).where("_affected").drop("_affected")
 
 
+def extend_tails(tails: DataFrame, arrived: DataFrame, length: int) -> DataFrame:
+    """The new row of ``tails`` for each ticker of ``arrived``: its ``first_date`` and its ``length`` newest ``bars``.
+
+    The bars are listed newest first. One that has arrived replaces a listed one of the same date.
+    """
+    age = F.rank().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
+    newest = arrived.withColumn("age", age).where(F.col("age") <= length)
+    additions = newest.groupBy("ticker").agg(F.collect_list(F.struct("date", *BAR_VALUES)).alias("added"))
+    unchanged = F.filter(F.coalesce("bars", F.array()), lambda bar: ~F.array_contains("added.date", bar["date"]))
+    return (
+        additions.join(date_limits(arrived), "ticker")
+        .join(tails, "ticker", "left")
+        .select(
+            "ticker",
+            F.least("first_date", "min_date").alias("first_date"),
+            F.slice(F.sort_array(F.concat("added", unchanged), asc=False), 1, length).alias("bars"),
+        )
+    )
+
+
 def _neighbourhood(bars: DataFrame, new: DataFrame, margin: int) -> DataFrame:
     marks = new.select(*BAR_KEY, F.lit(True).alias("is_new"))
     return bars_around(bars, new, margin).join(marks, list(BAR_KEY), "left").fillna({"is_new": False})

@@ -9,25 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.operators.calendar import date_limits
+from marketspark.operators.incremental import extend_tails
 from marketspark.session import cached
 from marketspark.sources.keyed_table import KeyedTable
-from marketspark.sources.pruning import from_first, rows_among
+from marketspark.sources.pruning import among_few, from_first, rows_among
 from marketspark.sources.store import Store
 
+# Enough for the features' window before a change that lies up to two months of trading days back.
+RECENT_BARS = 64
+
 
 def catch_up(
+    store: Store,
     derived: KeyedTable,
-    raw: KeyedTable,
     repair: Callable[[DataFrame, DataFrame], DataFrame],
     rebuild: Callable,
     margin: int,
 ) -> None:
-    """Bring ``derived`` up to date with whatever has been written to ``raw`` since it last was, by any job.
+    """Bring ``derived`` up to date with whatever has been written to the raw prices since it last was, by any job.
 
     ``repair`` gives the rows to upsert from the ``surroundings`` of the changed bars and those bars. ``rebuild`` is
-    called in its place if the table has never been built, or ``raw`` has been replaced since. The version is noted
-    last, so a stop only repeats the work.
+    called in its place if the table has never been built, or the raw one has been replaced since. The version is
+    noted last, so a stop only repeats the work.
     """
+    raw = store.raw_prices
     reflected, current = derived.source_version(), raw.version()
     if reflected == current:
         return
@@ -35,23 +40,41 @@ def catch_up(
         rebuild()
     else:
         changed = raw.written_since(reflected)
-        with surroundings(raw.read(), changed, margin) as bars:
+        with surroundings(store, changed, margin) as bars:
             derived.upsert(repair(bars, changed))
     derived.record_source_version(current)
 
 
 @contextmanager
-def surroundings(bars: DataFrame, changed: DataFrame, margin: int) -> Iterator[DataFrame]:
+def surroundings(store: Store, changed: DataFrame, margin: int) -> Iterator[DataFrame]:
     """At least each changed ticker's bars from ``margin`` before its first change on, by filters that reach the scan.
 
     A few weeks before the change hold those bars for most tickers. Only the ones that turn out to have too few there,
-    such as new, halted or thinly traded ones, have their older history read, however far back it lies.
+    such as new, halted or thinly traded ones, have their older bars looked up, however far back those lie.
     """
-    is_near = from_first(changed.withColumn("date", F.date_sub("date", 2 * margin + 14)), "date", "ticker")
-    with cached(bars.where(is_near)) as near:
-        counted = date_limits(changed).join(near, "ticker", "left").groupBy("ticker")
+    days_back = 2 * margin + 14
+    is_near = from_first(changed.withColumn("date", F.date_sub("date", days_back)), "date", "ticker")
+    with cached(store.raw_prices.read().where(is_near)) as near:
+        counted = date_limits(changed).join(near, "ticker", "left").groupBy("ticker", "min_date")
         short = counted.agg(F.count_if(F.col("date") < F.col("min_date")).alias("n")).where(F.col("n") < margin)
-        yield near.unionByName(rows_among(bars, short, "ticker").where(~is_near))
+        yield near.unionByName(_older_bars(store, short, margin, days_back).where(~is_near))
+
+
+def recent_bars(store: Store) -> DataFrame:
+    """Each raw ticker's ``first_date`` and its ``RECENT_BARS`` newest ``bars``, newest first.
+
+    The first call reads the whole raw table, and each later one only the bars written since the last. A daily
+    batch touches most tickers, so the rows are merged as they are written.
+    """
+    raw, tails = store.raw_prices, store.recent_bars
+    reflected, current = tails.source_version(), raw.version()
+    if reflected != current:
+        if reflected < raw.replaced_version():
+            tails.replace(extend_tails(tails.read().limit(0), raw.read(), RECENT_BARS))
+        else:
+            tails.upsert_bulk(extend_tails(tails.read(), raw.written_since(reflected), RECENT_BARS))
+        tails.record_source_version(current)
+    return tails.read()
 
 
 def known_tickers(store: Store) -> DataFrame:
@@ -67,3 +90,19 @@ def known_tickers(store: Store) -> DataFrame:
         write(arrived)
         store.tickers.record_source_version(current)
     return store.tickers.read(with_origin=True)
+
+
+def _older_bars(store: Store, short: DataFrame, margin: int, days_back: int) -> DataFrame:
+    """At least those of each ``short`` ticker's ``margin`` bars before its ``min_date`` that lie over ``days_back``.
+
+    A few tickers make a filter for the raw table. Many are served from ``recent_bars``, which leaves only those whose
+    change lies deep in a long history.
+    """
+    raw, is_short = store.raw_prices.read(), among_few(short, "ticker")
+    if is_short is not None:
+        return raw.where(is_short)
+    tails = short.join(recent_bars(store), "ticker").where(F.col("first_date") < F.date_sub("min_date", days_back))
+    n_before = F.size(F.filter("bars.date", lambda date: date < F.col("min_date")))
+    suffices = (n_before >= margin) | F.array_contains("bars.date", F.col("first_date"))
+    served = tails.where(suffices).select("ticker", F.inline("bars"))
+    return served.unionByName(rows_among(raw, tails.where(~suffices), "ticker"))

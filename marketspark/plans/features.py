@@ -39,7 +39,7 @@ def refresh_features(store: Store, version: str = FEATURE_VERSION) -> None:
     def repair(bars: DataFrame, changed: DataFrame) -> DataFrame:
         return affected_features(bars, changed).withColumn("feature_version", F.lit(version))
 
-    catch_up(store.features, store.raw_prices, repair, lambda: build_features(store, version=version), WARM_UP_BARS)
+    catch_up(store, store.features, repair, lambda: build_features(store, version=version), WARM_UP_BARS)
 
 
 def audit_lookahead(

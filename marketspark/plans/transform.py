@@ -80,7 +80,7 @@ def logged_transforms(store: Store) -> DataFrame:
 
 def repair_clean(store: Store) -> None:
     """Upsert only the clean rows that raw bars have affected since the last run, with the outcome of a transform."""
-    catch_up(store.clean_prices, store.raw_prices, affected_fill, lambda: transform(store), margin=1)
+    catch_up(store, store.clean_prices, affected_fill, lambda: transform(store), margin=1)
 
 
 def _fill_clean_table(store: Store, raw: DataFrame) -> TransformReceipt:

@@ -17,15 +17,23 @@ from marketspark.session import MAX_LISTED_VALUES
 _TIERS = (0, 1, 4, 16, MAX_LISTED_VALUES)
 
 
+def among_few(wanted: DataFrame, name: str) -> Column | None:
+    """Passes the distinct values that the column ``name`` has in ``wanted``; None if they are too many to list."""
+    values = wanted.select(F.col(name).cast("string")).orderBy(name).limit(MAX_LISTED_VALUES + 1).collect()
+    if len(values) > MAX_LISTED_VALUES:
+        return None
+    return F.col(name).isin([as_literal(wanted, name, value) for (value,) in values])
+
+
 def rows_among(stored: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
     """The stored rows whose column ``name`` has one of the distinct values that it has in ``wanted``.
 
     A few values become a filter that reaches the scan. More are broadcast if a count shows that they can be, so that
     the stored table is read but not shuffled.
     """
-    values = wanted.select(F.col(name).cast("string")).orderBy(name).limit(MAX_LISTED_VALUES + 1).collect()
-    if len(values) <= MAX_LISTED_VALUES:
-        return stored.where(F.col(name).isin([as_literal(stored, name, value) for (value,) in values]))
+    is_wanted = among_few(wanted, name)
+    if is_wanted is not None:
+        return stored.where(is_wanted)
     keys = wanted.select(name)
     return stored.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, name, "left_semi")
 

@@ -64,6 +64,12 @@ class Store:
             "raw_prices", BAR_KEY, schemas.BARS, origin_schema=origin, searchable=True, **_BY_YEAR
         )
         self.tickers = self._declare("tickers", ("ticker",), "ticker STRING", origin_schema="ingest_id BIGINT")
+        self.recent_bars = self._declare(
+            "recent_bars",
+            ("ticker",),
+            "ticker STRING, first_date DATE, bars ARRAY<STRUCT<date: DATE, open: DECIMAL(12,4), high: DECIMAL(12,4), "
+            "low: DECIMAL(12,4), close: DECIMAL(12,4), volume: BIGINT>>",
+        )
         self.clean_prices = self._declare("clean_prices", BAR_KEY, schemas.BARS, **_BY_YEAR)
         self.features = self._declare("features", BAR_KEY, features, **_BY_YEAR)
         self.counted_bars = self._declare(

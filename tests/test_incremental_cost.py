@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from marketspark.operators.calendar import forward_fill
 from marketspark.operators.features import MODEL_FEATURES, with_features
 from marketspark.plans import ingest, workflows
+from marketspark.plans.derived import RECENT_BARS, recent_bars
 from marketspark.plans.features import build_features
 from marketspark.plans.transform import transform
 from marketspark.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS
 from marketspark.sources.inputs import read_input
-from marketspark.sources.store import Store
-from tests.support import assert_same, day, vendor_bar, vendor_bars
+from tests.support import assert_same, bar, bars, day, rows, series, vendor_bar, vendor_bars
 
 N_TICKERS, N_BARS = 120, 300_000
 
@@ -42,10 +42,9 @@ def rows_read_by_stage(spark, job):
     return reads
 
 
-@pytest.fixture(scope="module")
-def filled(spark, tmp_path_factory):
+@pytest.fixture
+def filled(spark, store):
     """A store with a bar on every other day from 2011 to 2024-12-30, and the tables derived from them."""
-    store = Store(spark, str(tmp_path_factory.mktemp("filled")))
     prices = (f"10 + id % 7 AS {name}" for name in PRICE_COLUMNS)
     date = f"date_sub('2024-12-30', int(2 * (id DIV {N_TICKERS}))) AS date"
     history = spark.range(N_BARS, numPartitions=2).selectExpr(f"'T' || id % {N_TICKERS} AS ticker", date, *prices)
@@ -66,6 +65,14 @@ def update(store, *records):
     return cost_of(store, lambda: workflows.daily_update(store, vendor_bars(store.spark, records)))
 
 
+def assert_equals_a_full_build(store, touched):
+    raw = store.raw_prices.read()
+    assert forward_fill(raw).select(*BAR_COLUMNS).exceptAll(store.clean_prices.read()).isEmpty()
+    assert forward_fill(raw).count() == store.clean_prices.read().count()
+    stored, built = (one.select(*BAR_KEY, *MODEL_FEATURES) for one in (store.features.read(), with_features(raw)))
+    assert_same(stored.where(touched), built.where(touched))
+
+
 def test_repairs_cost_as_much_as_their_batch_and_equal_a_full_build(spark, filled):
     n_read, *written = update(filled, vendor_bar(1, 1, "T5", "2024-12-31", 20))
     assert n_read < N_BARS / 20 and written == [1, 1]
@@ -87,12 +94,36 @@ def test_repairs_cost_as_much_as_their_batch_and_equal_a_full_build(spark, fille
     )
     assert n_read < N_BARS / 5 and n_clean <= 4 and n_features <= 27
 
-    raw = filled.raw_prices.read()
-    assert forward_fill(raw).select(*BAR_COLUMNS).exceptAll(filled.clean_prices.read()).isEmpty()
-    assert forward_fill(raw).count() == filled.clean_prices.read().count()
-    touched = "ticker IN ('T5', 'T6', 'T7', 'T8', 'T9') OR date > '2024-12-01'"
-    stored, built = (rows.select(*BAR_KEY, *MODEL_FEATURES) for rows in (filled.features.read(), with_features(raw)))
-    assert_same(stored.where(touched), built.where(touched))
+    assert_equals_a_full_build(filled, "ticker IN ('T5', 'T6', 'T7', 'T8', 'T9') OR date > '2024-12-01'")
+
+
+def test_many_new_and_thinly_traded_tickers_are_repaired_without_reading_their_history(filled):
+    def one_bar_each(first_id, prefix, date):
+        return [vendor_bar(first_id + number, 1, f"{prefix}{number}", date, 21) for number in range(N_TICKERS)]
+
+    update(filled, *one_bar_each(1000, "T", "2025-04-01"))
+    n_read, _, n_features = update(filled, *one_bar_each(2000, "T", "2025-07-01"), *one_bar_each(0, "N", "2025-07-01"))
+    assert n_read < N_BARS / 20 and n_features == 2 * N_TICKERS
+
+    # These push all that the next bar of T0 needs out of its recent bars.
+    far_ahead = series("T0", [5] * 70, "2026-01-01")
+    update(filled, *(vendor_bar(3000, number, *stored[:3]) for number, stored in enumerate(far_ahead)))
+    update(filled, *one_bar_each(4000, "T", "2025-10-01"), *one_bar_each(5000, "N", "2025-10-01"))
+    assert_equals_a_full_build(filled, "date > '2024-12-01'")
+
+
+def test_the_recent_bars_follow_late_bars_corrections_and_a_replaced_table(spark, store):
+    def tails():
+        found = rows(recent_bars(store).select("ticker", "first_date", "bars.close"))
+        return [(ticker, str(first), list(map(int, closes))) for ticker, first, closes in found]
+
+    store.raw_prices.append(bars(spark, [*series("A", [1] * 70), *series("B", [1, 2])]))
+    assert tails() == [("A", "2024-01-01", [1] * RECENT_BARS), ("B", "2024-01-01", [2, 1])]
+    changes = [bar("A", "2020-01-01", 9), bar("B", "2024-01-02", 5), bar("B", "2023-12-31", 7)]
+    store.raw_prices.upsert(bars(spark, changes))
+    assert tails() == [("A", "2020-01-01", [1] * RECENT_BARS), ("B", "2023-12-31", [5, 1, 7])]
+    store.raw_prices.replace(bars(spark, [bar("B", "2024-06-01", 3)]))
+    assert tails() == [("B", "2024-06-01", [3])]
 
 
 def test_ingest_scans_the_vendor_bars_twice(spark, store, folders):
