@@ -25,7 +25,7 @@ def path():
     return tokenizer_file(queries.CORPUS_TOKENIZER)
 
 
-@pytest.fixture(scope="module", params=[queries.CORPUS_TOKENIZER, queries.CHAT_TOKENIZER])
+@pytest.fixture(scope="module", params=[queries.CORPUS_TOKENIZER, "byte_bpe_50k.json"])
 def encoders(request):
     return TextEncoder(tokenizer_file(request.param)), Tokenizer.from_file(tokenizer_file(request.param))
 
