@@ -18,7 +18,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -65,20 +65,14 @@ def simhash_components(
     component, so the name is null only where all members' ids are. Other columns are ignored, and an empty table gives
     no rows.
     """
-    value = map_texts(documents, partial(fingerprint, shingle_words=shingle_words), "BIGINT")
-    prints = materialized(documents.select("doc_id", value.alias("fingerprint")))
+    prints = materialized(documents.select("doc_id", _fingerprints(documents, shingle_words)))
     return fingerprint_components(prints, radius, group_rows)
 
 
 def fingerprint_components(prints: DataFrame, radius: int = RADIUS, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``. Copies are compared only once."""
-    distinct = materialized(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    linked = connected_components(fingerprint_links(distinct, radius, group_rows))
-    roots = linked.select(F.col("node").alias("fingerprint"), F.col("component_id").alias("root"))
-    members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    names = materialized(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    named = members.join(names, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    classes = _classes(prints, radius, group_rows)
+    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -87,22 +81,36 @@ def drop_near_duplicates(
     radius: int = RADIUS,
     max_broadcast_ids: int = MAX_BROADCAST_IDS,
 ) -> DataFrame:
-    """One row of each component, with all its columns: that with the smallest ``doc_id``.
+    """Exactly one row of each component, with all its columns: that with the smallest ``doc_id``.
 
-    Rows are dropped by their id, so those without one stay, and of rows with the same id and text one stays. Up to
-    ``max_broadcast_ids`` dropped ids are sent to the texts; with more, the texts are shuffled once, unsorted.
+    A null id ranks last, and the hash of the text settles a tie. Rows are dropped by their id: up to
+    ``max_broadcast_ids`` ids are sent to the texts; with more, the texts are shuffled, unsorted. Only the rows that
+    their id cannot tell apart, because it is null or repeated, are fingerprinted again and picked by their component.
     """
-    components = simhash_components(documents, shingle_words, radius)
-    is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
-    ids = components.groupBy("doc_id").agg(is_first, F.count("*").alias("n_rows"))
-    notable = materialized(ids.where("NOT is_first OR n_rows > 1"))
-    n_dropped, n_repeated = notable.selectExpr("count_if(NOT is_first)", "count_if(is_first IS NOT FALSE)").first()
-
-    dropped_id = unused_name(documents, "dropped_id")
-    dropped = notable.where("NOT is_first").select(F.col("doc_id").alias(dropped_id))
-    dropped = dropped.hint("broadcast" if n_dropped <= max_broadcast_ids else "shuffle_hash")
-    survivors = documents.join(dropped, F.col("doc_id") == F.col(dropped_id), "left_anti")
-    return survivors.dropDuplicates(["doc_id", "text"]) if n_repeated else survivors
+    value = _fingerprints(documents, shingle_words)
+    prints = materialized(documents.select("doc_id", value))
+    classes = _classes(prints, radius, GROUP_ROWS)
+    doc_id = F.col("doc_id")
+    is_first = doc_id.eqNullSafe(F.col("component_id"))
+    by_id = prints.join(classes, "fingerprint").groupBy("doc_id")
+    ids = by_id.agg(F.bool_or(is_first).alias("is_first"), F.count("*").alias("n_rows"))
+    notable = materialized(ids.where("NOT is_first OR n_rows > 1 OR doc_id IS NULL"))
+    n_notable, n_ambiguous = notable.selectExpr("count(*)", "count_if(is_first)").first()
+
+    def joined_by_id(listed: DataFrame, n_listed: int, how: str) -> DataFrame:
+        listed_id = unused_name(documents, "listed_id")
+        strategy = "broadcast" if n_listed <= max_broadcast_ids else "shuffle_hash"
+        listed = listed.select(doc_id.alias(listed_id)).hint(strategy)
+        return documents.where(doc_id.isNotNull()).join(listed, doc_id == F.col(listed_id), how)
+
+    survivors = joined_by_id(notable, n_notable, "left_anti")
+    if not n_ambiguous:
+        return survivors
+    ambiguous = joined_by_id(notable.where("is_first"), n_ambiguous, "left_semi")
+    contenders = ambiguous.union(documents.where(doc_id.isNull())).select("doc_id", value, F.struct("*").alias("row"))
+    one_row = F.min_by("row", F.xxhash64("row.text")).alias("row")
+    firsts = contenders.groupBy("doc_id", "fingerprint").agg(one_row).join(classes, "fingerprint").where(is_first)
+    return survivors.union(firsts.groupBy("root").agg(one_row).select("row.*"))
 
 
 def fingerprint_links(distinct: DataFrame, radius: int = RADIUS, group_rows: int = GROUP_ROWS) -> DataFrame:
@@ -177,3 +185,17 @@ def close_pairs(
                 continue
             close = np.flatnonzero(np.bitwise_count(values[one, None] ^ values[other]) <= radius)
             yield one[close // len(other)], other[close % len(other)]
+
+
+def _fingerprints(documents: DataFrame, shingle_words: int) -> Column:
+    return map_texts(documents, partial(fingerprint, shingle_words=shingle_words), "BIGINT").alias("fingerprint")
+
+
+def _classes(prints: DataFrame, radius: int, group_rows: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its component's smallest one, the ``root``, and its ``component_id``."""
+    distinct = materialized(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    linked = connected_components(fingerprint_links(distinct, radius, group_rows))
+    roots = linked.select(F.col("node").alias("fingerprint"), F.col("component_id").alias("root"))
+    members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    names = materialized(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    return members.join(names, "root").select("fingerprint", "root", "component_id")

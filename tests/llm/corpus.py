@@ -24,7 +24,7 @@ SYLLABLES = {
 CLASHING_NAMES = """
     block bundle cell component_id copies count dimension draw fields fingerprint first_id grade ids kept label
     lang_pred length n_links n_tokens node offset part piece pieces posteriors predicted rank rate row rows_before run
-    score section sequence_id shard size slice slot start toxic work dropped_id memberships a.b
+    score section sequence_id shard size slice slot start toxic work listed_id root memberships a.b
 """.split()
 
 UNUSABLE_VECTORS = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]

@@ -10,7 +10,7 @@ import xxhash
 
 from marketspark.llm import queries, simhash
 from marketspark.llm.components import connected_components
-from tests.llm.corpus import documents, odd_records, sample_rows, with_clashes
+from tests.llm.corpus import documents, odd_records, prose, sample_rows, with_clashes
 from tests.llm.graphs import smallest_reachable
 from tests.support import rows, table
 
@@ -85,5 +85,23 @@ def test_one_row_of_each_group_stays_and_texts_without_words_form_one(spark, max
     assert rows(kept, "doc_id", "count") == [(doc_id, "mine") for doc_id in (None, -(2**63), 0, 3, 4, 5, 7, 8, 9)]
 
 
+def test_one_row_of_each_group_stays_when_ids_are_null_or_reused(spark):
+    first, second, third, fourth = (prose(random.Random(seed), 400) for seed in (0, 1, 3, 4))
+    near_third, near_fourth = f"{third} and more", f"{fourth} and more"
+    for text, near in [(third, near_third), (fourth, near_fourth)]:
+        assert 0 < (plain_fingerprint(text) ^ plain_fingerprint(near)).bit_count() <= 4
+    groups = {
+        "first": [(1, first), (2, first), (None, first)],
+        "second": [(2, second), (3, second)],
+        "third": [(4, third), (4, near_third), (5, third)],
+        "fourth": [(None, fourth), (None, fourth), (None, near_fourth)],
+        "fifth": [(None, "a text of its own")],
+    }
+    records = [(*member, name) for name, members in groups.items() for member in members]
+    kept = simhash.drop_near_duplicates(table(spark, "doc_id BIGINT, text STRING, name STRING", records))
+    expected = [("fifth", None), ("first", 1), ("fourth", None), ("second", 2), ("third", 4)]
+    assert rows(kept, "name", "doc_id") == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(simhash.drop_near_duplicates(documents(spark, []))) == []
