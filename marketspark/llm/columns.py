@@ -1,9 +1,10 @@
-"""Working columns that cannot collide with the caller's, and repeatable random draws."""
+"""Working columns that cannot collide with the caller's, and repeatable orders and random draws."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -21,6 +22,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def whole_row_order(rows: DataFrame) -> list[Column]:
+    """Sort keys that cover every column. Nested values, of which some have no order, count by a hash of their text."""
+    order = []
+    for field in rows.schema:
+        column = F.col("`{}`".format(field.name.replace("`", "``")))
+        is_plain = isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+        order.append(column if is_plain else F.xxhash64(column.cast("string")))
+    return order
+
+
 def uniform_draw(*keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that the keys alone decide, so that a repeated task draws the same."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(1 << 52)

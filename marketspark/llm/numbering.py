@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.llm.columns import unused_name
+from marketspark.llm.columns import unused_name, whole_row_order
 
 SLICES = 1024
 
@@ -18,12 +18,13 @@ def numbered_within(
     """Add the column ``name``, which counts the rows of each non-null ``group`` from 0 in an order that ``keys`` fix.
 
     A window over the group would put all of it in one task. Here the keys' hash cuts it into ``slices``, each is
-    numbered on its own, and the sizes of the slices before it are added. Rows with equal keys get distinct numbers.
-    ``rows`` is read twice, the first time for the group and the keys only.
+    numbered on its own, and the sizes of the slices before it are added. Rows with equal keys get distinct numbers,
+    in the order of their other columns, so that a repeated task numbers them as the lost one did. ``rows`` is read
+    twice, the first time for the group and the keys only.
     """
     part, before = unused_name(rows, "slice"), unused_name(rows, "rows_before")
     sliced = rows.withColumn(part, F.pmod(F.xxhash64(F.lit("slice"), *keys), F.lit(slices)))
     earlier = F.sum("count").over(Window.partitionBy(group).orderBy(part)) - F.col("count")
     starts = sliced.groupBy(group, part).count().select(group, part, earlier.alias(before))
-    place = F.row_number().over(Window.partitionBy(group, part).orderBy(*keys)) - 1
+    place = F.row_number().over(Window.partitionBy(group, part).orderBy(*keys, *whole_row_order(rows))) - 1
     return sliced.join(starts, [group, part]).withColumn(name, F.col(before) + place).drop(part, before)
