@@ -83,15 +83,15 @@ def _links(distinct: DataFrame, min_cosine: float, reach: float, cell_rows: int,
         return distinct.sparkSession.createDataFrame([], schema)
     radius = math.sqrt(2 - 2 * min_cosine)
     quantizer = distinct.sparkSession.sparkContext.broadcast(_fit(distinct, n_vectors, max_sample_values))
-    index = materialized(_indexed(distinct, quantizer, reach * radius))
-
-    # A vector travels once to each bundle of lists that it probes, and not once to each list.
     n_bundles = math.ceil(n_vectors / cell_rows)
-    members = index.withColumn("bundle", F.col("list_id") % n_bundles)
+    index = materialized(_indexed(distinct, quantizer, reach * radius, n_bundles))
+
+    members = index.withColumns({"bundle": F.col("list_id") % n_bundles, "probes": F.flatten("probes")})
     n_cells = F.ceil(F.count("*") / (1.5 * cell_rows)).alias("n_cells")
     cells = materialized(members.groupBy("dimension", "bundle").agg(n_cells))
-    bundles = F.array_distinct(F.transform("probes", lambda list_id: list_id % n_bundles))
-    queries = index.drop("codes", "error").withColumn("bundle", F.explode(bundles)).join(cells, ["dimension", "bundle"])
+    # A vector travels once to each bundle of lists that it probes, and takes only its probes of that bundle along.
+    visits = index.drop("codes", "error").withColumn("probes", F.explode("probes"))
+    queries = visits.withColumn("bundle", F.col("probes")[0] % n_bundles).join(cells, ["dimension", "bundle"])
     members = members.join(cells, ["dimension", "bundle"])
 
     def search(cell: pa.Table, block: pa.Table) -> pa.Table:
@@ -116,8 +116,8 @@ def _fit(distinct: DataFrame, n_vectors: int, max_sample_values: int) -> Quantiz
     return Quantizer.fit(points, math.ceil(min(n_vectors / LIST_ROWS, len(points) / _SAMPLE_ROWS_PER_LIST)))
 
 
-def _indexed(distinct: DataFrame, quantizer: Broadcast[Quantizer], radius: float) -> DataFrame:
-    """Add each vector's ``list_id``, its ``codes`` with their ``error``, and the lists that it ``probes``."""
+def _indexed(distinct: DataFrame, quantizer: Broadcast[Quantizer], radius: float, n_bundles: int) -> DataFrame:
+    """Add each vector's ``list_id``, its ``codes`` with their ``error``, and the lists it ``probes``, by bundle."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,14 +132,22 @@ def _indexed(distinct: DataFrame, quantizer: Broadcast[Quantizer], radius: float
                         "list_id": lists.astype(np.int32),
                         "codes": pa.array(map(bytes, codes), pa.binary()),
                         "error": errors,
-                        "probes": list_array(np.nonzero(probed)[1].astype(np.int32), probed.sum(axis=1)),
+                        "probes": _by_bundle(probed, n_bundles),
                     }
                     yield pa.record_batch(dict(zip(rows.schema.names, rows.columns)) | added)
 
-    schema = f"{distinct.schema.toDDL()}, list_id INT, codes BINARY, error FLOAT, probes ARRAY<INT>"
+    schema = f"{distinct.schema.toDDL()}, list_id INT, codes BINARY, error FLOAT, probes ARRAY<ARRAY<INT>>"
     return distinct.mapInArrow(encode, schema)
 
 
+def _by_bundle(probed: np.ndarray, n_bundles: int) -> pa.ListArray:
+    """Each row's flagged lists, in one array for each bundle that holds any of them."""
+    order = np.argsort(np.arange(probed.shape[1]) % n_bundles, kind="stable").astype(np.int32)
+    rows, places = np.nonzero(probed[:, order])
+    visits, sizes = np.unique(rows * n_bundles + order[places] % n_bundles, return_counts=True)
+    return list_array(list_array(order[places], sizes), np.bincount(visits // n_bundles, minlength=len(probed)))
+
+
 class _Side:
     """Indexed rows as arrays."""
 
