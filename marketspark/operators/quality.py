@@ -48,17 +48,23 @@ def newest_valid_bars(vendor_bars: DataFrame) -> DataFrame:
 
 
 def repeated_keys(vendor_bars: DataFrame) -> DataFrame:
-    """The keys delivered more than once, with their numbers of rows, downloads and distinct rounded values."""
-    return (
-        coerce_types(vendor_bars.dropna(subset="date"))
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("ingest_id").alias("n_downloads"),
-            F.count_distinct(F.struct(*BAR_VALUES)).alias("n_versions"),
-        )
+    """The keys delivered more than once, with their numbers of rows, downloads and distinct rounded values.
+
+    Most rows differ, so counting distinct values before the shuffle would keep all that a task reads in a hash table.
+    They are ranked after one shuffle by key, in sorts that hold one shuffle partition and can spill.
+    """
+    copies = Window.partitionBy(*BAR_KEY)
+    by_download, by_values = copies.orderBy(F.asc_nulls_last("ingest_id")), copies.orderBy(*BAR_VALUES)
+    download_no = F.when(F.isnull("ingest_id"), 0).otherwise(F.dense_rank().over(by_download)).cast("bigint")
+    repeated = (
+        vendor_bars.dropna(subset="date")
+        .withColumn("download_no", download_no)
+        .withColumns({"n_rows": F.count("*").over(copies), "n_downloads": F.max("download_no").over(copies)})
         .where("n_rows > 1")
     )
+    ranks = {"n_versions": F.dense_rank().over(by_values).cast("bigint"), "copy_no": F.row_number().over(by_values)}
+    last_copies = coerce_types(repeated).withColumns(ranks).where("copy_no = n_rows")
+    return last_copies.select(*BAR_KEY, "n_rows", "n_downloads", "n_versions")
 
 
 def date_order(vendor_bars: DataFrame, block_bits: int = 16) -> DataFrame:

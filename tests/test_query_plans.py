@@ -61,6 +61,11 @@ def test_joins_have_keys_and_no_row_leaves_the_jvm(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|Arrow", plan(name))
 
 
+def test_repeated_keys_are_counted_after_one_shuffle_and_without_hash_tables(plan):
+    steps = operators(plan("check_unique_key"))
+    assert steps.count("Exchange") == 1 and not {"Expand", "HashAggregate", "ObjectHashAggregate"} & set(steps)
+
+
 def test_a_lookup_reaches_the_scan(plan):
     pushed = re.search(r"PushedFilters: (.*)", plan("filter_by_ticker")).group(1)
     assert "EqualTo(ticker,CVTJTP)" in pushed and "GreaterThanOrEqual(date,2020-06-10)" in pushed
