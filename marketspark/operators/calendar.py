@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketspark.functions.text import WHITE_SPACE, normalize_ticker
+from marketspark.operators.keyed import MAX_BROADCAST_KEYS
 from marketspark.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
 LOOKBACK_YEARS = 5
@@ -159,19 +160,33 @@ def missing_trading_days(bars: DataFrame, days: DataFrame) -> DataFrame:
     return gaps.join(days.where(F.col("day_kind") == "trading"), "date", "left_semi").select(*BAR_KEY)
 
 
-def bars_around(bars: DataFrame, days: DataFrame, margin: int) -> DataFrame:
+def bars_around(bars: DataFrame, days: DataFrame, margin: int, broadcast: bool = False) -> DataFrame:
     """Per ticker of ``days``: its bars between the first and last of those days, and ``margin`` more on each side.
 
-    Spark applies a limit on a rank before the shuffle too. With few enough tickers to broadcast, the rest of a
+    Spark applies a limit on a rank before the shuffle too. With few enough tickers to ``broadcast``, the rest of a
     history is therefore never sent anywhere.
     """
     spans = date_limits(days).drop("n_bars")
     beyond = F.expr("datediff(date, greatest(min_date, least(date, max_date)))")
     outward = Window.partitionBy("ticker", "_side").orderBy("_distance")
     return (
-        bars.join(spans, "ticker")
+        bars.join(F.broadcast(spans) if broadcast else spans, "ticker")
         .withColumns({"_side": F.signum(beyond).cast("int"), "_distance": F.abs(beyond)})
         .withColumn("_rank", F.rank().over(outward))
         .where(F.col("_rank") <= margin)
         .select(*bars.columns)
     )
+
+
+def within_reach(bars: DataFrame, days: DataFrame, margin: int, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The ``bars_around`` the dated ``days``, for inputs that are cheap to read more than once.
+
+    Up to ``max_broadcast`` tickers, each one's limits are found from dates alone and filter the bars where they lie.
+    """
+    days = days.select(*BAR_KEY).dropna()
+    if days.select("ticker").distinct().count() > max_broadcast:
+        return bars_around(bars, days, margin)
+    beyond = outside_limits(bars.select(*BAR_KEY), F.broadcast(date_limits(days)))
+    reach = date_limits(bars_around(beyond, days, margin, broadcast=True).unionByName(days))
+    is_within = F.coalesce(F.col("date").between(F.col("min_date"), F.col("max_date")), F.lit(True))
+    return bars.join(F.broadcast(reach), "ticker").where(is_within).select(*bars.columns)

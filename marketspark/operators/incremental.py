@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.operators.calendar import bars_around, by_date, date_limits, forward_fill, is_filled
+from marketspark.operators.calendar import by_date, date_limits, forward_fill, is_filled, within_reach
 from marketspark.operators.features import WARM_UP_BARS, with_features
 from marketspark.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
@@ -55,5 +55,13 @@ def extend_tails(tails: DataFrame, arrived: DataFrame, length: int) -> DataFrame
 
 
 def _neighbourhood(bars: DataFrame, new: DataFrame, margin: int) -> DataFrame:
-    marks = new.select(*BAR_KEY, F.lit(True).alias("is_new"))
-    return bars_around(bars, new, margin).join(marks, list(BAR_KEY), "left").fillna({"is_new": False})
+    """The bars ``within_reach`` of the new ones, with ``is_new``.
+
+    The new keys are sorted in among the bars and not joined to them, so that they share one shuffle by ticker with the
+    windows that follow.
+    """
+    keys = new.select(*BAR_KEY).dropna()
+    nearby = within_reach(bars, keys, margin).withColumn("_is_mark", F.lit(False))
+    both = nearby.unionByName(keys.withColumn("_is_mark", F.lit(True)), allowMissingColumns=True)
+    same_day = by_date().rangeBetween(Window.currentRow, Window.currentRow)
+    return both.withColumn("is_new", F.max("_is_mark").over(same_day)).where("NOT _is_mark").drop("_is_mark")

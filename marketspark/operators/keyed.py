@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # About 30 MB of ids, or of tickers with dates.
@@ -54,6 +54,18 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return batch.unionByName(kept, allowMissingColumns=True).select(*stored.columns)
 
 
+def upsert_by_series(stored: DataFrame, batches: DataFrame, keys: Sequence[str], series: str, turn: str) -> DataFrame:
+    """Like an ``upsert`` of each of the ``batches`` in the order of ``turn``, for those that change much of a table.
+
+    All rows are shuffled once, by the key column ``series``, so that a series stays together and compresses well.
+    """
+    both = stored.unionByName(batches.withColumn("_turn", F.col(turn)), allowMissingColumns=True)
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last("_turn")))
+    has_no_key = " OR ".join(f"{name} IS NULL" for name in keys)
+    newest = both.repartition(series).withColumn("_age", age).where(f"_age = 1 OR (_turn IS NULL AND ({has_no_key}))")
+    return newest.select(*stored.columns)
+
+
 def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``after`` that are new or different, with ``change`` set to ``insert`` or ``update``."""
     values = F.struct(*(name for name in after.columns if name not in keys))

@@ -174,14 +174,20 @@ class KeyedTable:
 
     def _combine(self, writes: list[str], with_origin: bool) -> DataFrame:
         upserts = [name for name in writes if name.endswith(UPSERT)]
-        rows = self._scan([name for name in writes if name not in upserts], with_origin)
+        others = [name for name in writes if name not in upserts]
+        rows = self._scan(others, with_origin)
         if not upserts:
             return rows
         changes = self._scan(upserts, with_origin)
+        if self.series_column and others and 4 * self._size(upserts) > self._size(others):
+            return keyed.upsert_by_series(rows, changes, self.keys, self.series_column, _WRITTEN)
         if len(upserts) > 1:
             changes = keyed.last_per_key(changes, self.keys, [_WRITTEN])
         return keyed.upsert(rows, changes, self.keys)
 
+    def _size(self, writes: list[str]) -> int:
+        return sum(files.size(self.spark, f"{self.path}/{name}") for name in writes)
+
     def _scan(self, writes: list[str], with_origin: bool) -> DataFrame:
         rows = self.spark.read.schema(self._fields(with_origin)).parquet(*(f"{self.path}/{name}" for name in writes))
         return rows if writes else rows.limit(0)
