@@ -17,6 +17,10 @@ from marketspark.sources.store import Store
 
 # Enough for the features' window before a change that lies up to two months of trading days back.
 RECENT_BARS = 64
+# Up to this many changed bars, a repair does not spend a scan on measuring how much of the raw table they reach.
+SMALL_BATCH = 1000
+# Nearly every halt is shorter than this, so bars that lie further back are read only if those since do not suffice.
+LONG_GAP_DAYS = 3 * 366
 
 
 def catch_up(
@@ -50,14 +54,20 @@ def surroundings(store: Store, changed: DataFrame, margin: int) -> Iterator[Data
     """At least each changed ticker's bars from ``margin`` before its first change on, by filters that reach the scan.
 
     A few weeks before the change hold those bars for most tickers. Only the ones that turn out to have too few there,
-    such as new, halted or thinly traded ones, have their older bars looked up, however far back those lie.
+    such as new, halted or thinly traded ones, have their older bars looked up, however far back those lie. If the
+    filter passes over a quarter of the table, scanning all of it costs less than caching that part and the lookups.
     """
-    days_back = 2 * margin + 14
+    raw, days_back = store.raw_prices.read(), 2 * margin + 14
     is_near = from_first(changed.withColumn("date", F.date_sub("date", days_back)), "date", "ticker")
-    with cached(store.raw_prices.read().where(is_near)) as near:
-        counted = date_limits(changed).join(near, "ticker", "left").groupBy("ticker", "min_date")
-        short = counted.agg(F.count_if(F.col("date") < F.col("min_date")).alias("n")).where(F.col("n") < margin)
-        yield near.unionByName(_older_bars(store, short, margin, days_back).where(~is_near))
+    if changed.count() > SMALL_BATCH and 4 * raw.where(is_near).count() > raw.count():
+        yield raw
+        return
+    with (
+        cached(raw.where(is_near)) as near,
+        cached(_with_too_few(date_limits(changed), near, margin)) as short,
+        _older_bars(store, short, margin, days_back) as older,
+    ):
+        yield near.unionByName(older.where(~is_near))
 
 
 def recent_bars(store: Store) -> DataFrame:
@@ -92,17 +102,40 @@ def known_tickers(store: Store) -> DataFrame:
     return store.tickers.read(with_origin=True)
 
 
-def _older_bars(store: Store, short: DataFrame, margin: int, days_back: int) -> DataFrame:
+def _with_too_few(limits: DataFrame, bars: DataFrame, margin: int) -> DataFrame:
+    """The tickers of ``limits`` that have fewer than ``margin`` of the ``bars`` before their ``min_date``."""
+    counted = limits.join(bars, "ticker", "left").groupBy("ticker", "min_date")
+    short = counted.agg(F.count_if(F.col("date") < F.col("min_date")).alias("n")).where(F.col("n") < margin)
+    return short.repartition(bars.sparkSession.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def _older_bars(store: Store, short: DataFrame, margin: int, days_back: int) -> Iterator[DataFrame]:
     """At least those of each ``short`` ticker's ``margin`` bars before its ``min_date`` that lie over ``days_back``.
 
-    A few tickers make a filter for the raw table. Many are served from ``recent_bars``, which leaves only those whose
-    change lies deep in a long history.
+    A few tickers make a filter for the raw table, which is tried on their last years first.
     """
     raw, is_short = store.raw_prices.read(), among_few(short, "ticker")
-    if is_short is not None:
-        return raw.where(is_short)
+    if is_short is None:
+        older = _from_recent_bars(store, short, margin, days_back)
+    elif short.isEmpty():
+        yield raw.limit(0)
+        return
+    else:
+        since = short.select("ticker", F.date_sub("min_date", LONG_GAP_DAYS).alias("date"))
+        with cached(raw.where(from_first(since, "date", "ticker"))) as last_years:
+            if _with_too_few(short, last_years, margin).isEmpty():
+                yield last_years
+                return
+        older = raw.where(is_short)
+    with cached(older) as reused:
+        yield reused
+
+
+def _from_recent_bars(store: Store, short: DataFrame, margin: int, days_back: int) -> DataFrame:
+    """Serve many tickers from ``recent_bars``, which leaves only those whose change lies deep in a long history."""
     tails = short.join(recent_bars(store), "ticker").where(F.col("first_date") < F.date_sub("min_date", days_back))
     n_before = F.size(F.filter("bars.date", lambda date: date < F.col("min_date")))
     suffices = (n_before >= margin) | F.array_contains("bars.date", F.col("first_date"))
     served = tails.where(suffices).select("ticker", F.inline("bars"))
-    return served.unionByName(rows_among(raw, tails.where(~suffices), "ticker"))
+    return served.unionByName(rows_among(store.raw_prices.read(), tails.where(~suffices), "ticker"))

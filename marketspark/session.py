@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The most values that a filter lists in order to skip stored data.
 MAX_LISTED_VALUES = 100
+# How many cached rows one task streams through in a light pass.
+ROWS_PER_TASK = 1_000_000
 
 # Settings that suit these jobs and can be changed in a running session.
 QUERY_SETTINGS = {
@@ -102,3 +105,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def in_few_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Read ``n_rows`` cached rows in one task per core, or in a multiple of that if they are many.
+
+    A cache keeps every shuffle partition however small it is, and each pass over it would start a task for each.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(cores * max(1, math.ceil(n_rows / (cores * ROWS_PER_TASK))))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketspark.operators import keyed
-from marketspark.session import cached
+from marketspark.session import cached, in_few_tasks
 from marketspark.sources import files
 from marketspark.sources.pruning import as_literal, from_first
 
@@ -118,9 +118,11 @@ class KeyedTable:
         with cached(rows) as batch:
             n_rows, last = batch.selectExpr("count(*)", f"string(max({name}))").head()
             if n_rows:
-                nearby = self.read().where(from_first(batch, name, self.series_column or name))
+                nearby = self.read().where(from_first(in_few_tasks(batch, n_rows), name, self.series_column or name))
                 nearby = nearby.where(F.col(name) <= as_literal(batch, name, last))
-                self.append(keyed.new_rows(batch, nearby, self.keys, n_rows))
+                new = keyed.new_rows(batch, nearby, self.keys, n_rows)
+                # Otherwise each cached partition becomes a small file with a few rows of every series.
+                self.append(new.hint("rebalance", self.series_column) if self.series_column else new)
 
     def compact(self) -> None:
         """Rewrite the table as one sorted snapshot, so that scans can skip most of its files."""

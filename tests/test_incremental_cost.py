@@ -16,7 +16,7 @@ from marketspark.plans.features import build_features
 from marketspark.plans.transform import transform
 from marketspark.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS
 from marketspark.sources.inputs import read_input
-from tests.support import assert_same, bar, bars, day, rows, series, vendor_bar, vendor_bars
+from tests.support import assert_same, bar, bars, day, rows, series, session_settings, vendor_bar, vendor_bars
 
 N_TICKERS, N_BARS = 120, 300_000
 
@@ -112,6 +112,31 @@ def test_many_new_and_thinly_traded_tickers_are_repaired_without_reading_their_h
     assert_equals_a_full_build(filled, "date > '2024-12-01'")
 
 
+def test_a_batch_that_reaches_most_of_the_table_is_repaired_without_looking_up_older_bars(spark, store):
+    store.raw_prices.replace(bars(spark, [bar(f"T{number}", "2020-01-01", 1) for number in range(N_TICKERS)]))
+    transform(store)
+    arrived = [one for number in range(N_TICKERS) for one in series(f"T{number}", range(2, 12), "2020-03-01")]
+    store.raw_prices.append(bars(spark, arrived))
+    workflows.repair_derived_tables(store)
+    assert not store.recent_bars.exists()
+    assert_same(store.clean_prices.read(), forward_fill(store.raw_prices.read()).select(*BAR_COLUMNS))
+
+
+def test_a_bar_after_a_halt_of_many_years_fills_all_of_it(spark, store):
+    store.raw_prices.replace(bars(spark, [bar("A", "2010-01-01", 1)]))
+    transform(store)
+    workflows.daily_update(store, vendor_bars(spark, [vendor_bar(1, 1, "A", "2020-01-01", 2)]))
+    assert_same(store.clean_prices.read(), forward_fill(store.raw_prices.read()).select(*BAR_COLUMNS))
+
+
+def test_a_small_insert_is_one_file_however_many_partitions_its_batch_has(spark, store):
+    store.raw_prices.create()
+    version = store.raw_prices.version()
+    with session_settings(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "false"}):
+        store.raw_prices.insert_new(bars(spark, series("A", range(1, 50))).dropDuplicates(list(BAR_KEY)))
+    assert len(store.raw_prices.written_since(version).inputFiles()) == 1
+
+
 def test_the_recent_bars_follow_late_bars_corrections_and_a_replaced_table(spark, store):
     def tails():
         found = rows(recent_bars(store).select("ticker", "first_date", "bars.close"))
