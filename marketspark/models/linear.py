@@ -19,6 +19,7 @@ from marketspark.functions.regimes import PROBABILITIES, REGIMES, brier_score, z
 from marketspark.models.examples import known_before, with_class_label, with_feature_vector
 from marketspark.operators.features import MODEL_FEATURES
 from marketspark.operators.predictions import quality_metrics
+from marketspark.session import in_few_tasks
 from marketspark.sources.inputs import small_table
 
 MODEL_NAME = "linear-regime-scorer"
@@ -102,7 +103,8 @@ def yearly_walk_forward(examples: DataFrame, min_examples: int = MIN_FOLD_EXAMPL
     spark = examples.sparkSession
 
     def fitted(fold: dict) -> dict:
-        return fold | fit(known_before(examples, datetime.date(fold["fold_year"], 1, 1)))
+        training = known_before(examples, datetime.date(fold["fold_year"], 1, 1))
+        return fold | fit(in_few_tasks(training, fold["n_train"]))
 
     folds = [fold for fold in _yearly_folds(examples) if fold["n_train"] >= min_examples]
     with ThreadPoolExecutor(parallel) as pool:

@@ -14,7 +14,8 @@ from marketspark.models import linear
 from marketspark.models.artifacts import find_artifact
 from marketspark.models.examples import known_before
 from marketspark.models.registry import active_weights
-from marketspark.operators.features import MODEL_FEATURES, with_known_features, with_label
+from marketspark.operators.calendar import within_reach
+from marketspark.operators.features import MODEL_FEATURES, REGIME_BARS, with_known_features, with_label
 from marketspark.operators.predictions import ACTIVE, SHADOW, usable_predictions, with_outcome
 from marketspark.operators.serving import BASELINE_PROBABILITIES
 from marketspark.plans import releases
@@ -22,7 +23,7 @@ from marketspark.plans.features import refresh_features
 from marketspark.plans.train import NoTrainingData, load_weights, train_logistic, validate_logistic
 from marketspark.plans.workflows import daily_update
 from marketspark.schemas import BAR_KEY
-from marketspark.session import cached
+from marketspark.session import cached, in_few_tasks
 from marketspark.sources.inputs import small_table
 from marketspark.sources.store import Store
 
@@ -91,7 +92,9 @@ def _assess_candidate(store: Store, served: DataFrame, version: str, policy: Pro
 
     labels = with_label(store.raw_prices.read()).select(*BAR_KEY, "actual", "label_date")
     features = store.features.read().select(*BAR_KEY, *MODEL_FEATURES)
-    with cached(known_before(features.join(labels, list(BAR_KEY)).dropna(), shadow_start)) as examples:
+    known = known_before(features.join(labels, list(BAR_KEY)).dropna(), shadow_start)
+    # In this order, a fold skips the cached batches that lie after its training window.
+    with cached(known.sortWithinPartitions("label_date")) as examples:
         try:
             artifact = train_logistic(store, examples, version)
         except NoTrainingData:
@@ -119,7 +122,10 @@ def _validation_summary(store: Store, version: str) -> dict:
 def _run_in_shadow(store: Store, served: DataFrame, version: str, weights: dict[str, list[float]]) -> dict:
     """Score the served decisions with the candidate and the active version, and hold both against what followed."""
     decisions = usable_predictions(served, ACTIVE)
-    informed = with_known_features(decisions, store.features.read(), "served_at").dropna(subset=MODEL_FEATURES)
+    days = served.select("ticker", F.col("served_at").cast("date").alias("date"))
+    features = within_reach(store.features.read(), days, margin=1)
+    bars = within_reach(store.raw_prices.read(), days, REGIME_BARS)
+    informed = with_known_features(decisions, features, "served_at").dropna(subset=MODEL_FEATURES)
     if active := active_weights(store.model_activations.read(), store.model_registry.read()):
         informed = linear.score(informed, active)
     else:
@@ -127,9 +133,10 @@ def _run_in_shadow(store: Store, served: DataFrame, version: str, weights: dict[
     informed = informed.withColumns({"incumbent": F.struct(*PROBABILITIES), "predicted": predicted_regime()})
     probabilities = F.struct(*(F.col(f"p_{regime}").alias(regime) for regime in REGIMES))
     as_served = {"slot": F.lit(SHADOW), "model_version": F.lit(version), "regime_probabilities": probabilities}
-    with cached(linear.score(informed, weights)) as shadow:
+    with cached(linear.score(informed, weights)) as scored:
+        shadow = in_few_tasks(scored, scored.count())
         store.shadow_predictions.upsert(shadow.withColumns(as_served))
-        comparison = with_outcome(shadow, store.raw_prices.read()).agg(
+        comparison = with_outcome(shadow, bars).agg(
             F.count("*").alias("n_shadow"),
             F.avg(brier_score(F.col("actual"))).alias("shadow_brier"),
             F.avg(brier_score(F.col("actual"), within="incumbent")).alias("incumbent_brier"),

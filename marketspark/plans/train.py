@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketspark.models import hmm, linear, markov, tree
 from marketspark.models.artifacts import Artifact, TrainingData, train_once
 from marketspark.schemas import BAR_KEY
-from marketspark.session import cached
+from marketspark.session import cached, in_few_tasks
 from marketspark.sources.inputs import small_table
 from marketspark.sources.store import Store
 
@@ -51,7 +51,8 @@ def train_logistic(store: Store, examples: DataFrame, version: str) -> Artifact:
     def train(path: str) -> tuple[TrainingData, dict]:
         with cached(examples) as training:
             data = _describe(training)
-            small_table(store.spark, [linear.fit(training)], linear.WEIGHTS_SCHEMA).write.parquet(path)
+            weights = linear.fit(in_few_tasks(training, data.n_train))
+            small_table(store.spark, [weights], linear.WEIGHTS_SCHEMA).write.parquet(path)
         return data, {}
 
     return train_once(store, version, linear.MODEL_NAME, train)
